@@ -1,0 +1,106 @@
+"""The per-user state of live sessions, the one step of a live job that computes in Python.
+
+It is sent to the executors by value, so they need no copy of the library and it imports nothing
+from it. :mod:`footfall.streaming.sessions` describes the pieces that it is given.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+from typing import NamedTuple
+
+from pyspark import cloudpickle
+from pyspark.sql import Row
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.stateful_processor import TimerValues
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The second part of the key under which a user's state is kept. No slice has this number.
+STATE_LANE = -(2**62)
+
+SESSION_SCHEMA = (
+    "session_no bigint, lifetime_purchases bigint, view_count bigint, category_views bigint, "
+    "product_views bigint, cart_adds bigint, open_cart bigint, max_purchase double"
+)
+OUTPUT_SCHEMA = (
+    f"user_id string, slice_no bigint, piece_no int, closed boolean, note string, {SESSION_SCHEMA}"
+)
+
+
+class Session(NamedTuple):
+    """The counters of a user's open session."""
+
+    session_no: int = 0
+    lifetime_purchases: int = 0
+    view_count: int = 0
+    category_views: int = 0
+    product_views: int = 0
+    cart_adds: int = 0
+    open_cart: int = 0
+    max_purchase: float = 0.0
+
+    def continued(self, piece: dict) -> Session:
+        """This session after the events that ``piece`` sums up."""
+        # A purchase empties the old cart. Otherwise the piece's net change applies to it,
+        # unless that would take it below what the piece leaves in an empty cart.
+        carried_cart = 0 if piece["purchases"] else self.open_cart + piece["cart_change"]
+        return Session(
+            self.session_no,
+            self.lifetime_purchases + piece["purchases"],
+            self.view_count + piece["view_count"],
+            self.category_views + piece["category_views"],
+            self.product_views + piece["product_views"],
+            self.cart_adds + piece["cart_adds"],
+            max(carried_cart, piece["open_cart"]),
+            max(self.max_purchase, piece["max_purchase"]),
+        )
+
+    def successor(self, piece: dict) -> Session:
+        """The empty session after this one and after the whole sessions in ``piece``'s slice."""
+        return Session(
+            self.session_no + 1 + piece["whole_sessions"],
+            self.lifetime_purchases + piece["whole_purchases"],
+        )
+
+
+_Output = Row("user_id", "slice_no", "piece_no", "closed", "note", *Session._fields)
+
+
+def _output(piece: dict, session: Session) -> Row:
+    place = piece["user_id"], piece["slice_no"], piece["piece_no"]
+    return _Output(*place, piece["closed"], piece["note"], *session)
+
+
+class SessionStitcher(StatefulProcessor):
+    """Joins a user's session pieces, and emits the session at each piece that closes or notes."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        """Declare the state. It never expires, since purchases count for a lifetime."""
+        self._open_session = handle.getValueState("open_session", SESSION_SCHEMA)
+
+    def handleInitialState(self, key: tuple, initialState: Row, timerValues: TimerValues) -> None:
+        """Take over a user's saved state on the job's first start."""
+        self._open_session.update(tuple(initialState[name] for name in Session._fields))
+
+    def handleInputRows(
+        self, key: tuple, rows: Iterator[Row], timerValues: TimerValues
+    ) -> Iterator[Row]:
+        """Apply one micro-batch of a user's pieces, or pass on sessions that are already whole."""
+        pieces = (row.asDict() for row in rows)
+        if key[1] != STATE_LANE:
+            yield from (_output(piece, Session().continued(piece)) for piece in pieces)
+            return
+
+        session = Session(*(self._open_session.get() or ()))
+        for piece in sorted(pieces, key=lambda piece: (piece["slice_no"], piece["piece_no"])):
+            session = session.continued(piece)
+            if piece["closed"] or piece["note"] is not None:
+                yield _output(piece, session)
+            if piece["closed"]:
+                session = session.successor(piece)
+        self._open_session.update(tuple(session))
+
+    def close(self) -> None:
+        """There is nothing to release."""
