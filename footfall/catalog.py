@@ -30,6 +30,11 @@ def all_queries() -> dict[str, Query]:
     return dict(sorted(found.items()))
 
 
+def summary(function: Callable) -> str:
+    """The first line of a query's or job's documentation."""
+    return inspect.getdoc(function).splitlines()[0].replace("``", "'")
+
+
 def has_sql(name: str) -> bool:
     """Whether plain SQL states this query's result."""
     return (_SQL_FOLDER / f"{name}.sql").is_file()

@@ -26,7 +26,9 @@ def hourly_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def publish_hours(events: DataFrame, table: KeyedTable, load_no: int) -> None:
-    """Publish the hours of ``events`` for the first time."""
+    """Publish the table's first load. Later ones go through :func:`restate_hours`."""
+    if table.loads() and not table.has(load_no):
+        raise ValueError("the table has a first load; later ones need the published events too")
     table.write(_hourly_figures(_marked(events, late=False)), load_no)
 
 

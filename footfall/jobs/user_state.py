@@ -28,13 +28,10 @@ def merge_events(events: DataFrame, table: KeyedTable, load_no: int) -> None:
     A load that is already merged has no effect. Others must come in the order of their numbers,
     each with later events than the one before.
     """
-    if table.has(load_no):
-        return
-    if any(stored > load_no for stored in table.loads()):
-        raise ValueError(f"load {load_no} comes too late: a later one is already merged")
-    state = user_state(session_table(events, saved=table.read()))
-    action = "if(resumed, 'updated', 'inserted') AS merge_action"
-    table.write(state.where("active").selectExpr("*", action), load_no)
+    if _is_due(table, load_no):
+        state = user_state(session_table(events, saved=table.read()))
+        action = "if(resumed, 'updated', 'inserted') AS merge_action"
+        table.write(state.where("active").selectExpr("*", action), load_no)
 
 
 def detections_table(spark: SparkSession, path: str) -> AppendTable:
@@ -52,3 +49,29 @@ def resume_audiences(
     """Classify a load of events, starting from ``saved`` state, which is left as it is."""
     if not table.has(load_no):
         table.write(detections(session_table(events, saved=saved), rules), load_no)
+
+
+def classify_load(
+    events: DataFrame, folder: str, load_no: int, rules: Sequence[Rule] = STANDARD_RULES
+) -> None:
+    """Add one load of events to the tables ``detections`` and ``state`` in ``folder``.
+
+    The detections are stored first, so a run that stops between the two steps still finds the
+    earlier state when it is repeated.
+    """
+    spark = events.sparkSession
+    state = state_table(spark, f"{folder}/state")
+    if _is_due(state, load_no):
+        detected = detections_table(spark, f"{folder}/detections")
+        resume_audiences(events, state.read(), detected, load_no, rules)
+        merge_events(events, state, load_no)
+
+
+def _is_due(table: KeyedTable, load_no: int) -> bool:
+    """Whether the load is still to be merged. It is an error if a later one came first."""
+    if load_no < 1:
+        raise ValueError("loads of events are numbered from 1; load 0 is the imported state")
+    merged = table.loads()
+    if load_no not in merged and load_no < max(merged, default=load_no):
+        raise ValueError(f"load {load_no} comes too late: load {merged[-1]} is already merged")
+    return load_no not in merged

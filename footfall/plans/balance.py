@@ -1,0 +1,16 @@
+"""Keeping all cores busy with work that is costly per row."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(rows: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Deal ``rows`` out to all cores if they are read by fewer than half as many ``tasks``.
+
+    JSON compresses so well that one small file can hold much parsing. A large table has enough
+    files of its own and is not shuffled. A stream cannot tell its ``tasks``, so pass them.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = rows.rdd.getNumPartitions() if tasks is None else tasks
+    return rows.repartition(cores) if 2 * tasks < cores else rows

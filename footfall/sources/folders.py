@@ -27,6 +27,10 @@ class Folder:
         """Whether the path names a single file."""
         return self._files.isFile(self._location)
 
+    def is_on_mounted_disk(self) -> bool:
+        """Whether the path is reached through the operating system's own file system."""
+        return self._files.getUri().getScheme() == "file"
+
     def create(self) -> Folder:
         """Make the folder and its parents if they are missing."""
         self._files.mkdirs(self._location)

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import os.path
+import re
 from dataclasses import dataclass
-from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.model import MESSAGE_SCHEMA
+from footfall.plans.balance import spread
 from footfall.sources.folders import Folder
 
+_GLOB_SIGNS = re.compile(r"[\\{}\[\]*?,]")
+
 
 class Source(Protocol):
     """Rows that a job can follow as they arrive."""
@@ -30,8 +34,8 @@ class Source(Protocol):
 class FolderSource:
     """Parquet files, or folders that receive them, standing in for topics.
 
-    ``batch_limit`` is a number of files per path and micro-batch. Spark takes the oldest files
-    first, so set it only if files were written in the order in which their rows arrived.
+    ``batch_limit`` is a number of files per micro-batch. Spark takes the oldest files of all
+    paths first, so set it only if files were written in the order in which their rows arrived.
     """
 
     paths: tuple[str, ...]
@@ -40,22 +44,27 @@ class FolderSource:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The rows of all paths as one stream."""
-        return reduce(DataFrame.unionByName, (self._follow(spark, path) for path in self.paths))
+        reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
+        if self.batch_limit:
+            reader = reader.option("maxFilesPerTrigger", self.batch_limit)
+        rows = reader.parquet(self._pattern(spark))
+        tasks = self._stored(spark).rdd.getNumPartitions()
+        return spread(rows, tasks) if "payload" in rows.columns else rows
 
     def last_arrival(self, spark: SparkSession) -> DataFrame:
         """The greatest ``arrived_at`` in the files."""
-        stored = spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return stored.parquet(*self.paths).selectExpr("max(arrived_at) AS arrived_at")
+        return self._stored(spark).selectExpr("max(arrived_at) AS arrived_at")
 
-    def _follow(self, spark: SparkSession, path: str) -> DataFrame:
-        reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        if self.batch_limit:
-            reader = reader.option("maxFilesPerTrigger", self.batch_limit)
-        if Folder(spark, path).is_file():
-            # A file stream needs a folder or a pattern; this pattern matches just the one file.
-            parent, slash, name = path.rpartition("/")
-            path = f"{parent}{slash}{{{name}}}"
-        return reader.parquet(path)
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(*self.paths, recursiveFileLookup=True)
+
+    def _pattern(self, spark: SparkSession) -> str:
+        """A file stream takes one folder or one pattern, so anything else becomes a pattern."""
+        if len(self.paths) == 1 and not Folder(spark, self.paths[0]).is_file():
+            return self.paths[0]
+        shared = os.path.commonprefix(self.paths).rfind("/") + 1
+        names = (_GLOB_SIGNS.sub(r"\\\g<0>", path[shared:]) for path in self.paths)
+        return f"{self.paths[0][:shared]}{{{','.join(names)}}}"
 
 
 @dataclass(frozen=True)
@@ -84,7 +93,10 @@ class KafkaSource:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The records of all topics as one stream of messages."""
-        return from_kafka_records(spark.readStream.format("kafka").options(**self.options()).load())
+        # With ``minPartitions``, the connector splits a busy topic partition over several tasks.
+        reader = spark.readStream.format("kafka").options(**self.options())
+        reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
+        return from_kafka_records(reader.load())
 
     def last_arrival(self, spark: SparkSession) -> DataFrame:
         """The present moment."""

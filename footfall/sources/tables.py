@@ -10,17 +10,22 @@ from footfall.runtime import use_utc
 from footfall.sources.streams import FolderSource
 
 
+def read_table(spark: SparkSession, name: str, *paths: str) -> DataFrame:
+    """The Parquet files at ``paths``, which have the schema of the table ``name``."""
+    use_utc(spark)
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(*paths)
+
+
 class Tables:
     """A folder that holds each table as ``<name>.parquet``, a file or a folder of files."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        use_utc(spark)
         self._spark = spark
         self._folder = str(folder).rstrip("/")
 
     def read(self, name: str) -> DataFrame:
         """Every row of a table."""
-        return self._spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._path(name))
+        return read_table(self._spark, name, self._path(name))
 
     def events(self) -> DataFrame:
         """The events that analyses can use: those with a user, a type and a time."""

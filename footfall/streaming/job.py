@@ -22,14 +22,19 @@ _POLL_SECONDS = 10
 
 # Defaults for settings that the session leaves open. State lives on disk, so it can outgrow memory.
 _STATE_STORE = "spark.sql.streaming.stateStore"
+_CLASSES = "org.apache.spark.sql.execution.streaming"
 _STREAM_DEFAULTS = {
-    f"{_STATE_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    f"{_STATE_STORE}.providerClass": f"{_CLASSES}.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+# On a mounted disk, the standard way to commit a checkpoint file starts several processes.
+_MOUNTED_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -191,7 +196,8 @@ class StreamJob:
 
     def _open_settings(self) -> dict[str, str]:
         cores = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        defaults = (_STREAM_DEFAULTS | cores).items()
+        storage = _MOUNTED_DISK_DEFAULTS if self.folder.is_on_mounted_disk() else {}
+        defaults = (_STREAM_DEFAULTS | cores | storage).items()
         return {key: value for key, value in defaults if self.spark.conf.get(key, None) is None}
 
 

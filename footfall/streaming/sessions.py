@@ -17,15 +17,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from footfall.functions.sql import columns, record
+from footfall.functions.sql import columns, evaluate_once, literal, record
 from footfall.model import POSITION
 from footfall.operators.audiences import STANDARD_RULES, Rule, label_sessions
 from footfall.operators.sessions import RISK_VIEWS, clean_state, counter_steps
 from footfall.sources.sinks import Sink
 from footfall.streaming.job import ARRIVAL_TIME, EVENT_TIME, Clock, StreamJob, Transform
-from footfall.streaming.stitcher import OUTPUT_SCHEMA, STATE_LANE, SessionStitcher
-
-_NOTE_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+from footfall.streaming.stitcher import (
+    OUTPUT_SCHEMA,
+    PASSED_ON,
+    SESSION_SCHEMA,
+    STATE_LANE,
+    SessionStitcher,
+)
+
+_EXACT_TIMES = "map('timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
 _IS_WHOLE = "(closed AND piece_no > 0)"
 
 
@@ -158,17 +164,20 @@ def _publish_stitched(
     saved: DataFrame | None = None,
 ) -> None:
     """Give ``per_batch`` the session as it stands after each piece that closes or has a note."""
-    note_type = pieces.schema["note"].dataType
-    stitched = (
-        pieces.withColumn("note", F.to_json("note", _NOTE_FORMAT))
-        .selectExpr("* EXCEPT (events)", f"if({_IS_WHOLE}, slice_no, {STATE_LANE}) AS lane")
-        .groupBy("user_id", "lane")
-        .transformWithState(SessionStitcher(), OUTPUT_SCHEMA, "append", "none", _initial(saved))
+    session_schema = f"{SESSION_SCHEMA}, {pieces.select(*PASSED_ON).schema.toDDL()}"
+    keyed = pieces.selectExpr(
+        "user_id",
+        f"if({_IS_WHOLE}, slice_no, {STATE_LANE}) AS lane",
+        f"to_json(struct(* EXCEPT (user_id, events)), {_EXACT_TIMES}) AS piece",
+    )
+    stitched = keyed.groupBy("user_id", "lane").transformWithState(
+        SessionStitcher(), OUTPUT_SCHEMA, "append", "none", _initial(saved)
     )
 
     def finish(batch: DataFrame) -> DataFrame:
-        noted = batch.withColumn("note", F.from_json("note", note_type, _NOTE_FORMAT))
-        return per_batch(_number_whole_sessions(noted))
+        session = f"from_json(session, {literal(session_schema)}, {_EXACT_TIMES})"
+        sessions = evaluate_once(batch, decoded=session).select("user_id", "decoded.*")
+        return per_batch(_number_whole_sessions(sessions))
 
     job.publish(name, stitched, sink, finish)
 

@@ -1,11 +1,13 @@
 """The per-user state of live sessions, the one step of a live job that computes in Python.
 
 It is sent to the executors by value, so they need no copy of the library and it imports nothing
-from it. :mod:`footfall.streaming.sessions` describes the pieces that it is given.
+from it. :mod:`footfall.streaming.sessions` describes the pieces that it is given. Pieces come and
+sessions go as JSON, because Spark converts the rows of a stateful processor one cell at a time.
 """
 
 from __future__ import annotations
 
+import json
 import sys
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -24,9 +26,9 @@ SESSION_SCHEMA = (
     "session_no bigint, lifetime_purchases bigint, view_count bigint, category_views bigint, "
     "product_views bigint, cart_adds bigint, open_cart bigint, max_purchase double"
 )
-OUTPUT_SCHEMA = (
-    f"user_id string, slice_no bigint, piece_no int, closed boolean, note string, {SESSION_SCHEMA}"
-)
+OUTPUT_SCHEMA = "user_id string, session string"
+# The fields of a piece that come out again beside the counters of its session.
+PASSED_ON = ("slice_no", "piece_no", "closed", "note")
 
 
 class Session(NamedTuple):
@@ -54,7 +56,7 @@ class Session(NamedTuple):
             self.product_views + piece["product_views"],
             self.cart_adds + piece["cart_adds"],
             max(carried_cart, piece["open_cart"]),
-            max(self.max_purchase, piece["max_purchase"]),
+            max(self.max_purchase, float(piece["max_purchase"])),
         )
 
     def successor(self, piece: dict) -> Session:
@@ -65,12 +67,12 @@ class Session(NamedTuple):
         )
 
 
-_Output = Row("user_id", "slice_no", "piece_no", "closed", "note", *Session._fields)
+_Output = Row("user_id", "session")
 
 
-def _output(piece: dict, session: Session) -> Row:
-    place = piece["user_id"], piece["slice_no"], piece["piece_no"]
-    return _Output(*place, piece["closed"], piece["note"], *session)
+def _output(user_id: str, piece: dict, session: Session) -> Row:
+    passed_on = {name: piece.get(name) for name in PASSED_ON}
+    return _Output(user_id, json.dumps(passed_on | session._asdict()))
 
 
 class SessionStitcher(StatefulProcessor):
@@ -88,16 +90,17 @@ class SessionStitcher(StatefulProcessor):
         self, key: tuple, rows: Iterator[Row], timerValues: TimerValues
     ) -> Iterator[Row]:
         """Apply one micro-batch of a user's pieces, or pass on sessions that are already whole."""
-        pieces = (row.asDict() for row in rows)
-        if key[1] != STATE_LANE:
-            yield from (_output(piece, Session().continued(piece)) for piece in pieces)
+        user_id, lane = key
+        pieces = (json.loads(row.piece) for row in rows)
+        if lane != STATE_LANE:
+            yield from (_output(user_id, piece, Session().continued(piece)) for piece in pieces)
             return
 
         session = Session(*(self._open_session.get() or ()))
         for piece in sorted(pieces, key=lambda piece: (piece["slice_no"], piece["piece_no"])):
             session = session.continued(piece)
-            if piece["closed"] or piece["note"] is not None:
-                yield _output(piece, session)
+            if piece["closed"] or "note" in piece:
+                yield _output(user_id, piece, session)
             if piece["closed"]:
                 session = session.successor(piece)
         self._open_session.update(tuple(session))
