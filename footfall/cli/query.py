@@ -12,7 +12,7 @@ from footfall.catalog import all_queries, summary
 def configure(parser: ArgumentParser) -> None:
     """Add the options; the help text lists every query."""
     queries = all_queries()
-    listing = (f"  {name:28}{summary(query)}" for name, query in queries.items())
+    listing = (f"  {name:28} {summary(query)}" for name, query in queries.items())
     parser.epilog = "queries:\n" + "\n".join(listing)
     parser.formatter_class = RawDescriptionHelpFormatter
     parser.add_argument("name", choices=queries, metavar="QUERY")

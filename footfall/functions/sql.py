@@ -35,5 +35,16 @@ def evaluate_once(rows: DataFrame, **expressions: str) -> DataFrame:
 
     Catalyst copies a plain projection into every later filter that uses it. It does not look
     through a generator, so the values are passed through one that yields a single row.
+    For a struct, use :func:`unpack_once`.
     """
     return rows.selectExpr("*", f"inline(array({record(**expressions)}))")
+
+
+def unpack_once(rows: DataFrame, struct: str, prefix: str = "") -> DataFrame:
+    """Add the fields of a costly struct as columns, computing it once per row.
+
+    The struct itself is not kept: Spark 4.1 can lose fields of one that passes several generators.
+    """
+    fields = rows.selectExpr(f"inline(array({struct}))").columns
+    names = ", ".join(f"`{prefix}{field}`" for field in fields)
+    return rows.selectExpr("*", f"inline(array({struct})) AS ({names})")

@@ -21,7 +21,7 @@ from footfall.functions.events import (
     browses,
 )
 from footfall.functions.numbers import is_finite
-from footfall.functions.times import in_hour_range
+from footfall.functions.times import in_hour_range, window_start
 from footfall.model import FOCUS_CATEGORY
 from footfall.operators.events import NIGHT_HOURS
 
@@ -30,6 +30,10 @@ LOG_PRICE = f"if(price > 0 AND {is_finite('price')}, log1p(price), NULL)"
 
 _BROWSING = f"NOT {IS_PAYMENT}"
 _VISITS = f"greatest(count_if(event_type = 'LOGIN'), count_if({IS_LOGOUT}), 1)"
+_VIEWS_PER_VISIT = f"log1p(count_if({IS_BROWSE}) / {_VISITS})"
+# Events per active quarter minute tell a hurried shopper from a careful one without any sorting.
+_ACTIVE_SPELLS = f"count(DISTINCT if({_BROWSING}, {window_start('ts', 15)}, NULL))"
+_PACE = f"ln((count_if({_BROWSING}) + 1) / ({_ACTIVE_SPELLS} + 0.3d))"
 _DAY_PARTS = ((0, 4), (4, 7), (7, 21), (21, 23))
 
 
@@ -47,7 +51,10 @@ BROWSING_FEATURES = {
     "activity": f"log1p(count_if({_BROWSING}))",
     "visits": f"ln({_VISITS})",
     "additions": f"log1p(count_if({IS_ADD}))",
-    "views_per_visit": f"log1p(count_if({IS_BROWSE}) / {_VISITS})",
+    "pace": _PACE,
+    "pace_squared": f"pow({_PACE}, 2)",
+    "views_per_visit": _VIEWS_PER_VISIT,
+    "views_per_visit_squared": f"pow({_VIEWS_PER_VISIT}, 2)",
     "adds_per_visit": f"log1p(count_if({IS_ADD}) / {_VISITS})",
     "adds_per_view": _rate(IS_ADD, IS_BROWSE),
     "removals_per_add": _rate(IS_REMOVE, IS_ADD),

@@ -36,7 +36,7 @@ def behaviour_clusters(events: DataFrame, folder: str, segments: int = SEGMENTS)
     moments = (f"array(round(avg({name}), 10), round(stddev_pop({name}), 10))" for name in _SHARES)
     count, *scales = users.selectExpr("count(*)", *moments).first()
 
-    if count == 0:
+    if not any(spread for _, spread in scales):
         clustered = users.selectExpr("*", "0 AS cluster_no")
     else:
         scaled = (

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions import strict_json
-from footfall.functions.sql import evaluate_once, literal, record
+from footfall.functions.sql import evaluate_once, literal, record, unpack_once
 from footfall.functions.strict_json import as_count, as_number, as_string
 from footfall.functions.times import parse_local_time
 from footfall.model import AUDIENCE_TOPIC, METRICS_TOPIC, POSITION
@@ -60,12 +60,13 @@ def _objects(messages: DataFrame, topic: str) -> DataFrame:
 
 
 def _with_body(messages: DataFrame, schema: str) -> DataFrame:
-    return evaluate_once(messages, body=strict_json.decode("payload", schema))
+    """Add the payload's values as ``body_<key>`` columns."""
+    return unpack_once(messages, strict_json.decode("payload", schema), prefix="body_")
 
 
 def _type_counts(read_as: Callable[[str], str]) -> list[str]:
     """The checkout entries of a record's counts by type, 0 where there is no such number."""
-    entries = {name: f"body.eventosPorTipo['{kind}']" for name, kind in _CHECKOUT_TYPES.items()}
+    entries = {name: f"body_eventosPorTipo['{kind}']" for name, kind in _CHECKOUT_TYPES.items()}
     return [f"coalesce({read_as(entry)}, 0) AS {name}" for name, entry in entries.items()]
 
 
@@ -78,14 +79,14 @@ def decode_metrics(messages: DataFrame, topic: str = METRICS_TOPIC) -> DataFrame
     item = record(name="item.key", n=as_count("item.value"))
     return _with_body(_objects(messages, topic), _METRICS_SCHEMA).selectExpr(
         *POSITION,
-        "body.timestamp AS stamp",
-        f"{as_count('body.eventosTotales')} AS total_events",
-        f"{as_number('body.eventosPorSegundo')} AS events_per_second",
-        f"{as_count('body.usuariosActivos')} AS active_users",
-        f"{as_number('body.conversion')} AS conversion_pct",
+        "body_timestamp AS stamp",
+        f"{as_count('body_eventosTotales')} AS total_events",
+        f"{as_number('body_eventosPorSegundo')} AS events_per_second",
+        f"{as_count('body_usuariosActivos')} AS active_users",
+        f"{as_number('body_conversion')} AS conversion_pct",
         *_type_counts(as_count),
         *(
-            f"transform(map_entries(body.{key}), item -> {item}) AS {name}"
+            f"transform(map_entries(body_{key}), item -> {item}) AS {name}"
             for name, key in _LISTS.items()
         ),
     )
@@ -100,10 +101,10 @@ def _detection_columns(objects: DataFrame) -> DataFrame:
     return _with_body(objects, _DETECTION_SCHEMA).selectExpr(
         *POSITION,
         "arrived_at",
-        "body.timestamp AS stamp",
-        "body.user_id",
-        "body.agent_type",
-        "body.audiencias AS audiences",
+        "body_timestamp AS stamp",
+        "body_user_id",
+        "body_agent_type",
+        "body_audiencias AS audiences",
     )
 
 
@@ -113,19 +114,19 @@ def alert_figures(messages: DataFrame, topic: str = METRICS_TOPIC) -> DataFrame:
     return _with_body(_objects(messages, topic), schema).selectExpr(
         *POSITION,
         "arrived_at",
-        f"coalesce({as_number('body.conversion')}, 0) AS conversion_pct",
+        f"coalesce({as_number('body_conversion')}, 0) AS conversion_pct",
         *_type_counts(as_number),
     )
 
 
 def latest_metrics(messages: DataFrame, topic: str = METRICS_TOPIC) -> DataFrame:
     """The newest metrics record as the dashboard's panels: headline figures, charts and lists."""
-    amounts = {key: as_number(f"body.{key}") for key in _HEADLINES}
+    amounts = {key: as_number(f"body_{key}") for key in _HEADLINES}
     amounts["conversion"] = f"coalesce({amounts['conversion']}, 0d)"
     headlines = ", ".join(record(entry=literal(key), amount=n) for key, n in amounts.items())
     member = record(entry="item.key", amount=as_number("item.value"))
     panels = [f"'kpi', array({headlines})"] + [
-        f"'{key}', transform(map_entries(body.{key}), item -> {member})" for key in _LISTS.values()
+        f"'{key}', transform(map_entries(body_{key}), item -> {member})" for key in _LISTS.values()
     ]
     return (
         _with_body(_newest(_objects(messages, topic), 1), _METRICS_SCHEMA)
@@ -150,12 +151,12 @@ def check_memberships(messages: DataFrame, topic: str = AUDIENCE_TOPIC) -> DataF
     separator = literal(re.escape(LABEL_SEPARATOR))
     decoded = evaluate_once(
         _with_body(messages.where(f"topic = {literal(topic)}"), _MEMBERSHIP_SCHEMA),
-        user_id=as_string("body.user_id"),
-        labels=f"array_remove(split({as_string('body.audiencias')}, {separator}), '')",
-        ts=parse_local_time("body.timestamp"),
+        user_id=as_string("body_user_id"),
+        labels=f"array_remove(split({as_string('body_audiencias')}, {separator}), '')",
+        ts=parse_local_time("body_timestamp"),
     )
     return evaluate_once(
-        decoded.drop("body"),
+        decoded.select(*messages.columns, "user_id", "labels", "ts"),
         reject_reason=f"""CASE
             WHEN NOT {strict_json.is_object("payload")} THEN 'malformed'
             WHEN user_id IS NULL OR labels IS NULL THEN 'missing_field'

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from footfall.functions import strict_json
 from footfall.functions.events import IS_PAYMENT
 from footfall.functions.numbers import is_finite
-from footfall.functions.sql import evaluate_once, literal, literals, record
+from footfall.functions.sql import evaluate_once, literal, literals, record, unpack_once
 from footfall.functions.times import iso_text, parse_local_time
 from footfall.model import EVENT_FIELDS, PAYMENT_TOPIC, POSITION, USER_TOPIC
 
@@ -56,26 +56,22 @@ def parse_events(messages: DataFrame, strict: bool = False) -> DataFrame:
     With ``strict``, the first rejected message fails the job.
     """
     unknown_keys = f"array_except(json_object_keys(payload), array({literals(WIRE_KEYS)}))"
-    read = evaluate_once(
-        messages,
-        _sent=strict_json.decode("payload", _WIRE_SCHEMA),
+    typed = evaluate_once(
+        unpack_once(messages, strict_json.decode("payload", _WIRE_SCHEMA), prefix="sent_"),
         _shape=f"""CASE
             WHEN {strict_json.is_flat_object("payload", WIRE_KEYS)} THEN NULL
             WHEN NOT {strict_json.is_flat_object("payload")} THEN 'malformed'
             WHEN size({unknown_keys}) > 0 THEN 'unknown_field' END""",
-    )
-    typed = evaluate_once(
-        read,
-        _price=f"if(_sent.price RLIKE {literal(_DECIMAL)}, double(_sent.price), NULL)",
-        _ts=parse_local_time("_sent.timestamp"),
+        _price=f"if(sent_price RLIKE {literal(_DECIMAL)}, double(sent_price), NULL)",
+        _ts=parse_local_time("sent_timestamp"),
     )
     checked = evaluate_once(
         typed,
         reject_reason="""CASE
-            WHEN _sent.price IS NOT NULL AND _price IS NULL THEN 'malformed'
+            WHEN sent_price IS NOT NULL AND _price IS NULL THEN 'malformed'
             WHEN _shape IS NOT NULL THEN _shape
-            WHEN _sent.event IS NULL OR _sent.user_id IS NULL THEN 'missing_field'
-            WHEN _sent.event = 'PURCHASE' AND _sent.city IS NULL THEN 'missing_field'
+            WHEN sent_event IS NULL OR sent_user_id IS NULL THEN 'missing_field'
+            WHEN sent_event = 'PURCHASE' AND sent_city IS NULL THEN 'missing_field'
             WHEN _ts IS NULL THEN 'bad_timestamp' END""",
     )
     if strict:
@@ -83,8 +79,8 @@ def parse_events(messages: DataFrame, strict: bool = False) -> DataFrame:
         complaint = f"format_string('message %s/%d/%d is rejected: %s', {place}, reject_reason)"
         checked = checked.where(f"assert_true(reject_reason IS NULL, {complaint}) IS NULL")
 
-    values = {field: f"_sent.{key}" for field, key in zip(EVENT_FIELDS, WIRE_KEYS, strict=True)}
-    values |= {"price": "_price", "ts": "_ts", "stamp": "_sent.timestamp"}
+    values = {field: f"sent_{key}" for field, key in zip(EVENT_FIELDS, WIRE_KEYS, strict=True)}
+    values |= {"price": "_price", "ts": "_ts", "stamp": "sent_timestamp"}
     return checked.selectExpr(
         *messages.columns,
         "reject_reason",

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from footfall.functions.sql import columns, evaluate_once, literal, record
+from footfall.functions.sql import columns, literal, record, unpack_once
 from footfall.model import POSITION
 from footfall.operators.audiences import STANDARD_RULES, Rule, label_sessions
 from footfall.operators.sessions import RISK_VIEWS, clean_state, counter_steps
@@ -72,7 +72,7 @@ def publish_detections(
     logout = record(**{name: f"element_at(events, -1).{name}" for name in details})
 
     def detect(sessions: DataFrame) -> DataFrame:
-        found = label_sessions(sessions, rules).where("size(labels) > 0").select("*", "note.*")
+        found = label_sessions(sessions, rules).where("size(labels) > 0")
         return render(found) if render else found
 
     pieces = _pieces(job, events, order, details)
@@ -94,11 +94,11 @@ def publish_risk_warnings(
     note = record(candidates="candidates", own_views="product_views", own_adds="cart_adds")
 
     def warn(sessions: DataFrame) -> DataFrame:
-        still_needed = f"{views} - (product_views - note.own_views)"
+        still_needed = f"{views} - (product_views - own_views)"
         return (
-            sessions.where("cart_adds = note.own_adds")
-            .where(f"{still_needed} BETWEEN 1 AND size(note.candidates)")
-            .selectExpr("*", f"element_at(note.candidates, int({still_needed})) AS view")
+            sessions.where("cart_adds = own_adds")
+            .where(f"{still_needed} BETWEEN 1 AND size(candidates)")
+            .selectExpr("*", f"element_at(candidates, int({still_needed})) AS view")
             .select("user_id", "session_no", "view.*")
         )
 
@@ -163,7 +163,10 @@ def _publish_stitched(
     per_batch: Transform,
     saved: DataFrame | None = None,
 ) -> None:
-    """Give ``per_batch`` the session as it stands after each piece that closes or has a note."""
+    """Give ``per_batch`` the session as it stands after each piece that closes or has a note.
+
+    ``note`` is a struct column of ``pieces``; its fields come back as columns.
+    """
     session_schema = f"{SESSION_SCHEMA}, {pieces.select(*PASSED_ON).schema.toDDL()}"
     keyed = pieces.selectExpr(
         "user_id",
@@ -176,7 +179,7 @@ def _publish_stitched(
 
     def finish(batch: DataFrame) -> DataFrame:
         session = f"from_json(session, {literal(session_schema)}, {_EXACT_TIMES})"
-        sessions = evaluate_once(batch, decoded=session).select("user_id", "decoded.*")
+        sessions = unpack_once(batch, session).selectExpr("* EXCEPT (session, note)", "note.*")
         return per_batch(_number_whole_sessions(sessions))
 
     job.publish(name, stitched, sink, finish)
