@@ -79,6 +79,11 @@ def configure(parser: ArgumentParser) -> None:
         job.add_argument("--folder", required=True, help="for position, state and output tables")
         job.add_argument("--mode", choices=_MODES, default="follow", help="when to stop")
         job.add_argument("--batch-limit", type=int, help="files or records per micro-batch")
+        job.add_argument(
+            "--delivery-seconds",
+            type=int,
+            help="how long a row may take to become readable; lets idle windows close",
+        )
         source = job.add_mutually_exclusive_group(required=True)
         source.add_argument("--input", nargs="+", help="Parquet files or folders to read")
         if reads.topics:
@@ -113,6 +118,6 @@ def _run(spark: SparkSession, options: Namespace) -> None:
     if "history" in given:
         given["history"] = usable(read_table(spark, "shop_events", options.history))
     sinks = {output: KafkaTopic(options.kafka, topic) for output, topic in options.publish}
-    job = StreamJob(spark, _source(reads, options), options.folder, sinks)
+    job = StreamJob(spark, _source(reads, options), options.folder, sinks, options.delivery_seconds)
     define(job, **given)
     _MODES[options.mode](job)

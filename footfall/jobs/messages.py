@@ -39,12 +39,9 @@ def load_messages(
 
     With ``strict``, a rejected message fails the load and nothing is stored.
     """
-    parsed = wire.parse_events(messages, strict).selectExpr(
-        "* EXCEPT (payload)",
-        "if(reject_reason IS NULL, NULL, payload) AS payload",
-        "if(reject_reason IS NULL, 'accepted', 'quarantined') AS outcome",
-    )
-    table.write(parsed, load_no)
+    parsed = wire.keep_rejected_payloads(wire.parse_events(messages, strict))
+    outcome = "if(reject_reason IS NULL, 'accepted', 'quarantined') AS outcome"
+    table.write(parsed.selectExpr("*", outcome), load_no)
 
 
 def topic_folders(spark: SparkSession, path: str) -> AppendTable:

@@ -42,7 +42,7 @@ def audience_sizes(labelled: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def audience_combinations(labelled: DataFrame) -> DataFrame:
-    """How often each exact set of labels is earned by one session."""
+    """How often each exact set of labels is earned by one session; n rules have under 2^n sets."""
     return (
         labelled.where("size(labels) > 0")
         .groupBy("audiences", *columns(label_count="size(labels)"))
@@ -87,7 +87,9 @@ def audience_spells(events: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -
     """
     timeline = Timeline.of(events)
     last_without = {
-        f"without_{i}": Running("max", f"if({_carries(rule)}, NULL, session_no)", False)
+        f"without_{i}": Running(
+            "max", f"if({_carries(rule)}, NULL, session_no)", include_current=False
+        )
         for i, rule in enumerate(rules)
     }
     per_audience = ", ".join(
@@ -122,9 +124,8 @@ def audience_outcomes(
     timeline = Timeline.of(events)
     with_future = timeline.running(
         _sessions_on(timeline, events),
-        backwards=True,
-        next_event_ts=Running("min", "start_ts", include_current=False),
-        next_purchase_ts=Running("min", "first_purchase_ts", include_current=False),
+        next_event_ts=Running("min", "start_ts", include_current=False, backwards=True),
+        next_purchase_ts=Running("min", "first_purchase_ts", include_current=False, backwards=True),
     )
     audiences = f"if(size(labels) = 0, array({literal(UNLABELLED)}), labels)"
     outcomes = columns(

@@ -11,6 +11,7 @@ from footfall.functions.times import MICROS, MINUTE, micros_between, window_star
 from footfall.model import EVENT_TYPES
 from footfall.operators.metrics import WINDOW_SECONDS
 from footfall.operators.wire import REJECT_REASONS
+from footfall.plans.lineage import materialise
 from footfall.plans.ranking import exact_percentiles
 
 LATE_SECONDS = 10 * MINUTE
@@ -83,17 +84,18 @@ def arrival_lag(events: DataFrame, late_seconds: int = LATE_SECONDS) -> DataFram
 
     A lag is negative when the sender's clock runs ahead.
     """
-    lags = events.selectExpr("event_type", f"{micros_between('ts', 'arrived_at')} AS lag")
+    lags = events.groupBy("event_type", *columns(value=micros_between("ts", "arrived_at")))
+    lags = materialise(lags.agg(*columns(copies="count(*)")), "lags")
     counts = columns(
-        total_events="count(*)",
-        early_events="count_if(lag < 0)",
-        late_events=f"count_if(lag > {late_seconds * MICROS})",
-        longest="max(lag)",
+        total_events="sum(copies)",
+        early_events="sum(if(value < 0, copies, 0))",
+        late_events=f"sum(if(value > {late_seconds * MICROS}, copies, 0))",
+        longest="max(value)",
     )
     return (
         lags.groupBy("event_type")
         .agg(*counts)
-        .join(exact_percentiles(lags, "event_type", "lag", (50, 99)), "event_type")
+        .join(exact_percentiles(lags, "event_type", (50, 99)), "event_type")
         .selectExpr(
             "* EXCEPT (p50, p99, longest)",
             f"p50 / {MICROS}d AS lag_p50",
@@ -148,7 +150,7 @@ def catalog_audit(
     low, high = price_band
     fair = f"{is_finite('price')} AND price BETWEEN base_price * {low}d AND base_price * {high}d"
     figures = columns(
-        status="CASE WHEN sum(n) = 0 THEN 'unseen' WHEN max(listed) THEN 'listed' ELSE 'unlisted' END",
+        status="if(sum(n) = 0, 'unseen', if(max(listed), 'listed', 'unlisted'))",
         total_events="sum(n)",
         wrong_category="sum(if(category = listed_category, 0, n)) FILTER (WHERE listed)",
         off_price=f"sum(if({fair}, 0, n)) FILTER (WHERE listed)",

@@ -36,14 +36,22 @@ _OTHER_SUGGESTION = "Try a small campaign against a control group first."
 
 def audience_facts(detections: DataFrame) -> DataFrame:
     """Each audience's size and typical behaviour, as figures and as the text ``facts``."""
-    figures = columns(
-        users="count(DISTINCT user_id)",
+    per_user = columns(
+        profile="max(agent_type)",
         sessions="count(*)",
-        main_profile="mode(agent_type, true)",
-        views_per_session="avg(view_count)",
-        adds_per_session="avg(cart_adds)",
-        buying_share="count_if(purchases > 0) / count(*)",
-        open_cart_share="count_if(open_cart > 0) / count(*)",
+        views="sum(view_count)",
+        adds="sum(cart_adds)",
+        buying="count_if(purchases > 0)",
+        open_carts="count_if(open_cart > 0)",
+    )
+    figures = columns(
+        users="count(*)",
+        sessions="sum(sessions)",
+        main_profile="mode(profile, true)",
+        views_per_session="sum(views) / sum(sessions)",
+        adds_per_session="sum(adds) / sum(sessions)",
+        buying_share="sum(buying) / sum(sessions)",
+        open_cart_share="sum(open_carts) / sum(sessions)",
     )
     values = (
         "users, sessions, coalesce(main_profile, 'unknown'), views_per_session, "
@@ -51,6 +59,8 @@ def audience_facts(detections: DataFrame) -> DataFrame:
     )
     return (
         detections.selectExpr("*", "explode(labels) AS audience")
+        .groupBy("audience", "user_id")
+        .agg(*per_user)
         .groupBy("audience")
         .agg(*figures)
         .selectExpr("*", f"format_string({literal(_FACTS)}, {values}) AS facts")

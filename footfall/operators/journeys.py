@@ -38,7 +38,7 @@ def high_intent(
     """
     steps = events.where(f"{IS_ADD} OR {IS_PURCHASE}").selectExpr("*", f"{IS_PURCHASE} AS bought")
     looked_ahead = Timeline.of(steps, ("ts", "bought", *identity)).running(
-        steps, backwards=True, bought_at=Running("min", "if(bought, ts, NULL)")
+        steps, bought_at=Running("min", "if(bought, ts, NULL)", backwards=True)
     )
     answered = f"coalesce({seconds_between('ts', 'bought_at')} <= {horizon_seconds}, false)"
     return looked_ahead.where(f"NOT {answered}").select(*events.columns)
@@ -47,10 +47,10 @@ def high_intent(
 def payment_recovery(events: DataFrame, horizon_seconds: int = FOLLOW_UP_SECONDS) -> DataFrame:
     """For every failed payment, whether and when the user's next purchase made up for it."""
     payments = events.where(IS_PAYMENT)
-    next_purchase = Running("last", f"if({IS_PURCHASE}, struct(seq, ts), NULL)")
+    next_purchase = Running("last", f"if({IS_PURCHASE}, struct(seq, ts), NULL)", backwards=True)
     return (
         Timeline.of(payments)
-        .running(payments, backwards=True, purchase=next_purchase)
+        .running(payments, purchase=next_purchase)
         .where(IS_FAILED_PAYMENT)
         .selectExpr("*", f"{seconds_between('ts', 'purchase.ts')} AS wait")
         .selectExpr("*", f"coalesce(wait <= {horizon_seconds}, false) AS recovered")
@@ -96,10 +96,9 @@ def abandoned_cart_products(events: DataFrame) -> DataFrame:
     empties = f"{IS_PURCHASE} OR {IS_LOGOUT}"
     steps = events.where(f"{changes} OR {empties}")
     timeline = Timeline.of(steps)
+    emptying = f"if({empties}, struct({IS_LOGOUT} AS logout, ts), NULL)"
     unsettled = timeline.running(
-        timeline.running(steps, session_no=SESSION_NO),
-        backwards=True,
-        ending=Running("last", f"if({empties}, struct({IS_LOGOUT} AS logout, ts), NULL)"),
+        steps, session_no=SESSION_NO, ending=Running("last", emptying, backwards=True)
     ).where(f"{changes} AND ending.logout")
     left = columns(
         units="max(to_end)",
@@ -108,7 +107,7 @@ def abandoned_cart_products(events: DataFrame) -> DataFrame:
     )
     item = ["session_no", "product"]
     return (
-        timeline.running(unsettled, within=item, backwards=True, to_end=Running("sum", CART_STEP))
+        timeline.running(unsettled, within=item, to_end=Running("sum", CART_STEP, backwards=True))
         .groupBy("user_id", *item)
         .agg(*left)
         .where("units > 0")
@@ -117,12 +116,9 @@ def abandoned_cart_products(events: DataFrame) -> DataFrame:
 
 def session_funnel(events: DataFrame) -> DataFrame:
     """Per starting day, the sessions that browsed, then added, then tried to pay, then bought."""
-    timeline = Timeline.of(events)
-    numbered = timeline.running(
-        events,
-        session_no=SESSION_NO,
-        event_no=Running("sum", "1"),
-        has_browsed=Running("last", f"CASE WHEN {IS_BROWSE} THEN true WHEN {IS_LOGOUT} THEN false END"),
+    has_browsed = Running("last", f"if({IS_BROWSE} OR {IS_LOGOUT}, {IS_BROWSE}, NULL)")
+    numbered = Timeline.of(events).running(
+        events, session_no=SESSION_NO, event_no=Running("sum", "1"), has_browsed=has_browsed
     )
     milestones = columns(
         start_date="to_date(min(ts))",

@@ -65,15 +65,16 @@ def window_tallies(
     )
 
 
-def _fold_tallies(tallies: DataFrame, keys: Sequence[str], top: int) -> DataFrame:
-    """One row per value of ``keys``. Users are counted and products cut before anything is listed."""
+def _fold_tallies(tallies: DataFrame, keys: Sequence[str], top: int, **extras: str) -> DataFrame:
+    """One row per value of ``keys``. Users are counted and products cut before lists are made."""
     ranked = f"breakdown IN ({literals(RANKINGS)})"
     leaders = top_per_group(
         tallies.where(ranked), [*keys, "breakdown"], "total_events DESC, entry", top
     )
 
     def total(condition: str) -> str:
-        return f"coalesce(sum(if(breakdown = 'events_by_type' AND {condition}, total_events, 0)), 0)"
+        counted = f"breakdown = 'events_by_type' AND {condition}"
+        return f"coalesce(sum(if({counted}, total_events, 0)), 0)"
 
     def listing(breakdown: str) -> str:
         item = record(place="place", name="entry", n="total_events")
@@ -90,6 +91,7 @@ def _fold_tallies(tallies: DataFrame, keys: Sequence[str], top: int) -> DataFram
         top_viewed=listing("views_by_product"),
         top_purchased=listing("purchases_by_product"),
         purchases_by_city=listing("purchases_by_city"),
+        **extras,
     )
     return (
         tallies.where(f"NOT {ranked}")
@@ -121,13 +123,12 @@ def run_summary(events: DataFrame, top: int = TOP_SIZE) -> DataFrame:
     """One metrics record over all events, with the times of the first and the last."""
     needed = [name for name in TALLIES if name != "views_by_product"]
     tallies = (
-        _tally_entries(events, needed)
+        _tally_entries(events, needed, "ts")
         .groupBy("breakdown", "entry")
-        .agg(*columns(total_events="count(*)"))
+        .agg(*columns(total_events="count(*)", first_ts="min(ts)", last_ts="max(ts)"))
     )
-    extent = events.selectExpr(record(first_ts="min(ts)", last_ts="max(ts)")).scalar()
-    summary = _fold_tallies(tallies, [], top).withColumn("extent", extent)
-    return summary.selectExpr("* EXCEPT (extent, top_viewed)", "extent.*")
+    summary = _fold_tallies(tallies, [], top, first_ts="min(first_ts)", last_ts="max(last_ts)")
+    return summary.drop("top_viewed")
 
 
 def top_products(

@@ -55,7 +55,7 @@ def _page_steps(events: DataFrame) -> DataFrame:
     outcome = record(next_product=f"if({IS_PRODUCT_VIEW}, product, NULL)", buys=IS_PURCHASE)
     return (
         Timeline.of(kept)
-        .running(kept, backwards=True, next=Running("last", outcome, include_current=False))
+        .running(kept, next=Running("last", outcome, include_current=False, backwards=True))
         .where(IS_PRODUCT_VIEW)
         .groupBy("product", "next.next_product", "next.buys")
         .agg(*columns(views="count(*)"))

@@ -120,30 +120,24 @@ def _order_and_identity(timeline: Timeline) -> list[str]:
     return list(dict.fromkeys([*timeline.order, "ts", "seq"]))
 
 
-def counter_steps(category: str = FOCUS_CATEGORY) -> dict[str, str]:
-    """What one event adds to the counters of its session, as expressions by name."""
-    return {
-        "logout": IS_LOGOUT,
-        "product_view": IS_PRODUCT_VIEW,
-        "views": f"int({IS_BROWSE})",
-        "category_views": f"int({browses(category)})",
-        "cart_adds": f"int({IS_ADD})",
-        "cart_step": CART_STEP,
-        "bought": f"int({IS_PURCHASE})",
-        "order_value": ORDER_VALUE,
-    }
-
-
 def _event_steps(events: DataFrame, timeline: Timeline, category: str) -> DataFrame:
+    """What each event adds to the counters of its session."""
     return events.selectExpr(
         "user_id",
         *_order_and_identity(timeline),
         "agent_type",
         "false AS is_saved",
-        *(f"{step} AS {name}" for name, step in counter_steps(category).items()),
+        f"{IS_LOGOUT} AS logout",
+        f"{IS_PRODUCT_VIEW} AS product_view",
         f"{IS_REMOVE} AS removal",
         f"{IS_PURCHASE} AS purchase",
         f"{IS_FAILED_PAYMENT} AS failed_payment",
+        f"int({IS_BROWSE}) AS views",
+        f"int({browses(category)}) AS category_views",
+        f"int({IS_ADD}) AS cart_adds",
+        f"{CART_STEP} AS cart_step",
+        f"int({IS_PURCHASE}) AS bought",
+        f"{ORDER_VALUE} AS order_value",
         f"{FINITE_ORDER_VALUE} AS finite_order_value",
     )
 

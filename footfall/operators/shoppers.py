@@ -67,17 +67,16 @@ def profile_conformance(events: DataFrame, sessions: DataFrame, profiles: DataFr
     There are few profiles, so events and sessions are counted by value before they meet them.
     """
 
-    def tally(rows: DataFrame, measure: str, value: str) -> DataFrame:
-        measured = rows.selectExpr("agent_type", f"'{measure}' measure", f"double({value}) value")
-        return measured.where("value IS NOT NULL").groupBy(*measured.columns).count()
-
     def total(measure: str, usual: str = "false") -> str:
         return f"sum(if(measure = '{measure}' AND NOT {usual}, count, 0))"
 
+    of_events = f"stack(2, 'hour', double(hour(ts)), 'order', {FINITE_ORDER_VALUE})"
     tallies = (
-        tally(events, "hour", "hour(ts)")
-        .unionByName(tally(purchases(events), "order", FINITE_ORDER_VALUE))
-        .unionByName(tally(sessions.where("closed"), "views", "view_count"))
+        events.selectExpr("agent_type", f"{of_events} AS (measure, value)")
+        .union(sessions.where("closed").selectExpr("agent_type", "'views'", "double(view_count)"))
+        .where("value IS NOT NULL")
+        .groupBy("agent_type", "measure", "value")
+        .count()
     )
     figures = columns(
         total_events=total("hour"),

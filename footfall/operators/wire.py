@@ -88,6 +88,12 @@ def parse_events(messages: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
+def keep_rejected_payloads(parsed: DataFrame) -> DataFrame:
+    """Clear the payloads of accepted messages, which their decoded columns replace."""
+    kept = "if(reject_reason IS NULL, NULL, payload) AS payload"
+    return parsed.selectExpr("* EXCEPT (payload)", kept)
+
+
 def accepted(parsed: DataFrame) -> DataFrame:
     """The events among parsed messages."""
     return parsed.where("reject_reason IS NULL").drop("reject_reason", "payload")

@@ -42,20 +42,18 @@ def numbered(rows: DataFrame, *order: Column | str) -> DataFrame:
     return shifted.selectExpr(*rows.columns, "_id + _shift AS row_no")
 
 
-def exact_percentiles(
-    rows: DataFrame, group: str, value: str, percents: Sequence[int]
-) -> DataFrame:
-    """Per group, column ``p<n>`` holds the least value that n% of its rows do not exceed.
+def exact_percentiles(counts: DataFrame, group: str, percents: Sequence[int]) -> DataFrame:
+    """Per group, column ``p<n>`` holds the least value that n% of its values do not exceed.
 
-    ``group`` and the whole-number column ``value`` must not be null. A histogram over
-    logarithmic bands finds the band of each wanted rank, and only the distinct values in those
-    bands are sorted.
+    ``counts`` has one row per ``group`` and whole-number ``value``, neither of them null, with
+    the number of its ``copies``. A histogram over logarithmic bands finds the band of each wanted
+    rank, and only the values in those bands are sorted.
     """
-    band = f"bigint(signum({value}) * floor(log1p(abs({value})) * {_BANDS_PER_E_FOLD}))"
-    banded = rows.selectExpr(group, f"{value} AS value", f"{band} AS band")
+    band = f"bigint(signum(value) * floor(log1p(abs(value)) * {_BANDS_PER_E_FOLD}))"
+    banded = counts.selectExpr("*", f"{band} AS band")
     wanted = (
         banded.groupBy(group, "band")
-        .agg(*columns(size="count(*)"))
+        .agg(*columns(size="sum(copies)"))
         .selectExpr(
             "*",
             f"sum(size) OVER (PARTITION BY {group} ORDER BY band) - size AS below",
@@ -68,8 +66,6 @@ def exact_percentiles(
     least = {f"p{n}": f"min(if(level = {n} AND reached >= rank, value, NULL))" for n in percents}
     return (
         banded.join(wanted, [group, "band"])
-        .groupBy(group, "level", "rank", "value")
-        .agg(*columns(copies="count(*)"))
         .selectExpr("*", f"sum(copies) OVER (PARTITION BY {group}, level ORDER BY value) reached")
         .groupBy(group)
         .agg(*columns(**least))

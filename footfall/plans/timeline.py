@@ -3,18 +3,19 @@
 A window partitioned by user sorts all of a user's rows in one task, and a shared guest account
 can hold a third of a table. A :class:`Timeline` finds such users in a sample and cuts their rows
 into consecutive blocks of about equal size. The window then runs per block, and each block adds
-what the blocks before it amount to. The sample only places the cuts; results are exact wherever
-they fall. Without busy users the plan is one plain window.
+what the blocks before it amount to. The sample only places the cuts; every row is processed, and
+results are exact wherever the cuts fall. Without busy users the plan is one plain window.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import KW_ONLY, dataclass, replace
 from typing import Literal
 
+import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.sql import columns
@@ -22,10 +23,15 @@ from footfall.functions.sql import columns
 EVENT_ORDER = ("ts", "seq")
 ARRIVAL_ORDER = ("arrived_at", "seq")
 
-MIN_BLOCK_ROWS_SETTING = "spark.footfall.minBlockRows"
-_DEFAULT_MIN_BLOCK_ROWS = 50_000
-_BLOCKS_PER_PARTITION = 4
-_SAMPLES_PER_BLOCK = 50
+# One row in this many is sampled, unless the session's setting says otherwise.
+SAMPLE_EVERY_SETTING = "spark.footfall.sampleEvery"
+_SAMPLE_EVERY = 500
+_BLOCKS_PER_PARTITION = 8
+# In sampled rows: the smallest block, how many place a cut well enough, and a user so large that
+# splitting them pays whatever their share of the table.
+_SMALLEST_BLOCK = 10
+_ENOUGH_PER_BLOCK = 50
+_LARGE_USER = 200
 
 # How a block's own running value is joined with what the earlier blocks carry into it.
 _MERGE = {
@@ -38,18 +44,20 @@ _MERGE = {
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate of ``value`` over the rows passed so far.
+    """An aggregate of ``value`` over the rows passed so far; ``backwards`` starts at the end.
 
     ``last`` is the nearest non-null value. Over no rows, ``sum`` is 0 and the others are null.
     """
 
     function: Literal["sum", "min", "max", "last"]
     value: str
+    _: KW_ONLY
     include_current: bool = True
+    backwards: bool = False
 
-    def over(self, partition: Sequence[str], order: Sequence[str], backwards: bool) -> str:
+    def over(self, partition: Sequence[str], order: Sequence[str]) -> str:
         """The aggregate as a SQL window expression."""
-        direction = " DESC" if backwards else ""
+        direction = " DESC" if self.backwards else ""
         window = (
             f"OVER (PARTITION BY {', '.join(partition)} "
             f"ORDER BY {', '.join(column + direction for column in order)} "
@@ -62,11 +70,11 @@ class Running:
             return f"last({self.value}, true) {window}"
         return f"{self.function}({self.value}) {window}"
 
-    def total(self, position: str, backwards: bool) -> str:
+    def total(self, position: str) -> str:
         """What the aggregate comes to over a whole group, in any row order."""
         if self.function != "last":
             return f"{self.function}({self.value})"
-        pick = "min_by" if backwards else "max_by"
+        pick = "min_by" if self.backwards else "max_by"
         return f"{pick}({self.value}, if(({self.value}) IS NULL, NULL, {position}))"
 
 
@@ -74,8 +82,8 @@ class Running:
 class Timeline:
     """An order of each user's rows, with the positions at which busy users are cut.
 
-    There are about four blocks per shuffle partition at most, so ``busy_users``, ``cuts`` and
-    the per-block totals are small enough to broadcast however large the table is.
+    There are at most about eight blocks per shuffle partition. So ``busy_users``, ``cuts`` and
+    the totals per block are small enough to broadcast however large the table is.
     """
 
     order: tuple[str, ...] = EVENT_ORDER
@@ -85,35 +93,20 @@ class Timeline:
 
     @classmethod
     def of(cls, rows: DataFrame, order: Sequence[str] = EVENT_ORDER) -> Timeline:
-        """Plan the blocks for ``rows``. This reads ``user_id`` and the order columns at once."""
-        spark, order = rows.sparkSession, tuple(order)
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        smallest = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(_DEFAULT_MIN_BLOCK_ROWS)))
-        total = rows.count()
-        block_rows = max(smallest, total // (_BLOCKS_PER_PARTITION * partitions))
-        if total < 2 * block_rows:
-            return cls(order)
-
-        stride = min(_SAMPLES_PER_BLOCK, block_rows)
-        ordered = f"PARTITION BY user_id ORDER BY {', '.join(order)}"
-        cuts = (
-            rows.select("user_id", *order)
-            .sample(fraction=stride / block_rows, seed=0)
-            .selectExpr(
-                "user_id",
-                f"struct({', '.join(order)}) AS position",
-                f"row_number() OVER ({ordered}) AS place",
-                "count(*) OVER (PARTITION BY user_id) AS sampled",
-            )
-            .where(f"sampled >= {2 * stride} AND place % {stride} = 0")
-            .groupBy("user_id")
-            .agg(*columns(_cuts="sort_array(collect_list(position))"))
-            .toArrow()
-        )
-        if cuts.num_rows == 0:
-            return cls(order)
+        """Plan the blocks for ``rows``. This scans ``user_id`` and the order columns right away."""
+        spark, uncut = rows.sparkSession, cls(tuple(order))
+        every = int(spark.conf.get(SAMPLE_EVERY_SETTING, str(_SAMPLE_EVERY)))
+        sample = rows.sample(1 / every, seed=0).selectExpr("user_id", f"{uncut.position} position")
+        sample.persist()
+        try:
+            cuts = _choose_cuts(sample)
+        finally:
+            sample.unpersist()
+        if not cuts:
+            return uncut
+        busy_users = tuple(cuts["user_id"].to_pylist())
         most_cuts = pc.max(pc.list_value_length(cuts["_cuts"])).as_py()
-        return cls(order, tuple(cuts["user_id"].to_pylist()), spark.createDataFrame(cuts), most_cuts)
+        return cls(uncut.order, busy_users, spark.createDataFrame(cuts), most_cuts)
 
     @property
     def position(self) -> str:
@@ -121,40 +114,37 @@ class Timeline:
         return f"struct({', '.join(self.order)})"
 
     def running(
-        self,
-        rows: DataFrame,
-        *,
-        within: Sequence[str] = (),
-        backwards: bool = False,
-        **aggregates: Running,
+        self, rows: DataFrame, *, within: Sequence[str] = (), **aggregates: Running
     ) -> DataFrame:
         """Add one column per aggregate, running along each user's rows.
 
-        ``within`` names further columns whose values each get a run of their own, and
-        ``backwards`` starts at the last row. Chained calls share one shuffle.
+        ``within`` names further columns whose values each get a run of their own. Chained calls
+        share one shuffle.
         """
         group = ["user_id", *within]
         if self.cuts is None:
-            own = {name: a.over(group, self.order, backwards) for name, a in aggregates.items()}
-            return rows.select("*", *columns(**own))
+            windows = {name: running.over(group, self.order) for name, running in aggregates.items()}
+            return rows.select("*", *columns(**windows))
 
         blocked = rows if "_block" in rows.columns else self._with_block(rows)
         block = [*group, "_block"]
-        own = {f"_own_{n}": a.over(block, self.order, backwards) for n, a in aggregates.items()}
-        merged = {
-            name: _MERGE[a.function].format(carried=f"_carried_{name}", own=f"_own_{name}")
-            for name, a in aggregates.items()
-        }
-        carried = self._carried(blocked, group, aggregates, backwards)
+        own, merged = {}, {}
+        for name, running in aggregates.items():
+            own[f"_own_{name}"] = running.over(block, self.order)
+            merged[name] = _MERGE[running.function].format(
+                carried=f"_carried_{name}", own=f"_own_{name}"
+            )
+        carried = self._carried(blocked, group, aggregates)
+        same_block = F.expr(" AND ".join(f"{key} <=> _of_{key}" for key in block))
         # Further grouping columns lift the bound on the carried rows; Spark then sizes the join.
         return (
             blocked.select("*", *columns(**own))
-            .join(carried if within else F.broadcast(carried), _same_block(block), "left")
+            .join(carried if within else F.broadcast(carried), same_block, "left")
             .select(*blocked.columns, *columns(**merged))
         )
 
     def _with_block(self, rows: DataFrame) -> DataFrame:
-        """Number each row's block by a binary search in its user's cuts, one step per column."""
+        """Number each row's block by a binary search in its user's cuts."""
         found = rows.join(F.broadcast(self.cuts), "user_id", "left").withColumn("_block", F.lit(0))
         for power in reversed(range(self.most_cuts.bit_length())):
             probe = f"_block + {2**power}"
@@ -163,22 +153,46 @@ class Timeline:
         return found.drop("_cuts")
 
     def _carried(
-        self, blocked: DataFrame, group: list[str], aggregates: dict[str, Running], backwards: bool
+        self, blocked: DataFrame, group: list[str], aggregates: dict[str, Running]
     ) -> DataFrame:
-        """For each block of a busy user, the aggregates over all the blocks before it."""
-        totals = {name: a.total(self.position, backwards) for name, a in aggregates.items()}
-        earlier = {
-            f"_carried_{name}": Running(a.function, name, False).over(group, ["_block"], backwards)
-            for name, a in aggregates.items()
-        }
+        """For each block of a busy user, the aggregates over the blocks passed before it."""
+        totals, passed = {}, {}
+        for name, running in aggregates.items():
+            totals[name] = running.total(self.position)
+            over_blocks = replace(running, value=name, include_current=False)
+            passed[f"_carried_{name}"] = over_blocks.over(group, ["_block"])
         keys = {f"_of_{key}": key for key in [*group, "_block"]}
         return (
             blocked.where(F.col("user_id").isin(*self.busy_users))
             .groupBy(*group, "_block")
             .agg(*columns(**totals))
-            .select(*columns(**keys, **earlier))
+            .select(*columns(**keys, **passed))
         )
 
 
-def _same_block(keys: Sequence[str]) -> Column:
-    return F.expr(" AND ".join(f"{key} <=> _of_{key}" for key in keys))
+def _choose_cuts(sample: DataFrame) -> pa.Table | None:
+    """The sorted ``_cuts`` of each user who would hold up the other tasks."""
+    spark = sample.sparkSession
+    per_user = sample.groupBy("user_id").agg(*columns(n="count(*)"))
+    total, most = per_user.selectExpr("coalesce(sum(n), 0)", "coalesce(max(n), 0)").first()
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    block = max(_SMALLEST_BLOCK, total // (_BLOCKS_PER_PARTITION * partitions))
+    core_share = total / max(spark.sparkContext.defaultParallelism, _BLOCKS_PER_PARTITION)
+    busy_from = max(2 * block, min(1.5 * core_share, _LARGE_USER))
+    if most < busy_from:
+        return None
+
+    # A large sample is thinned out, which bounds what is sorted here.
+    stride = min(block, _ENOUGH_PER_BLOCK)
+    return (
+        sample.sample(stride / block, seed=1)
+        .selectExpr(
+            "*",
+            "row_number() OVER (PARTITION BY user_id ORDER BY position) AS place",
+            "count(*) OVER (PARTITION BY user_id) AS sampled",
+        )
+        .where(f"sampled >= {int(busy_from * stride / block)} AND place % {stride} = 0")
+        .groupBy("user_id")
+        .agg(*columns(_cuts="sort_array(collect_list(position))"))
+        .toArrow()
+    )

@@ -13,6 +13,7 @@ from footfall.runtime import new_folder
 from footfall.sources.tables import Tables
 from footfall.streaming import archive, audiences, dashboard, metrics, results
 from footfall.streaming.job import StreamJob
+from footfall.streaming.replay import replay
 
 _MESSAGES = ("user_messages", "payment_messages")
 _RESULTS = ("result_messages",)
@@ -22,10 +23,7 @@ _EVENTS = ("shop_events",)
 def _finished(
     spark: SparkSession, data_dir: str, inputs: Sequence[str], define: Callable[[StreamJob], None]
 ) -> StreamJob:
-    job = StreamJob(spark, Tables(spark, data_dir).source(*inputs), new_folder(spark, "job"))
-    define(job)
-    job.finish()
-    return job
+    return replay(spark, Tables(spark, data_dir).source(*inputs), new_folder(spark, "job"), define)
 
 
 def dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.jobs.messages import ResultTables, load_messages, parsed_table
 from footfall.model import EVENT_FIELDS, POSITION
 from footfall.operators import audits, results, wire
-from footfall.plans.balance import spread
 from footfall.runtime import new_folder
 from footfall.sources.tables import Tables
 
 
+def _for_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = Tables(spark, data_dir).source("user_messages", "payment_messages")
+    return inputs.spread(merge_events(spark, data_dir))
+
+
 def merge_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw messages of both input topics as one table."""
     tables = Tables(spark, data_dir)
@@ -21,13 +25,13 @@ def merge_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_events(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Every input message as a typed event, or with the reason why it is quarantined."""
     table = parsed_table(spark, new_folder(spark, "parsed"))
-    load_messages(spread(merge_events(spark, data_dir)), table, load_no=0, strict=strict)
+    load_messages(_for_parsing(spark, data_dir), table, load_no=0, strict=strict)
     return table.read().select(*POSITION, "reject_reason", *EVENT_FIELDS)
 
 
 def ingest_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each input topic's daily accepted, rejected and misrouted messages."""
-    return audits.ingest_quality(wire.parse_events(spread(merge_events(spark, data_dir))))
+    return audits.ingest_quality(wire.parse_events(_for_parsing(spark, data_dir)))
 
 
 def offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,9 +42,10 @@ def offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published metrics records and detections, read back from their typed tables."""
-    tables = ResultTables(spark, new_folder(spark, "results"))
-    tables.write(spread(Tables(spark, data_dir).read("result_messages")), load_no=0)
-    return tables.read()
+    tables, decoded = Tables(spark, data_dir), ResultTables(spark, new_folder(spark, "results"))
+    published = tables.source("result_messages").spread(tables.read("result_messages"))
+    decoded.write(published, load_no=0)
+    return decoded.read()
 
 
 def latest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,10 @@ class Folder:
         """Whether the path names a single file."""
         return self._files.isFile(self._location)
 
+    def size(self) -> int:
+        """The bytes in all files at or below this path."""
+        return self._files.getContentSummary(self._location).getLength()
+
     def is_on_mounted_disk(self) -> bool:
         """Whether the path is reached through the operating system's own file system."""
         return self._files.getUri().getScheme() == "file"

@@ -10,9 +10,9 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.model import MESSAGE_SCHEMA
-from footfall.plans.balance import spread
 from footfall.sources.folders import Folder
 
+_BYTES_FOR_A_CORE = 2 * 2**20
 _GLOB_SIGNS = re.compile(r"[\\{}\[\]*?,]")
 
 
@@ -47,16 +47,28 @@ class FolderSource:
         reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
         if self.batch_limit:
             reader = reader.option("maxFilesPerTrigger", self.batch_limit)
-        rows = reader.parquet(self._pattern(spark))
-        tasks = self._stored(spark).rdd.getNumPartitions()
-        return spread(rows, tasks) if "payload" in rows.columns else rows
+        return self.spread(reader.parquet(self._pattern(spark)))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The rows that the paths hold now."""
+        return spark.read.schema(self.schema).parquet(*self.paths, recursiveFileLookup=True)
 
     def last_arrival(self, spark: SparkSession) -> DataFrame:
         """The greatest ``arrived_at`` in the files."""
-        return self._stored(spark).selectExpr("max(arrived_at) AS arrived_at")
-
-    def _stored(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(*self.paths, recursiveFileLookup=True)
+        return self.read(spark).selectExpr("max(arrived_at) AS arrived_at")
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Deal messages from these paths out to all cores, if the files would leave most idle.
+
+        JSON compresses so well that one small file can hold much parsing. Large inputs have
+        enough tasks of their own and are not shuffled.
+        """
+        spark = rows.sparkSession
+        cores = spark.sparkContext.defaultParallelism
+        sizes = (Folder(spark, path).size() for path in self.paths)
+        if "payload" in rows.columns and sum(sizes) < cores * _BYTES_FOR_A_CORE:
+            return rows.repartition(cores)
+        return rows
 
     def _pattern(self, spark: SparkSession) -> str:
         """A file stream takes one folder or one pattern, so anything else becomes a pattern."""

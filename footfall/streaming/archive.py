@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.functions.sql import columns
 from footfall.model import EVENT_FIELDS, EVENT_FIELDS_SCHEMA, POSITION, POSITION_SCHEMA
 from footfall.operators.events import usable
+from footfall.operators.wire import keep_rejected_payloads, parse_events
 from footfall.sources.folders import Folder
-from footfall.streaming.intake import accepted_events, timely_events
+from footfall.streaming.intake import Triage, timely_events
 from footfall.streaming.job import EVENT_TIME, Clock, StreamJob
 
 EVENTS = "events"
@@ -70,7 +71,7 @@ class EventArchive:
 def archive(job: StreamJob) -> None:
     """From messages, fill the ``events`` archive and quarantine rejects. Nothing is too late."""
     sink = job.outputs.setdefault(EVENTS, EventArchive(job.spark, f"{job.folder.path}/{EVENTS}"))
-    job.publish(EVENTS, accepted_events(job, quarantine=True), sink)
+    job.publish(EVENTS, keep_rejected_payloads(parse_events(job.input)), Triage(job, sink))
 
 
 def daily_summary(archived: DataFrame) -> DataFrame:

@@ -6,14 +6,34 @@ from pyspark.sql import DataFrame
 
 from footfall.model import REJECT_SCHEMA
 from footfall.operators import wire
-from footfall.streaming.job import Clock, StreamJob
+from footfall.sources.sinks import Sink
+from footfall.streaming.job import Clock, StreamJob, Transform
 
 QUARANTINE = "quarantine"
 SET_ASIDE = "set-aside"
 
 
+class Triage:
+    """A sink for checked messages: rejects go to ``quarantine`` and the others to ``sink``.
+
+    A job without state uses it to fill both from one reading of its input.
+    """
+
+    def __init__(self, job: StreamJob, sink: Sink, prepare: Transform | None = None) -> None:
+        self._quarantine = job.output(QUARANTINE, REJECT_SCHEMA)
+        self._sink = sink
+        self._prepare = prepare
+
+    def write(self, rows: DataFrame, load_no: int) -> None:
+        """Sort one batch."""
+        rejects, good = wire.rejected(rows), rows.where("reject_reason IS NULL")
+        if not rejects.isEmpty():
+            self._quarantine.write(rejects, load_no)
+        self._sink.write(self._prepare(good) if self._prepare else good, load_no)
+
+
 def quarantine_rejects(job: StreamJob, checked: DataFrame) -> None:
-    """Keep the messages that have a ``reject_reason`` in the job's ``quarantine`` output."""
+    """Add a query that keeps the messages with a ``reject_reason`` in ``quarantine``."""
     job.publish(QUARANTINE, wire.rejected(checked), job.output(QUARANTINE, REJECT_SCHEMA))
 
 

@@ -99,6 +99,10 @@ class StreamJob:
     storage that all executors share. ``sinks`` sends named outputs elsewhere, such as to Kafka.
     The number of state partitions is fixed on the first start: it is the session's
     ``spark.sql.shuffle.partitions`` if that is set, and else the number of cores.
+
+    A window normally waits for a later row to close it. ``delivery_seconds`` promises that every
+    row can be read within that time of its arrival, which lets the wall clock close windows
+    while the source is idle. Such a job can only :meth:`run`, and always needs the promise.
     """
 
     def __init__(
@@ -107,13 +111,17 @@ class StreamJob:
         source: Source,
         folder: str,
         sinks: Mapping[str, Sink] | None = None,
+        delivery_seconds: int | None = None,
     ) -> None:
+        if delivery_seconds is not None and source.batch_limit:
+            raise ValueError("with a batch limit, a backlog would fall behind the wall clock")
         use_utc(spark)
         self.spark = spark
         self.folder = Folder(spark, folder)
         self.input = source.stream(spark)
         self.outputs = dict(sinks or {})
         self._source = source
+        self._delivery_seconds = delivery_seconds
         self._end_marks: Folder | None = None
         self._queries: list[_Query] = []
 
@@ -139,6 +147,10 @@ class StreamJob:
         marks = marks.selectExpr(
             f"{clock.follows} + INTERVAL {beyond} SECONDS AS {clock.column}", "true AS _is_mark"
         )
+        if self._delivery_seconds is not None:
+            beats = self.spark.readStream.format("rate").option("numPartitions", 1).load()
+            delivered = f"timestamp - INTERVAL {self._delivery_seconds} SECONDS"
+            marks = marks.union(beats.selectExpr(delivered, "true"))
         # Filters are not pushed through ``observe``, so marks reach the watermark before they go.
         return (
             rows.unionByName(marks, allowMissingColumns=True)
@@ -169,6 +181,7 @@ class StreamJob:
 
     def catch_up(self) -> None:
         """Process what the source holds now and stop. Open windows wait for the next run."""
+        self._require_an_end()
         self._execute({"availableNow": True})
 
     def finish(self) -> None:
@@ -176,6 +189,7 @@ class StreamJob:
 
         Input that comes later can still be processed if it lies beyond the windows closed here.
         """
+        self._require_an_end()
         if self._end_marks is not None:
             if self._source.batch_limit:
                 self.catch_up()
@@ -183,6 +197,10 @@ class StreamJob:
             last.write.parquet(self._end_marks.path, mode="append")
         self.catch_up()
 
+    def _require_an_end(self) -> None:
+        if self._delivery_seconds is not None:
+            raise ValueError("a job that follows the wall clock has no end; use run()")
+
     def _execute(self, trigger: Mapping[str, str | bool]) -> None:
         running: list[StreamingQuery] = []
         try:

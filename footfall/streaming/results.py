@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
 from footfall.functions.sql import columns
 from footfall.model import AUDIENCE_TOPIC, METRICS_TOPIC, POSITION_SCHEMA
 from footfall.operators import results
 from footfall.operators.alerts import STANDARD_LIMITS, AlertLimits, raise_alerts, with_messages
 from footfall.operators.render import envelopes
-from footfall.streaming.intake import quarantine_rejects
+from footfall.streaming.intake import Triage, quarantine_rejects
 from footfall.streaming.job import StreamJob
 
 FEED = "feed"
@@ -25,11 +27,13 @@ _MEMBER_SCHEMA = (
 
 def relay(job: StreamJob, metrics_topic: str = METRICS_TOPIC) -> None:
     """Pass every readable record on to one ``feed``, in an envelope that names its kind."""
-    checked = results.check_json(job.input)
-    quarantine_rejects(job, checked)
-    wrapped = envelopes(checked.where("reject_reason IS NULL"), metrics_topic)
-    feed = wrapped.selectExpr("* EXCEPT (payload)", "envelope AS payload")
-    job.publish(FEED, feed, job.output(FEED, _FEED_SCHEMA))
+
+    def wrap(readable: DataFrame) -> DataFrame:
+        wrapped = envelopes(readable, metrics_topic)
+        return wrapped.selectExpr("* EXCEPT (payload)", "envelope AS payload")
+
+    sink = Triage(job, job.output(FEED, _FEED_SCHEMA), wrap)
+    job.publish(FEED, results.check_json(job.input), sink)
 
 
 def alerts(

@@ -11,16 +11,27 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from footfall.functions.sql import columns, literal, record, unpack_once
-from footfall.model import POSITION
+from footfall.functions.events import (
+    IS_ADD,
+    IS_BROWSE,
+    IS_LOGOUT,
+    IS_PRODUCT_VIEW,
+    IS_PURCHASE,
+    IS_REMOVE,
+    ORDER_VALUE,
+    browses,
+)
+from footfall.functions.sql import columns, evaluate_once, literal, record, unpack_once
+from footfall.model import FOCUS_CATEGORY, POSITION
 from footfall.operators.audiences import STANDARD_RULES, Rule, label_sessions
-from footfall.operators.sessions import RISK_VIEWS, clean_state, counter_steps
+from footfall.operators.sessions import RISK_VIEWS, clean_state
 from footfall.sources.sinks import Sink
 from footfall.streaming.job import ARRIVAL_TIME, EVENT_TIME, Clock, StreamJob, Transform
 from footfall.streaming.stitcher import (
@@ -34,6 +45,18 @@ from footfall.streaming.stitcher import (
 _EXACT_TIMES = "map('timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
 _IS_WHOLE = "(closed AND piece_no > 0)"
 
+# A waiting event is kept as the first letter whose condition it meets, or else as a dot.
+_LETTERS = {
+    "V": f"{IS_PRODUCT_VIEW} AND {browses(FOCUS_CATEGORY)}",
+    "v": IS_PRODUCT_VIEW,
+    "S": browses(FOCUS_CATEGORY),
+    "s": IS_BROWSE,
+    "A": IS_ADD,
+    "X": IS_REMOVE,
+    "P": IS_PURCHASE,
+    "O": IS_LOGOUT,
+}
+
 
 @dataclass(frozen=True)
 class SessionOrder:
@@ -45,7 +68,7 @@ class SessionOrder:
 
     clock: Clock
     ties: tuple[str, ...]
-    slice_seconds: int = 15
+    slice_seconds: float = 15
 
 
 MESSAGES_AS_ARRIVED = SessionOrder(ARRIVAL_TIME, POSITION)
@@ -69,14 +92,14 @@ def publish_detections(
     may use the counters of :class:`footfall.streaming.stitcher.Session`.
     """
     details = [name for name in ("seq", "agent_type", "ts", "stamp") if name in events.columns]
-    logout = record(**{name: f"element_at(events, -1).{name}" for name in details})
+    logout = f"if({IS_LOGOUT}, struct({', '.join(details)}), NULL)"
 
     def detect(sessions: DataFrame) -> DataFrame:
         found = label_sessions(sessions, rules).where("size(labels) > 0")
         return render(found) if render else found
 
-    pieces = _pieces(job, events, order, details)
-    noted = pieces.selectExpr("*", f"if(closed, {logout}, NULL) AS note")
+    pieces = _pieces(job, events, order, logout)
+    noted = pieces.selectExpr("*", "element_at(events, -1).detail AS note")
     _publish_stitched(job, "audiences", noted, sink, detect, saved)
 
 
@@ -88,9 +111,8 @@ def publish_risk_warnings(
     Each piece notes its first views before any addition. Once the session's earlier counters
     are known, they tell which of these, if any, is the one.
     """
-    first_add = "int(coalesce(nullif(array_position(events.cart_adds, 1), 0), size(events)))"
-    early_views = f"slice(filter(slice(events, 1, {first_add}), e -> e.product_view), 1, {views})"
-    view = record(seq="e.seq", ts="e.ts", arrived_at="e.arrived_at")
+    view = f"if({IS_PRODUCT_VIEW}, struct(seq, ts, arrived_at), NULL)"
+    before_add = "slice(events.detail, 1, length(substring_index(trail, 'A', 1)))"
     note = record(candidates="candidates", own_views="product_views", own_adds="cart_adds")
 
     def warn(sessions: DataFrame) -> DataFrame:
@@ -103,53 +125,68 @@ def publish_risk_warnings(
         )
 
     noted = (
-        _pieces(job, events, order, ["seq", "ts", "arrived_at"])
-        .selectExpr("*", f"transform({early_views}, e -> {view}) AS candidates")
+        _pieces(job, events, order, view)
+        .selectExpr("*", f"slice(array_compact({before_add}), 1, {views}) AS candidates")
         .selectExpr("* EXCEPT (candidates)", f"if(size(candidates) > 0, {note}, NULL) AS note")
     )
     _publish_stitched(job, "warnings", noted, sink, warn)
 
 
-def _total(values: str) -> str:
-    return f"aggregate({values}, 0L, (total, value) -> total + value)"
+def _count(letters: str, trail: str = "trail") -> str:
+    return f"regexp_count({trail}, '[{letters}]')"
 
 
-def _pieces(
-    job: StreamJob, events: DataFrame, order: SessionOrder, details: Sequence[str]
-) -> DataFrame:
-    """One row per piece of a finished slice, with its ``events`` in order and its counters."""
-    carried = dict.fromkeys([order.clock.column, *order.ties, *details])
-    step = record(**{name: name for name in carried}, **counter_steps())
-    ends = "transform(events, (e, i) -> if(e.logout OR i + 1 = size(events), i + 1, NULL))"
-    start = "coalesce(get(ends, k - 1), 0)"
-    whole = "filter(pieces, (piece, k) -> k > 0 AND element_at(piece, -1).logout)"
-    cart_rule = "(cart, e) -> if(e.bought = 1, 0L, greatest(cart + e.cart_step, 0L))"
+def _slices(job: StreamJob, events: DataFrame, order: SessionOrder, detail: str) -> DataFrame:
+    """Each user's finished slices, with their ``events`` in order and their letters as ``trail``."""
+    letter = " ".join(f"WHEN {condition} THEN '{sign}'" for sign, condition in _LETTERS.items())
+    waiting = record(
+        **{name: name for name in (order.clock.column, *order.ties)},
+        letter=f"CASE {letter} ELSE '.' END",
+        order_value=ORDER_VALUE,
+        detail=detail,
+    )
+    millis = round(1000 * order.slice_seconds)
     return (
-        job.clocked(events, order.clock, order.slice_seconds)
-        .groupBy("user_id", F.window(order.clock.column, f"{order.slice_seconds} seconds"))
-        .agg(*columns(events=f"sort_array(collect_list({step}))"))
-        .selectExpr("*", f"array_compact({ends}) AS ends")
+        job.clocked(events, order.clock, math.ceil(order.slice_seconds))
+        .groupBy("user_id", F.window(order.clock.column, f"{millis} milliseconds"))
+        .agg(*columns(events=f"sort_array(collect_list({waiting}))"))
         .selectExpr(
             "user_id",
-            f"unix_seconds(window.start) div {order.slice_seconds} AS slice_no",
-            f"transform(ends, (stop, k) -> slice(events, {start} + 1, stop - {start})) AS pieces",
-        )
-        .selectExpr(
-            "*",
-            f"size({whole}) AS whole_sessions",
-            f"{_total(f'flatten({whole}).bought')} AS whole_purchases",
+            f"unix_millis(window.start) div {millis} AS slice_no",
+            "events",
+            "array_join(events.letter, '') AS trail",
         )
-        .selectExpr("* EXCEPT (pieces)", "posexplode(pieces) AS (piece_no, events)")
+    )
+
+
+def _pieces(job: StreamJob, events: DataFrame, order: SessionOrder, detail: str) -> DataFrame:
+    """One row per piece of a finished slice, with its ``events``, ``trail`` and counters."""
+    ends = "transform(events, (e, i) -> if(e.letter = 'O' OR i + 1 = size(events), i + 1, NULL))"
+    start = "coalesce(get(ends, k - 1), 0)"
+    pieces = f"transform(ends, (stop, k) -> slice(events, {start} + 1, stop - {start}))"
+    whole_sessions = "regexp_extract(trail, 'O(.*O)?')"
+    cart_rule = """(cart, e) -> CASE e.letter
+        WHEN 'A' THEN cart + 1 WHEN 'X' THEN greatest(cart - 1, 0) WHEN 'P' THEN 0 ELSE cart END"""
+    # Computed once, or Catalyst would repeat these for each piece of a slice.
+    marked = evaluate_once(
+        _slices(job, events, order, detail),
+        ends=f"array_compact({ends})",
+        whole_sessions=_count("O", whole_sessions),
+        whole_purchases=_count("P", whole_sessions),
+    )
+    return (
+        marked.selectExpr("* EXCEPT (events, trail, ends)", f"posexplode({pieces}) (piece_no, events)")
+        .selectExpr("*", "array_join(events.letter, '') AS trail")
         .selectExpr(
             "*",
-            "element_at(events, -1).logout AS closed",
-            f"{_total('events.views')} AS view_count",
-            f"{_total('events.category_views')} AS category_views",
-            "size(filter(events, e -> e.product_view)) AS product_views",
-            f"{_total('events.cart_adds')} AS cart_adds",
-            f"{_total('events.cart_step')} AS cart_change",
-            f"{_total('events.bought')} AS purchases",
-            f"aggregate(events, 0L, {cart_rule}) AS open_cart",
+            "endswith(trail, 'O') AS closed",
+            f"{_count('VvSs')} AS view_count",
+            f"{_count('VS')} AS category_views",
+            f"{_count('Vv')} AS product_views",
+            f"{_count('A')} AS cart_adds",
+            f"{_count('A')} - {_count('X')} AS cart_change",
+            f"{_count('P')} AS purchases",
+            f"aggregate(events, 0, {cart_rule}) AS open_cart",
             "greatest(0d, array_max(events.order_value)) AS max_purchase",
         )
     )
@@ -171,7 +208,7 @@ def _publish_stitched(
     keyed = pieces.selectExpr(
         "user_id",
         f"if({_IS_WHOLE}, slice_no, {STATE_LANE}) AS lane",
-        f"to_json(struct(* EXCEPT (user_id, events)), {_EXACT_TIMES}) AS piece",
+        f"to_json(struct(* EXCEPT (user_id, events, trail)), {_EXACT_TIMES}) AS piece",
     )
     stitched = keyed.groupBy("user_id", "lane").transformWithState(
         SessionStitcher(), OUTPUT_SCHEMA, "append", "none", _initial(saved)

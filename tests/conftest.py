@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from footfall.plans.timeline import MIN_BLOCK_ROWS_SETTING
+from footfall.plans.timeline import SAMPLE_EVERY_SETTING
 from footfall.runtime import build_session, temporary_settings
 from tests.odd_shop import OddShop
 
@@ -42,5 +42,5 @@ def odd_shop(tmp_path_factory: pytest.TempPathFactory) -> OddShop:
 @pytest.fixture
 def small_blocks(spark: SparkSession) -> Iterator[None]:
     """Lets timelines split busy users even in tables of a few rows."""
-    with temporary_settings(spark, {MIN_BLOCK_ROWS_SETTING: "2"}):
+    with temporary_settings(spark, {SAMPLE_EVERY_SETTING: "1"}):
         yield

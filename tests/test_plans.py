@@ -32,14 +32,16 @@ PLAIN = {
 @pytest.mark.parametrize("backwards", [False, True])
 def test_running_aggregates_cross_block_edges(spark, backwards, within):
     pick = random.Random(1).choice
-    users = ["busy"] * 30 + [f"user{n}" for n in range(60)]
+    users = ["busy"] * 40 + [f"user{n}" for n in range(60)]
     rows = [
         (pick(users), at(pick(range(9))), seq, pick(["a", "b", None]), pick([None] * 9 + [-4, 1, 7]))
         for seq in range(600)
     ]
     table = frame(spark, rows, "user_id string, ts timestamp, seq bigint, kind string, n int")
     aggregates = {
-        f"{function}_{inclusive}": Running(function, "n", inclusive)
+        f"{function}_{inclusive}": Running(
+            function, "n", include_current=inclusive, backwards=backwards
+        )
         for function in PLAIN
         for inclusive in (True, False)
     }
@@ -53,7 +55,7 @@ def test_running_aggregates_cross_block_edges(spark, backwards, within):
         passed[group] = after = before if n is None else [*before, n]
         values = (PLAIN[a.function](after if a.include_current else before) for a in aggregates.values())
         wanted.append((seq, *values))
-    found = timeline.running(table, within=within, backwards=backwards, **aggregates)
+    found = timeline.running(table, within=within, **aggregates)
     assert_rows(found.select("seq", *aggregates), wanted)
 
 
@@ -82,13 +84,13 @@ def test_rows_are_numbered_across_tasks(spark):
 )
 def test_percentiles_are_exact(spark, groups):
     levels = (1, 50, 99, 100)
-    rows = [(group, value) for group, values in enumerate(groups) for value in values]
+    rows = [(n, *counted) for n, values in enumerate(groups) for counted in Counter(values).items()]
     wanted = [
         (group, *(sorted(values)[math.ceil(len(values) * level / 100) - 1] for level in levels))
         for group, values in enumerate(groups)
     ]
-    table = frame(spark, rows, "kind int, lag bigint")
-    assert_rows(exact_percentiles(table, "kind", "lag", levels), wanted)
+    table = frame(spark, rows, "kind int, value bigint, copies bigint")
+    assert_rows(exact_percentiles(table, "kind", levels), wanted)
 
 
 moments = st.integers(-3, 3).map(lambda n: n * 43_200) | st.integers(-(10**10), 10**10)

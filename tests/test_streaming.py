@@ -2,7 +2,9 @@
 
 import logging
 import os
+import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pytest
@@ -19,6 +21,7 @@ from footfall.sources.tables import Tables
 from footfall.streaming import archive, audiences, dashboard, metrics, results
 from footfall.streaming.intake import QUARANTINE, SET_ASIDE
 from footfall.streaming.job import StreamJob
+from footfall.streaming.replay import replay
 from tests.builders import at, event_rows, write_table
 from tests.compare import assert_matches_sql, assert_rows, connect
 
@@ -189,3 +192,33 @@ def test_a_backlog_lands_in_the_first_wall_clock_window(spark, odd_shop):
     (window,) = stream_clock_windows(spark, odd_shop.folder).collect()
     assert window.total_events == count_of(odd_shop, "accepted_messages")
     assert window.window_start > at(30 * 86_400)
+
+
+def test_an_unordered_table_is_replayed_in_instalments_across_a_failure(spark, odd_shop, tmp_path):
+    stored = Tables(spark, odd_shop.folder).source(*MESSAGES)
+
+    def failing_feed(job):
+        job.outputs[METRICS_TOPIC] = Outage()
+        dashboard.metrics_feed(job)
+
+    with pytest.raises(StreamingQueryException, match="the sink is away"):
+        replay(spark, stored, str(tmp_path), failing_feed, instalment_rows=800)
+    job = replay(spark, stored, str(tmp_path), dashboard.metrics_feed, instalment_rows=800)
+    assert len(job.outputs[METRICS_TOPIC].loads()) == 4
+    assert_matches_sql(job.read(METRICS_TOPIC), "dashboard_metrics_feed", odd_shop.folder)
+
+
+def test_the_wall_clock_closes_the_last_window_of_an_idle_source(spark, tmp_path):
+    write_table(tmp_path / "inbox" / "1.parquet", event_rows({"ann": "V"}), EVENT_SCHEMA)
+    source = FolderSource((f"{tmp_path}/inbox",), EVENT_SCHEMA)
+    job = StreamJob(spark, source, f"{tmp_path}/job", delivery_seconds=30)
+    metrics.event_time_metrics(job)
+    with ThreadPoolExecutor(1) as pool:
+        following = pool.submit(job.run, 1)
+        deadline = time.monotonic() + 120
+        while not job.outputs[metrics.METRICS].loads() and time.monotonic() < deadline:
+            time.sleep(0.5)
+        for query in spark.streams.active:
+            query.stop()
+        following.result()
+    assert_rows(job.read(metrics.METRICS).select("window_start", "total_events"), [(at(0), 1)])
