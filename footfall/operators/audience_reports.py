@@ -143,7 +143,7 @@ def audience_outcomes(
 
 
 def arrival_order_drift(events: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
-    """The logouts whose labels differ when events are taken as they arrived, not as they happened."""
+    """The logouts whose labels differ between the order of events and the order of arrival."""
     happened = label_sessions(session_table(events), rules).selectExpr(
         "end_seq AS seq", "user_id", "end_ts AS ts", "audiences AS by_event_time"
     )

@@ -112,10 +112,11 @@ def classify_with_rules(sessions: DataFrame, conditions: DataFrame) -> DataFrame
         "min(rule_id) OVER (PARTITION BY audience) AS priority",
     )
     values = ", ".join(f"{literal(name)}, double({name})" for name in RULE_COUNTERS)
+    counters = f"stack({len(RULE_COUNTERS)}, {values}) AS (counter, value)"
     session = ("user_id", "session_no")
     return (
         sessions.where("closed")
-        .selectExpr(*session, "end_ts", f"stack({len(RULE_COUNTERS)}, {values}) AS (counter, value)")
+        .selectExpr(*session, "end_ts", counters)
         .join(demands, "counter")
         .where(within_bounds("value", "at_least", "at_most"))
         .groupBy(*session, "end_ts", "audience", "priority", "needed")

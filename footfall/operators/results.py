@@ -102,8 +102,8 @@ def _detection_columns(objects: DataFrame) -> DataFrame:
         *POSITION,
         "arrived_at",
         "body_timestamp AS stamp",
-        "body_user_id",
-        "body_agent_type",
+        "body_user_id AS user_id",
+        "body_agent_type AS agent_type",
         "body_audiencias AS audiences",
     )
 

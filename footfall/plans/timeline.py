@@ -123,8 +123,8 @@ class Timeline:
         """
         group = ["user_id", *within]
         if self.cuts is None:
-            windows = {name: running.over(group, self.order) for name, running in aggregates.items()}
-            return rows.select("*", *columns(**windows))
+            plain = {name: running.over(group, self.order) for name, running in aggregates.items()}
+            return rows.select("*", *columns(**plain))
 
         blocked = rows if "_block" in rows.columns else self._with_block(rows)
         block = [*group, "_block"]

@@ -2,14 +2,16 @@ WITH raw AS (
   SELECT *, false AS in_payment_feed FROM user_messages
   UNION ALL SELECT *, true FROM payment_messages),
 objects AS (
-  SELECT *, CASE WHEN json_valid(payload) AND ltrim(payload) LIKE '{%' THEN payload END::JSON AS body
+  SELECT *,
+         CASE WHEN json_valid(payload) AND ltrim(payload) LIKE '{%' THEN payload END::JSON AS body
   FROM raw),
 fields AS (
   SELECT *,
          body ->> 'event' AS event_type, body ->> 'product' AS product,
          body ->> 'category' AS category, body ->> 'city' AS city,
          try_cast(body ->> 'price' AS DOUBLE) AS price, body ->> 'timestamp' AS stamp,
-         CASE WHEN regexp_full_match(stamp, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d(:\d\d(\.\d{1,9})?)?')
+         CASE WHEN regexp_full_match(
+             stamp, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d(:\d\d(\.\d{1,9})?)?')
            THEN try_cast(if(length(stamp) = 16, stamp || ':00', left(stamp, 26)) AS TIMESTAMP)
          END AS ts,
          body ->> 'user_id' AS user_id, body ->> 'company' AS company,

@@ -1,4 +1,5 @@
 SELECT * FROM (
-  SELECT *, CASE WHEN json_valid(payload) AND ltrim(payload) LIKE '{%' THEN payload END::JSON AS body
+  SELECT *,
+         CASE WHEN json_valid(payload) AND ltrim(payload) LIKE '{%' THEN payload END::JSON AS body
   FROM result_messages)
 WHERE body IS NOT NULL

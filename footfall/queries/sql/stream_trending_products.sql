@@ -1,6 +1,7 @@
 -- uses: timely_events
 SELECT window_start,
-       (row_number() OVER (PARTITION BY window_start ORDER BY count(*) DESC, product))::INT AS place,
+       (row_number() OVER (PARTITION BY window_start ORDER BY count(*) DESC, product))::INT
+         AS place,
        product, count(*) AS product_views
 FROM (
   SELECT product,

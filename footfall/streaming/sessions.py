@@ -137,7 +137,7 @@ def _count(letters: str, trail: str = "trail") -> str:
 
 
 def _slices(job: StreamJob, events: DataFrame, order: SessionOrder, detail: str) -> DataFrame:
-    """Each user's finished slices, with their ``events`` in order and their letters as ``trail``."""
+    """Each user's finished slices, with their ``events`` in order and spelled as a ``trail``."""
     letter = " ".join(f"WHEN {condition} THEN '{sign}'" for sign, condition in _LETTERS.items())
     waiting = record(
         **{name: name for name in (order.clock.column, *order.ties)},
@@ -175,7 +175,9 @@ def _pieces(job: StreamJob, events: DataFrame, order: SessionOrder, detail: str)
         whole_purchases=_count("P", whole_sessions),
     )
     return (
-        marked.selectExpr("* EXCEPT (events, trail, ends)", f"posexplode({pieces}) (piece_no, events)")
+        marked.selectExpr(
+            "* EXCEPT (events, trail, ends)", f"posexplode({pieces}) AS (piece_no, events)"
+        )
         .selectExpr("*", "array_join(events.letter, '') AS trail")
         .selectExpr(
             "*",

@@ -78,7 +78,8 @@ def test_rejects_are_quarantined_with_their_payload(spark, tmp_path):
 
 
 def test_result_tables_keep_rankings_and_unreadable_payloads(spark, tmp_path):
-    raw = builders.messages(spark, ['{"topProductosVistos": {"z": 3, "a": 1}}', "[]"], METRICS_TOPIC)
+    payloads = ['{"topProductosVistos": {"z": 3, "a": 1}}', "[]"]
+    raw = builders.messages(spark, payloads, METRICS_TOPIC)
     tables = messages.ResultTables(spark, str(tmp_path))
     tables.write(raw.unionByName(raw), 0)
     (record,) = tables.metrics.read().collect()

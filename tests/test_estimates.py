@@ -73,7 +73,7 @@ def test_order_value_quantiles(spark):
 
 
 def test_top_products_among_very_many_names(spark):
-    name = "CASE WHEN id % 100 = 0 THEN '' WHEN id % 20 = 1 THEN 'hit' WHEN id % 250 = 2 THEN 'small' END"
+    name = "if(id % 100 = 0, '', if(id % 20 = 1, 'hit', if(id % 250 = 2, 'small', NULL)))"
     table = spark.range(300_000).selectExpr(
         "'VIEW_PRODUCT' AS event_type",
         "timestamp'2025-03-03' AS ts",

@@ -18,14 +18,20 @@ def test_the_horizon_includes_both_ends(spark):
     table = events(
         spark, tie="P@5 A@5", edge="A P@1800", over="A P@1800.001", before="P A", failed="A F X O"
     )
-    assert_rows(journeys.high_intent(table).select("user_id"), [("over",), ("before",), ("failed",)])
+    unanswered = journeys.high_intent(table)
+    assert_rows(unanswered.select("user_id"), [("over",), ("before",), ("failed",)])
 
 
 def test_one_purchase_recovers_several_failures(spark):
     recovery = journeys.payment_recovery(events(spark, ann="F F@1 F@9 P@1801 F@1801"))
     assert_rows(
         recovery.select("seq", "recovered", "purchase_seq", "wait_seconds"),
-        [(0, False, None, None), (1, True, 3, 1800.0), (2, True, 3, 1792.0), (4, False, None, None)],
+        [
+            (0, False, None, None),
+            (1, True, 3, 1800.0),
+            (2, True, 3, 1792.0),
+            (4, False, None, None),
+        ],
     )
 
 
@@ -48,7 +54,8 @@ def test_co_views_are_exact_beyond_the_head_of_a_session(spark, head_products):
     chance = random.Random(head_products)
     names = chance.sample([f"p{n:02}" for n in range(40)], 40)
     weights = [1 / (n + 1) for n in range(40)]
-    baskets = [set(chance.choices(names, weights, k=chance.choice([1, 3, 6, 30]))) for _ in range(90)]
+    sizes = chance.choices([1, 3, 6, 30], k=90)
+    baskets = [set(chance.choices(names, weights, k=size)) for size in sizes]
     baskets += [{f"rare{n:02}" for n in range(30)}, {"x", "y", "z"}]
     trails = {f"user{n}": " ".join(f"V:{p}" for p in basket) for n, basket in enumerate(baskets)}
 
@@ -66,7 +73,8 @@ def test_co_views_are_exact_beyond_the_head_of_a_session(spark, head_products):
 
 def test_page_values_solve_their_equations(spark, odd_shop):
     trails = defaultdict(list)
-    timed = [row for row in odd_shop.rows["shop_events"] if row["ts"] and row["user_id"] is not None]
+    stored = odd_shop.rows["shop_events"]
+    timed = [row for row in stored if row["ts"] and row["user_id"] is not None]
     for row in sorted(timed, key=lambda row: (row["ts"], row["seq"])):
         if row["event_type"] == "VIEW_PRODUCT" and row["product"] is not None:
             trails[row["user_id"]].append(row["product"])

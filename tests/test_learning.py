@@ -97,7 +97,8 @@ def test_propensity(spark, history, history_rows, tmp_path, monkeypatch):
     later = "ts >= timestamp'2025-05-29'"
     other_future = history.where(f"NOT ({later} AND event_type = 'PURCHASE')")
     retrained = propensity.purchase_propensity(other_future, str(tmp_path / "retrained"))
-    assert_rows(*(scores.where(f"NOT {later}").select("seq", "score") for scores in (retrained, found)))
+    unaffected = [scores.where(f"NOT {later}").drop("purchased") for scores in (retrained, found)]
+    assert_rows(*unaffected)
 
     forbid_training(monkeypatch)
     assert_rows(propensity.purchase_propensity(history, str(tmp_path)), found)

@@ -61,10 +61,11 @@ def test_records_are_rounded_in_doubles_and_reports_exactly(spark):
 def test_lists_edges_and_gaps(spark):
     table = events(spark, ann="V:f V:e V:d V:c V:b V:z V:z S:s V P@14.999", bob="I@15 P:a@60")
     lists = render.metrics_table(metrics.window_metrics(table))
+    kinds = "PURCHASE=1, SEARCH=1, VIEW_PRODUCT=8"
     assert_rows(
         lists.select("window_start", *render.METRIC_LISTS),
         [
-            (at(0), "PURCHASE=1, SEARCH=1, VIEW_PRODUCT=8", "z=2, b=1, c=1, d=1, e=1", "", "Northtown=1"),
+            (at(0), kinds, "z=2, b=1, c=1, d=1, e=1", "", "Northtown=1"),
             (at(15), "LOGIN=1", "", "", ""),
             (at(60), "PURCHASE=1", "", "a=1", "Northtown=1"),
         ],
@@ -132,5 +133,6 @@ def test_an_episode_can_span_several_midnights(spark):
 
 def test_a_user_lapses_on_the_seventh_idle_day(spark):
     table = events(spark, gone="I", back=f"I I@{7 * DAY}", new=f"I@{6 * DAY} I@{8 * DAY}")
-    found = trends.rolling_active_users(table).selectExpr("day(event_date)", "* EXCEPT (event_date)")
+    days = trends.rolling_active_users(table)
+    found = days.selectExpr("day(event_date)", "* EXCEPT (event_date)")
     assert_rows(found, [(3, 2, 2, 2, 0), (9, 1, 3, 1, 0), (10, 1, 2, 0, 1), (11, 1, 2, 0, 0)])

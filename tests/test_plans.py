@@ -33,10 +33,8 @@ PLAIN = {
 def test_running_aggregates_cross_block_edges(spark, backwards, within):
     pick = random.Random(1).choice
     users = ["busy"] * 40 + [f"user{n}" for n in range(60)]
-    rows = [
-        (pick(users), at(pick(range(9))), seq, pick(["a", "b", None]), pick([None] * 9 + [-4, 1, 7]))
-        for seq in range(600)
-    ]
+    kinds, values = ["a", "b", None], [None] * 9 + [-4, 1, 7]
+    rows = [(pick(users), at(pick(range(9))), seq, pick(kinds), pick(values)) for seq in range(600)]
     table = frame(spark, rows, "user_id string, ts timestamp, seq bigint, kind string, n int")
     aggregates = {
         f"{function}_{inclusive}": Running(
@@ -53,8 +51,11 @@ def test_running_aggregates_cross_block_edges(spark, backwards, within):
         group = user, kind if within else None
         before = passed.get(group, [])
         passed[group] = after = before if n is None else [*before, n]
-        values = (PLAIN[a.function](after if a.include_current else before) for a in aggregates.values())
-        wanted.append((seq, *values))
+        results = (
+            PLAIN[running.function](after if running.include_current else before)
+            for running in aggregates.values()
+        )
+        wanted.append((seq, *results))
     found = timeline.running(table, within=within, **aggregates)
     assert_rows(found.select("seq", *aggregates), wanted)
 
@@ -103,7 +104,8 @@ moments = st.integers(-3, 3).map(lambda n: n * 43_200) | st.integers(-(10**10),
 )
 def test_points_meet_each_key_whose_intervals_hold_them_once(spark, intervals, points):
     rows = [(key, at(start), None if end is None else at(end)) for key, start, end in intervals]
-    spans = disjoint_spans(frame(spark, rows, "k string, start_ts timestamp, end_ts timestamp"), "k")
+    periods = frame(spark, rows, "k string, start_ts timestamp, end_ts timestamp")
+    spans = disjoint_spans(periods, "k")
     table = frame(spark, enumerate(map(at, points)), "point_no int, ts timestamp")
     wanted = {
         (point_no, key)

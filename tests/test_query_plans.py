@@ -19,7 +19,9 @@ def plan_of(spark, odd_shop, capsys):
     return explain
 
 
-@pytest.mark.parametrize("name", ["classify_audiences", "sessionize", "user_state", "audience_spells"])
+@pytest.mark.parametrize(
+    "name", ["classify_audiences", "sessionize", "user_state", "audience_spells"]
+)
 def test_without_busy_users_events_are_shuffled_once(plan_of, name):
     plan = plan_of(name)
     assert plan.count("Exchange") == 1 and plan.count("FileScan") == 1

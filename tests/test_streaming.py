@@ -66,8 +66,8 @@ def thirds(shop, tables):
 
 
 def count_of(shop, name, condition="true"):
-    counted = connect(shop.folder).sql(f"SELECT count(*) FROM ({plain_sql(name)}) WHERE {condition}")
-    return counted.fetchall()[0][0]
+    counting = f"SELECT count(*) FROM ({plain_sql(name)}) WHERE {condition}"
+    return connect(shop.folder).sql(counting).fetchall()[0][0]
 
 
 @dataclass
