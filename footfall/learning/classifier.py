@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -90,8 +91,8 @@ class CrossFitted:
     @classmethod
     def fit(cls, users: DataFrame, folds: int = FOLDS) -> CrossFitted:
         """Train the classifiers of all folds side by side."""
-        fold = _fold(folds)
-        return cls(_per_fold(folds, lambda n: Classifier.fit(users.where(f"{fold} <> {n}"))))
+        others = [users.where(f"{_fold(folds)} <> {n}") for n in range(folds)]
+        return cls(_per_fold(users.sparkSession, folds, lambda n: Classifier.fit(others[n])))
 
     def apply(self, users: DataFrame) -> DataFrame:
         """As :meth:`Classifier.apply`."""
@@ -101,13 +102,14 @@ class CrossFitted:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store all classifiers under a new ``path``."""
-        _per_fold(len(self.members), lambda n: self.members[n].save(spark, f"{path}/fold-{n}"))
+        folds = len(self.members)
+        _per_fold(spark, folds, lambda n: self.members[n].save(spark, f"{path}/fold-{n}"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> CrossFitted:
         """The classifiers that :meth:`save` stored."""
         folds = len(Folder(spark, path).names("fold-"))
-        return cls(_per_fold(folds, lambda n: Classifier.load(spark, f"{path}/fold-{n}")))
+        return cls(_per_fold(spark, folds, lambda n: Classifier.load(spark, f"{path}/fold-{n}")))
 
 
 _Model = TypeVar("_Model", Classifier, CrossFitted)
@@ -134,6 +136,7 @@ def _fold(folds: int) -> str:
     return f"pmod(xxhash64(user_id), {folds})"
 
 
-def _per_fold(folds: int, work: Callable[[int], _T]) -> tuple[_T, ...]:
+def _per_fold(spark: SparkSession, folds: int, work: Callable[[int], _T]) -> tuple[_T, ...]:
     with ThreadPoolExecutor(folds) as pool:
-        return tuple(pool.map(work, range(folds)))
+        started = [pool.submit(inheritable_thread_target(spark)(work), n) for n in range(folds)]
+        return tuple(future.result() for future in started)

@@ -83,12 +83,13 @@ def campaign_lift(
     featured = "sum(if(array_contains(featured_categories, category), views, 0))"
     measures = columns(
         conversion="try_divide(sum(purchases), sum(cart_adds))",
-        traffic="try_divide(sum(events), max(run_seconds))",
+        traffic="try_divide(coalesce(sum(events), 0), max(run_seconds))",
         value="try_divide(sum(revenue), sum(orders))",
         featured_share=f"try_divide({featured}, sum(views))",
     )
 
     def lift(measure: str) -> str:
+        """The ratio to the baseline's measure, among one row per campaign."""
         ordinary = f"max(if(campaign = {literal(baseline)}, {measure}, NULL)) OVER ()"
         return f"try_divide({measure}, {ordinary}) AS {measure}_lift"
 
@@ -96,7 +97,7 @@ def campaign_lift(
         with_campaign(events, periods)
         .groupBy("campaign", "category")
         .agg(*counts)
-        .join(run_times(events, periods), "campaign")
+        .join(run_times(events, periods), "campaign", "right")
         .join(plans.select("campaign", "featured_categories"), "campaign", "left")
         .groupBy("campaign")
         .agg(*measures)

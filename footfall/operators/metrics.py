@@ -7,7 +7,8 @@ spreads even one crowded window over all tasks and is also a valid streaming agg
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +39,10 @@ TALLIES = {
 BREAKDOWNS = ("events_by_type", "views_by_product", "purchases_by_product", "purchases_by_city")
 RANKINGS = {"views_by_product": "viewed", "purchases_by_product": "purchased"}
 
+_BY_RANK = "total_events DESC, entry"
+# Gives the counts of the named tallies.
+_Tallies = Callable[[Iterable[str]], DataFrame]
+
 
 def _tally_entries(events: DataFrame, names: Iterable[str], *kept: str) -> DataFrame:
     """One row per event and tally that it counts in, with the ``entry`` it counts under."""
@@ -65,12 +70,10 @@ def window_tallies(
     )
 
 
-def _fold_tallies(tallies: DataFrame, keys: Sequence[str], top: int, **extras: str) -> DataFrame:
+def _fold_tallies(tallies: _Tallies, keys: Sequence[str], top: int, **extras: str) -> DataFrame:
     """One row per value of ``keys``. Users are counted and products cut before lists are made."""
-    ranked = f"breakdown IN ({literals(RANKINGS)})"
-    leaders = top_per_group(
-        tallies.where(ranked), [*keys, "breakdown"], "total_events DESC, entry", top
-    )
+    unranked = tallies([name for name in TALLIES if name not in RANKINGS])
+    leaders = top_per_group(tallies(RANKINGS), [*keys, "breakdown"], _BY_RANK, top)
 
     def total(condition: str) -> str:
         counted = f"breakdown = 'events_by_type' AND {condition}"
@@ -94,41 +97,42 @@ def _fold_tallies(tallies: DataFrame, keys: Sequence[str], top: int, **extras: s
         **extras,
     )
     return (
-        tallies.where(f"NOT {ranked}")
-        .unionByName(leaders, allowMissingColumns=True)
+        unranked.unionByName(leaders, allowMissingColumns=True)
         .groupBy(*keys)
         .agg(*figures)
         .selectExpr("*", f"{conversion_pct()} AS conversion_pct")
     )
 
 
+def _window_records(tallies: _Tallies, top: int) -> DataFrame:
+    rate = per_second("total_events", seconds_between("window_start", "window_end"))
+    records = _fold_tallies(tallies, ["window_start", "window_end"], top)
+    return records.selectExpr("*", f"{rate} AS events_per_second")
+
+
 def metric_records(tallies: DataFrame, top: int = TOP_SIZE) -> DataFrame:
     """One metrics record per window, from all of that window's tallies.
 
     The four lists are arrays of ``(name, n)``: types and cities by name, products by rank.
     """
-    rate = per_second("total_events", seconds_between("window_start", "window_end"))
-    records = _fold_tallies(tallies, ["window_start", "window_end"], top)
-    return records.selectExpr("*", f"{rate} AS events_per_second")
+    return _window_records(lambda names: tallies.where(f"breakdown IN ({literals(names)})"), top)
 
 
 def window_metrics(
     events: DataFrame, seconds: int = WINDOW_SECONDS, top: int = TOP_SIZE
 ) -> DataFrame:
-    """The metrics record of every non-empty window of stored events."""
-    return metric_records(window_tallies(events, seconds), top)
+    """The record, as from :func:`metric_records`, of every non-empty window of stored events."""
+    return _window_records(partial(window_tallies, events, seconds), top)
 
 
 def run_summary(events: DataFrame, top: int = TOP_SIZE) -> DataFrame:
     """One metrics record over all events, with the times of the first and the last."""
-    needed = [name for name in TALLIES if name != "views_by_product"]
-    tallies = (
-        _tally_entries(events, needed, "ts")
-        .groupBy("breakdown", "entry")
-        .agg(*columns(total_events="count(*)", first_ts="min(ts)", last_ts="max(ts)"))
-    )
-    summary = _fold_tallies(tallies, [], top, first_ts="min(first_ts)", last_ts="max(last_ts)")
-    return summary.drop("top_viewed")
+
+    def tallies(names: Iterable[str]) -> DataFrame:
+        counts = columns(total_events="count(*)", first_ts="min(ts)", last_ts="max(ts)")
+        return _tally_entries(events, names, "ts").groupBy("breakdown", "entry").agg(*counts)
+
+    return _fold_tallies(tallies, [], top, first_ts="min(first_ts)", last_ts="max(last_ts)")
 
 
 def top_products(
@@ -140,7 +144,7 @@ def top_products(
     """Each window's most viewed and most purchased products; ties go by name."""
     tallies = window_tallies(events, seconds, names)
     titles = " ".join(f"WHEN '{name}' THEN '{title}'" for name, title in RANKINGS.items())
-    leaders = top_per_group(tallies, ["window_start", "breakdown"], "total_events DESC, entry", top)
+    leaders = top_per_group(tallies, ["window_start", "breakdown"], _BY_RANK, top)
     return leaders.selectExpr(
         "window_start",
         f"CASE breakdown {titles} END AS ranking",

@@ -20,6 +20,8 @@ from footfall.plans.timeline import Running, Timeline
 SMALL_CHAIN_PRODUCTS = 2_000
 TOLERANCE = 1e-12
 
+_MOST_PASSES = 2_000
+_MOVE = ("product", "next_product")
 _SOLUTION_SCHEMA = pa.schema({"product": pa.string(), "probability": pa.float64()})
 
 
@@ -40,7 +42,7 @@ def purchase_reach_probability(
     )
     pages = steps.groupBy("product").agg(*totals)
     # A reload leads back to the same state, so leaving reloads out changes no probability.
-    moves = steps.where("next_product <> product").select("product", "next_product", "views")
+    moves = steps.where("next_product <> product").select(*_MOVE, "views")
     if pages.count() <= small_chain_products:
         solution = _solve_directly(pages, moves)
     else:
@@ -90,19 +92,17 @@ def _solve_stepwise(pages: DataFrame, moves: DataFrame, tolerance: float) -> Dat
     walks, which bounds what the open ones can add (Quatmann and Katoen, "Sound value iteration",
     2018).
     """
-    starts = pages.selectExpr("product", "direct_purchases / departures bought", "0d browsing")
-    starts = materialise(starts, "pages")
-    chances = moves.join(pages, "product").selectExpr(
-        "product", "next_product", "views / departures AS chance"
+    starts, chances = _skip_corridors(
+        pages.selectExpr("product", "direct_purchases / departures AS bought"),
+        moves.join(pages, "product").selectExpr(*_MOVE, "views / departures AS chance"),
     )
-    chances = materialise(chances, "moves")
     walks = starts.selectExpr("product", "0d AS bought", "1d AS browsing")
     share = "if(browsing < 0.999d, bought / (1 - browsing), NULL)"
-    while True:
+    for _ in range(_MOST_PASSES):
         walks = materialise(
             chances.join(walks.withColumnRenamed("product", "next_product"), "next_product")
             .selectExpr("product", "chance * bought AS bought", "chance * browsing AS browsing")
-            .unionByName(starts)
+            .unionByName(starts.selectExpr("*", "0d AS browsing"))
             .groupBy("product")
             .agg(*columns(bought="sum(bought)", browsing="sum(browsing)")),
             "walks",
@@ -112,3 +112,33 @@ def _solve_stepwise(pages: DataFrame, moves: DataFrame, tolerance: float) -> Dat
         ).first()
         if still_open * (high - low) <= tolerance:
             return walks.selectExpr("product", f"least(bought + browsing * {low}d, 1d) probability")
+    raise RuntimeError(
+        f"after {_MOST_PASSES} passes the error may still be {still_open * (high - low):.1e}; "
+        "allow a larger tolerance"
+    )
+
+
+def _skip_corridors(starts: DataFrame, chances: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The same chain, with its moves led past pages from which there is only one way on.
+
+    A crawler leaves a corridor of such pages, which would take one pass per page. Each pass here
+    doubles the distance skipped, until no further move gets out of a corridor.
+    """
+    remaining = None
+    while True:
+        starts, chances = materialise(starts, "pages"), materialise(chances, "moves")
+        only_way = columns(ways="count(*)", beyond="max(next_product)", onward="max(chance)")
+        corridors = chances.groupBy("product").agg(*only_way).where("ways = 1")
+        corridors = corridors.join(starts, "product").withColumnRenamed("product", "next_product")
+        moves = chances.join(materialise(corridors, "corridors"), "next_product", "left")
+        before, remaining = remaining, moves.where("ways = 1").count()
+        if remaining in (0, before):
+            return starts, chances
+        starts = (
+            moves.selectExpr("product", "chance * bought AS bought")
+            .unionByName(starts)
+            .groupBy("product")
+            .agg(*columns(bought="sum(bought)"))
+        )
+        skipping = moves.groupBy("product", *columns(next_product="coalesce(beyond, next_product)"))
+        chances = skipping.agg(*columns(chance="sum(chance * coalesce(onward, 1))"))

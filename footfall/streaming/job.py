@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -19,6 +20,8 @@ from footfall.sources.streams import Source
 
 _LOG = logging.getLogger(__name__)
 _POLL_SECONDS = 10
+# A query copies the session's settings as it starts, so jobs of one session start in turn.
+_STARTING = threading.Lock()
 
 # Defaults for settings that the session leaves open. State lives on disk, so it can outgrow memory.
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -136,6 +139,15 @@ class StreamJob:
         """What an output table holds now."""
         return self.outputs[name].read()
 
+    def fixed_setting(self, key: str, default: str) -> str:
+        """A session setting that the job's state depends on, as it was on the first start."""
+        record = self.folder / "settings"
+        for name in record.names(f"{key}="):
+            return name.removeprefix(f"{key}=")
+        value = self.spark.conf.get(key, default)
+        (record / f"{key}={value}").create()
+        return value
+
     def clocked(self, rows: DataFrame, clock: Clock, hold_seconds: int) -> DataFrame:
         """Give ``rows`` a watermark on ``clock`` that :meth:`finish` can move past their end.
 
@@ -204,7 +216,7 @@ class StreamJob:
     def _execute(self, trigger: Mapping[str, str | bool]) -> None:
         running: list[StreamingQuery] = []
         try:
-            with temporary_settings(self.spark, self._open_settings()):
+            with _STARTING, temporary_settings(self.spark, self._open_settings()):
                 for query in self._queries:
                     running.append(query.start(trigger))
             _await_all(running)

@@ -42,6 +42,11 @@ from footfall.streaming.stitcher import (
     SessionStitcher,
 )
 
+# One user's events of one slice are held together, about 100 bytes each, and a result waits for
+# its slice to end. Shorter slices suit busier users; longer ones leave less work for the state.
+SLICE_MILLIS_SETTING = "spark.footfall.sliceMillis"
+_SLICE_MILLIS = 15_000
+
 _EXACT_TIMES = "map('timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
 _IS_WHOLE = "(closed AND piece_no > 0)"
 
@@ -60,15 +65,10 @@ _LETTERS = {
 
 @dataclass(frozen=True)
 class SessionOrder:
-    """The order in which a user's events are applied: by a clock, and then by ``ties``.
-
-    One user's events of one slice are held together, and a result waits for its slice to end.
-    Shorter slices suit busier users; longer ones leave less work for the state.
-    """
+    """The order in which a user's events are applied: by a clock, and then by ``ties``."""
 
     clock: Clock
     ties: tuple[str, ...]
-    slice_seconds: float = 15
 
 
 MESSAGES_AS_ARRIVED = SessionOrder(ARRIVAL_TIME, POSITION)
@@ -145,9 +145,9 @@ def _slices(job: StreamJob, events: DataFrame, order: SessionOrder, detail: str)
         order_value=ORDER_VALUE,
         detail=detail,
     )
-    millis = round(1000 * order.slice_seconds)
+    millis = int(job.fixed_setting(SLICE_MILLIS_SETTING, str(_SLICE_MILLIS)))
     return (
-        job.clocked(events, order.clock, math.ceil(order.slice_seconds))
+        job.clocked(events, order.clock, math.ceil(millis / 1000))
         .groupBy("user_id", F.window(order.clock.column, f"{millis} milliseconds"))
         .agg(*columns(events=f"sort_array(collect_list({waiting}))"))
         .selectExpr(

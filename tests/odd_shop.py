@@ -75,12 +75,14 @@ _FIXED_TABLES = {
         (9, "REVERSED", at(5 * _DAY), at(_DAY)),
         (10, "FUTURE", at(900 * _DAY), None),
         (11, "UNPLANNED", at(-25_000 * _DAY), at(2 * _DAY)),
+        (12, "QUIET", at(11 * _DAY + 9000), at(12 * _DAY)),
     ],
     "campaign_plans": [
         ("BASELINE", None, 1.0, 1.0, 1.0, []),
         ("FAIR", "A fair.", 1.2, _NAN, 0.9, ["Garden", "Garden", None, ""]),
         ("ENDLESS", None, 2.0, 2.0, 2.0, ["Electronics"]),
         ("EMPTY", None, 1.0, 1.0, 1.0, ["Garden"]),
+        ("QUIET", None, 1.0, 1.0, 1.0, []),
         ("UNSCHEDULED", None, 1.0, 1.0, 1.0, []),
     ],
     "shopper_profiles": [

@@ -109,3 +109,11 @@ def test_page_values_in_memory_and_by_joins(spark, small_chain_products):
     value = dict(found.select("product", "probability").collect())
     assert value == pytest.approx({"a": 10 / 99, "b": 1 / 99, "c": 0, "d": 0, "e": 1}, abs=1e-11)
     assert value["c"] == value["d"] == 0.0
+
+
+def test_a_crawler_does_not_cost_one_pass_per_page(spark):
+    pages = [f"V:page{n}" for n in range(500)]
+    table = events(spark, crawler=" ".join(pages) + " P", visitor="V:page100 O")
+    found = purchase_reach_probability(table, small_chain_products=0)
+    wanted = [(f"page{n}", 0.5 if n <= 100 else 1.0) for n in range(500)]
+    assert_rows(found.select("product", "probability"), wanted)

@@ -22,6 +22,7 @@ from footfall.streaming import archive, audiences, dashboard, metrics, results
 from footfall.streaming.intake import QUARANTINE, SET_ASIDE
 from footfall.streaming.job import StreamJob
 from footfall.streaming.replay import replay
+from footfall.streaming.sessions import SLICE_MILLIS_SETTING
 from tests.builders import at, event_rows, write_table
 from tests.compare import assert_matches_sql, assert_rows, connect
 
@@ -180,6 +181,18 @@ def test_a_finished_job_takes_later_input_and_tells_of_earlier(spark, tmp_path,
     assert "out of order" in caplog.text
 
 
+def test_the_slice_length_changes_no_result_and_survives_a_restart(spark, odd_shop, tmp_path):
+    inbox = Inbox(spark, tmp_path, EVENT_SCHEMA, audiences.event_time_audiences)
+    first, *others = thirds(odd_shop, EVENTS)
+    inbox.receive(first)
+    with temporary_settings(spark, {SLICE_MILLIS_SETTING: "250"}):
+        inbox.job().catch_up()
+    inbox.receive([row for rows in others for row in rows])
+    job = inbox.job()
+    job.finish()
+    assert_matches_sql(job.read(audiences.DETECTIONS), "stream_audiences", odd_shop.folder)
+
+
 def test_a_warning_does_not_wait_for_the_logout(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, EVENT_SCHEMA, audiences.risk_warnings)
     inbox.receive(event_rows({"ann": "V V S V@20 V V V A", "bob": "V V V V A V I@60"}))
