@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -19,7 +19,7 @@ from footfall.model import (
 )
 from footfall.operators.events import usable
 from footfall.sources.sinks import KafkaTopic
-from footfall.sources.streams import FolderSource, KafkaSource, Source
+from footfall.sources.streams import FolderSource, KafkaSource, Pace, Source
 from footfall.sources.tables import read_table
 from footfall.streaming import archive, audiences, dashboard, metrics, results
 from footfall.streaming.job import StreamJob
@@ -40,7 +40,7 @@ _EVENTS = _Input(EVENT_SCHEMA)
 
 # Each job's definition, its input, and the parameters that can be set from the command line.
 _JOBS: dict[str, tuple[Callable[..., None], _Input, tuple[str, ...]]] = {
-    "dashboard": (dashboard.dashboard, _MESSAGES, ("window_seconds",)),
+    "dashboard": (dashboard.dashboard, _MESSAGES, ("window_seconds", "echo")),
     "metrics-feed": (dashboard.metrics_feed, _MESSAGES, ("window_seconds",)),
     "audience-feed": (dashboard.audience_feed, _MESSAGES, ()),
     "console-metrics": (dashboard.console_metrics, _MESSAGES, ("window_seconds",)),
@@ -61,6 +61,7 @@ _JOBS: dict[str, tuple[Callable[..., None], _Input, tuple[str, ...]]] = {
 }
 _PARAMETERS = {
     "window_seconds": {"type": int, "help": "the length of a window"},
+    "echo": {"action": BooleanOptionalAction, "help": "print what is published (the default)"},
     "horizon_seconds": {"type": int, "help": "how long an addition may wait for a purchase"},
     "metrics_topic": {"help": "the name of the metrics topic"},
     "audience_topic": {"help": "the name of the audience topic"},
@@ -79,6 +80,12 @@ def configure(parser: ArgumentParser) -> None:
         job.add_argument("--folder", required=True, help="for position, state and output tables")
         job.add_argument("--mode", choices=_MODES, default="follow", help="when to stop")
         job.add_argument("--batch-limit", type=int, help="files or records per micro-batch")
+        job.add_argument(
+            "--disorder-seconds",
+            type=int,
+            default=Pace.disorder_seconds,
+            help="how far rows may stray from their order of arrival",
+        )
         job.add_argument(
             "--delivery-seconds",
             type=int,
@@ -102,12 +109,13 @@ def configure(parser: ArgumentParser) -> None:
 
 
 def _source(reads: _Input, options: Namespace) -> Source:
+    pace = Pace(options.batch_limit, options.disorder_seconds, options.delivery_seconds)
     if options.kafka:
         topics = tuple(options.topics)
-        return KafkaSource(options.kafka, topics, options.starting_offsets, options.batch_limit)
+        return KafkaSource(options.kafka, topics, options.starting_offsets, pace)
     if options.publish:
         raise SystemExit("--publish needs --kafka")
-    return FolderSource(tuple(options.input), reads.schema, options.batch_limit)
+    return FolderSource(tuple(options.input), reads.schema, pace)
 
 
 def _run(spark: SparkSession, options: Namespace) -> None:
@@ -118,6 +126,6 @@ def _run(spark: SparkSession, options: Namespace) -> None:
     if "history" in given:
         given["history"] = usable(read_table(spark, "shop_events", options.history))
     sinks = {output: KafkaTopic(options.kafka, topic) for output, topic in options.publish}
-    job = StreamJob(spark, _source(reads, options), options.folder, sinks, options.delivery_seconds)
+    job = StreamJob(spark, _source(reads, options), options.folder, sinks)
     define(job, **given)
     _MODES[options.mode](job)

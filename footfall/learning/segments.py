@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from footfall.functions.events import IS_ADD, IS_BROWSE, IS_PURCHASE, IS_REMOVE
 from footfall.functions.sql import columns
-from footfall.jobs.reports import report
+from footfall.jobs.reports import report, store
 from footfall.learning.features import IS_NIGHT, with_vector
 from footfall.plans.lineage import materialise
 
@@ -28,7 +28,8 @@ _SETTLED_DISTANCE = 0.01
 def behaviour_clusters(events: DataFrame, folder: str, segments: int = SEGMENTS) -> DataFrame:
     """Each user's shares of five kinds of event, and the k-means cluster of their scaled values.
 
-    Each cluster's centre, in unscaled shares, and its size go to ``centres`` in ``folder``.
+    The result is kept as ``segments`` in ``folder``, and each cluster's size and centre, in
+    unscaled shares, as ``centres``.
     """
     shares = {name: f"count_if({condition}) / count(*)" for name, condition in _SHARES.items()}
     users = materialise(events.groupBy("user_id").agg(*columns(**shares)), "shares")
@@ -50,6 +51,7 @@ def behaviour_clusters(events: DataFrame, folder: str, segments: int = SEGMENTS)
         model = k_means.fit(layout.sortWithinPartitions(*_SHARES))
         clustered = model.transform(points).selectExpr(*users.columns, "prediction AS cluster_no")
 
+    clustered = store(clustered, f"{folder}/segments")
     centre = columns(users="count(*)", **{name: f"avg({name})" for name in _SHARES})
     report(clustered.groupBy("cluster_no").agg(*centre), f"{folder}/centres")
     return clustered

@@ -1,9 +1,10 @@
 """The products that shoppers compare with each other in one session.
 
 Pairing all products of a session would be quadratic for a crawler's session. So a view is only
-paired with a bounded *head* of its session, which is all of any ordinary session. Those counts
-set a bar for each product's top list. A product in the *tail* of a long session is then counted
-too, but only with partners for which it could still clear that bar. The result is exact.
+paired with the *head* of its session: all of a short session, and just a few products of a long
+one. Those counts set a bar for each product's top list. A product in the *tail* of a long session
+is then counted too, but only with partners for which it could still clear that bar. The result is
+exact.
 """
 
 from __future__ import annotations
@@ -19,17 +20,18 @@ from footfall.plans.lineage import materialise
 from footfall.plans.ranking import top_per_group
 from footfall.plans.timeline import Timeline
 
-HEAD_PRODUCTS = 200
+SHORT_SESSION_PRODUCTS = 32
 
+_CHUNK_PRODUCTS = 1_000
 _SESSION = ["user_id", "session_no"]
 _PAIR = ["product", "other_product"]
 
 
 def co_viewed_products(
-    events: DataFrame, top: int = TOP_SIZE, head_products: int = HEAD_PRODUCTS
+    events: DataFrame, top: int = TOP_SIZE, short_session: int = SHORT_SESSION_PRODUCTS
 ) -> DataFrame:
     """For each product, the ``top`` others that most sessions viewed with it; ties go by name."""
-    views = materialise(_session_views(events, head_products), "session-views")
+    views = materialise(_session_views(events, short_session, head=top + 1), "session-views")
     partners = views.withColumnRenamed("product", "other_product")
     counts = _count_pairs(views.join(partners.where("chunk = 0"), _SESSION))
     tails = partners.where("chunk > 0")
@@ -43,15 +45,22 @@ def co_viewed_products(
     return _leaders(counts, top).select("product", "place", "other_product", "sessions")
 
 
-def _session_views(events: DataFrame, chunk_size: int) -> DataFrame:
-    """Each session's distinct products, dealt by name into chunks; chunk 0 is the head."""
+def _session_views(events: DataFrame, short_session: int, head: int) -> DataFrame:
+    """Each session's distinct products. ``chunk`` is 0 in the head, and splits a tail by name."""
     steps = events.where(f"{IS_PRODUCT_VIEW} OR {IS_LOGOUT}")
-    place = "row_number() OVER (PARTITION BY user_id, session_no ORDER BY product)"
+    in_head = f"products <= {short_session} OR place <= {head}"
     return (
         product_views(Timeline.of(steps).running(steps, session_no=SESSION_NO))
         .select(*_SESSION, "product")
         .distinct()
-        .selectExpr("*", f"({place} - 1) div {chunk_size} AS chunk")
+        .selectExpr(
+            "*",
+            "row_number() OVER (PARTITION BY user_id, session_no ORDER BY product) AS place",
+            "count(*) OVER (PARTITION BY user_id, session_no) AS products",
+        )
+        .selectExpr(
+            *_SESSION, "product", f"if({in_head}, 0, 1 + place div {_CHUNK_PRODUCTS}) AS chunk"
+        )
     )
 
 
@@ -80,10 +89,9 @@ def _tail_counts(views: DataFrame, tails: DataFrame, counts: DataFrame, top: int
     """
     gains = tails.groupBy("other_product").agg(*columns(gain="count(*)"))
     last_place = _leaders(counts, top).where(f"place = {top}")
-    bars = last_place.selectExpr("product", f"{_standing('sessions')} AS bar")
+    bars = materialise(last_place.selectExpr("product", f"{_standing('sessions')} AS bar"), "bars")
     tails = materialise(tails.join(gains, "other_product"), "tails")
     long_views = views.join(tails, _SESSION, "left_semi").join(bars, "product", "left")
-    long_views = materialise(long_views, "long-views")
     by_gain_alone = _clears_bar(_standing("gain"))
 
     chunks = tails.groupBy(*_SESSION, "chunk").agg(*columns(best=f"min({_standing('gain')})"))

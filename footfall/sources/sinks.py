@@ -23,7 +23,8 @@ class Sink(Protocol):
 class KafkaTopic:
     """Sends each row's ``payload`` to Kafka without a key, at least once.
 
-    Without a ``topic``, each row goes to the one that its own ``topic`` column names.
+    Rows that have no ``payload`` are sent as JSON objects. Without a ``topic``, each row goes to
+    the one that its own ``topic`` column names.
     """
 
     servers: str
@@ -32,7 +33,8 @@ class KafkaTopic:
     def records(self, rows: DataFrame) -> DataFrame:
         """``rows`` in the shape that Spark's Kafka connector takes."""
         topic = literal(self.topic) if self.topic else "topic"
-        return rows.selectExpr(f"{topic} AS topic", "payload AS value")
+        value = "payload" if "payload" in rows.columns else "to_json(struct(*))"
+        return rows.selectExpr(f"{topic} AS topic", f"{value} AS value")
 
     def write(self, rows: DataFrame, load_no: int) -> None:
         """Send one batch."""

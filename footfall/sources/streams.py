@@ -16,12 +16,35 @@ _BYTES_FOR_A_CORE = 2 * 2**20
 _GLOB_SIGNS = re.compile(r"[\\{}\[\]*?,]")
 
 
+@dataclass(frozen=True)
+class Pace:
+    """How a source hands over its rows.
+
+    ``batch_limit`` bounds a micro-batch, in files or records; without it a batch takes all that
+    is waiting. ``disorder_seconds`` is how far rows may stray from their order of arrival.
+
+    A window normally waits for a later row to close it. ``delivery_seconds`` promises that every
+    row can be read within that time of its arrival, which lets the wall clock close windows while
+    the source is idle. A job that has started with this promise always needs it.
+    """
+
+    batch_limit: int | None = None
+    disorder_seconds: int = 5
+    delivery_seconds: int | None = None
+
+    def __post_init__(self) -> None:
+        if self.disorder_seconds < 1:
+            raise ValueError("rows of one instant can be in two batches; allow a second or more")
+        if self.batch_limit and self.delivery_seconds is not None:
+            raise ValueError("with a batch limit, a backlog would fall behind the wall clock")
+
+
 class Source(Protocol):
     """Rows that a job can follow as they arrive."""
 
     @property
-    def batch_limit(self) -> int | None:
-        """How much one micro-batch may take, or None if it takes all that is waiting."""
+    def pace(self) -> Pace:
+        """How the rows are handed over."""
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The rows as a streaming DataFrame."""
@@ -34,19 +57,19 @@ class Source(Protocol):
 class FolderSource:
     """Parquet files, or folders that receive them, standing in for topics.
 
-    ``batch_limit`` is a number of files per micro-batch. Spark takes the oldest files of all
-    paths first, so set it only if files were written in the order in which their rows arrived.
+    Under a batch limit Spark takes the oldest files of all paths first, so set one only if the
+    files were written in the order in which their rows arrived.
     """
 
     paths: tuple[str, ...]
     schema: str = MESSAGE_SCHEMA
-    batch_limit: int | None = None
+    pace: Pace = Pace()
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The rows of all paths as one stream."""
         reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        if self.batch_limit:
-            reader = reader.option("maxFilesPerTrigger", self.batch_limit)
+        if self.pace.batch_limit:
+            reader = reader.option("maxFilesPerTrigger", self.pace.batch_limit)
         return self.spread(reader.parquet(self._pattern(spark)))
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -85,23 +108,24 @@ class KafkaSource:
 
     The topics should use ``LogAppendTime``, so that a record's timestamp is its arrival.
     ``starting_offsets`` counts on a job's first start only; later its checkpoint decides.
-    ``batch_limit`` is a number of records per micro-batch.
+    Under a batch limit partitions advance unevenly, so allow for more disorder with one.
     """
 
     servers: str
     topics: tuple[str, ...]
     starting_offsets: str = "earliest"
-    batch_limit: int | None = None
+    pace: Pace = Pace()
 
     def options(self) -> dict[str, str]:
         """The options given to the connector."""
-        limit = {"maxOffsetsPerTrigger": str(self.batch_limit)} if self.batch_limit else {}
-        return {
+        options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": ",".join(self.topics),
             "startingOffsets": self.starting_offsets,
-            **limit,
         }
+        if self.pace.batch_limit:
+            options["maxOffsetsPerTrigger"] = str(self.pace.batch_limit)
+        return options
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The records of all topics as one stream of messages."""

@@ -11,8 +11,9 @@ from footfall.model import EVENT_FIELDS, EVENT_FIELDS_SCHEMA, POSITION, POSITION
 from footfall.operators.events import usable
 from footfall.operators.wire import keep_rejected_payloads, parse_events
 from footfall.sources.folders import Folder
+from footfall.streaming.clock import EVENT_TIME, Clock
 from footfall.streaming.intake import Triage, timely_events
-from footfall.streaming.job import EVENT_TIME, Clock, StreamJob
+from footfall.streaming.job import StreamJob
 
 EVENTS = "events"
 
@@ -70,7 +71,7 @@ class EventArchive:
 
 def archive(job: StreamJob) -> None:
     """From messages, fill the ``events`` archive and quarantine rejects. Nothing is too late."""
-    sink = job.outputs.setdefault(EVENTS, EventArchive(job.spark, f"{job.folder.path}/{EVENTS}"))
+    sink = job.output_to(EVENTS, EventArchive)
     job.publish(EVENTS, keep_rejected_payloads(parse_events(job.input)), Triage(job, sink))
 
 
@@ -95,7 +96,7 @@ def drop_resends(job: StreamJob, clock: Clock = EVENT_TIME) -> None:
     # State keys are compared bit by bit, so all NaNs and both zeros are given one form each.
     distinct = (
         events.selectExpr(*EVENT_FIELDS, "nanvl(price + 0d, double('NaN')) AS price_key")
-        .withWatermark(clock.column, f"{clock.wait_seconds} seconds")
+        .withWatermark(clock.column, f"{job.wait_seconds(clock)} seconds")
         .dropDuplicates([*(name for name in EVENT_FIELDS if name != "price"), "price_key"])
     )
     job.publish(EVENTS, distinct, job.output(EVENTS, EVENT_FIELDS_SCHEMA))

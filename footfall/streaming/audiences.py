@@ -16,8 +16,9 @@ from footfall.operators.events import usable
 from footfall.operators.journeys import FOLLOW_UP_SECONDS, high_intent
 from footfall.operators.sessions import RISK_VIEWS, session_table, user_state
 from footfall.sources.outputs import AppendTable
+from footfall.streaming.clock import EVENT_TIME, Clock
 from footfall.streaming.intake import accepted_events, timely_events
-from footfall.streaming.job import EVENT_TIME, Clock, StreamJob
+from footfall.streaming.job import StreamJob
 from footfall.streaming.sessions import (
     EVENTS_AS_ARRIVED,
     EVENTS_AS_HAPPENED,
@@ -100,6 +101,7 @@ def cart_reminders(
     def unanswered(due: DataFrame) -> DataFrame:
         steps = due.selectExpr("*", "addition.*", "if(in_first_step, latest, earliest) AS ts")
         adds = high_intent(steps, horizon_seconds, identity=POSITION)
-        return adds.selectExpr("*", "explode(sequence(1, deliveries)) AS delivery")
+        delivered = adds.selectExpr("*", "explode(sequence(1, deliveries))")
+        return delivered.select(*POSITION, "user_id", "ts", "product")
 
     job.publish(REMINDERS, waiting, job.output(REMINDERS, _REMINDER_SCHEMA), unanswered)

@@ -16,8 +16,9 @@ from footfall.operators import render
 from footfall.operators.audiences import STANDARD_RULES, Rule
 from footfall.operators.metrics import WINDOW_SECONDS
 from footfall.sources.sinks import Console, Sink, Tee
+from footfall.streaming.clock import ARRIVAL_TIME
 from footfall.streaming.intake import accepted_events
-from footfall.streaming.job import ARRIVAL_TIME, StreamJob
+from footfall.streaming.job import StreamJob
 from footfall.streaming.metrics import publish_windows
 from footfall.streaming.sessions import MESSAGES_AS_ARRIVED, publish_detections
 

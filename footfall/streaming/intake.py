@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from footfall.model import REJECT_SCHEMA
 from footfall.operators import wire
 from footfall.sources.sinks import Sink
-from footfall.streaming.job import Clock, StreamJob, Transform
+from footfall.streaming.clock import Clock
+from footfall.streaming.execution import Transform
+from footfall.streaming.job import StreamJob
 
 QUARANTINE = "quarantine"
 SET_ASIDE = "set-aside"

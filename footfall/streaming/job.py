@@ -2,97 +2,19 @@
 
 from __future__ import annotations
 
-import logging
-import threading
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.sql import columns
-from footfall.functions.times import MICROS, MINUTE, micros_between
-from footfall.runtime import temporary_settings, use_utc
+from footfall.runtime import use_utc
 from footfall.sources.folders import Folder
 from footfall.sources.outputs import AppendTable, KeyedTable
 from footfall.sources.sinks import Sink
 from footfall.sources.streams import Source
-
-_LOG = logging.getLogger(__name__)
-_POLL_SECONDS = 10
-# A query copies the session's settings as it starts, so jobs of one session start in turn.
-_STARTING = threading.Lock()
-
-# Defaults for settings that the session leaves open. State lives on disk, so it can outgrow memory.
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_CLASSES = "org.apache.spark.sql.execution.streaming"
-_STREAM_DEFAULTS = {
-    f"{_STATE_STORE}.providerClass": f"{_CLASSES}.state.RocksDBStateStoreProvider",
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-}
-# On a mounted disk, the standard way to commit a checkpoint file starts several processes.
-_MOUNTED_DISK_DEFAULTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        f"{_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-}
-
-Transform = Callable[[DataFrame], DataFrame]
-
-
-@dataclass(frozen=True)
-class Clock:
-    """The time column that a query orders and windows by.
-
-    Rows come in the order of the time that it ``follows``: their arrival or their processing.
-    ``drift_seconds`` is how far the column may lie from that time, either way, and
-    ``disorder_seconds`` how far the source may stray from that order.
-    """
-
-    column: str
-    drift_seconds: int = 0
-    disorder_seconds: int = 5
-    follows: str = "arrived_at"
-
-    @property
-    def wait_seconds(self) -> int:
-        """The watermark delay: a row whose clock runs ahead may precede one that lags behind."""
-        return 2 * self.drift_seconds + self.disorder_seconds
-
-    @property
-    def is_timely(self) -> str:
-        """Whether a row is within the drift. Unlike a watermark, this ignores batch boundaries."""
-        drift = micros_between(self.column, self.follows)
-        return f"(abs({drift}) <= {self.drift_seconds * MICROS})"
-
-
-ARRIVAL_TIME = Clock("arrived_at")
-EVENT_TIME = Clock("ts", drift_seconds=10 * MINUTE)
-PROCESSING_TIME = Clock("processed_at", disorder_seconds=1, follows="now()")
-
-
-@dataclass(frozen=True)
-class _Query:
-    checkpoint: str
-    rows: DataFrame
-    sink: Sink
-    per_batch: Transform | None
-    mode: str
-
-    def start(self, trigger: Mapping[str, str | bool]) -> StreamingQuery:
-        writer = self.rows.writeStream.outputMode(self.mode).foreachBatch(self._deliver)
-        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
-
-    def _deliver(self, batch: DataFrame, batch_id: int) -> None:
-        # Counting runs every state partition exactly once, whatever the sink then reads or skips.
-        batch.persist()
-        try:
-            if batch.count():
-                self.sink.write(self.per_batch(batch) if self.per_batch else batch, batch_id)
-        finally:
-            batch.unpersist()
+from footfall.streaming.clock import Clock
+from footfall.streaming.execution import Branch, Transform, Trigger, run_together
 
 
 class StreamJob:
@@ -102,10 +24,6 @@ class StreamJob:
     storage that all executors share. ``sinks`` sends named outputs elsewhere, such as to Kafka.
     The number of state partitions is fixed on the first start: it is the session's
     ``spark.sql.shuffle.partitions`` if that is set, and else the number of cores.
-
-    A window normally waits for a later row to close it. ``delivery_seconds`` promises that every
-    row can be read within that time of its arrival, which lets the wall clock close windows
-    while the source is idle. Such a job can only :meth:`run`, and always needs the promise.
     """
 
     def __init__(
@@ -114,26 +32,26 @@ class StreamJob:
         source: Source,
         folder: str,
         sinks: Mapping[str, Sink] | None = None,
-        delivery_seconds: int | None = None,
     ) -> None:
-        if delivery_seconds is not None and source.batch_limit:
-            raise ValueError("with a batch limit, a backlog would fall behind the wall clock")
         use_utc(spark)
         self.spark = spark
         self.folder = Folder(spark, folder)
         self.input = source.stream(spark)
-        self.outputs = dict(sinks or {})
+        self.outputs: dict[str, Sink] = {}
         self._source = source
-        self._delivery_seconds = delivery_seconds
+        self._unclaimed_sinks = dict(sinks or {})
         self._end_marks: Folder | None = None
-        self._queries: list[_Query] = []
+        self._branches: list[Branch] = []
 
     def output(self, name: str, schema: str, key: list[str] | None = None) -> Sink:
         """The sink of this name: the one given to the job, or else a table in its folder."""
-        if name not in self.outputs:
-            place = self.spark, f"{self.folder.path}/{name}", schema
-            self.outputs[name] = KeyedTable(*place, key) if key else AppendTable(*place)
-        return self.outputs[name]
+        table = partial(KeyedTable, key=key) if key else AppendTable
+        return self.output_to(name, partial(table, schema=schema))
+
+    def output_to(self, name: str, table: Callable[[SparkSession, str], Sink]) -> Sink:
+        """As :meth:`output`, with another kind of ``table``, made from a session and a path."""
+        given = self._unclaimed_sinks.pop(name, None)
+        return self.outputs.setdefault(name, given or table(self.spark, (self.folder / name).path))
 
     def read(self, name: str) -> DataFrame:
         """What an output table holds now."""
@@ -142,31 +60,24 @@ class StreamJob:
     def fixed_setting(self, key: str, default: str) -> str:
         """A session setting that the job's state depends on, as it was on the first start."""
         record = self.folder / "settings"
-        for name in record.names(f"{key}="):
-            return name.removeprefix(f"{key}=")
-        value = self.spark.conf.get(key, default)
-        (record / f"{key}={value}").create()
-        return value
+        if not record.names(f"{key}="):
+            (record / f"{key}={self.spark.conf.get(key, default)}").create()
+        return record.names(f"{key}=")[0].removeprefix(f"{key}=")
+
+    def wait_seconds(self, clock: Clock) -> int:
+        """The watermark delay: a row whose clock runs ahead may precede one that lags behind."""
+        return 2 * clock.drift_seconds + self._source.pace.disorder_seconds
 
     def clocked(self, rows: DataFrame, clock: Clock, hold_seconds: int) -> DataFrame:
-        """Give ``rows`` a watermark on ``clock`` that :meth:`finish` can move past their end.
+        """Give ``rows`` a watermark on ``clock`` that can also move while no rows come.
 
         ``hold_seconds`` is the length of the longest window that will wait for this watermark.
         """
-        self._end_marks = (self.folder / "end-marks").create()
-        beyond = clock.drift_seconds + hold_seconds + clock.wait_seconds + 1
-        marks = self.spark.readStream.schema("arrived_at timestamp").parquet(self._end_marks.path)
-        marks = marks.selectExpr(
-            f"{clock.follows} + INTERVAL {beyond} SECONDS AS {clock.column}", "true AS _is_mark"
-        )
-        if self._delivery_seconds is not None:
-            beats = self.spark.readStream.format("rate").option("numPartitions", 1).load()
-            delivered = f"timestamp - INTERVAL {self._delivery_seconds} SECONDS"
-            marks = marks.union(beats.selectExpr(delivered, "true"))
+        marks = self._marks(clock, hold_seconds).selectExpr("*", "true AS _is_mark")
         # Filters are not pushed through ``observe``, so marks reach the watermark before they go.
         return (
             rows.unionByName(marks, allowMissingColumns=True)
-            .withWatermark(clock.column, f"{clock.wait_seconds} seconds")
+            .withWatermark(clock.column, f"{self.wait_seconds(clock)} seconds")
             .observe("intake", *columns(events="count_if(_is_mark IS NULL)"))
             .where("_is_mark IS NULL")
             .drop("_is_mark")
@@ -184,8 +95,8 @@ class StreamJob:
 
         ``per_batch`` finishes each micro-batch with operations that a stream does not allow.
         """
-        checkpoint = f"{self.folder.path}/checkpoints/{name}"
-        self._queries.append(_Query(checkpoint, rows, sink, per_batch, mode))
+        checkpoint = self.folder / f"checkpoints/{name}"
+        self._branches.append(Branch(checkpoint, rows, sink, per_batch, mode))
 
     def run(self, interval_seconds: int = 5) -> None:
         """Follow the source until a query fails or all are stopped."""
@@ -203,44 +114,30 @@ class StreamJob:
         """
         self._require_an_end()
         if self._end_marks is not None:
-            if self._source.batch_limit:
+            if self._source.pace.batch_limit:
                 self.catch_up()
             last = self._source.last_arrival(self.spark).where("arrived_at IS NOT NULL")
             last.write.parquet(self._end_marks.path, mode="append")
         self.catch_up()
 
+    def _marks(self, clock: Clock, hold_seconds: int) -> DataFrame:
+        """A stream of bare times that move the watermark: end marks, and perhaps heartbeats."""
+        self._end_marks = (self.folder / "end-marks").create()
+        ends = self.spark.readStream.schema("arrived_at timestamp").parquet(self._end_marks.path)
+        beyond = clock.drift_seconds + hold_seconds + self.wait_seconds(clock) + 1
+        marks = ends.selectExpr(f"{clock.follows} + INTERVAL {beyond} SECONDS AS {clock.column}")
+        delivery = self._source.pace.delivery_seconds
+        if delivery is None:
+            return marks
+        beats = self.spark.readStream.format("rate").option("numPartitions", 1).load()
+        return marks.union(beats.selectExpr(f"timestamp - INTERVAL {delivery} SECONDS"))
+
     def _require_an_end(self) -> None:
-        if self._delivery_seconds is not None:
+        if self._source.pace.delivery_seconds is not None:
             raise ValueError("a job that follows the wall clock has no end; use run()")
 
-    def _execute(self, trigger: Mapping[str, str | bool]) -> None:
-        running: list[StreamingQuery] = []
-        try:
-            with _STARTING, temporary_settings(self.spark, self._open_settings()):
-                for query in self._queries:
-                    running.append(query.start(trigger))
-            _await_all(running)
-        finally:
-            for started in running:
-                started.stop()
-
-    def _open_settings(self) -> dict[str, str]:
-        cores = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        storage = _MOUNTED_DISK_DEFAULTS if self.folder.is_on_mounted_disk() else {}
-        defaults = (_STREAM_DEFAULTS | cores | storage).items()
-        return {key: value for key, value in defaults if self.spark.conf.get(key, None) is None}
-
-
-def _await_all(queries: list[StreamingQuery]) -> None:
-    """Wait for the queries to end, raise if one fails, and tell of rows that came too late."""
-    waiting = dict.fromkeys(queries, -1)
-    while waiting:
-        for query, told in list(waiting.items()):
-            ended = query.awaitTermination(_POLL_SECONDS)
-            for batch in query.recentProgress:
-                late = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
-                if late and batch.batchId > told:
-                    waiting[query] = batch.batchId
-                    _LOG.error("batch %d lost %d rows that came out of order", batch.batchId, late)
-            if ended:
-                del waiting[query]
+    def _execute(self, trigger: Trigger) -> None:
+        if self._unclaimed_sinks:
+            unknown, known = ", ".join(self._unclaimed_sinks), ", ".join(self.outputs)
+            raise ValueError(f"the job has no output {unknown}; its outputs are {known}")
+        run_together(self._branches, trigger)

@@ -13,8 +13,10 @@ from footfall.operators.metrics import TOP_SIZE, WINDOW_SECONDS, metric_records,
 from footfall.operators.render import METRICS_TABLE_SCHEMA, metrics_table
 from footfall.plans.ranking import top_per_group
 from footfall.sources.sinks import Sink
+from footfall.streaming.clock import EVENT_TIME, PROCESSING_TIME, Clock
+from footfall.streaming.execution import Transform
 from footfall.streaming.intake import accepted_events, timely_events
-from footfall.streaming.job import EVENT_TIME, PROCESSING_TIME, Clock, StreamJob, Transform
+from footfall.streaming.job import StreamJob
 
 METRICS = "metrics"
 TRENDING = "trending"

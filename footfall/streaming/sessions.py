@@ -5,7 +5,7 @@
 2. Each slice is cut at its logouts into *pieces*, and each piece is summed up in the JVM.
 3. Only a slice's first piece and its unfinished last one need the user's state. So the state of
    even the busiest user sees at most two rows per slice.
-4. The sessions in between are *whole*. They bypass the state, spread by slice, and afterwards
+4. The sessions in between are *whole*. They bypass the state under many keys, and afterwards
    take their number and the lifetime purchases from the slice's first piece.
 """
 
@@ -33,7 +33,9 @@ from footfall.model import FOCUS_CATEGORY, POSITION
 from footfall.operators.audiences import STANDARD_RULES, Rule, label_sessions
 from footfall.operators.sessions import RISK_VIEWS, clean_state
 from footfall.sources.sinks import Sink
-from footfall.streaming.job import ARRIVAL_TIME, EVENT_TIME, Clock, StreamJob, Transform
+from footfall.streaming.clock import ARRIVAL_TIME, EVENT_TIME, Clock
+from footfall.streaming.execution import Transform
+from footfall.streaming.job import StreamJob
 from footfall.streaming.stitcher import (
     OUTPUT_SCHEMA,
     PASSED_ON,
@@ -49,6 +51,9 @@ _SLICE_MILLIS = 15_000
 
 _EXACT_TIMES = "map('timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
 _IS_WHOLE = "(closed AND piece_no > 0)"
+# Whole sessions pass the state under keys of their own, in runs of this many per key.
+_BYPASS_LANES = 1_024
+_BYPASS_RUN = 500
 
 # A waiting event is kept as the first letter whose condition it meets, or else as a dot.
 _LETTERS = {
@@ -96,6 +101,7 @@ def publish_detections(
 
     def detect(sessions: DataFrame) -> DataFrame:
         found = label_sessions(sessions, rules).where("size(labels) > 0")
+        found = found.select("user_id", "session_no", *details, "audiences")
         return render(found) if render else found
 
     pieces = _pieces(job, events, order, logout)
@@ -207,9 +213,10 @@ def _publish_stitched(
     ``note`` is a struct column of ``pieces``; its fields come back as columns.
     """
     session_schema = f"{SESSION_SCHEMA}, {pieces.select(*PASSED_ON).schema.toDDL()}"
+    bypass = f"pmod(hash(slice_no, piece_no div {_BYPASS_RUN}), {_BYPASS_LANES})"
     keyed = pieces.selectExpr(
         "user_id",
-        f"if({_IS_WHOLE}, slice_no, {STATE_LANE}) AS lane",
+        f"if({_IS_WHOLE}, {bypass}, {STATE_LANE}) AS lane",
         f"to_json(struct(* EXCEPT (user_id, events, trail)), {_EXACT_TIMES}) AS piece",
     )
     stitched = keyed.groupBy("user_id", "lane").transformWithState(

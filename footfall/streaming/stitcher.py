@@ -19,8 +19,8 @@ from pyspark.sql.streaming.stateful_processor import TimerValues
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The second part of the key under which a user's state is kept. No slice has this number.
-STATE_LANE = -(2**62)
+# Rows are keyed by user and lane. This lane has the user's state; the others only pass rows on.
+STATE_LANE = -1
 
 SESSION_SCHEMA = (
     "session_no bigint, lifetime_purchases bigint, view_count bigint, category_views bigint, "

@@ -36,6 +36,31 @@ def test_a_batch_job_can_be_repeated(spark, odd_shop, tmp_path):
     assert_matches_sql(stored, "resume_audiences", odd_shop.folder)
 
 
+@pytest.mark.parametrize(
+    ("command", "table", "result"),
+    [
+        ("parse --load 1", "user_messages", ""),
+        ("replay --load 1", "shop_events", ""),
+        ("decode-results --load 1", "result_messages", "detections"),
+        ("hourly-metrics --load 1", "shop_events", ""),
+        ("export-lists", "shop_events", ""),
+        ("learn --model segments", "shop_events", "segments"),
+    ],
+)
+def test_batch_jobs_store_their_results(spark, odd_shop, tmp_path, command, table, result):
+    places = ["--input", f"{odd_shop.folder}/{table}.parquet", "--folder", str(tmp_path)]
+    main(["batch", *command.split(), *places])
+    assert not spark.read.parquet(str(tmp_path / result)).isEmpty()
+
+
+def test_a_live_job_takes_a_side_table(spark, odd_shop, tmp_path):
+    topics = [f"{odd_shop.folder}/{name}_messages.parquet" for name in ("user", "payment")]
+    command = ["live", "scoreboard", "--mode", "catch-up", "--folder", str(tmp_path)]
+    main([*command, "--periods", f"{odd_shop.folder}/campaign_periods.parquet", "--input", *topics])
+    stored = spark.read.parquet(f"{tmp_path}/scoreboard").drop("load")
+    assert_matches_sql(stored, "stream_campaign_scoreboard", odd_shop.folder)
+
+
 def test_the_main_job_echoes_both_feeds_in_a_process_of_its_own(tmp_path):
     sent = message_rows(map(payload_of, event_rows({"añn": "I A O"})))
     write_table(tmp_path / "topic" / "0.parquet", sent, MESSAGE_SCHEMA)

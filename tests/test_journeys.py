@@ -49,9 +49,9 @@ def test_each_product_has_its_own_floor(spark):
     assert_rows(left.select("product", "units"), [("a", 1), ("b", 2)])
 
 
-@pytest.mark.parametrize("head_products", [1, 4, 12])
-def test_co_views_are_exact_beyond_the_head_of_a_session(spark, head_products):
-    chance = random.Random(head_products)
+@pytest.mark.parametrize("short_session", [1, 4, 12])
+def test_co_views_are_exact_beyond_the_head_of_a_session(spark, short_session):
+    chance = random.Random(short_session)
     names = chance.sample([f"p{n:02}" for n in range(40)], 40)
     weights = [1 / (n + 1) for n in range(40)]
     sizes = chance.choices([1, 3, 6, 30], k=90)
@@ -68,7 +68,7 @@ def test_co_views_are_exact_beyond_the_head_of_a_session(spark, head_products):
         for product, ranked in partners.items()
         for place, (behind, other) in enumerate(sorted(ranked)[:3], 1)
     ]
-    assert_rows(co_viewed_products(events(spark, **trails), 3, head_products), wanted)
+    assert_rows(co_viewed_products(events(spark, **trails), 3, short_session), wanted)
 
 
 def test_page_values_solve_their_equations(spark, odd_shop):

@@ -11,7 +11,7 @@ from footfall.runtime import shared_folder, temporary_settings
 from footfall.sources import outputs
 from footfall.sources.outputs import AppendTable, KeyedTable
 from footfall.sources.sinks import KafkaTopic
-from footfall.sources.streams import KafkaSource, from_kafka_records
+from footfall.sources.streams import KafkaSource, Pace, from_kafka_records
 from tests.builders import at, frame
 from tests.compare import assert_rows
 
@@ -73,10 +73,12 @@ def test_kafka_records_become_messages_and_back(spark):
     assert_rows(received, [("in", 2, 7, at(0), '{"é": 1}')])
     assert_rows(KafkaTopic("broker.example:9092", "out").records(received), [("out", '{"é": 1}')])
     assert_rows(KafkaTopic("broker.example:9092").records(received), [("in", '{"é": 1}')])
+    plain = KafkaTopic("broker.example:9092", "out").records(received.select("offset_no"))
+    assert_rows(plain, [("out", '{"offset_no":7}')])
 
 
 def test_kafka_source_options():
-    assert KafkaSource("broker.example:9092", ("a", "b"), batch_limit=10).options() == {
+    assert KafkaSource("broker.example:9092", ("a", "b"), pace=Pace(batch_limit=10)).options() == {
         "kafka.bootstrap.servers": "broker.example:9092",
         "subscribe": "a,b",
         "startingOffsets": "earliest",

@@ -3,9 +3,7 @@
 import logging
 import os
 import time
-from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -16,7 +14,7 @@ from footfall.operators.render import result_feed
 from footfall.queries.live import stream_clock_windows
 from footfall.runtime import temporary_settings
 from footfall.sources.sinks import Tee
-from footfall.sources.streams import FolderSource
+from footfall.sources.streams import FolderSource, Pace
 from footfall.sources.tables import Tables
 from footfall.streaming import archive, audiences, dashboard, metrics, results
 from footfall.streaming.intake import QUARANTINE, SET_ASIDE
@@ -42,7 +40,7 @@ class Inbox:
 
     def __init__(self, spark, folder, schema, define, batch_limit=None):
         self._spark, self._folder, self._define = spark, folder, define
-        self._source = FolderSource((str(folder / "inbox"),), schema, batch_limit)
+        self._source = FolderSource((str(folder / "inbox"),), schema, Pace(batch_limit))
         self._files = 0
 
     def receive(self, rows):
@@ -71,15 +69,14 @@ def count_of(shop, name, condition="true"):
     return connect(shop.folder).sql(counting).fetchall()[0][0]
 
 
-@dataclass
 class Restarted:
     """Runs a job over a third of the input, stops, and finishes the rest file by file."""
 
-    spark: object
-    shop: object
-    folder: object
+    def __init__(self, spark, shop, folder):
+        self.spark, self.shop, self.folder = spark, shop, folder
+        self.inbox = None
 
-    def __call__(self, tables, define: Callable[[StreamJob], None]) -> StreamJob:
+    def __call__(self, tables, define):
         self.inbox = Inbox(self.spark, self.folder, TABLE_SCHEMAS[tables[0]], define, batch_limit=1)
         first, *others = thirds(self.shop, tables)
         self.inbox.receive(first)
@@ -168,6 +165,13 @@ def test_a_batch_that_failed_after_publishing_is_not_published_again(spark, tmp_
     assert_rows(table.read().select("window_start"), [(at(0),), (at(15),), (at(9000),)])
 
 
+def test_a_sink_for_an_unknown_output_is_refused(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, EVENT_SCHEMA, metrics.event_time_metrics)
+    inbox.receive([])
+    with pytest.raises(ValueError, match="no output figures; its outputs are set-aside, metrics"):
+        inbox.job({"figures": Outage()}).catch_up()
+
+
 def test_a_finished_job_takes_later_input_and_tells_of_earlier(spark, tmp_path, caplog):
     inbox = Inbox(spark, tmp_path, EVENT_SCHEMA, metrics.event_time_metrics)
     inbox.receive(event_rows({"ann": "V"}))
@@ -223,8 +227,8 @@ def test_an_unordered_table_is_replayed_in_instalments_across_a_failure(spark, o
 
 def test_the_wall_clock_closes_the_last_window_of_an_idle_source(spark, tmp_path):
     write_table(tmp_path / "inbox" / "1.parquet", event_rows({"ann": "V"}), EVENT_SCHEMA)
-    source = FolderSource((f"{tmp_path}/inbox",), EVENT_SCHEMA)
-    job = StreamJob(spark, source, f"{tmp_path}/job", delivery_seconds=30)
+    source = FolderSource((f"{tmp_path}/inbox",), EVENT_SCHEMA, Pace(delivery_seconds=30))
+    job = StreamJob(spark, source, f"{tmp_path}/job")
     metrics.event_time_metrics(job)
     with ThreadPoolExecutor(1) as pool:
         following = pool.submit(job.run, 1)
