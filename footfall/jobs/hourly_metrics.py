@@ -8,7 +8,7 @@ from footfall.functions.events import CHECKOUT_COUNTS
 from footfall.functions.numbers import conversion_pct
 from footfall.functions.sql import columns
 from footfall.functions.times import HOUR, window_start
-from footfall.plans.lineage import materialise
+from footfall.plans.lookups import join_lookup
 from footfall.sources.outputs import KeyedTable
 
 _HOUR = window_start("ts", HOUR)
@@ -39,8 +39,8 @@ def restate_hours(published: DataFrame, late: DataFrame, table: KeyedTable, load
     events among the ``published`` ones.
     """
     newcomers = _marked(late, late=True)
-    touched = materialise(newcomers.select("window_start").distinct(), "late-hours")
-    earlier = _marked(published, late=False).join(touched, "window_start", "left_semi")
+    touched = newcomers.select("window_start").distinct()
+    earlier = join_lookup(_marked(published, late=False), touched, ["window_start"], "left_semi")
     table.write(_hourly_figures(earlier.unionByName(newcomers)), load_no)
 
 

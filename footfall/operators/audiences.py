@@ -11,6 +11,7 @@ from footfall.functions.numbers import within_bounds
 from footfall.functions.sql import columns, evaluate_once, literal, literals
 from footfall.model import SESSION_COUNTERS
 from footfall.operators.sessions import RISK_VIEWS
+from footfall.plans.lookups import join_lookup
 
 # The labels of the standard audiences and their separator, as consumers of the feed know them.
 OPEN_CART = "ALTA_INTENCION_COMPRA / ABANDONO_CARRITO"
@@ -114,10 +115,9 @@ def classify_with_rules(sessions: DataFrame, conditions: DataFrame) -> DataFrame
     values = ", ".join(f"{literal(name)}, double({name})" for name in RULE_COUNTERS)
     counters = f"stack({len(RULE_COUNTERS)}, {values}) AS (counter, value)"
     session = ("user_id", "session_no")
+    measured = sessions.where("closed").selectExpr(*session, "end_ts", counters)
     return (
-        sessions.where("closed")
-        .selectExpr(*session, "end_ts", counters)
-        .join(demands, "counter")
+        join_lookup(measured, demands, ["counter"])
         .where(within_bounds("value", "at_least", "at_most"))
         .groupBy(*session, "end_ts", "audience", "priority", "needed")
         .agg(*columns(met="count(*)"))

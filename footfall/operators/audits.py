@@ -12,6 +12,7 @@ from footfall.model import EVENT_TYPES
 from footfall.operators.metrics import WINDOW_SECONDS
 from footfall.operators.wire import REJECT_REASONS
 from footfall.plans.lineage import materialise
+from footfall.plans.lookups import join_lookup
 from footfall.plans.ranking import exact_percentiles
 
 LATE_SECONDS = 10 * MINUTE
@@ -136,15 +137,11 @@ def catalog_audit(
     """Compare the products, categories and item prices of any events with the catalog.
 
     A product is ``listed``, ``unlisted`` (events only) or ``unseen`` (catalog only). Payments
-    are left out, as their price is a whole order's. Equal claims are counted before the join,
-    so a best seller weighs no more in it than its distinct prices.
+    are left out, as their price is a whole order's.
     """
-    claims = (
-        events.where(f"product IS NOT NULL AND ({IS_BROWSE} OR {IS_ADD} OR {IS_REMOVE})")
-        .groupBy("product", "category", "price")
-        .agg(*columns(n="count(*)"))
-    )
-    # A claim without events gives every catalog product its row.
+    is_item = f"product IS NOT NULL AND ({IS_BROWSE} OR {IS_ADD} OR {IS_REMOVE})"
+    claims = events.where(is_item).selectExpr("seq", "product", "category", "price", "1L AS n")
+    # A row that counts for nothing makes every catalog product appear.
     placeholders = catalog.selectExpr("product", "0L AS n")
     entries = catalog.selectExpr("product", "category listed_category", "base_price", "true listed")
     low, high = price_band
@@ -155,9 +152,5 @@ def catalog_audit(
         wrong_category="sum(if(category = listed_category, 0, n)) FILTER (WHERE listed)",
         off_price=f"sum(if({fair}, 0, n)) FILTER (WHERE listed)",
     )
-    return (
-        claims.unionByName(placeholders, allowMissingColumns=True)
-        .join(entries, "product", "left")
-        .groupBy("product")
-        .agg(*figures)
-    )
+    named = claims.unionByName(placeholders, allowMissingColumns=True)
+    return join_lookup(named, entries, ["product"], "left").groupBy("product").agg(*figures)

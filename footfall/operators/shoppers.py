@@ -11,6 +11,7 @@ from footfall.functions.times import DAY, in_hour_range, window_start
 from footfall.model import FOCUS_CATEGORY
 from footfall.operators.audiences import CATEGORY_SHARE, FREQUENT_PURCHASES
 from footfall.operators.events import purchases
+from footfall.plans.lookups import join_lookup
 from footfall.plans.ranking import top_per_group
 
 
@@ -62,28 +63,21 @@ def segment_behaviour(sessions: DataFrame) -> DataFrame:
 
 
 def profile_conformance(events: DataFrame, sessions: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Per declared profile, how many events, orders and sessions fall outside what it declares.
-
-    There are few profiles, so events and sessions are counted by value before they meet them.
-    """
-
-    def total(measure: str, usual: str = "false") -> str:
-        return f"sum(if(measure = '{measure}' AND NOT {usual}, count, 0))"
-
-    of_events = f"stack(2, 'hour', double(hour(ts)), 'order', {FINITE_ORDER_VALUE})"
-    tallies = (
-        events.selectExpr("agent_type", f"{of_events} AS (measure, value)")
-        .union(sessions.where("closed").selectExpr("agent_type", "'views'", "double(view_count)"))
-        .where("value IS NOT NULL")
-        .groupBy("agent_type", "measure", "value")
-        .count()
+    """Per declared profile, how many events, orders and sessions fall outside what it declares."""
+    of_events = events.selectExpr(
+        "agent_type", "user_id", "hour(ts) AS hour", f"{FINITE_ORDER_VALUE} AS order_value"
     )
+    of_sessions = sessions.where("closed").select("agent_type", "user_id", "view_count")
+    # A row without any value makes every profile appear.
+    observed = profiles.select("agent_type")
+    for part in (of_events, of_sessions):
+        observed = observed.unionByName(part, allowMissingColumns=True)
     figures = columns(
-        total_events=total("hour"),
-        off_hours_events=total("hour", in_hour_range("value", "active_from", "active_to")),
-        orders=total("order"),
-        odd_orders=total("order", within_bounds("value", "min_order", "max_order")),
-        sessions=total("views"),
-        odd_sessions=total("views", within_bounds("value", "min_views", "max_views")),
+        total_events="count(hour)",
+        off_hours_events=f"count_if(NOT {in_hour_range('hour', 'active_from', 'active_to')})",
+        orders="count(order_value)",
+        odd_orders=f"count_if(NOT {within_bounds('order_value', 'min_order', 'max_order')})",
+        sessions="count(view_count)",
+        odd_sessions=f"count_if(NOT {within_bounds('view_count', 'min_views', 'max_views')})",
     )
-    return profiles.join(tallies, "agent_type", "left").groupBy("agent_type").agg(*figures)
+    return join_lookup(observed, profiles, ["agent_type"]).groupBy("agent_type").agg(*figures)

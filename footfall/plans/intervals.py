@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from footfall.functions.sql import columns
 from footfall.functions.times import DAY, MICROS
+from footfall.plans.lookups import join_lookup
 
 ENDLESS = 2**62
 
@@ -41,8 +42,7 @@ def join_spans(rows: DataFrame, time: str, spans: DataFrame) -> DataFrame:
     """One row per row and span that holds its ``time``. ``rows`` may be a stream.
 
     A span is listed under the buckets it touches, at the finest width that keeps them few, and
-    a row looks up its one bucket of each width. So even an endless span needs no nested loop,
-    and Spark broadcasts the spans only if their size allows it.
+    a row looks up its one bucket of each width. So even an endless span needs no nested loop.
     """
     fitting = " ".join(
         f"WHEN (span_end - span_start) div {width} < {_MOST_BUCKETS} THEN {width}"
@@ -53,9 +53,9 @@ def join_spans(rows: DataFrame, time: str, spans: DataFrame) -> DataFrame:
     )
     micros = f"unix_micros({time})"
     lookups = ", ".join(f"{width}L, {micros} div {width}" for width in _WIDTHS)
+    probes = rows.selectExpr("*", f"stack({len(_WIDTHS)}, {lookups}) AS (_width, _bucket)")
     return (
-        rows.selectExpr("*", f"stack({len(_WIDTHS)}, {lookups}) AS (_width, _bucket)")
-        .join(listed, ["_width", "_bucket"])
+        join_lookup(probes, listed, ["_width", "_bucket"])
         .where(f"span_start <= {micros} AND {micros} < span_end")
         .drop("_width", "_bucket", "span_start", "span_end")
     )

@@ -3,6 +3,7 @@
 import pytest
 
 from footfall.catalog import all_queries
+from footfall.plans.lookups import BROADCAST_ROWS_SETTING
 from footfall.runtime import temporary_settings
 from tests.compare import assert_matches_sql
 
@@ -49,8 +50,9 @@ def test_a_message_is_decoded_once(plan_of):
 @pytest.mark.parametrize(
     "name", ["campaign_lift", "classify_with_rules", "catalog_audit", "profile_conformance"]
 )
-def test_side_tables_are_joined_on_keys_and_need_no_broadcast(spark, odd_shop, plan_of, name):
-    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def test_a_side_table_too_large_to_broadcast_is_salted(spark, odd_shop, plan_of, name):
+    too_large = {BROADCAST_ROWS_SETTING: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with temporary_settings(spark, too_large):
         plan = plan_of(name)
-        assert "Broadcast" not in plan and "Cartesian" not in plan
+        assert "_salt" in plan and "Broadcast" not in plan and "Cartesian" not in plan
         assert_matches_sql(QUERIES[name](spark, odd_shop.folder), name, odd_shop.folder)
