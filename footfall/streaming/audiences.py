@@ -19,13 +19,12 @@ from footfall.sources.outputs import AppendTable
 from footfall.streaming.clock import EVENT_TIME, Clock
 from footfall.streaming.intake import accepted_events, timely_events
 from footfall.streaming.job import StreamJob
-from footfall.streaming.sessions import (
+from footfall.streaming.sessions import publish_detections, publish_risk_warnings
+from footfall.streaming.slices import (
     EVENTS_AS_ARRIVED,
     EVENTS_AS_HAPPENED,
     MESSAGES_AS_ARRIVED,
     SessionOrder,
-    publish_detections,
-    publish_risk_warnings,
 )
 
 DETECTIONS = "detections"

@@ -20,7 +20,8 @@ from footfall.streaming.clock import ARRIVAL_TIME
 from footfall.streaming.intake import accepted_events
 from footfall.streaming.job import StreamJob
 from footfall.streaming.metrics import publish_windows
-from footfall.streaming.sessions import MESSAGES_AS_ARRIVED, publish_detections
+from footfall.streaming.sessions import publish_detections
+from footfall.streaming.slices import MESSAGES_AS_ARRIVED
 
 CONSOLE_WINDOW_SECONDS = 30
 PRINTED = "printed"

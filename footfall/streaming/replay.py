@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.functions.sql import columns
 from footfall.sources.folders import Folder
 from footfall.sources.streams import FolderSource
 from footfall.streaming.job import StreamJob
+from footfall.streaming.slices import fix_slice_millis
 
 _ROWS_PER_CORE = 2_000_000
 
@@ -24,22 +27,24 @@ def replay(
 
     A micro-batch enters a job's state whole, so it must be of bounded size, and the files of a
     stored table need not be in order of arrival. A table of more than ``instalment_rows`` is
-    therefore copied into instalments by arrival time, which the job is given one by one.
-    After a failure, the same call goes on where the job stopped.
+    therefore copied into instalments by arrival time, which the job is given one by one. Its peak
+    traffic sets the length of session slices. After a failure, the same call goes on where the
+    job stopped.
     """
     home = Folder(spark, folder)
     waiting, inbox = home / "waiting", home / "inbox"
-    if not waiting.exists() and not (home / "checkpoints").exists():
-        rows = stored.read(spark)
-        limit = instalment_rows or _ROWS_PER_CORE * spark.sparkContext.defaultParallelism
-        instalments = -(-rows.count() // limit)
-        if instalments > 1:
-            staged = home.staging()
-            _by_arrival(rows, instalments).write.parquet(staged.path, partitionBy="instalment")
-            staged.publish_as(waiting)
+    rows = stored.read(spark)
+    total, peak_per_second = _traffic(rows)
+    limit = instalment_rows or _ROWS_PER_CORE * spark.sparkContext.defaultParallelism
+    if total > limit and not waiting.exists() and not (home / "checkpoints").exists():
+        staged = home.staging()
+        instalments = _by_arrival(rows, math.ceil(total / limit))
+        instalments.write.parquet(staged.path, partitionBy="instalment")
+        staged.publish_as(waiting)
 
     source = FolderSource((inbox.create().path,), stored.schema) if waiting.exists() else stored
     job = StreamJob(spark, source, folder)
+    fix_slice_millis(job, peak_per_second)
     define(job)
     for name in waiting.names("instalment="):
         if inbox.names("instalment="):
@@ -49,6 +54,12 @@ def replay(
     return job
 
 
+def _traffic(rows: DataFrame) -> tuple[int, int]:
+    """How many rows there are in all, and how many arrived in the busiest second."""
+    seconds = rows.groupBy(*columns(second="unix_seconds(arrived_at)")).agg(*columns(n="count(*)"))
+    return tuple(seconds.selectExpr("coalesce(sum(n), 0)", "coalesce(max(n), 0)").first())
+
+
 def _by_arrival(rows: DataFrame, instalments: int) -> DataFrame:
     """Add ``instalment``, a name that sorts like the arrival times in it."""
     fractions = ", ".join(f"{n / instalments}d" for n in range(1, instalments))

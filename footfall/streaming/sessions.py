@@ -1,41 +1,25 @@
-"""Following every user's sessions on a stream, in a set order and without a hot key.
-
-1. A windowed aggregate holds each user's events in short *slices* of time until the watermark
-   has passed them. That puts them in order, whichever micro-batches they came in.
-2. Each slice is cut at its logouts into *pieces*, and each piece is summed up in the JVM.
-3. Only a slice's first piece and its unfinished last one need the user's state. So the state of
-   even the busiest user sees at most two rows per slice.
-4. The sessions in between are *whole*. They bypass the state under many keys, and afterwards
-   take their number and the lifetime purchases from the slice's first piece.
+"""Following every user's sessions on a stream, without a hot key.
+
+Events come summed up as pieces of slices (:mod:`footfall.streaming.slices`). Only a slice's first
+piece and its unfinished last one need the user's state, so the state of even the busiest user sees
+at most two rows per slice. The sessions in between are *whole*. They bypass the state under many
+keys, and afterwards take their number and the lifetime purchases from the slice's first piece.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, GroupedData
-from pyspark.sql import functions as F
-
-from footfall.functions.events import (
-    IS_ADD,
-    IS_BROWSE,
-    IS_LOGOUT,
-    IS_PRODUCT_VIEW,
-    IS_PURCHASE,
-    IS_REMOVE,
-    ORDER_VALUE,
-    browses,
-)
-from footfall.functions.sql import columns, evaluate_once, literal, record, unpack_once
-from footfall.model import FOCUS_CATEGORY, POSITION
+
+from footfall.functions.events import IS_LOGOUT, IS_PRODUCT_VIEW
+from footfall.functions.sql import literal, record, unpack_once
 from footfall.operators.audiences import STANDARD_RULES, Rule, label_sessions
 from footfall.operators.sessions import RISK_VIEWS, clean_state
 from footfall.sources.sinks import Sink
-from footfall.streaming.clock import ARRIVAL_TIME, EVENT_TIME, Clock
 from footfall.streaming.execution import Transform
 from footfall.streaming.job import StreamJob
+from footfall.streaming.slices import SessionOrder, session_pieces
 from footfall.streaming.stitcher import (
     OUTPUT_SCHEMA,
     PASSED_ON,
@@ -44,41 +28,11 @@ from footfall.streaming.stitcher import (
     SessionStitcher,
 )
 
-# One user's events of one slice are held together, about 100 bytes each, and a result waits for
-# its slice to end. Shorter slices suit busier users; longer ones leave less work for the state.
-SLICE_MILLIS_SETTING = "spark.footfall.sliceMillis"
-_SLICE_MILLIS = 15_000
-
 _EXACT_TIMES = "map('timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
 _IS_WHOLE = "(closed AND piece_no > 0)"
 # Whole sessions pass the state under keys of their own, in runs of this many per key.
-_BYPASS_LANES = 1_024
 _BYPASS_RUN = 500
-
-# A waiting event is kept as the first letter whose condition it meets, or else as a dot.
-_LETTERS = {
-    "V": f"{IS_PRODUCT_VIEW} AND {browses(FOCUS_CATEGORY)}",
-    "v": IS_PRODUCT_VIEW,
-    "S": browses(FOCUS_CATEGORY),
-    "s": IS_BROWSE,
-    "A": IS_ADD,
-    "X": IS_REMOVE,
-    "P": IS_PURCHASE,
-    "O": IS_LOGOUT,
-}
-
-
-@dataclass(frozen=True)
-class SessionOrder:
-    """The order in which a user's events are applied: by a clock, and then by ``ties``."""
-
-    clock: Clock
-    ties: tuple[str, ...]
-
-
-MESSAGES_AS_ARRIVED = SessionOrder(ARRIVAL_TIME, POSITION)
-EVENTS_AS_ARRIVED = SessionOrder(ARRIVAL_TIME, ("seq",))
-EVENTS_AS_HAPPENED = SessionOrder(EVENT_TIME, ("seq",))
+_BYPASS_LANES = 1_024
 
 
 def publish_detections(
@@ -104,7 +58,7 @@ def publish_detections(
         found = found.select("user_id", "session_no", *details, "audiences")
         return render(found) if render else found
 
-    pieces = _pieces(job, events, order, logout)
+    pieces = session_pieces(job, events, order, logout)
     noted = pieces.selectExpr("*", "element_at(events, -1).detail AS note")
     _publish_stitched(job, "audiences", noted, sink, detect, saved)
 
@@ -131,75 +85,13 @@ def publish_risk_warnings(
         )
 
     noted = (
-        _pieces(job, events, order, view)
+        session_pieces(job, events, order, view)
         .selectExpr("*", f"slice(array_compact({before_add}), 1, {views}) AS candidates")
         .selectExpr("* EXCEPT (candidates)", f"if(size(candidates) > 0, {note}, NULL) AS note")
     )
     _publish_stitched(job, "warnings", noted, sink, warn)
 
 
-def _count(letters: str, trail: str = "trail") -> str:
-    return f"regexp_count({trail}, '[{letters}]')"
-
-
-def _slices(job: StreamJob, events: DataFrame, order: SessionOrder, detail: str) -> DataFrame:
-    """Each user's finished slices, with their ``events`` in order and spelled as a ``trail``."""
-    letter = " ".join(f"WHEN {condition} THEN '{sign}'" for sign, condition in _LETTERS.items())
-    waiting = record(
-        **{name: name for name in (order.clock.column, *order.ties)},
-        letter=f"CASE {letter} ELSE '.' END",
-        order_value=ORDER_VALUE,
-        detail=detail,
-    )
-    millis = int(job.fixed_setting(SLICE_MILLIS_SETTING, str(_SLICE_MILLIS)))
-    return (
-        job.clocked(events, order.clock, math.ceil(millis / 1000))
-        .groupBy("user_id", F.window(order.clock.column, f"{millis} milliseconds"))
-        .agg(*columns(events=f"sort_array(collect_list({waiting}))"))
-        .selectExpr(
-            "user_id",
-            f"unix_millis(window.start) div {millis} AS slice_no",
-            "events",
-            "array_join(events.letter, '') AS trail",
-        )
-    )
-
-
-def _pieces(job: StreamJob, events: DataFrame, order: SessionOrder, detail: str) -> DataFrame:
-    """One row per piece of a finished slice, with its ``events``, ``trail`` and counters."""
-    ends = "transform(events, (e, i) -> if(e.letter = 'O' OR i + 1 = size(events), i + 1, NULL))"
-    start = "coalesce(get(ends, k - 1), 0)"
-    pieces = f"transform(ends, (stop, k) -> slice(events, {start} + 1, stop - {start}))"
-    whole_sessions = "regexp_extract(trail, 'O(.*O)?')"
-    cart_rule = """(cart, e) -> CASE e.letter
-        WHEN 'A' THEN cart + 1 WHEN 'X' THEN greatest(cart - 1, 0) WHEN 'P' THEN 0 ELSE cart END"""
-    # Computed once, or Catalyst would repeat these for each piece of a slice.
-    marked = evaluate_once(
-        _slices(job, events, order, detail),
-        ends=f"array_compact({ends})",
-        whole_sessions=_count("O", whole_sessions),
-        whole_purchases=_count("P", whole_sessions),
-    )
-    return (
-        marked.selectExpr(
-            "* EXCEPT (events, trail, ends)", f"posexplode({pieces}) AS (piece_no, events)"
-        )
-        .selectExpr("*", "array_join(events.letter, '') AS trail")
-        .selectExpr(
-            "*",
-            "endswith(trail, 'O') AS closed",
-            f"{_count('VvSs')} AS view_count",
-            f"{_count('VS')} AS category_views",
-            f"{_count('Vv')} AS product_views",
-            f"{_count('A')} AS cart_adds",
-            f"{_count('A')} - {_count('X')} AS cart_change",
-            f"{_count('P')} AS purchases",
-            f"aggregate(events, 0, {cart_rule}) AS open_cart",
-            "greatest(0d, array_max(events.order_value)) AS max_purchase",
-        )
-    )
-
-
 def _publish_stitched(
     job: StreamJob,
     name: str,
@@ -213,7 +105,7 @@ def _publish_stitched(
     ``note`` is a struct column of ``pieces``; its fields come back as columns.
     """
     session_schema = f"{SESSION_SCHEMA}, {pieces.select(*PASSED_ON).schema.toDDL()}"
-    bypass = f"pmod(hash(slice_no, piece_no div {_BYPASS_RUN}), {_BYPASS_LANES})"
+    bypass = f"pmod(hash(slice_no, part_no, piece_no div {_BYPASS_RUN}), {_BYPASS_LANES})"
     keyed = pieces.selectExpr(
         "user_id",
         f"if({_IS_WHOLE}, {bypass}, {STATE_LANE}) AS lane",
@@ -232,7 +124,7 @@ def _publish_stitched(
 
 
 def _number_whole_sessions(sessions: DataFrame) -> DataFrame:
-    in_slice = "OVER (PARTITION BY user_id, slice_no ORDER BY piece_no)"
+    in_slice = "OVER (PARTITION BY user_id, slice_no, part_no ORDER BY piece_no)"
     session_no = f"first(session_no) {in_slice} + piece_no"
     purchases = f"sum(lifetime_purchases) {in_slice}"
     return sessions.selectExpr(

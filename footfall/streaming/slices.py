@@ -1,0 +1,143 @@
+"""Putting each user's live events in order, and summing them up before they meet any state.
+
+A windowed aggregate holds a user's events in short *slices* of time until the watermark has
+passed them. That orders them whichever micro-batches they came in, and spreads a busy user over
+many tasks. A finished slice is cut at its logouts into *pieces*, each a part of one session.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from footfall.functions.events import (
+    IS_ADD,
+    IS_BROWSE,
+    IS_LOGOUT,
+    IS_PRODUCT_VIEW,
+    IS_PURCHASE,
+    IS_REMOVE,
+    ORDER_VALUE,
+    browses,
+)
+from footfall.functions.sql import columns, evaluate_once, record
+from footfall.model import FOCUS_CATEGORY, POSITION
+from footfall.streaming.clock import ARRIVAL_TIME, EVENT_TIME, Clock
+from footfall.streaming.job import StreamJob
+
+# A slice's events are held together, about 100 bytes each, and a result waits for its slice to
+# end. Shorter slices suit heavier traffic; longer ones leave less work for the state.
+SLICE_MILLIS_SETTING = "spark.footfall.sliceMillis"
+_SLICE_MILLIS = (15_000, 5_000, 1_000, 200, 50, 10, 1)
+_MOST_EVENTS = 500_000
+
+# A waiting event is kept as the first letter whose condition it meets, or else as a dot.
+_LETTERS = {
+    "V": f"{IS_PRODUCT_VIEW} AND {browses(FOCUS_CATEGORY)}",
+    "v": IS_PRODUCT_VIEW,
+    "S": browses(FOCUS_CATEGORY),
+    "s": IS_BROWSE,
+    "A": IS_ADD,
+    "X": IS_REMOVE,
+    "P": IS_PURCHASE,
+    "O": IS_LOGOUT,
+}
+
+
+@dataclass(frozen=True)
+class SessionOrder:
+    """The order in which a user's events are applied: by a clock, and then by ``ties``.
+
+    With a clock in whole seconds, all events of a short slice share its first instant. ``part``
+    numbers bounded ranges of ``ties``, so that even such a slice is held in parts.
+    """
+
+    clock: Clock
+    ties: tuple[str, ...]
+    part: str = "0"
+
+
+MESSAGES_AS_ARRIVED = SessionOrder(ARRIVAL_TIME, POSITION)
+EVENTS_AS_ARRIVED = SessionOrder(ARRIVAL_TIME, ("seq",), f"seq div {_MOST_EVENTS}")
+EVENTS_AS_HAPPENED = SessionOrder(EVENT_TIME, ("seq",), f"seq div {_MOST_EVENTS}")
+
+
+def fix_slice_millis(job: StreamJob, peak_per_second: int = 0) -> int:
+    """Fix the job's slice length unless that is done, and return it.
+
+    It is the session's setting, or else the longest that keeps a slice small even if one user
+    sends all of ``peak_per_second`` events.
+    """
+    fitting = (n for n in _SLICE_MILLIS if n * peak_per_second <= 1000 * _MOST_EVENTS)
+    return int(job.fixed_setting(SLICE_MILLIS_SETTING, str(next(fitting, 1))))
+
+
+def session_pieces(
+    job: StreamJob, events: DataFrame, order: SessionOrder, detail: str
+) -> DataFrame:
+    """One row per piece of a finished slice, numbered by ``piece_no``, with its counters.
+
+    A piece's ``events`` carry the SQL value ``detail`` and are spelled out as its ``trail``.
+    ``whole_sessions`` and ``whole_purchases`` count what lies between the slice's first and last
+    logout.
+    """
+    ends = "transform(events, (e, i) -> if(e.letter = 'O' OR i + 1 = size(events), i + 1, NULL))"
+    start = "coalesce(get(ends, k - 1), 0)"
+    pieces = f"transform(ends, (stop, k) -> slice(events, {start} + 1, stop - {start}))"
+    between_logouts = "regexp_extract(trail, 'O(.*O)?')"
+    cart_rule = """(cart, e) -> CASE e.letter
+        WHEN 'A' THEN cart + 1 WHEN 'X' THEN greatest(cart - 1, 0) WHEN 'P' THEN 0 ELSE cart END"""
+    # Computed once, or Catalyst would repeat these for each piece of a slice.
+    marked = evaluate_once(
+        _slices(job, events, order, detail),
+        ends=f"array_compact({ends})",
+        whole_sessions=_count("O", between_logouts),
+        whole_purchases=_count("P", between_logouts),
+    )
+    return (
+        marked.selectExpr(
+            "* EXCEPT (events, trail, ends)", f"posexplode({pieces}) AS (piece_no, events)"
+        )
+        .selectExpr("*", "array_join(events.letter, '') AS trail")
+        .selectExpr(
+            "*",
+            "endswith(trail, 'O') AS closed",
+            f"{_count('VvSs')} AS view_count",
+            f"{_count('VS')} AS category_views",
+            f"{_count('Vv')} AS product_views",
+            f"{_count('A')} AS cart_adds",
+            f"{_count('A')} - {_count('X')} AS cart_change",
+            f"{_count('P')} AS purchases",
+            f"aggregate(events, 0, {cart_rule}) AS open_cart",
+            "greatest(0d, array_max(events.order_value)) AS max_purchase",
+        )
+    )
+
+
+def _slices(job: StreamJob, events: DataFrame, order: SessionOrder, detail: str) -> DataFrame:
+    millis, time = fix_slice_millis(job), order.clock.column
+    letter = " ".join(f"WHEN {condition} THEN '{sign}'" for sign, condition in _LETTERS.items())
+    waiting = record(
+        **{name: name for name in (time, *order.ties)},
+        letter=f"CASE {letter} ELSE '.' END",
+        order_value=ORDER_VALUE,
+        detail=detail,
+    )
+    part_no = f"if(unix_micros({time}) % {1000 * millis} = 0, {order.part}, {2**63 - 1})"
+    return (
+        job.clocked(events, order.clock, math.ceil(millis / 1000))
+        .groupBy("user_id", F.window(time, f"{millis} milliseconds"), *columns(part_no=part_no))
+        .agg(*columns(events=f"sort_array(collect_list({waiting}))"))
+        .selectExpr(
+            "* EXCEPT (window)",
+            f"unix_millis(window.start) div {millis} AS slice_no",
+            "array_join(events.letter, '') AS trail",
+        )
+    )
+
+
+def _count(letters: str, trail: str = "trail") -> str:
+    return f"regexp_count({trail}, '[{letters}]')"

@@ -1,7 +1,7 @@
 """The per-user state of live sessions, the one step of a live job that computes in Python.
 
 It is sent to the executors by value, so they need no copy of the library and it imports nothing
-from it. :mod:`footfall.streaming.sessions` describes the pieces that it is given. Pieces come and
+from it. :mod:`footfall.streaming.slices` describes the pieces that it is given. Pieces come and
 sessions go as JSON, because Spark converts the rows of a stateful processor one cell at a time.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import sys
 from collections.abc import Iterator
+from operator import itemgetter
 from typing import NamedTuple
 
 from pyspark import cloudpickle
@@ -27,8 +28,10 @@ SESSION_SCHEMA = (
     "product_views bigint, cart_adds bigint, open_cart bigint, max_purchase double"
 )
 OUTPUT_SCHEMA = "user_id string, session string"
+# The fields that order a user's pieces.
+_PLACE = ("slice_no", "part_no", "piece_no")
 # The fields of a piece that come out again beside the counters of its session.
-PASSED_ON = ("slice_no", "piece_no", "closed", "note")
+PASSED_ON = (*_PLACE, "closed", "note")
 
 
 class Session(NamedTuple):
@@ -97,7 +100,7 @@ class SessionStitcher(StatefulProcessor):
             return
 
         session = Session(*(self._open_session.get() or ()))
-        for piece in sorted(pieces, key=lambda piece: (piece["slice_no"], piece["piece_no"])):
+        for piece in sorted(pieces, key=itemgetter(*_PLACE)):
             session = session.continued(piece)
             if piece["closed"] or "note" in piece:
                 yield _output(user_id, piece, session)

@@ -20,7 +20,7 @@ from footfall.streaming import archive, audiences, dashboard, metrics, results
 from footfall.streaming.intake import QUARANTINE, SET_ASIDE
 from footfall.streaming.job import StreamJob
 from footfall.streaming.replay import replay
-from footfall.streaming.sessions import SLICE_MILLIS_SETTING
+from footfall.streaming.slices import SLICE_MILLIS_SETTING, fix_slice_millis
 from tests.builders import at, event_rows, write_table
 from tests.compare import assert_matches_sql, assert_rows, connect
 
@@ -197,6 +197,12 @@ def test_the_slice_length_changes_no_result_and_survives_a_restart(spark, odd_sh
     assert_matches_sql(job.read(audiences.DETECTIONS), "stream_audiences", odd_shop.folder)
 
 
+@pytest.mark.parametrize(("peak", "millis"), [(0, 15_000), (400_000, 1_000), (10**12, 1)])
+def test_heavier_traffic_gets_shorter_slices(spark, odd_shop, tmp_path, peak, millis):
+    job = StreamJob(spark, Tables(spark, odd_shop.folder).source(*EVENTS), str(tmp_path))
+    assert fix_slice_millis(job, peak) == fix_slice_millis(job) == millis
+
+
 def test_a_warning_does_not_wait_for_the_logout(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, EVENT_SCHEMA, audiences.risk_warnings)
     inbox.receive(event_rows({"ann": "V V S V@20 V V V A", "bob": "V V V V A V I@60"}))
