@@ -6,13 +6,14 @@ from pathlib import Path
 
 import pytest
 
-import footfall
-from footfall.catalog import all_queries
+from footfall.catalog import all_queries, summary
 from footfall.cli import main
 from footfall.model import MESSAGE_SCHEMA
 from tests.builders import event_rows, message_rows, payload_of, write_table
 from tests.compare import assert_matches_sql
 
+HOME = Path(__file__).parents[1]
+
 
 def test_help_lists_every_query(capsys):
     with pytest.raises(SystemExit):
@@ -21,6 +22,11 @@ def test_help_lists_every_query(capsys):
     assert all(f"  {name} " in printed for name in all_queries())
 
 
+def test_the_guide_lists_every_query_as_it_describes_itself():
+    guide = (HOME / "QUERIES.md").read_text(encoding="utf-8")
+    assert all(f"| `{name}` | {summary(query)} |" in guide for name, query in all_queries().items())
+
+
 def test_a_query_writes_its_result(spark, odd_shop, tmp_path):
     main(["query", "top_products", "--data", odd_shop.folder, "--output", f"{tmp_path}/out"])
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), "top_products", odd_shop.folder)
@@ -67,8 +73,7 @@ def test_the_main_job_echoes_both_feeds_in_a_process_of_its_own(tmp_path):
     command = [sys.executable, "-m", "footfall", "live", "dashboard", "--mode", "finish"]
     command += ["--input", f"{tmp_path}/topic", "--folder", f"{tmp_path}/job"]
     command += ["--window-seconds", "60"]
-    home = Path(footfall.__file__).parents[1]
-    run = subprocess.run(command, cwd=home, capture_output=True, timeout=600, check=True)
+    run = subprocess.run(command, cwd=HOME, capture_output=True, timeout=600, check=True)
     printed = run.stderr.decode()
     assert printed.count('METRICAS> {"timestamp":"2025-03-03T00:01:00","eventosTotales":3,') == 1
     assert printed.count('AUDIENCIA> {"user_id":"añn","agent_type":"REGULAR",') == 1
