@@ -1,4 +1,4 @@
-"""``footfall batch``: jobs that a scheduler runs once per load. Repeating a load is harmless."""
+"""``footfall batch``: jobs that are run once per load. A table takes a load only once."""
 
 from __future__ import annotations
 

@@ -120,6 +120,8 @@ def _publish_stitched(
         sessions = unpack_once(batch, session).selectExpr("* EXCEPT (session, note)", "note.*")
         return per_batch(_number_whole_sessions(sessions))
 
+    # Resolving the last steps now reports a faulty rule at once, not at the first logout.
+    finish(stitched)
     job.publish(name, stitched, sink, finish)
 
 

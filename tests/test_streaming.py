@@ -6,10 +6,11 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from footfall.catalog import plain_sql
 from footfall.model import AUDIENCE_TOPIC, EVENT_SCHEMA, METRICS_TOPIC, TABLE_SCHEMAS
+from footfall.operators.audiences import Rule
 from footfall.operators.render import result_feed
 from footfall.queries.live import stream_clock_windows
 from footfall.runtime import temporary_settings
@@ -172,6 +173,12 @@ def test_a_sink_for_an_unknown_output_is_refused(spark, tmp_path):
         inbox.job({"figures": Outage()}).catch_up()
 
 
+def test_a_rule_on_an_unknown_counter_is_refused_before_the_start(spark, odd_shop, tmp_path):
+    job = StreamJob(spark, Tables(spark, odd_shop.folder).source(*MESSAGES), str(tmp_path))
+    with pytest.raises(AnalysisException, match="coupons"):
+        dashboard.audience_feed(job, rules=[Rule("THRIFTY", "coupons > 0")])
+
+
 def test_a_finished_job_takes_later_input_and_tells_of_earlier(spark, tmp_path, caplog):
     inbox = Inbox(spark, tmp_path, EVENT_SCHEMA, metrics.event_time_metrics)
     inbox.receive(event_rows({"ann": "V"}))
