@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from footfall.runtime import new_folder
+from footfall.runtime import new_folder, temporary_settings
+
+# Once the table is written, nothing reads the shuffles that led to it.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def materialise(rows: DataFrame, purpose: str) -> DataFrame:
@@ -15,5 +18,6 @@ def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
-    rows.write.parquet(path)
+    with temporary_settings(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
