@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from footfall.functions.sql import columns
-from footfall.plans.components import SMALL_GRAPH_EDGES, connected_components
+from footfall.plans.components import connected_components
 from footfall.plans.lineage import materialise
 
 
-def identity_clusters(events: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:
+def identity_clusters(events: DataFrame) -> DataFrame:
     """Put every user of any events in a cluster with all users that shared clients lead to.
 
     A cluster is named after its least user id. Each client links its users to the first of
@@ -20,7 +20,7 @@ def identity_clusters(events: DataFrame, small_graph_edges: int = SMALL_GRAPH_ED
     clients = usage.where("agent_id IS NOT NULL")
     owners = materialise(clients.groupBy("agent_id").agg(*columns(owner="min(user_id)")), "owners")
     links = clients.join(owners, "agent_id").selectExpr("user_id AS a", "owner AS b")
-    components = connected_components(links, small_graph_edges).withColumnRenamed("node", "user_id")
+    components = connected_components(links).withColumnRenamed("node", "user_id")
     members = (
         usage.selectExpr("user_id", "0 AS owned")
         .unionByName(owners.selectExpr("owner AS user_id", "1 AS owned"))

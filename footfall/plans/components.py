@@ -1,44 +1,47 @@
 """Connected components by randomised contraction.
 
-In each pass every node merges into the one with the least hash among itself and its neighbours.
-That shrinks any graph, long chains included, by a constant factor on average (Bögeholz, Brand and
-Todor, "In-database connected component analysis", 2020).
+In each pass the edges are dealt out to tasks, and every node merges into the one with the least
+hash that any one task finds it connected to. That includes its neighbours, which alone shrinks any
+graph, long chains included, by a constant factor on average (Bögeholz, Brand and Todor,
+"In-database connected component analysis", 2020). Edges are dealt by both ends, so a node with
+very many of them is spread over all tasks.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from footfall.functions.sql import columns
 from footfall.plans.lineage import materialise
+from footfall.runtime import expose_library
 
-# With no more edges left than this, further passes cost more than finishing in memory.
-SMALL_GRAPH_EDGES = 100_000
+EDGES_PER_TASK = 1_000_000
 
-_COMPONENT_SCHEMA = pa.schema({"node": pa.string(), "component": pa.string()})
 
-
-def connected_components(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Give every ``node`` that has an edge to another the ``component`` it lies in.
 
-    ``edges`` has two string columns, ``a`` and ``b``. A component is named after one of its
+    ``edges`` has two columns of one type, ``a`` and ``b``. A component is named after one of its
     nodes, but not after any particular one.
     """
+    expose_library(edges.sparkSession)
     merges = []
     for pass_no in count():
         proper = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
         edges = materialise(proper.distinct(), "edges")
-        if edges.count() <= small_graph_edges:
+        tasks = math.ceil(edges.count() / edges_per_task)
+        if not tasks:
             break
-        merges.append(materialise(_choose_leaders(edges, pass_no), "leaders"))
+        merges.append(materialise(_choose_leaders(edges, tasks, pass_no), "leaders"))
         edges = _between_leaders(edges, merges[-1])
 
-    components = _finish(edges)
+    components = (merges.pop() if merges else edges).toDF("node", "component")
     for leaders in reversed(merges):
         resolved = leaders.join(components.withColumnRenamed("node", "leader"), "leader", "left")
         named = resolved.selectExpr("node", "coalesce(component, leader) AS component")
@@ -46,30 +49,44 @@ def connected_components(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_
     return components
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+def least_connected(ends: np.ndarray, nodes: int) -> np.ndarray:
+    """For nodes numbered from 0, the least one that the edges ``ends`` (2 x n) connect each to."""
+    root = np.arange(nodes)
+    while (root[ends[0]] != root[ends[1]]).any():
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
+def _choose_leaders(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     return (
-        edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, candidate)")
-        .groupBy("node")
-        .agg(*columns(leader=f"min_by(candidate, xxhash64({seed}, candidate))"))
+        edges.repartition(tasks, "a", "b")
+        .selectExpr("a", "b", f"xxhash64({seed}, a) AS hash_a", f"xxhash64({seed}, b) AS hash_b")
+        .mapInArrow(_local_leaders, edges.schema)
+        .groupBy(*columns(node="a"))
+        .agg(*columns(leader=f"min_by(b, xxhash64({seed}, b))"))
     )
 
 
+def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """An edge from each node of one task's edges to the least-hashed node of its part."""
+    if not (batches := list(batches)):
+        return
+    edges = pa.Table.from_batches(batches)
+    ends = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks).dictionary_encode()
+    numbers = ends.indices.to_numpy()
+    hashes = np.empty(len(ends.dictionary), np.int64)
+    hashes[numbers] = np.concatenate([edges["hash_a"], edges["hash_b"]])
+    by_hash = np.argsort(hashes)
+    nodes = ends.dictionary.take(by_hash)
+    root = least_connected(np.argsort(by_hash)[numbers].reshape(2, -1), len(nodes))
+    yield pa.record_batch({"a": nodes, "b": nodes.take(root)})
+
+
 def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return (
         edges.join(leaders.toDF("a", "leader_a"), "a")
         .join(leaders.toDF("b", "leader_b"), "b")
         .selectExpr("leader_a AS a", "leader_b AS b")
     )
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """The components of a graph that is known to be small, by hooking and pointer jumping."""
-    ends, nodes = pd.factorize(edges.toArrow().to_pandas().to_numpy().ravel())
-    ends = ends.reshape(-1, 2)
-    root = np.arange(len(nodes))
-    while (root[ends[:, 0]] != root[ends[:, 1]]).any():
-        np.minimum.at(root, root[ends].max(axis=1), root[ends].min(axis=1))
-        while (root != root[root]).any():
-            root = root[root]
-    found = pa.table({"node": nodes, "component": nodes[root]}, _COMPONENT_SCHEMA)
-    return edges.sparkSession.createDataFrame(found)

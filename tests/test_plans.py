@@ -116,12 +116,12 @@ def test_points_meet_each_key_whose_intervals_hold_them_once(spark, intervals, p
     assert_rows(join_spans(table, "ts", spans).select("point_no", "k"), wanted)
 
 
-@pytest.mark.parametrize("small_graph_edges", [0, 40, 10_000])
-def test_components_of_a_long_chain_a_star_and_a_pair(spark, small_graph_edges):
+@pytest.mark.parametrize("edges_per_task", [40, 10_000])
+def test_components_of_a_long_chain_a_star_and_a_pair(spark, edges_per_task):
     chain = [f"chain{n}" for n in random.Random(2).sample(range(150), 150)]
     edges = [*zip(chain, chain[1:]), *(("star", f"star{n}") for n in range(99))]
     edges += [("pair1", "pair2"), ("pair2", "pair1"), ("loop", "loop")]
     table = frame(spark, edges, "a string, b string")
-    found = rows_of(connected_components(table, small_graph_edges))
+    found = rows_of(connected_components(table, edges_per_task))
     assert all(node[:4] == component[:4] for node, component in found)
     assert sorted(Counter(component for _, component in found).values()) == [2, 100, 150]
