@@ -4,9 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.functions.sql import columns
+from footfall.llm.decontamination import find_leaks
+from footfall.llm.language_id import fit_languages, identify_languages
+from footfall.llm.language_model import fit_suffix_tree
+from footfall.llm.near_duplicates import near_duplicate_groups
 from footfall.llm.packing import pack_sequences
+from footfall.llm.pii import find_personal_data, fit_span_model
+from footfall.llm.repeats import remove_repeats
 from footfall.llm.token_files import read_token_files, write_token_files
 from footfall.llm.tokenizer import Vocabulary
+from footfall.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
 from footfall.runtime import new_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -29,6 +37,87 @@ def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the certain ones."""
+    docs = read_corpus_table(spark, data_dir)
+    found = find_personal_data(docs, fit_span_model(docs))
+    listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+    counts = {
+        f"n_{kind}": f"bigint(size(filter(spans, s -> s.certain AND s.kind = '{kind}')))"
+        for kind in ("email", "ip", "card", "phone")
+    }
+    digest = f"sha2({listed.format('filter(spans, s -> s.certain)')}, 256)"
+    return found.select(
+        "doc_id", *columns(**counts, base_sha256=digest, spans=listed.format("spans"))
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one to keep."""
+    return near_duplicate_groups(read_corpus_table(spark, data_dir))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a suffix tree that learned from nine tenths of them."""
+    docs, held_out = read_corpus_table(spark, data_dir), _in_fold(0, of=10)
+    scores = fit_suffix_tree(docs.where(f"NOT {held_out}")).score(docs)
+    return scores.selectExpr("doc_id", f"{held_out} AS held_out", "* EXCEPT (doc_id)")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when passages of 100 bytes or more stay only where first seen."""
+    return remove_repeats(read_corpus_table(spark, data_dir)).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, as learned from the labels of three quarters of them."""
+    docs, held_out = read_corpus_table(spark, data_dir), _in_fold(2, of=4)
+    return identify_languages(docs, fit_languages(docs.where(f"NOT {held_out}"))).selectExpr(
+        "doc_id",
+        f"{held_out} AS held_out",
+        "language.lang AS lang_pred",
+        "language.score",
+        "language.ambiguous",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, as learned from two thirds of the labels."""
+    docs, held_out = read_corpus_table(spark, data_dir), _in_fold(1, of=3)
+    labels = read_corpus_table(spark, data_dir, "labels").where(f"NOT {held_out}")
+    return score_toxicity(docs, fit_toxicity(docs, labels)).selectExpr(
+        "doc_id",
+        f"{held_out} AS held_out",
+        "toxicity AS score",
+        f"int(toxicity >= {THRESHOLD}D) AS predicted",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, how many, and the closest one."""
+    docs = read_corpus_table(spark, data_dir)
+    leaks = find_leaks(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    summary = columns(
+        n="count(DISTINCT item_id)",
+        closest="max(similarity)",
+        closest_item="min_by(item_id, (-similarity, item_id))",
+    )
+    joined = docs.select("doc_id").join(leaks.groupBy("doc_id").agg(*summary), "doc_id", "left")
+    return joined.selectExpr(
+        "doc_id",
+        "n IS NOT NULL AS contaminated",
+        "coalesce(n, 0) AS n_items",
+        "coalesce(closest, 0D) AS similarity",
+        "closest_item",
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut all documents into power-of-two sequences and give each one's origin and checksum."""
     vocabulary = Vocabulary.read(TOKENIZER_FILE, SEQUENCE_END_ID, wordwise=True)
@@ -42,3 +131,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
         "0L AS offset",
         "batch_no",
     )
+
+
+def _in_fold(remainder: int, of: int) -> str:
+    return f"(crc32(string(doc_id)) % {of} = {remainder})"
