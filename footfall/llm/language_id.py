@@ -152,12 +152,14 @@ def _ngrams(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
 
 
 def _evidence(weights: np.ndarray, texts: pa.Array) -> np.ndarray:
-    """For each text (rows), every bit's mean log ratio."""
-    sums = np.zeros((len(texts), len(weights)))
+    """For each text (rows), every bit's mean log ratio, times the share of known n-grams."""
+    tables = [*weights, weights.any(axis=0) / len(_ORDERS)]
+    sums = np.zeros((len(texts), len(tables)))
     for rows, features, bounds in _ngrams(texts):
-        for bit, ratios in enumerate(weights):
-            sums[rows, bit] += reduce_lists(np.add, ratios.take(features), bounds)
-    return sums / (pc.binary_length(texts).to_numpy()[:, None] + _NEUTRAL_BYTES)
+        for column, table in enumerate(tables):
+            sums[rows, column] += reduce_lists(np.add, table.take(features), bounds)
+    means = sums / (pc.binary_length(texts).to_numpy()[:, None] + _NEUTRAL_BYTES)
+    return means[:, :-1] * means[:, -1:]
 
 
 def _count_ngrams(languages: list[str], batches: Batches) -> Batches:

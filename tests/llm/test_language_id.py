@@ -45,7 +45,7 @@ def test_codewords_lie_far_apart(languages, distance):
 
 def test_decoding_corrects_a_wrong_bit():
     code = make_codewords(4)
-    model = LanguageModel(list("abcd"), code, None, np.array([[3.0], [0.0]]), np.ones(code.shape))
+    model = LanguageModel(list("abcd"), code, None, np.full(7, 3.0), np.ones(code.shape))
     one_bit_wrong = code[2] * (1 - 2 * np.eye(7))
     assert (model.decode(one_bit_wrong).argmax(axis=1) == 2).all()
 
