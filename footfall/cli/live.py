@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import SparkSession
 
@@ -76,7 +76,7 @@ def configure(parser: ArgumentParser) -> None:
     jobs = parser.add_subparsers(dest="name", required=True, metavar="JOB")
     for name, (define, reads, parameters) in _JOBS.items():
         job = jobs.add_parser(name, help=summary(define), description=summary(define))
-        job.set_defaults(action=_run, kafka=None, publish=[])
+        job.set_defaults(action=_run, kafka=None, publish=[], kafka_option=[])
         job.add_argument("--folder", required=True, help="for position, state and output tables")
         job.add_argument("--mode", choices=_MODES, default="follow", help="when to stop")
         job.add_argument("--batch-limit", type=int, help="files or records per micro-batch")
@@ -91,12 +91,27 @@ def configure(parser: ArgumentParser) -> None:
             type=int,
             help="how long a row may take to become readable; lets idle windows close",
         )
+        job.add_argument(
+            "--idle-seconds",
+            type=int,
+            default=Pace.idle_seconds,
+            help="how long a row waits for silent partitions once the job has caught up",
+        )
+        job.add_argument("--partitions", type=int, help="how many partitions to wait for")
         source = job.add_mutually_exclusive_group(required=True)
         source.add_argument("--input", nargs="+", help="Parquet files or folders to read")
         if reads.topics:
             source.add_argument("--kafka", metavar="SERVERS", help="Kafka brokers to read")
             job.add_argument("--topics", nargs="+", default=reads.topics)
             job.add_argument("--starting-offsets", default=reads.starting_offsets)
+            job.add_argument("--group", default=name, help="the consumer group's prefix")
+            job.add_argument(
+                "--kafka-option",
+                nargs=2,
+                action="append",
+                metavar=("NAME", "VALUE"),
+                help="a further option of the connector, for reading and publishing",
+            )
             job.add_argument(
                 "--publish",
                 nargs=2,
@@ -109,10 +124,12 @@ def configure(parser: ArgumentParser) -> None:
 
 
 def _source(reads: _Input, options: Namespace) -> Source:
-    pace = Pace(options.batch_limit, options.disorder_seconds, options.delivery_seconds)
+    pace = Pace(**{field.name: getattr(options, field.name) for field in fields(Pace)})
     if options.kafka:
-        topics = tuple(options.topics)
-        return KafkaSource(options.kafka, topics, options.starting_offsets, pace)
+        topics, settings = tuple(options.topics), dict(options.kafka_option)
+        return KafkaSource(
+            options.kafka, topics, options.starting_offsets, pace, options.group, settings
+        )
     if options.publish:
         raise SystemExit("--publish needs --kafka")
     return FolderSource(tuple(options.input), reads.schema, pace)
@@ -125,7 +142,8 @@ def _run(spark: SparkSession, options: Namespace) -> None:
         given["periods"] = read_table(spark, "campaign_periods", options.periods)
     if "history" in given:
         given["history"] = usable(read_table(spark, "shop_events", options.history))
-    sinks = {output: KafkaTopic(options.kafka, topic) for output, topic in options.publish}
+    settings = dict(options.kafka_option)
+    sinks = {name: KafkaTopic(options.kafka, topic, settings) for name, topic in options.publish}
     job = StreamJob(spark, _source(reads, options), options.folder, sinks)
     define(job, **given)
     _MODES[options.mode](job)

@@ -119,10 +119,10 @@ def metric_records(tallies: DataFrame, top: int = TOP_SIZE) -> DataFrame:
 
 
 def window_metrics(
-    events: DataFrame, seconds: int = WINDOW_SECONDS, top: int = TOP_SIZE
+    events: DataFrame, seconds: int = WINDOW_SECONDS, top: int = TOP_SIZE, time: str = "ts"
 ) -> DataFrame:
     """The record, as from :func:`metric_records`, of every non-empty window of stored events."""
-    return _window_records(partial(window_tallies, events, seconds), top)
+    return _window_records(partial(window_tallies, events, seconds, time=time), top)
 
 
 def run_summary(events: DataFrame, top: int = TOP_SIZE) -> DataFrame:

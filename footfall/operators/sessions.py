@@ -10,6 +10,8 @@ minus its lowest point so far (Lindley, "The theory of queues with a single serv
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from footfall.functions.events import (
@@ -66,20 +68,23 @@ def session_table(
     saved: DataFrame | None = None,
     timeline: Timeline | None = None,
     category: str = FOCUS_CATEGORY,
+    details: Sequence[str] = (),
 ) -> DataFrame:
     """One row per ``user_id`` and ``session_no``, with every counter that later steps use.
 
     Catalyst drops the counters that a caller does not select. ``saved`` is user state to start
     from: it opens each user's first session, even if no event follows. ``timeline`` sets another
-    order than event time, or reuses blocks that are planned already.
+    order than event time, or reuses blocks that are planned already. With ``details``, a struct
+    ``last_event`` that has those columns takes the place of ``end_seq``.
     """
     timeline = timeline or Timeline.of(events)
-    steps = _event_steps(events, timeline, category)
+    kept = list(dict.fromkeys([*timeline.order, "ts", *(details or ["seq"]), "agent_type"]))
+    steps = _event_steps(events, kept, category)
     if saved is not None:
         steps = steps.unionByName(_saved_steps(saved), allowMissingColumns=True)
     numbered = timeline.running(
         steps,
-        session_no=Running("sum", "int(logout)", include_current=False),
+        ended_so_far=Running("sum", "sessions_ended"),
         bought_so_far=Running("sum", "bought"),
         cart_sum=Running("sum", "cart_step"),
     )
@@ -91,7 +96,7 @@ def session_table(
         total_events="count_if(NOT is_saved)",
         view_count="sum(views)",
         category_views="sum(category_views)",
-        product_views="count_if(product_view)",
+        product_views="sum(product_views)",
         cart_adds="sum(cart_adds)",
         cart_removes="count_if(removal)",
         purchases="count_if(purchase)",
@@ -102,33 +107,29 @@ def session_table(
         max_purchase="greatest(0d, max(order_value))",
         lifetime_purchases="max(bought_so_far)",
         dip=f"max({_cart_dip('bought_so_far', 'cart_step')})",
-        final=f"max(struct({', '.join(_order_and_identity(timeline))}, cart_sum, agent_type))",
+        final=f"max(struct({', '.join(kept)}, cart_sum))",
     )
     return (
-        numbered.groupBy("user_id", "session_no")
+        numbered.groupBy("user_id", *columns(session_no="ended_so_far - int(logout)"))
         .agg(*totals)
         .selectExpr(
             "* EXCEPT (dip, final)",
             "final.cart_sum + dip.depth AS open_cart",
-            "final.seq AS end_seq",
+            "final AS last_event" if details else "final.seq AS end_seq",
             "final.agent_type AS agent_type",
         )
     )
 
 
-def _order_and_identity(timeline: Timeline) -> list[str]:
-    return list(dict.fromkeys([*timeline.order, "ts", "seq"]))
-
-
-def _event_steps(events: DataFrame, timeline: Timeline, category: str) -> DataFrame:
+def _event_steps(events: DataFrame, kept: Sequence[str], category: str) -> DataFrame:
     """What each event adds to the counters of its session."""
     return events.selectExpr(
         "user_id",
-        *_order_and_identity(timeline),
-        "agent_type",
+        *kept,
         "false AS is_saved",
         f"{IS_LOGOUT} AS logout",
-        f"{IS_PRODUCT_VIEW} AS product_view",
+        f"int({IS_LOGOUT}) AS sessions_ended",
+        f"int({IS_PRODUCT_VIEW}) AS product_views",
         f"{IS_REMOVE} AS removal",
         f"{IS_PURCHASE} AS purchase",
         f"{IS_FAILED_PAYMENT} AS failed_payment",
@@ -143,9 +144,15 @@ def _event_steps(events: DataFrame, timeline: Timeline, category: str) -> DataFr
 
 
 def _saved_steps(saved: DataFrame) -> DataFrame:
-    """Saved state as one large step per user. It has no time, so it sorts before all events."""
-    return clean_state(saved).selectExpr(
+    """Saved state as one large step per user. It has no time, so it sorts before all events.
+
+    A ``session_no`` and ``product_views`` are carried on if the state has them.
+    """
+    carried = {name: name for name in ("session_no", "product_views") if name in saved.columns}
+    return clean_state(saved, *carried).selectExpr(
         "user_id",
+        f"{carried.get('session_no', 0)} AS sessions_ended",
+        f"{carried.get('product_views', 0)} AS product_views",
         "agent_type",
         "true AS is_saved",
         "false AS logout",
@@ -158,14 +165,15 @@ def _saved_steps(saved: DataFrame) -> DataFrame:
     )
 
 
-def clean_state(saved: DataFrame) -> DataFrame:
-    """Saved user state with negative and NaN values read as zero."""
+def clean_state(saved: DataFrame, *others: str) -> DataFrame:
+    """Saved user state with negative and NaN values read as zero, and ``others`` as they are."""
     counts = ("view_count", "category_views", "cart_adds", "open_cart", "lifetime_purchases")
     return saved.selectExpr(
         "user_id",
         *(f"greatest(0L, {count}) AS {count}" for count in counts),
         "greatest(0d, nanvl(max_purchase, 0d)) AS max_purchase",
         "agent_type",
+        *others,
     )
 
 

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -24,6 +28,11 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_T = TypeVar("_T")
+# For each session and temporary setting: its lasting value, then those of the open blocks.
+_SETTING_STACKS: dict[tuple[int, str], list[str | None]] = {}
+_SETTING_TURN = threading.Lock()
+
 
 def build_session(
     name: str = "footfall", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -70,15 +79,32 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings inside the block and put the earlier values back after it."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    try:
+    """Apply session settings inside the block and put the earlier values back after it.
+
+    Blocks of several threads may overlap; the last one to end restores the lasting value.
+    """
+    with _SETTING_TURN:
         for key, value in settings.items():
+            lasting = spark.conf.get(key, None)
             spark.conf.set(key, value)
+            _SETTING_STACKS.setdefault((id(spark), key), [lasting]).append(value)
+    try:
         yield
     finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _SETTING_TURN:
+            for key, value in settings.items():
+                stack = _SETTING_STACKS[id(spark), key]
+                del stack[-1 - stack[::-1].index(value)]
+                if stack[-1] is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, stack[-1])
+                if len(stack) == 1:
+                    del _SETTING_STACKS[id(spark), key]
+
+
+def side_by_side(spark: SparkSession, works: Sequence[Callable[[], _T]]) -> list[_T]:
+    """Run independent Spark work at the same time, and return the results in order."""
+    with ThreadPoolExecutor(len(works)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(work)) for work in works]
+        return [future.result() for future in started]

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A path on a Hadoop-compatible file system. Nothing here deletes anything."""
+    """A path on a Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
@@ -42,10 +43,34 @@ class Folder:
 
     def names(self, prefix: str) -> list[str]:
         """The names of the entries that start with ``prefix``."""
-        entries = self._files.listStatus(self._location) if self.exists() else ()
-        names = (entry.getPath().getName() for entry in entries)
+        if not self.exists():
+            return []
+        # The paths are joined in the JVM, since fetching them one by one is slow in a full folder.
+        jvm = self._spark._jvm
+        entries = self._files.listStatus(self._location)
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listed = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        names = (path.rpartition("/")[2] for path in listed.split("\n") if path)
         return sorted(name for name in names if name.startswith(prefix))
 
+    def read_text(self) -> str:
+        """The contents of a small file."""
+        with closing(self._files.open(self._location)) as file:
+            return file.readAllBytes().decode()
+
+    def write_text(self, text: str) -> None:
+        """Make a small file that is not there yet."""
+        with closing(self._files.create(self._location, False)) as file:
+            file.write(bytearray(text.encode()))
+
+    def set_modified(self, millis: int) -> None:
+        """Set a file's modification time, by which a file stream orders its input."""
+        self._files.setTimes(self._location, millis, -1)
+
+    def remove(self) -> None:
+        """Delete what is at this path. Call it only on what the same run has written."""
+        self._files.delete(self._location, True)
+
     def staging(self) -> Folder:
         """A new path inside this folder that Spark's readers pass over."""
         return self / f"_staging/{uuid.uuid4().hex}"

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.functions.sql import columns
 from footfall.sources.folders import Folder
 
-COMPACT_EVERY = 100
+COMPACT_EVERY = 20
 
 
 class AppendTable:
@@ -58,7 +58,8 @@ class AppendTable:
         reader = self.spark.read.schema(f"{self.schema}, load bigint")
         return reader.option("basePath", self.folder.path).parquet(*paths)
 
-    def _scan_loads(self, loads: Sequence[int]) -> DataFrame:
+    def read_loads(self, loads: Sequence[int]) -> DataFrame:
+        """The rows of these loads, each with the number of its ``load``."""
         if not loads:
             return self._empty().selectExpr("*", "0L AS load")
         return self._scan([f"{self.folder.path}/load={load_no}" for load_no in loads])
@@ -76,36 +77,35 @@ class SnapshotTable(AppendTable):
 
     def read(self) -> DataFrame:
         """The rows of the newest load."""
-        return self._scan_loads(self.loads()[-1:]).selectExpr(*self.columns)
+        return self.read_loads(self.loads()[-1:]).selectExpr(*self.columns)
 
 
 class KeyedTable(AppendTable):
     """A table that is upserted: a load holds only changed rows, and a key's newest row counts.
 
-    Writing costs as much as the change, not as much as the table. To keep reading cheap, a
-    long-running writer compacts the table after every ``COMPACT_EVERY`` loads.
+    Writing costs as much as the change, not as much as the table. To keep reading cheap, it is
+    compacted whenever ``COMPACT_EVERY`` loads have piled up, whichever runs wrote them.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
         super().__init__(spark, path, schema)
         self.key = list(key)
         self._compacted = SnapshotTable(spark, f"{self.folder.path}/compacted", schema)
-        self._writes = 0
 
     def write(self, rows: DataFrame, load_no: int) -> None:
         """Insert or replace the rows of these keys, unless this load is stored already."""
         super().write(rows, load_no)
-        self._writes += 1
-        if self._writes % COMPACT_EVERY == 0:
+        if len(self._current_loads()[1]) >= COMPACT_EVERY:
             self.compact()
 
-    def read(self) -> DataFrame:
-        """The newest row of every key."""
-        base = self._compacted.loads()[-1:]
-        recent = [load_no for load_no in self.loads() if not base or load_no > base[0]]
-        rows = self._scan_loads(recent)
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The newest row of every key, or of just those that occur in ``keys``."""
+        base, recent = self._current_loads()
+        rows = self.read_loads(recent)
         if base:
-            rows = rows.unionByName(self._compacted._scan_loads(base))
+            rows = rows.unionByName(self._compacted.read_loads(base))
+        if keys is not None and (base or recent):
+            rows = rows.join(keys.select(*self.key).distinct(), self.key, "left_semi")
         if len(base) + len(recent) > 1:
             values = ", ".join(name for name in self.columns if name not in self.key)
             newest = columns(newest=f"max_by(struct({values}), load)")
@@ -116,3 +116,8 @@ class KeyedTable(AppendTable):
         """Store the current rows in one piece, so that reading skips the loads so far."""
         for newest in self.loads()[-1:]:
             self._compacted.write(self.read(), newest)
+
+    def _current_loads(self) -> tuple[list[int], list[int]]:
+        """The newest compaction, if there is one, and the loads after it."""
+        base = self._compacted.loads()[-1:]
+        return base, [load_no for load_no in self.loads() if not base or load_no > base[0]]

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from footfall.functions.sql import literal
 
@@ -24,11 +24,16 @@ class KafkaTopic:
     """Sends each row's ``payload`` to Kafka without a key, at least once.
 
     Rows that have no ``payload`` are sent as JSON objects. Without a ``topic``, each row goes to
-    the one that its own ``topic`` column names.
+    the one that its own ``topic`` column names. ``settings`` are further connector options.
     """
 
     servers: str
     topic: str | None = None
+    settings: Mapping[str, str] = field(default_factory=dict)
+
+    def options(self) -> dict[str, str]:
+        """The options given to the connector."""
+        return {"kafka.bootstrap.servers": self.servers, **self.settings}
 
     def records(self, rows: DataFrame) -> DataFrame:
         """``rows`` in the shape that Spark's Kafka connector takes."""
@@ -38,16 +43,15 @@ class KafkaTopic:
 
     def write(self, rows: DataFrame, load_no: int) -> None:
         """Send one batch."""
-        writer = self.records(rows).write.format("kafka")
-        writer.option("kafka.bootstrap.servers", self.servers).save()
+        self.records(rows).write.format("kafka").options(**self.options()).save()
 
 
 @dataclass(frozen=True)
 class Console:
     """Prints each row's ``payload``, after ``tag> `` if there is a tag.
 
-    Every task prints its own rows, so a large batch is never gathered in one place. The lines
-    reach the terminal in a local session and the executors' logs on a cluster.
+    The lines go to the standard output of the process that started the job. They are fetched a
+    partition of bounded size at a time, so a batch of any size is printed whole.
     """
 
     tag: str = ""
@@ -55,14 +59,22 @@ class Console:
     def write(self, rows: DataFrame, load_no: int) -> None:
         """Print one batch."""
         prefix = f"{self.tag}> " if self.tag else ""
+        for row in rows.select("payload").hint("rebalance").toLocalIterator():
+            # One write per record keeps the lines of jobs that run side by side apart.
+            sys.stdout.write(f"{prefix}{row.payload}\n")
+        sys.stdout.flush()
+
 
-        def print_rows(partition: Iterable[Row]) -> None:
-            for row in partition:
-                # One write per record keeps the lines of parallel tasks apart.
-                sys.stderr.buffer.write(f"{prefix}{row.payload}\n".encode())
-                sys.stderr.buffer.flush()
+@dataclass(frozen=True)
+class Prepared:
+    """Gives every batch to ``sink`` after ``prepare`` has shaped it."""
 
-        rows.select("payload").foreachPartition(print_rows)
+    sink: Sink
+    prepare: Callable[[DataFrame], DataFrame]
+
+    def write(self, rows: DataFrame, load_no: int) -> None:
+        """Pass one batch on."""
+        self.sink.write(self.prepare(rows), load_no)
 
 
 class Tee:
@@ -73,7 +85,7 @@ class Tee:
 
     def write(self, rows: DataFrame, load_no: int) -> None:
         """Pass one batch on to each sink in turn."""
-        rows.persist()
+        rows = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism).persist()
         try:
             for sink in self._sinks:
                 sink.write(rows, load_no)

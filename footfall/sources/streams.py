@@ -1,10 +1,11 @@
-"""Sources of streaming jobs. Each delivers its rows in the order of ``arrived_at``."""
+"""Sources of streaming jobs. Each of their partitions delivers in the order of ``arrived_at``."""
 
 from __future__ import annotations
 
 import os.path
 import re
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from footfall.model import MESSAGE_SCHEMA
 from footfall.sources.folders import Folder
 
 _BYTES_FOR_A_CORE = 2 * 2**20
+_PARTITION_NAME = "concat(topic, '/', partition_no)"
 _GLOB_SIGNS = re.compile(r"[\\{}\[\]*?,]")
 
 
@@ -23,14 +25,19 @@ class Pace:
     ``batch_limit`` bounds a micro-batch, in files or records; without it a batch takes all that
     is waiting. ``disorder_seconds`` is how far rows may stray from their order of arrival.
 
-    A window normally waits for a later row to close it. ``delivery_seconds`` promises that every
-    row can be read within that time of its arrival, which lets the wall clock close windows while
-    the source is idle. A job that has started with this promise always needs it.
+    A job with a journal waits for its slowest partition, and for ``partitions`` of them to appear
+    if that is given. Once it has caught up, a row waits ``idle_seconds`` at most for silent ones.
+
+    In a job on Spark's watermark, a window waits for a later row to close it. ``delivery_seconds``
+    promises that every row can be read within that time of its arrival, which lets the wall clock
+    close it too. A job that has started with this promise always needs it.
     """
 
     batch_limit: int | None = None
     disorder_seconds: int = 5
     delivery_seconds: int | None = None
+    idle_seconds: int = 15
+    partitions: int | None = None
 
     def __post_init__(self) -> None:
         if self.disorder_seconds < 1:
@@ -46,6 +53,16 @@ class Source(Protocol):
     def pace(self) -> Pace:
         """How the rows are handed over."""
 
+    @property
+    def partition_name(self) -> str:
+        """A SQL expression for the partition that a row came through."""
+
+    def partitions(self, spark: SparkSession) -> int:
+        """How many partitions are known to have rows to deliver."""
+
+    def is_drained(self, spark: SparkSession, batch_rows: int, total_rows: int) -> bool:
+        """Whether a batch of ``batch_rows``, which made ``total_rows``, took all that waited."""
+
     def stream(self, spark: SparkSession) -> DataFrame:
         """The rows as a streaming DataFrame."""
 
@@ -57,20 +74,44 @@ class Source(Protocol):
 class FolderSource:
     """Parquet files, or folders that receive them, standing in for topics.
 
-    Under a batch limit Spark takes the oldest files of all paths first, so set one only if the
-    files were written in the order in which their rows arrived.
+    Under a batch limit Spark takes the oldest files of all paths first, so set one only if each
+    partition's files were written in the order in which their rows arrived. ``in_order`` says that
+    this holds across partitions too, so that they count as one.
     """
 
     paths: tuple[str, ...]
     schema: str = MESSAGE_SCHEMA
     pace: Pace = Pace()
+    in_order: bool = False
+
+    @property
+    def partition_name(self) -> str:
+        """The topic and partition of a message. Decoded events all come through one."""
+        return _PARTITION_NAME if self._is_partitioned else "''"
+
+    def partitions(self, spark: SparkSession) -> int:
+        """The partitions in the files so far, and one for each path that has none yet."""
+        if not self._is_partitioned:
+            return 1
+        reader = spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        counting = f"count(DISTINCT {_PARTITION_NAME})"
+        return sum(reader.parquet(path).selectExpr(counting).first()[0] or 1 for path in self.paths)
+
+    def is_drained(self, spark: SparkSession, batch_rows: int, total_rows: int) -> bool:
+        """Under a batch limit, whether all files but those of the last idle time have been read."""
+        if not self.pace.batch_limit:
+            return True
+        lately = f"now() - INTERVAL {self.pace.idle_seconds} SECONDS"
+        older = self.read(spark).where(f"_metadata.file_modification_time < {lately}")
+        return total_rows >= older.count()
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The rows of all paths as one stream."""
         reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
         if self.pace.batch_limit:
             reader = reader.option("maxFilesPerTrigger", self.pace.batch_limit)
-        return self.spread(reader.parquet(self._pattern(spark)))
+        rows = reader.parquet(self._pattern(spark))
+        return rows if self.pace.batch_limit else self.spread(rows)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows that the paths hold now."""
@@ -93,6 +134,10 @@ class FolderSource:
             return rows.repartition(cores)
         return rows
 
+    @property
+    def _is_partitioned(self) -> bool:
+        return self.schema == MESSAGE_SCHEMA and not self.in_order
+
     def _pattern(self, spark: SparkSession) -> str:
         """A file stream takes one folder or one pattern, so anything else becomes a pattern."""
         if len(self.paths) == 1 and not Folder(spark, self.paths[0]).is_file():
@@ -108,13 +153,26 @@ class KafkaSource:
 
     The topics should use ``LogAppendTime``, so that a record's timestamp is its arrival.
     ``starting_offsets`` counts on a job's first start only; later its checkpoint decides.
-    Under a batch limit partitions advance unevenly, so allow for more disorder with one.
+    ``group`` begins the name of the job's consumer group, and ``settings`` are further connector
+    options, such as those for authentication.
     """
 
     servers: str
     topics: tuple[str, ...]
     starting_offsets: str = "earliest"
     pace: Pace = Pace()
+    group: str | None = None
+    settings: Mapping[str, str] = field(default_factory=dict)
+
+    partition_name = _PARTITION_NAME
+
+    def partitions(self, spark: SparkSession) -> int:
+        """None to wait for: every batch has rows of each partition that has any to give."""
+        return 0
+
+    def is_drained(self, spark: SparkSession, batch_rows: int, total_rows: int) -> bool:
+        """Whether the batch stayed well under the limit, which the connector meets only roughly."""
+        return not self.pace.batch_limit or 2 * batch_rows < self.pace.batch_limit
 
     def options(self) -> dict[str, str]:
         """The options given to the connector."""
@@ -125,14 +183,15 @@ class KafkaSource:
         }
         if self.pace.batch_limit:
             options["maxOffsetsPerTrigger"] = str(self.pace.batch_limit)
-        return options
+        if self.group:
+            options["groupIdPrefix"] = self.group
+        return options | dict(self.settings)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The records of all topics as one stream of messages."""
         # With ``minPartitions``, the connector splits a busy topic partition over several tasks.
-        reader = spark.readStream.format("kafka").options(**self.options())
-        reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
-        return from_kafka_records(reader.load())
+        options = {"minPartitions": str(spark.sparkContext.defaultParallelism)} | self.options()
+        return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
     def last_arrival(self, spark: SparkSession) -> DataFrame:
         """The present moment."""

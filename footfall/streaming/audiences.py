@@ -10,21 +10,25 @@ from pyspark.sql import functions as F
 from footfall.functions.events import IS_ADD, IS_PURCHASE
 from footfall.functions.sql import columns, record
 from footfall.functions.times import MINUTE
-from footfall.model import DETECTION_SCHEMA, POSITION, POSITION_SCHEMA, USER_STATE_SCHEMA
+from footfall.model import DETECTION_SCHEMA, POSITION, POSITION_SCHEMA
 from footfall.operators.audiences import STANDARD_RULES, Rule
-from footfall.operators.events import usable
 from footfall.operators.journeys import FOLLOW_UP_SECONDS, high_intent
-from footfall.operators.sessions import RISK_VIEWS, session_table, user_state
-from footfall.sources.outputs import AppendTable
+from footfall.operators.sessions import RISK_VIEWS
 from footfall.streaming.clock import EVENT_TIME, Clock
-from footfall.streaming.intake import accepted_events, timely_events
+from footfall.streaming.intake import (
+    accepted_events,
+    journal_events,
+    journal_messages,
+    timely_events,
+)
 from footfall.streaming.job import StreamJob
-from footfall.streaming.sessions import publish_detections, publish_risk_warnings
-from footfall.streaming.slices import (
+from footfall.streaming.sessions import (
     EVENTS_AS_ARRIVED,
     EVENTS_AS_HAPPENED,
     MESSAGES_AS_ARRIVED,
     SessionOrder,
+    publish_detections,
+    publish_risk_warnings,
 )
 
 DETECTIONS = "detections"
@@ -44,8 +48,8 @@ def event_time_audiences(
     job: StreamJob, rules: Sequence[Rule] = STANDARD_RULES, order: SessionOrder = EVENTS_AS_HAPPENED
 ) -> None:
     """From decoded events, append ``detections`` after putting each user's events back in order."""
-    events = timely_events(job, usable(job.input), order.clock)
-    publish_detections(job, events, order, job.output(DETECTIONS, DETECTION_SCHEMA), rules=rules)
+    journal_events(job, order.clock)
+    publish_detections(job, order, job.output(DETECTIONS, DETECTION_SCHEMA), rules=rules)
 
 
 def warm_audiences(
@@ -55,20 +59,17 @@ def warm_audiences(
 
     The history yields no detections. It is read on the job's first start only.
     """
-    start = AppendTable(job.spark, f"{job.folder.path}/starting-state", USER_STATE_SCHEMA)
-    if not start.has(0):
-        start.write(user_state(session_table(history)), 0)
+    journal_messages(job)
     sink = job.output(DETECTIONS, _LIVE_DETECTION_SCHEMA)
-    events = accepted_events(job)
-    publish_detections(job, events, MESSAGES_AS_ARRIVED, sink, rules=rules, saved=start.read())
+    publish_detections(job, MESSAGES_AS_ARRIVED, sink, rules=rules, history=history)
 
 
 def risk_warnings(
     job: StreamJob, views: int = RISK_VIEWS, order: SessionOrder = EVENTS_AS_ARRIVED
 ) -> None:
     """From decoded events, append ``warnings`` about sessions that browse without adding."""
-    sink = job.output(WARNINGS, _WARNING_SCHEMA)
-    publish_risk_warnings(job, usable(job.input), order, sink, views)
+    journal_events(job, order.clock)
+    publish_risk_warnings(job, order, job.output(WARNINGS, _WARNING_SCHEMA), views)
 
 
 def cart_reminders(

@@ -1,7 +1,9 @@
 """The jobs between the raw event topics and the people who watch the shop.
 
-They take messages as they arrive, so no event is ever too late, and a replay publishes exactly
-what the live run did.
+They take messages in their order of arrival across all topic partitions, so a replay publishes
+what the live run did. No message is dropped. One from a partition that was silent for longer than
+the source's ``idle_seconds`` joins its user's current session, and goes to the ``late`` output if
+its window is already published.
 """
 
 from __future__ import annotations
@@ -9,19 +11,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
-
 from footfall.model import AUDIENCE_TOPIC, METRICS_TOPIC
 from footfall.operators import render
 from footfall.operators.audiences import STANDARD_RULES, Rule
 from footfall.operators.metrics import WINDOW_SECONDS
 from footfall.sources.sinks import Console, Sink, Tee
-from footfall.streaming.clock import ARRIVAL_TIME
-from footfall.streaming.intake import accepted_events
+from footfall.streaming.intake import journal_messages
 from footfall.streaming.job import StreamJob
-from footfall.streaming.metrics import publish_windows
-from footfall.streaming.sessions import publish_detections
-from footfall.streaming.slices import MESSAGES_AS_ARRIVED
+from footfall.streaming.metrics import publish_arrival_windows
+from footfall.streaming.sessions import MESSAGES_AS_ARRIVED, publish_detections
 
 CONSOLE_WINDOW_SECONDS = 30
 PRINTED = "printed"
@@ -41,45 +39,47 @@ def dashboard(
     echo: bool = True,
 ) -> None:
     """The main job: feed ``metrics-output`` and ``audience-output``, and quarantine rejects."""
-    events = accepted_events(job, quarantine=True)
-    _feed_metrics(job, events, window_seconds, echo)
-    _feed_audiences(job, events, rules, echo)
+    journal_messages(job)
+    _feed_metrics(job, window_seconds, echo)
+    _feed_audiences(job, rules, echo)
 
 
 def metrics_feed(job: StreamJob, window_seconds: int = WINDOW_SECONDS) -> None:
     """The main job's metrics branch alone: a JSON record per window to ``metrics-output``."""
-    _feed_metrics(job, accepted_events(job), window_seconds, echo=False)
+    journal_messages(job)
+    _feed_metrics(job, window_seconds, echo=False)
 
 
 def audience_feed(job: StreamJob, rules: Sequence[Rule] = STANDARD_RULES) -> None:
     """The main job's audience branch alone: a JSON record per detection to ``audience-output``."""
-    _feed_audiences(job, accepted_events(job), rules, echo=False)
+    journal_messages(job)
+    _feed_audiences(job, rules, echo=False)
 
 
 def console_metrics(job: StreamJob, window_seconds: int = CONSOLE_WINDOW_SECONDS) -> None:
     """Print a text report for every window, and keep a copy in ``printed``."""
+    journal_messages(job)
     sink = Tee(job.output(PRINTED, _PER_WINDOW), Console())
-    events = accepted_events(job)
-    publish_windows(job, events, ARRIVAL_TIME, window_seconds, sink, render.metrics_report)
+    publish_arrival_windows(job, window_seconds, sink, render.metrics_report)
 
 
 def console_audiences(job: StreamJob, rules: Sequence[Rule] = STANDARD_RULES) -> None:
     """Print a line for every detection, and keep a copy in ``printed``."""
+    journal_messages(job)
     sink = Tee(job.output(PRINTED, _PER_SESSION), Console())
-    events = accepted_events(job)
-    publish_detections(job, events, MESSAGES_AS_ARRIVED, sink, render.audience_lines, rules)
+    publish_detections(job, MESSAGES_AS_ARRIVED, sink, render.audience_lines, rules)
 
 
 def _echoed(sink: Sink, tag: str, echo: bool) -> Sink:
     return Tee(sink, Console(tag)) if echo else sink
 
 
-def _feed_metrics(job: StreamJob, events: DataFrame, seconds: int, echo: bool) -> None:
+def _feed_metrics(job: StreamJob, seconds: int, echo: bool) -> None:
     sink = _echoed(job.output(METRICS_TOPIC, _PER_WINDOW), _METRICS_TAG, echo)
-    publish_windows(job, events, ARRIVAL_TIME, seconds, sink, render.metrics_json)
+    publish_arrival_windows(job, seconds, sink, render.metrics_json)
 
 
-def _feed_audiences(job: StreamJob, events: DataFrame, rules: Sequence[Rule], echo: bool) -> None:
+def _feed_audiences(job: StreamJob, rules: Sequence[Rule], echo: bool) -> None:
     sink = _echoed(job.output(AUDIENCE_TOPIC, _PER_SESSION), _AUDIENCE_TAG, echo)
     as_json = partial(render.audiences_json, stamp="stamp")
-    publish_detections(job, events, MESSAGES_AS_ARRIVED, sink, as_json, rules)
+    publish_detections(job, MESSAGES_AS_ARRIVED, sink, as_json, rules)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import threading
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ Transform = Callable[[DataFrame], DataFrame]
 Trigger = Mapping[str, str | bool]
 
 _LOG = logging.getLogger(__name__)
-_POLL_SECONDS = 10
+_POLL_SECONDS = 0.2
 # A query copies the session's settings as it starts, so queries of one session start in turn.
 _STARTING = threading.Lock()
 
@@ -41,18 +42,21 @@ _MOUNTED_DISK_DEFAULTS = {
 
 @dataclass(frozen=True)
 class Branch:
-    """One streaming query of a job, from its ``rows`` to its ``sink``."""
+    """One streaming query of a job, which gives each batch of its ``rows`` to ``deliver``.
+
+    ``on_quiet`` is called again and again while the query finds no new input.
+    """
 
     checkpoint: Folder
     rows: DataFrame
-    sink: Sink
-    per_batch: Transform | None
-    mode: str
+    deliver: Callable[[DataFrame, int], None]
+    mode: str = "append"
+    on_quiet: Callable[[], None] | None = None
 
     def start(self, trigger: Trigger) -> StreamingQuery:
         """Start the query, or resume it from its checkpoint."""
         spark = self.rows.sparkSession
-        writer = self.rows.writeStream.outputMode(self.mode).foreachBatch(self._deliver)
+        writer = self.rows.writeStream.outputMode(self.mode).foreachBatch(self.deliver)
         writer = writer.option("checkpointLocation", self.checkpoint.path).trigger(**trigger)
         with _STARTING, temporary_settings(spark, self._open_settings(spark)):
             return writer.start()
@@ -63,38 +67,63 @@ class Branch:
         defaults = (_DEFAULTS | cores | storage).items()
         return {key: value for key, value in defaults if spark.conf.get(key, None) is None}
 
-    def _deliver(self, batch: DataFrame, batch_id: int) -> None:
-        # Counting runs every state partition exactly once, whatever the sink then reads or skips.
-        batch.persist()
-        try:
-            if batch.count():
-                self.sink.write(self.per_batch(batch) if self.per_batch else batch, batch_id)
-        finally:
-            batch.unpersist()
-
 
-def run_together(branches: Sequence[Branch], trigger: Trigger) -> None:
-    """Run the queries side by side until all have ended. If one fails, stop the rest and raise."""
-    queries: list[StreamingQuery] = []
+def deliver_to(sink: Sink, per_batch: Transform | None, batch: DataFrame, batch_id: int) -> None:
+    """Finish a micro-batch and give it to ``sink``, unless it is empty."""
+    # Counting runs every state partition exactly once, whatever the sink then reads or skips.
+    batch.persist()
     try:
-        for branch in branches:
-            queries.append(branch.start(trigger))
-        _await_all(queries)
+        if batch.count():
+            sink.write(per_batch(batch) if per_batch else batch, batch_id)
     finally:
-        for query in queries:
-            query.stop()
-
-
-def _await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait for the queries to end, and meanwhile tell of rows that came too late."""
-    waiting = dict.fromkeys(queries, -1)
-    while waiting:
-        for query, told in list(waiting.items()):
-            ended = query.awaitTermination(_POLL_SECONDS)
-            for batch in query.recentProgress:
-                late = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
-                if late and batch.batchId > told:
-                    waiting[query] = batch.batchId
-                    _LOG.error("batch %d lost %d rows that came out of order", batch.batchId, late)
-            if ended:
-                del waiting[query]
+        batch.unpersist()
+
+
+class RunningQueries:
+    """Queries that run side by side inside a ``with`` block, and are all stopped at its end."""
+
+    def __init__(self, branches: Sequence[Branch], trigger: Trigger) -> None:
+        self._branches, self._trigger = branches, trigger
+        self._active: dict[StreamingQuery, Branch] = {}
+        self._reported: dict[StreamingQuery, int] = {}
+        self._stopping = ExitStack()
+
+    def __enter__(self) -> RunningQueries:
+        with ExitStack() as stopping:
+            for branch in self._branches:
+                query = branch.start(self._trigger)
+                stopping.callback(query.stop)
+                self._active[query] = branch
+            self._stopping = stopping.pop_all()
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._stopping.close()
+
+    def wait(self, until: Callable[[], bool] = lambda: False) -> None:
+        """Look after the queries until all have ended or ``until`` holds. A failure is raised."""
+        while self._active and not until():
+            for query, branch in list(self._active.items()):
+                if query.awaitTermination(_POLL_SECONDS):
+                    del self._active[query]
+                elif branch.on_quiet and _is_quiet(query):
+                    branch.on_quiet()
+                if not branch.on_quiet:
+                    self._report_losses(query)
+
+    def _report_losses(self, query: StreamingQuery) -> None:
+        """Tell of rows that came after the watermark had passed them."""
+        told, newest = self._reported.get(query, -1), query.lastProgress
+        if newest is None or newest.batchId <= told:
+            return
+        for batch in query.recentProgress:
+            late = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+            if late and batch.batchId > told:
+                _LOG.error("batch %d lost %d rows that came out of order", batch.batchId, late)
+            if batch.numInputRows:
+                self._reported[query] = batch.batchId
+
+
+def _is_quiet(query: StreamingQuery) -> bool:
+    status = query.status
+    return status["message"].startswith("Waiting") and not status["isDataAvailable"]

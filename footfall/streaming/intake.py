@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from footfall.model import REJECT_SCHEMA
 from footfall.operators import wire
-from footfall.sources.sinks import Sink
+from footfall.operators.events import usable
+from footfall.sources.sinks import Prepared, Sink
 from footfall.streaming.clock import Clock
 from footfall.streaming.execution import Transform
 from footfall.streaming.job import StreamJob
@@ -39,12 +40,24 @@ def quarantine_rejects(job: StreamJob, checked: DataFrame) -> None:
     job.publish(QUARANTINE, wire.rejected(checked), job.output(QUARANTINE, REJECT_SCHEMA))
 
 
-def accepted_events(job: StreamJob, quarantine: bool = False) -> DataFrame:
+def accepted_events(job: StreamJob) -> DataFrame:
     """The valid events among the job's messages. Rejected ones never stop the job."""
-    parsed = wire.parse_events(job.input)
-    if quarantine:
-        quarantine_rejects(job, parsed)
-    return wire.accepted(parsed)
+    return wire.accepted(wire.parse_events(job.input))
+
+
+def journal_messages(job: StreamJob) -> None:
+    """Decode each message once into the job's journal, and keep the rejects in ``quarantine``."""
+    quarantine = Prepared(job.output(QUARANTINE, REJECT_SCHEMA), wire.rejected)
+    parsed = wire.keep_rejected_payloads(wire.parse_events(job.input))
+    job.keep_journal(parsed, "reject_reason IS NULL", {"reject_reason IS NOT NULL": quarantine})
+
+
+def journal_events(job: StreamJob, clock: Clock) -> None:
+    """Put the usable events in the job's journal. Those beyond the clock's drift are set aside."""
+    events, diversions = usable(job.input), {}
+    if clock.drift_seconds:
+        diversions[f"NOT {clock.is_timely}"] = job.output(SET_ASIDE, events.schema.toDDL())
+    job.keep_journal(events, clock.is_timely, diversions)
 
 
 def timely_events(job: StreamJob, events: DataFrame, clock: Clock) -> DataFrame:

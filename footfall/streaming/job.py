@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Mapping
 from functools import partial
 
@@ -14,7 +15,8 @@ from footfall.sources.outputs import AppendTable, KeyedTable
 from footfall.sources.sinks import Sink
 from footfall.sources.streams import Source
 from footfall.streaming.clock import Clock
-from footfall.streaming.execution import Branch, Transform, Trigger, run_together
+from footfall.streaming.execution import Branch, RunningQueries, Transform, deliver_to
+from footfall.streaming.journal import Journal
 
 
 class StreamJob:
@@ -38,6 +40,8 @@ class StreamJob:
         self.folder = Folder(spark, folder)
         self.input = source.stream(spark)
         self.outputs: dict[str, Sink] = {}
+        self.journal: Journal | None = None
+        self._journalled: DataFrame | None = None
         self._source = source
         self._unclaimed_sinks = dict(sinks or {})
         self._end_marks: Folder | None = None
@@ -57,12 +61,11 @@ class StreamJob:
         """What an output table holds now."""
         return self.outputs[name].read()
 
-    def fixed_setting(self, key: str, default: str) -> str:
-        """A session setting that the job's state depends on, as it was on the first start."""
-        record = self.folder / "settings"
-        if not record.names(f"{key}="):
-            (record / f"{key}={self.spark.conf.get(key, default)}").create()
-        return record.names(f"{key}=")[0].removeprefix(f"{key}=")
+    def keep_journal(self, rows: DataFrame, counts: str, diversions: dict[str, Sink]) -> None:
+        """Store ``rows`` in the job's ``journal``, which hands them on in order of arrival."""
+        folder, schema = self.folder / "journal", rows.schema.toDDL()
+        self.journal = Journal(self.spark, self._source, folder, schema, counts, diversions)
+        self._journalled = rows
 
     def wait_seconds(self, clock: Clock) -> int:
         """The watermark delay: a row whose clock runs ahead may precede one that lags behind."""
@@ -96,16 +99,19 @@ class StreamJob:
         ``per_batch`` finishes each micro-batch with operations that a stream does not allow.
         """
         checkpoint = self.folder / f"checkpoints/{name}"
-        self._branches.append(Branch(checkpoint, rows, sink, per_batch, mode))
+        self._branches.append(Branch(checkpoint, rows, partial(deliver_to, sink, per_batch), mode))
 
     def run(self, interval_seconds: int = 5) -> None:
         """Follow the source until a query fails or all are stopped."""
-        self._execute({"processingTime": f"{interval_seconds} seconds"})
+        with follow(self, interval_seconds=interval_seconds) as running:
+            running.wait()
 
     def catch_up(self) -> None:
         """Process what the source holds now and stop. Open windows wait for the next run."""
-        self._require_an_end()
-        self._execute({"availableNow": True})
+        began = time.monotonic()
+        self._drain()
+        if self.journal:
+            self.journal.on_quiet(seconds_ago=time.monotonic() - began)
 
     def finish(self) -> None:
         """Process what the source holds now, declare it complete and publish all that waits.
@@ -115,10 +121,26 @@ class StreamJob:
         self._require_an_end()
         if self._end_marks is not None:
             if self._source.pace.batch_limit:
-                self.catch_up()
+                self._drain()
             last = self._source.last_arrival(self.spark).where("arrived_at IS NOT NULL")
             last.write.parquet(self._end_marks.path, mode="append")
-        self.catch_up()
+        self._drain()
+        if self.journal:
+            self.journal.release_all()
+
+    def prepare(self, interval_seconds: int | None) -> list[Branch]:
+        """The job's queries, ready to follow the source at this interval or to run to its end."""
+        if self._unclaimed_sinks:
+            unknown, known = ", ".join(self._unclaimed_sinks), ", ".join(self.outputs)
+            raise ValueError(f"the job has no output {unknown}; its outputs are {known}")
+        if self.journal is None:
+            return self._branches
+        following = interval_seconds is not None
+        self.journal.resume(following)
+        on_quiet = partial(self.journal.on_quiet, interval_seconds) if following else None
+        checkpoint = self.folder / "checkpoints/journal"
+        storing = Branch(checkpoint, self._journalled, self.journal.write, on_quiet=on_quiet)
+        return [*self._branches, storing]
 
     def _marks(self, clock: Clock, hold_seconds: int) -> DataFrame:
         """A stream of bare times that move the watermark: end marks, and perhaps heartbeats."""
@@ -136,8 +158,13 @@ class StreamJob:
         if self._source.pace.delivery_seconds is not None:
             raise ValueError("a job that follows the wall clock has no end; use run()")
 
-    def _execute(self, trigger: Trigger) -> None:
-        if self._unclaimed_sinks:
-            unknown, known = ", ".join(self._unclaimed_sinks), ", ".join(self.outputs)
-            raise ValueError(f"the job has no output {unknown}; its outputs are {known}")
-        run_together(self._branches, trigger)
+    def _drain(self) -> None:
+        self._require_an_end()
+        with RunningQueries(self.prepare(None), {"availableNow": True}) as running:
+            running.wait()
+
+
+def follow(*jobs: StreamJob, interval_seconds: int = 5) -> RunningQueries:
+    """For a ``with`` block in which the jobs work off their backlog and then follow live input."""
+    branches = [branch for job in jobs for branch in job.prepare(interval_seconds)]
+    return RunningQueries(branches, {"processingTime": f"{interval_seconds} seconds"})

@@ -3,17 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from footfall.functions.sql import columns
 from footfall.sources.folders import Folder
-from footfall.sources.streams import FolderSource
+from footfall.sources.streams import FolderSource, Pace
 from footfall.streaming.job import StreamJob
-from footfall.streaming.slices import fix_slice_millis
 
-_ROWS_PER_CORE = 2_000_000
+FILE_ROWS = 2_000_000
 
 
 def replay(
@@ -21,59 +19,27 @@ def replay(
     stored: FolderSource,
     folder: str,
     define: Callable[[StreamJob], None],
-    instalment_rows: int | None = None,
+    batch_rows: int | None = None,
 ) -> StreamJob:
     """Run the job that ``define`` sets up over all of ``stored``, and return it finished.
 
-    A micro-batch enters a job's state whole, so it must be of bounded size, and the files of a
-    stored table need not be in order of arrival. A table of more than ``instalment_rows`` is
-    therefore copied into instalments by arrival time, which the job is given one by one. Its peak
-    traffic sets the length of session slices. After a failure, the same call goes on where the
-    job stopped.
+    The files of a stored table need not be in order of arrival, so it is first copied into files
+    that are. The job reads those in one run, in micro-batches of about ``batch_rows`` with a file
+    for each core. After a failure, the same call goes on where the job stopped.
     """
-    home = Folder(spark, folder)
-    waiting, inbox = home / "waiting", home / "inbox"
-    rows = stored.read(spark)
-    total, peak_per_second = _traffic(rows)
-    limit = instalment_rows or _ROWS_PER_CORE * spark.sparkContext.defaultParallelism
-    if total > limit and not waiting.exists() and not (home / "checkpoints").exists():
-        staged = home.staging()
-        instalments = _by_arrival(rows, math.ceil(total / limit))
-        instalments.write.parquet(staged.path, partitionBy="instalment")
-        staged.publish_as(waiting)
-
-    source = FolderSource((inbox.create().path,), stored.schema) if waiting.exists() else stored
+    home, cores = Folder(spark, folder), spark.sparkContext.defaultParallelism
+    inbox = home / "inbox"
+    if not inbox.exists():
+        rows, staged = stored.read(spark), home.staging()
+        batches = max(math.ceil(rows.count() / (batch_rows or FILE_ROWS * cores)), 1)
+        rows.repartitionByRange(batches * cores, "arrived_at").write.parquet(staged.path)
+        # Spark reads the oldest files first, and a file's name has the number of its range.
+        for name in staged.names("part-"):
+            (staged / name).set_modified(millis=int(name.split("-")[1]) + 1)
+        staged.publish_as(inbox)
+
+    source = FolderSource((inbox.path,), stored.schema, Pace(batch_limit=cores), in_order=True)
     job = StreamJob(spark, source, folder)
-    fix_slice_millis(job, peak_per_second)
     define(job)
-    for name in waiting.names("instalment="):
-        if inbox.names("instalment="):
-            job.catch_up()
-        (waiting / name).publish_as(inbox / name)
     job.finish()
     return job
-
-
-def _traffic(rows: DataFrame) -> tuple[int, int]:
-    """How many rows there are in all, and how many arrived in the busiest second."""
-    seconds = rows.groupBy(*columns(second="unix_seconds(arrived_at)")).agg(*columns(n="count(*)"))
-    return tuple(seconds.selectExpr("coalesce(sum(n), 0)", "coalesce(max(n), 0)").first())
-
-
-def _by_arrival(rows: DataFrame, instalments: int) -> DataFrame:
-    """Add ``instalment``, a name that sorts like the arrival times in it."""
-    fractions = ", ".join(f"{n / instalments}d" for n in range(1, instalments))
-    quantiles = f"percentile_approx(unix_micros(arrived_at), array({fractions}))"
-    number = _rank_among("unix_micros(arrived_at)", rows.selectExpr(quantiles).first()[0])
-    named = rows.selectExpr("*", f"lpad({number}, 9, '0') AS instalment")
-    return named.hint("rebalance", "instalment")
-
-
-def _rank_among(value: str, bounds: Sequence[int], below: int = 0) -> str:
-    """How many of the ascending ``bounds`` lie under ``value``, as a binary search."""
-    if not bounds:
-        return str(below)
-    middle = len(bounds) // 2
-    lower = _rank_among(value, bounds[:middle], below)
-    upper = _rank_among(value, bounds[middle + 1 :], below + middle + 1)
-    return f"if({value} <= {bounds[middle]}, {lower}, {upper})"

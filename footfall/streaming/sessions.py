@@ -1,143 +1,152 @@
-"""Following every user's sessions on a stream, without a hot key.
+"""Following every user's sessions on a stream, with the operators that serve stored events.
 
-Events come summed up as pieces of slices (:mod:`footfall.streaming.slices`). Only a slice's first
-piece and its unfinished last one need the user's state, so the state of even the busiest user sees
-at most two rows per slice. The sessions in between are *whole*. They bypass the state under many
-keys, and afterwards take their number and the lifetime purchases from the slice's first piece.
+Each release of a :class:`footfall.streaming.journal.Journal` is sessionized by window functions,
+starting from the stored state of just the users in it. A busy user is cut into blocks as in batch.
+The state is a table, written after the results, so a release that is repeated finds it unchanged.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 
-from footfall.functions.events import IS_LOGOUT, IS_PRODUCT_VIEW
-from footfall.functions.sql import literal, record, unpack_once
+from footfall.functions.events import IS_ADD, IS_LOGOUT, IS_PRODUCT_VIEW
+from footfall.functions.sql import columns
+from footfall.model import POSITION, SESSION_COUNTERS, USER_STATE_SCHEMA
 from footfall.operators.audiences import STANDARD_RULES, Rule, label_sessions
-from footfall.operators.sessions import RISK_VIEWS, clean_state
+from footfall.operators.sessions import RISK_VIEWS, clean_state, session_table, user_state
+from footfall.plans.timeline import Running, Timeline
+from footfall.sources.outputs import AppendTable, KeyedTable
 from footfall.sources.sinks import Sink
+from footfall.streaming.clock import ARRIVAL_TIME, EVENT_TIME, Clock
 from footfall.streaming.execution import Transform
 from footfall.streaming.job import StreamJob
-from footfall.streaming.slices import SessionOrder, session_pieces
-from footfall.streaming.stitcher import (
-    OUTPUT_SCHEMA,
-    PASSED_ON,
-    SESSION_SCHEMA,
-    STATE_LANE,
-    SessionStitcher,
-)
-
-_EXACT_TIMES = "map('timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
-_IS_WHOLE = "(closed AND piece_no > 0)"
-# Whole sessions pass the state under keys of their own, in runs of this many per key.
-_BYPASS_RUN = 500
-_BYPASS_LANES = 1_024
+from footfall.streaming.journal import Release
+
+# The counters that are carried from release to release, and that a live rule may therefore use.
+LIVE_COUNTERS = (*SESSION_COUNTERS, "product_views", "lifetime_purchases")
+
+_STATE_SCHEMA = f"{USER_STATE_SCHEMA}, session_no bigint, product_views bigint"
+_RISK_STATE_SCHEMA = "user_id string, session_no bigint, product_views bigint, cart_adds bigint"
+
+
+@dataclass(frozen=True)
+class SessionOrder:
+    """The order in which a user's events are applied: by a clock, and then by ``ties``."""
+
+    clock: Clock
+    ties: tuple[str, ...]
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """The columns to sort by."""
+        return (self.clock.column, *self.ties)
+
+
+MESSAGES_AS_ARRIVED = SessionOrder(ARRIVAL_TIME, POSITION)
+EVENTS_AS_ARRIVED = SessionOrder(ARRIVAL_TIME, ("seq",))
+EVENTS_AS_HAPPENED = SessionOrder(EVENT_TIME, ("seq",))
 
 
 def publish_detections(
     job: StreamJob,
-    events: DataFrame,
     order: SessionOrder,
     sink: Sink,
     render: Transform | None = None,
     rules: Sequence[Rule] = STANDARD_RULES,
-    saved: DataFrame | None = None,
+    history: DataFrame | None = None,
 ) -> None:
-    """Publish one row per logout that earns a label, with ``session_no`` and ``audiences``.
+    """Publish one row per logout in the job's journal that earns a label.
 
-    The row also has the logout's own ``seq``, ``agent_type``, ``ts`` and ``stamp``, as far as
-    ``events`` has them. ``saved`` is user state to begin with on the job's first start. Rules
-    may use the counters of :class:`footfall.streaming.stitcher.Session`.
+    The row has ``user_id``, ``session_no`` and ``audiences``, and the logout's own ``seq``,
+    ``agent_type``, ``ts`` and ``stamp`` as far as the journal has them. A late event joins the
+    user's current session. Users start where the events of ``history`` left them; these are read
+    on the job's first start only.
     """
-    details = [name for name in ("seq", "agent_type", "ts", "stamp") if name in events.columns]
-    logout = f"if({IS_LOGOUT}, struct({', '.join(details)}), NULL)"
+    no_events = job.journal.table.read_loads([])
+    details = [name for name in ("seq", "agent_type", "ts", "stamp") if name in no_events.columns]
+    state = KeyedTable(job.spark, (job.folder / "user-state").path, _STATE_SCHEMA, ["user_id"])
+    if history is not None and not state.has(-1):
+        start = clean_state(user_state(session_table(history)))
+        state.write(start.selectExpr("*", "0L AS session_no", "0L AS product_views"), -1)
+
+    def sum_up(events: DataFrame, timeline: Timeline) -> DataFrame:
+        sessions = session_table(events, state.read(events), timeline, details=details)
+        last = (f"last_event.{name}" for name in details)
+        return sessions.select("user_id", "session_no", "closed", *LIVE_COUNTERS, *last)
 
     def detect(sessions: DataFrame) -> DataFrame:
         found = label_sessions(sessions, rules).where("size(labels) > 0")
         found = found.select("user_id", "session_no", *details, "audiences")
         return render(found) if render else found
 
-    pieces = session_pieces(job, events, order, logout)
-    noted = pieces.selectExpr("*", "element_at(events, -1).detail AS note")
-    _publish_stitched(job, "audiences", noted, sink, detect, saved)
-
-
-def publish_risk_warnings(
-    job: StreamJob, events: DataFrame, order: SessionOrder, sink: Sink, views: int = RISK_VIEWS
-) -> None:
-    """Publish the view with which a session reaches ``views`` product views without an addition.
+    schema = sum_up(no_events, Timeline(order.columns)).schema.toDDL()
+    touched = AppendTable(job.spark, (job.folder / "sessions").path, schema)
+    # Resolving the rules now reports a faulty one at once, not at the first logout.
+    detect(touched.read_loads([]))
 
-    Each piece notes its first views before any addition. Once the session's earlier counters
-    are known, they tell which of these, if any, is the one.
-    """
-    view = f"if({IS_PRODUCT_VIEW}, struct(seq, ts, arrived_at), NULL)"
-    before_add = "slice(events.detail, 1, length(substring_index(trail, 'A', 1)))"
-    note = record(candidates="candidates", own_views="product_views", own_adds="cart_adds")
-
-    def warn(sessions: DataFrame) -> DataFrame:
-        still_needed = f"{views} - (product_views - own_views)"
-        return (
-            sessions.where("cart_adds = own_adds")
-            .where(f"{still_needed} BETWEEN 1 AND size(candidates)")
-            .selectExpr("*", f"element_at(candidates, int({still_needed})) AS view")
-            .select("user_id", "session_no", "view.*")
-        )
+    def take(release: Release) -> None:
+        if not touched.has(release.number):
+            timeline = Timeline.of(release.rows, order.columns)
+            touched.write(sum_up(release.rows, timeline), release.number)
+        sessions = touched.read_loads([release.number])
+        sink.write(detect(sessions), release.number)
+        state.write(_state_after(sessions), release.number)
 
-    noted = (
-        session_pieces(job, events, order, view)
-        .selectExpr("*", f"slice(array_compact({before_add}), 1, {views}) AS candidates")
-        .selectExpr("* EXCEPT (candidates)", f"if(size(candidates) > 0, {note}, NULL) AS note")
-    )
-    _publish_stitched(job, "warnings", noted, sink, warn)
+    job.journal.add_reader("audiences", order.clock, take)
 
 
-def _publish_stitched(
-    job: StreamJob,
-    name: str,
-    pieces: DataFrame,
-    sink: Sink,
-    per_batch: Transform,
-    saved: DataFrame | None = None,
+def publish_risk_warnings(
+    job: StreamJob, order: SessionOrder, sink: Sink, views: int = RISK_VIEWS
 ) -> None:
-    """Give ``per_batch`` the session as it stands after each piece that closes or has a note.
-
-    ``note`` is a struct column of ``pieces``; its fields come back as columns.
-    """
-    session_schema = f"{SESSION_SCHEMA}, {pieces.select(*PASSED_ON).schema.toDDL()}"
-    bypass = f"pmod(hash(slice_no, part_no, piece_no div {_BYPASS_RUN}), {_BYPASS_LANES})"
-    keyed = pieces.selectExpr(
-        "user_id",
-        f"if({_IS_WHOLE}, {bypass}, {STATE_LANE}) AS lane",
-        f"to_json(struct(* EXCEPT (user_id, events, trail)), {_EXACT_TIMES}) AS piece",
-    )
-    stitched = keyed.groupBy("user_id", "lane").transformWithState(
-        SessionStitcher(), OUTPUT_SCHEMA, "append", "none", _initial(saved)
+    """Publish the view with which a session reaches ``views`` product views without an addition."""
+    state = KeyedTable(job.spark, (job.folder / "risk-state").path, _RISK_STATE_SCHEMA, ["user_id"])
+
+    def take(release: Release) -> None:
+        if state.has(release.number):
+            return
+        events = release.rows.where(f"{IS_PRODUCT_VIEW} OR {IS_ADD} OR {IS_LOGOUT}")
+        counted = _count_in_session(events, state.read(events), order)
+        warned = counted.where(f"{IS_PRODUCT_VIEW} AND product_views = {views} AND cart_adds = 0")
+        sink.write(warned.select("seq", "user_id", "session_no", "ts", "arrived_at"), release.number)
+        newest = columns(newest="max(struct(session_no, product_views, cart_adds))")
+        after = counted.groupBy("user_id").agg(*newest).select("user_id", "newest.*")
+        state.write(after, release.number)
+
+    job.journal.add_reader("warnings", order.clock, take)
+
+
+def _state_after(sessions: DataFrame) -> DataFrame:
+    """Each user's last session if it is open, and else the empty one that follows it."""
+    cleared = [name for name in LIVE_COUNTERS if name != "lifetime_purchases"]
+    return (
+        sessions.groupBy("user_id")
+        .agg(*columns(newest="max_by(struct(*), session_no)"))
+        .select("newest.*")
+        .selectExpr(
+            "user_id",
+            "session_no + int(closed) AS session_no",
+            *(f"if(closed, 0, {name}) AS {name}" for name in cleared),
+            "lifetime_purchases",
+            "agent_type",
+        )
     )
 
-    def finish(batch: DataFrame) -> DataFrame:
-        session = f"from_json(session, {literal(session_schema)}, {_EXACT_TIMES})"
-        sessions = unpack_once(batch, session).selectExpr("* EXCEPT (session, note)", "note.*")
-        return per_batch(_number_whole_sessions(sessions))
-
-    # Resolving the last steps now reports a faulty rule at once, not at the first logout.
-    finish(stitched)
-    job.publish(name, stitched, sink, finish)
 
-
-def _number_whole_sessions(sessions: DataFrame) -> DataFrame:
-    in_slice = "OVER (PARTITION BY user_id, slice_no, part_no ORDER BY piece_no)"
-    session_no = f"first(session_no) {in_slice} + piece_no"
-    purchases = f"sum(lifetime_purchases) {in_slice}"
-    return sessions.selectExpr(
-        "* EXCEPT (session_no, lifetime_purchases)",
-        f"if({_IS_WHOLE}, {session_no}, session_no) AS session_no",
-        f"if({_IS_WHOLE}, {purchases}, lifetime_purchases) AS lifetime_purchases",
+def _count_in_session(events: DataFrame, saved: DataFrame, order: SessionOrder) -> DataFrame:
+    """Add the session and its views and additions so far. Here a logout opens the next session."""
+    steps = events.selectExpr(
+        "*",
+        f"bigint({IS_LOGOUT}) AS logouts",
+        f"bigint({IS_PRODUCT_VIEW}) AS views",
+        f"bigint({IS_ADD}) AS adds",
+    ).unionByName(saved.toDF("user_id", "logouts", "views", "adds"), allowMissingColumns=True)
+    timeline = Timeline.of(events, order.columns)
+    return timeline.running(
+        timeline.running(steps, session_no=Running("sum", "logouts")),
+        within=["session_no"],
+        product_views=Running("sum", "views"),
+        cart_adds=Running("sum", "adds"),
     )
-
-
-def _initial(saved: DataFrame | None) -> GroupedData | None:
-    if saved is None:
-        return None
-    fresh = ("0L AS session_no", "0L AS product_views", f"{STATE_LANE} AS lane")
-    return clean_state(saved).selectExpr("*", *fresh).groupBy("user_id", "lane")

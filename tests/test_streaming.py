@@ -21,7 +21,6 @@ from footfall.streaming import archive, audiences, dashboard, metrics, results
 from footfall.streaming.intake import QUARANTINE, SET_ASIDE
 from footfall.streaming.job import StreamJob
 from footfall.streaming.replay import replay
-from footfall.streaming.slices import SLICE_MILLIS_SETTING, fix_slice_millis
 from tests.builders import at, event_rows, write_table
 from tests.compare import assert_matches_sql, assert_rows, connect
 
@@ -192,22 +191,11 @@ def test_a_finished_job_takes_later_input_and_tells_of_earlier(spark, tmp_path,
     assert "out of order" in caplog.text
 
 
-def test_the_slice_length_changes_no_result_and_survives_a_restart(spark, odd_shop, tmp_path):
-    inbox = Inbox(spark, tmp_path, EVENT_SCHEMA, audiences.event_time_audiences)
-    first, *others = thirds(odd_shop, EVENTS)
-    inbox.receive(first)
-    with temporary_settings(spark, {SLICE_MILLIS_SETTING: "250"}):
-        inbox.job().catch_up()
-    inbox.receive([row for rows in others for row in rows])
-    job = inbox.job()
-    job.finish()
-    assert_matches_sql(job.read(audiences.DETECTIONS), "stream_audiences", odd_shop.folder)
-
-
-@pytest.mark.parametrize(("peak", "millis"), [(0, 15_000), (400_000, 1_000), (10**12, 1)])
-def test_heavier_traffic_gets_shorter_slices(spark, odd_shop, tmp_path, peak, millis):
-    job = StreamJob(spark, Tables(spark, odd_shop.folder).source(*EVENTS), str(tmp_path))
-    assert fix_slice_millis(job, peak) == fix_slice_millis(job) == millis
+@pytest.mark.usefixtures("small_blocks")
+@pytest.mark.parametrize("name", ["stream_audiences", "stream_risk_warnings"])
+def test_cutting_a_busy_user_into_blocks_changes_no_result(restarted, odd_shop, name):
+    tables, define, output = JOBS[name]
+    assert_matches_sql(restarted(tables, define).read(output), name, odd_shop.folder)
 
 
 def test_a_warning_does_not_wait_for_the_logout(spark, tmp_path):
@@ -224,7 +212,7 @@ def test_a_backlog_lands_in_the_first_wall_clock_window(spark, odd_shop):
     assert window.window_start > at(30 * 86_400)
 
 
-def test_an_unordered_table_is_replayed_in_instalments_across_a_failure(spark, odd_shop, tmp_path):
+def test_an_unordered_table_is_replayed_in_batches_across_a_failure(spark, odd_shop, tmp_path):
     stored = Tables(spark, odd_shop.folder).source(*MESSAGES)
 
     def failing_feed(job):
@@ -232,8 +220,8 @@ def test_an_unordered_table_is_replayed_in_instalments_across_a_failure(spark, o
         dashboard.metrics_feed(job)
 
     with pytest.raises(StreamingQueryException, match="the sink is away"):
-        replay(spark, stored, str(tmp_path), failing_feed, instalment_rows=800)
-    job = replay(spark, stored, str(tmp_path), dashboard.metrics_feed, instalment_rows=800)
+        replay(spark, stored, str(tmp_path), failing_feed, batch_rows=800)
+    job = replay(spark, stored, str(tmp_path), dashboard.metrics_feed, batch_rows=800)
     assert len(job.outputs[METRICS_TOPIC].loads()) == 4
     assert_matches_sql(job.read(METRICS_TOPIC), "dashboard_metrics_feed", odd_shop.folder)
 
