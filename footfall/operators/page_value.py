@@ -6,33 +6,21 @@ the chain itself has one state per product, however many events there are.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from footfall.functions.events import IS_LOGOUT, IS_PRODUCT_VIEW, IS_PURCHASE
 from footfall.functions.sql import columns, record
 from footfall.plans.lineage import materialise
+from footfall.plans.linear_systems import BLOCK_STATES, solve_chain
 from footfall.plans.timeline import Running, Timeline
 
-# A chain with no more states than this is a matrix of at most 32 MB and is solved directly.
-SMALL_CHAIN_PRODUCTS = 2_000
-TOLERANCE = 1e-12
-
-_MOST_PASSES = 2_000
 _MOVE = ("product", "next_product")
-_SOLUTION_SCHEMA = pa.schema({"product": pa.string(), "probability": pa.float64()})
 
 
-def purchase_reach_probability(
-    events: DataFrame,
-    small_chain_products: int = SMALL_CHAIN_PRODUCTS,
-    tolerance: float = TOLERANCE,
-) -> DataFrame:
+def purchase_reach_probability(events: DataFrame, block_products: int = BLOCK_STATES) -> DataFrame:
     """Per viewed product: its views, those directly followed by a purchase, and the probability.
 
-    A larger chain than ``small_chain_products`` is solved by joins, to within ``tolerance``.
+    A task solves the equations of about ``block_products`` products at a time.
     """
     steps = materialise(_page_steps(events), "page-steps")
     totals = columns(
@@ -43,10 +31,14 @@ def purchase_reach_probability(
     pages = steps.groupBy("product").agg(*totals)
     # A reload leads back to the same state, so leaving reloads out changes no probability.
     moves = steps.where("next_product <> product").select(*_MOVE, "views")
-    if pages.count() <= small_chain_products:
-        solution = _solve_directly(pages, moves)
-    else:
-        solution = _solve_stepwise(pages, moves, tolerance)
+    starts, chances = _skip_corridors(
+        pages.selectExpr("product", "direct_purchases / departures AS bought"),
+        moves.join(pages, "product").selectExpr(*_MOVE, "views / departures AS chance"),
+    )
+    # Every user's last view leads to no further page, so all walks end.
+    solution = solve_chain(
+        starts.toDF("state", "value"), chances.toDF("state", "next_state", "chance"), block_products
+    ).selectExpr("state AS product", "least(greatest(value, 0d), 1d) AS probability")
     return pages.drop("departures").join(solution, "product")
 
 
@@ -64,60 +56,6 @@ def _page_steps(events: DataFrame) -> DataFrame:
     )
 
 
-def _solve_directly(pages: DataFrame, moves: DataFrame) -> DataFrame:
-    states, edges = pages.toArrow().to_pandas(), moves.toArrow().to_pandas()
-    states = states.sort_values("product")
-    index = pd.Index(states["product"])
-    flow = np.zeros((len(index), len(index)))
-    origins, targets = index.get_indexer(edges["product"]), index.get_indexer(edges["next_product"])
-    flow[origins, targets] = edges["views"]
-    buys = states["direct_purchases"].to_numpy(float)
-    # Every user's last view leads to no further page, so the chain ends and the matrix is regular.
-    probability = np.linalg.solve(np.diag(states["departures"].to_numpy(float)) - flow, buys)
-
-    # Pages from which no path leads to a purchase get an exact zero, free of rounding noise.
-    reached = frontier = buys > 0
-    while frontier.any():
-        frontier = flow[:, frontier].any(axis=1) & ~reached
-        reached = reached | frontier
-    solution = {"product": index, "probability": np.where(reached, probability.clip(0, 1), 0.0)}
-    return pages.sparkSession.createDataFrame(pa.table(solution, _SOLUTION_SCHEMA))
-
-
-def _solve_stepwise(pages: DataFrame, moves: DataFrame, tolerance: float) -> DataFrame:
-    """Follow all walks one step further per pass, until the outcome is pinned down.
-
-    After a pass, a page knows the chance that its walk has ``bought`` or is still ``browsing``.
-    Every true probability lies between the least and the greatest buying share among the ended
-    walks, which bounds what the open ones can add (Quatmann and Katoen, "Sound value iteration",
-    2018).
-    """
-    starts, chances = _skip_corridors(
-        pages.selectExpr("product", "direct_purchases / departures AS bought"),
-        moves.join(pages, "product").selectExpr(*_MOVE, "views / departures AS chance"),
-    )
-    walks = starts.selectExpr("product", "0d AS bought", "1d AS browsing")
-    share = "if(browsing < 0.999d, bought / (1 - browsing), NULL)"
-    for _ in range(_MOST_PASSES):
-        walks = materialise(
-            chances.join(walks.withColumnRenamed("product", "next_product"), "next_product")
-            .selectExpr("product", "chance * bought AS bought", "chance * browsing AS browsing")
-            .unionByName(starts.selectExpr("*", "0d AS browsing"))
-            .groupBy("product")
-            .agg(*columns(bought="sum(bought)", browsing="sum(browsing)")),
-            "walks",
-        )
-        low, high, still_open = walks.selectExpr(
-            f"min(coalesce({share}, 0d))", f"max(coalesce({share}, 1d))", "max(browsing)"
-        ).first()
-        if still_open * (high - low) <= tolerance:
-            return walks.selectExpr("product", f"least(bought + browsing * {low}d, 1d) probability")
-    raise RuntimeError(
-        f"after {_MOST_PASSES} passes the error may still be {still_open * (high - low):.1e}; "
-        "allow a larger tolerance"
-    )
-
-
 def _skip_corridors(starts: DataFrame, chances: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The same chain, with its moves led past pages from which there is only one way on.
 
