@@ -1,111 +1,146 @@
 """The products that shoppers compare with each other in one session.
 
-Pairing all products of a session would be quadratic for a crawler's session. So a view is only
-paired with the *head* of its session: all of a short session, and just a few products of a long
-one. Those counts set a bar for each product's top list. A product in the *tail* of a long session
-is then counted too, but only with partners for which it could still clear that bar. The result is
-exact.
+The products of a short session are paired directly. That would be quadratic for a crawler's, so
+long sessions are counted in another way. Products that lie in just the same long sessions are
+*twins*, and only the first few of them by name can reach a top list through those sessions. These
+few are compared tile by tile as a product of matrices, and a tile gives out only its leaders and
+the counts that short sessions ask for. The result is exact.
 """
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from footfall.functions.events import IS_LOGOUT, IS_PRODUCT_VIEW
-from footfall.functions.sql import columns, record
+from footfall.functions.sql import columns
 from footfall.operators.events import product_views
 from footfall.operators.metrics import TOP_SIZE
 from footfall.operators.sessions import SESSION_NO
 from footfall.plans.lineage import materialise
-from footfall.plans.ranking import top_per_group
+from footfall.plans.ranking import numbered, top_per_group
 from footfall.plans.timeline import Timeline
+from footfall.runtime import expose_library
 
 SHORT_SESSION_PRODUCTS = 32
+TILE_PRODUCTS = 2_048
 
-_CHUNK_PRODUCTS = 1_000
+_TILE_VIEWS = 4_000_000
+_SESSIONS_AT_ONCE = 1_024
 _SESSION = ["user_id", "session_no"]
 _PAIR = ["product", "other_product"]
+_CELL = ["number", "other_number"]
+_TILE = ["block", "other_block", "layer"]
 
 
 def co_viewed_products(
-    events: DataFrame, top: int = TOP_SIZE, short_session: int = SHORT_SESSION_PRODUCTS
+    events: DataFrame,
+    top: int = TOP_SIZE,
+    short_session: int = SHORT_SESSION_PRODUCTS,
+    tile_products: int = TILE_PRODUCTS,
 ) -> DataFrame:
     """For each product, the ``top`` others that most sessions viewed with it; ties go by name."""
-    views = materialise(_session_views(events, short_session, head=top + 1), "session-views")
-    partners = views.withColumnRenamed("product", "other_product")
-    counts = _count_pairs(views.join(partners.where("chunk = 0"), _SESSION))
-    tails = partners.where("chunk > 0")
-    if not tails.isEmpty():
-        counts = materialise(counts, "head-pairs")
-        counts = (
-            counts.unionByName(_tail_counts(views.drop("chunk"), tails, counts, top))
-            .groupBy(*_PAIR)
-            .agg(*columns(sessions="sum(sessions)"))
-        )
-    return _leaders(counts, top).select("product", "place", "other_product", "sessions")
-
-
-def _session_views(events: DataFrame, short_session: int, head: int) -> DataFrame:
-    """Each session's distinct products. ``chunk`` is 0 in the head, and splits a tail by name."""
     steps = events.where(f"{IS_PRODUCT_VIEW} OR {IS_LOGOUT}")
-    in_head = f"products <= {short_session} OR place <= {head}"
-    return (
-        product_views(Timeline.of(steps).running(steps, session_no=SESSION_NO))
-        .select(*_SESSION, "product")
-        .distinct()
-        .selectExpr(
-            "*",
-            "row_number() OVER (PARTITION BY user_id, session_no ORDER BY product) AS place",
-            "count(*) OVER (PARTITION BY user_id, session_no) AS products",
-        )
-        .selectExpr(
-            *_SESSION, "product", f"if({in_head}, 0, 1 + place div {_CHUNK_PRODUCTS}) AS chunk"
-        )
-    )
+    viewed = product_views(Timeline.of(steps).running(steps, session_no=SESSION_NO))
+    views = materialise(viewed.select(*_SESSION, "product").distinct(), "session-views")
+    long = materialise(views.groupBy(*_SESSION).count().where(f"count > {short_session}"), "long")
 
+    pairs = materialise(_pair_counts(views.join(long, _SESSION, "left_anti")), "short-pairs")
+    counts = _add_long_sessions(pairs, views.join(long, _SESSION, "left_semi"), top, tile_products)
+    leaders = top_per_group(counts, ["product"], "sessions DESC, other_product", top)
+    return leaders.select("product", "place", "other_product", "sessions")
 
-def _count_pairs(pairs: DataFrame) -> DataFrame:
-    different = pairs.where("product <> other_product")
-    return different.groupBy(*_PAIR).agg(*columns(sessions="count(*)"))
 
+def _pair_counts(views: DataFrame) -> DataFrame:
+    return (
+        views.groupBy(*_SESSION)
+        .agg(*columns(products="collect_list(product)"))
+        .selectExpr("products", "explode(products) AS product")
+        .selectExpr("product", "explode(array_remove(products, product)) AS other_product")
+        .groupBy(*_PAIR)
+        .agg(*columns(sessions="count(*)"))
+    )
 
-def _leaders(counts: DataFrame, top: int) -> DataFrame:
-    return top_per_group(counts, ["product"], "sessions DESC, other_product", top)
 
+def _add_long_sessions(pairs: DataFrame, views: DataFrame, top: int, side: int) -> DataFrame:
+    """The full counts of ``pairs``, and of each product's leaders in the long sessions alone."""
+    fingerprint = (f"bit_xor(xxhash64({seed}, user_id, session_no)) AS h{seed}" for seed in (0, 1))
+    products = views.groupBy("product").agg(*columns(twins=f"struct({', '.join(fingerprint)})"))
+    products = materialise(products, "twins")
+    # One more than ``top`` is kept throughout, since a product may be among its own leaders.
+    named = numbered(top_per_group(products, ["twins"], "product", top + 1), "product")
+    numbers = named.selectExpr("product", "row_no - 1 AS number")
+    first_twins = named.where("place = 1").selectExpr("twins", "row_no - 1 AS number")
+    stand_ins = products.join(first_twins, "twins").drop("twins")
 
-def _standing(sessions: str) -> str:
-    """Where ``other_product`` ranks with this many sessions; a smaller value ranks higher."""
-    return record(behind=f"-({sessions})", name="other_product")
+    asked = pairs.join(stand_ins, "product", "left").join(
+        stand_ins.toDF("other_product", "other_number"), "other_product", "left"
+    )
+    cells = _tile_counts(views.join(numbers, "product"), asked.select(*_CELL).dropna(), top + 1, side)
+    cells = materialise(cells.groupBy(*_CELL).agg(*columns(together="sum(together)")), "cells")
+    leading = (
+        top_per_group(cells, ["number"], "together DESC, other_number", top + 1)
+        .join(numbers.toDF("other_product", "other_number"), "other_number")
+        .join(stand_ins, "number")
+        .where("product <> other_product")
+    )
+    return (
+        asked.join(cells, _CELL, "left")
+        .selectExpr(*_PAIR, "sessions + coalesce(together, 0) AS together")
+        .union(leading.select(*_PAIR, "together"))
+        .groupBy(*_PAIR)
+        .agg(*columns(sessions="max(together)"))
+    )
 
 
-def _clears_bar(standing: str) -> str:
-    return f"(bar IS NULL OR {standing} <= bar)"
+def _tile_counts(views: DataFrame, asked: DataFrame, leaders: int, side: int) -> DataFrame:
+    """Counts of sessions that view two numbered products ``together``, in parts to be summed.
 
+    If a block of products has too many views for a task, the sessions are split into layers. A
+    layer cannot know its leaders and gives out all its counts, which are then fewer than its input.
+    """
+    lists = views.groupBy(*_SESSION, *columns(block=f"number div {side}")).agg(
+        *columns(places=f"collect_list(int(number % {side}))")
+    )
+    lists = materialise(lists, "session-blocks")
+    sizes = lists.groupBy("block").agg(*columns(views="sum(size(places))"))
+    layers = math.ceil(sizes.selectExpr("coalesce(max(views), 1)").first()[0] / _TILE_VIEWS)
 
-def _tail_counts(views: DataFrame, tails: DataFrame, counts: DataFrame, top: int) -> DataFrame:
-    """What the tails add to every pair that can still be in a top list.
+    def count(tile: tuple, sessions: pa.Table, cells: pa.Table) -> pa.Table:
+        corner = [side * block.as_py() for block in tile[:2]]
+        return _count_tile(sessions, cells, corner, side, leaders if layers == 1 else side)
 
-    A product gains at most one session per tail that it is in.
-    """
-    gains = tails.groupBy("other_product").agg(*columns(gain="count(*)"))
-    last_place = _leaders(counts, top).where(f"place = {top}")
-    bars = materialise(last_place.selectExpr("product", f"{_standing('sessions')} AS bar"), "bars")
-    tails = materialise(tails.join(gains, "other_product"), "tails")
-    long_views = views.join(tails, _SESSION, "left_semi").join(bars, "product", "left")
-    by_gain_alone = _clears_bar(_standing("gain"))
-
-    chunks = tails.groupBy(*_SESSION, "chunk").agg(*columns(best=f"min({_standing('gain')})"))
-    strong = (
-        long_views.join(chunks, _SESSION)
-        .where(_clears_bar("best"))
-        .join(tails, [*_SESSION, "chunk"])
-        .where(by_gain_alone)
+    met = lists.join(lists.toDF(*_SESSION, "other_block", "other_places"), _SESSION).selectExpr(
+        "* EXCEPT (user_id, session_no)", f"pmod(hash(user_id, session_no), {layers}) AS layer"
     )
-    contenders = (
-        counts.join(gains, "other_product")
-        .join(bars, "product")
-        .where(f"{_clears_bar(_standing('sessions + gain'))} AND NOT {by_gain_alone}")
-        .select(*_PAIR)
+    questions = asked.distinct().selectExpr(
+        "*",
+        f"number div {side} AS block",
+        f"other_number div {side} AS other_block",
+        f"explode(sequence(0, {layers - 1})) AS layer",
     )
-    close = long_views.join(contenders, "product").join(tails, [*_SESSION, "other_product"])
-    return _count_pairs(strong.select(*_PAIR).unionByName(close.select(*_PAIR)))
+    expose_library(views.sparkSession)
+    tiles = met.groupBy(*_TILE).cogroup(questions.groupBy(*_TILE))
+    return tiles.applyInArrow(count, "number bigint, other_number bigint, together bigint")
+
+
+def _count_tile(
+    sessions: pa.Table, asked: pa.Table, corner: list[int], side: int, leaders: int
+) -> pa.Table:
+    together = np.zeros((side, side), np.int32)
+    for some in sessions.to_batches(_SESSIONS_AT_ONCE):
+        viewed = np.zeros((2, len(some), side), np.float32)
+        for matrix, places in zip(viewed, (some["places"], some["other_places"])):
+            matrix[pc.list_parent_indices(places).to_numpy(), places.flatten().to_numpy()] = 1
+        together += (viewed[0].T @ viewed[1]).astype(np.int32)
+
+    wanted, used = np.zeros(together.shape, bool), np.flatnonzero(together.any(axis=1))
+    wanted[used[:, None], np.argsort(-together[used], axis=1, kind="stable")[:, :leaders]] = True
+    wanted[tuple(asked[name].to_numpy() - start for name, start in zip(_CELL, corner))] = True
+    cells = np.nonzero(wanted & (together > 0))
+    numbers = {name: places + start for name, places, start in zip(_CELL, cells, corner)}
+    return pa.table({**numbers, "together": together[cells].astype(np.int64)})

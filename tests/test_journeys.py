@@ -4,9 +4,10 @@ import random
 from collections import Counter, defaultdict
 from itertools import permutations
 
+import numpy as np
 import pytest
 
-from footfall.operators import journeys
+from footfall.operators import co_views, journeys
 from footfall.operators.co_views import co_viewed_products
 from footfall.operators.page_value import purchase_reach_probability
 from footfall.queries import journeys as queries
@@ -68,7 +69,52 @@ def test_co_views_are_exact_beyond_the_head_of_a_session(spark, short_session):
         for product, ranked in partners.items()
         for place, (behind, other) in enumerate(sorted(ranked)[:3], 1)
     ]
-    assert_rows(co_viewed_products(events(spark, **trails), 3, short_session), wanted)
+    assert_rows(co_viewed_products(events(spark, **trails), 3, short_session, 16), wanted)
+
+
+def half_catalog_sessions(spark, products):
+    """Ten sessions that each view a random half of the products, and their true top lists."""
+    viewed = np.random.default_rng(products).random((10, products)) < 0.5
+    baskets = enumerate(map(np.flatnonzero, viewed))
+    trails = {f"user{n}": " ".join(f"V:{p:04}" for p in basket) for n, basket in baskets}
+    together = (1.0 * viewed.T @ viewed).astype(int) * (1 - np.eye(products, dtype=int))
+    wanted = [
+        (f"{product:04}", place, f"{other:04}", int(together[product, other]))
+        for product, ranked in enumerate(np.argsort(-together, axis=1, kind="stable")[:, :5])
+        for place, other in enumerate(ranked, 1)
+        if together[product, other]
+    ]
+    return events(spark, **trails), wanted
+
+
+def test_long_sessions_give_out_counts_in_proportion_to_the_catalog(spark, monkeypatch):
+    tiles, count_tiles = [], co_views._tile_counts
+
+    def watched(*arguments):
+        tiles.append(count_tiles(*arguments))
+        return tiles[-1]
+
+    monkeypatch.setattr(co_views, "_tile_counts", watched)
+    for products in (1_000, 2_000):
+        table, wanted = half_catalog_sessions(spark, products)
+        assert_rows(co_viewed_products(table), wanted)
+        assert tiles[-1].count() <= 6 * products
+
+
+def test_very_many_long_sessions_are_counted_in_layers(spark, monkeypatch):
+    monkeypatch.setattr(co_views, "_TILE_VIEWS", 50)
+    table, wanted = half_catalog_sessions(spark, 70)
+    assert_rows(co_viewed_products(table, tile_products=32), wanted)
+
+
+def test_long_walks_among_many_products(spark):
+    chance = random.Random(4)
+    buyer, leaver = (" ".join(f"V:{who}{chance.randrange(3)}" for _ in range(300)) for who in "ab")
+    others = " ".join(f"V:other{n} O" for n in range(2_100))
+    table = events(spark, buyer=f"{buyer} P", leaver=f"{leaver} O", others=others)
+    value = dict(purchase_reach_probability(table).select("product", "probability").collect())
+    assert [value.pop(f"a{n}") for n in range(3)] == pytest.approx([1, 1, 1], abs=1e-10)
+    assert set(value.values()) == {0.0} and len(value) == 2_103
 
 
 def test_page_values_solve_their_equations(spark, odd_shop):
@@ -97,15 +143,15 @@ def test_page_values_solve_their_equations(spark, odd_shop):
     )
 
 
-@pytest.mark.parametrize("small_chain_products", [0, 100])
-def test_page_values_in_memory_and_by_joins(spark, small_chain_products):
+@pytest.mark.parametrize("block_products", [1, 100])
+def test_page_values_in_one_block_and_in_many(spark, block_products):
     table = events(
         spark,
         loop="V:a V:b V:a V:a P" + " V:b O" * 9 + " V:a O" * 8,
         dead_end="V:c V:d V:d",
         buyer="V:e P",
     )
-    found = purchase_reach_probability(table, small_chain_products)
+    found = purchase_reach_probability(table, block_products)
     value = dict(found.select("product", "probability").collect())
     assert value == pytest.approx({"a": 10 / 99, "b": 1 / 99, "c": 0, "d": 0, "e": 1}, abs=1e-11)
     assert value["c"] == value["d"] == 0.0
@@ -114,6 +160,6 @@ def test_page_values_in_memory_and_by_joins(spark, small_chain_products):
 def test_a_crawler_does_not_cost_one_pass_per_page(spark):
     pages = [f"V:page{n}" for n in range(500)]
     table = events(spark, crawler=" ".join(pages) + " P", visitor="V:page100 O")
-    found = purchase_reach_probability(table, small_chain_products=0)
+    found = purchase_reach_probability(table, block_products=10)
     wanted = [(f"page{n}", 0.5 if n <= 100 else 1.0) for n in range(500)]
     assert_rows(found.select("product", "probability"), wanted)
