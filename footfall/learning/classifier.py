@@ -3,22 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from footfall.functions.sql import literal, literals
+from footfall.runtime import side_by_side
 from footfall.sources.folders import Folder
 
 FOLDS = 3
-MOST_CLASSES = 1_000
 
 _PENALTY = 0.003
 _ITERATIONS = 25
@@ -35,14 +32,13 @@ class Classifier:
 
     @classmethod
     def fit(cls, rows: DataFrame) -> Classifier:
-        """Learn from the rows that have a label; only the commonest labels become classes."""
+        """Learn from the rows that have a label; every label that occurs is a class."""
         labelled = rows.where("label IS NOT NULL")
-        common = labelled.groupBy("label").count().orderBy(F.desc("count"), "label")
-        classes = tuple(sorted(row.label for row in common.head(MOST_CLASSES)))
+        classes = tuple(sorted(label for (label,) in labelled.select("label").distinct().collect()))
         if len(classes) < 2:
             return cls(classes, None)
         class_no = f"array_position(array({literals(classes)}), label) - 1 AS label"
-        examples = labelled.selectExpr("features", class_no).where("label >= 0")
+        examples = labelled.selectExpr("features", class_no)
         regression = LogisticRegression(regParam=_PENALTY, maxIter=_ITERATIONS)
         return cls(classes, regression.fit(examples))
 
@@ -95,8 +91,11 @@ class CrossFitted:
         return cls(_per_fold(users.sparkSession, folds, lambda n: Classifier.fit(others[n])))
 
     def apply(self, users: DataFrame) -> DataFrame:
-        """As :meth:`Classifier.apply`."""
-        fold = _fold(len(self.members))
+        """As :meth:`Classifier.apply`. A user without a label goes to a member that has classes."""
+        own, folds = _fold(len(self.members)), range(len(self.members))
+        able = max(folds, key=lambda n: len(self.members[n].classes))
+        stand_ins = ", ".join(str(n if self.members[n].classes else able) for n in folds)
+        fold = f"if(label IS NULL, array({stand_ins})[int({own})], {own})"
         parts = (one.apply(users.where(f"{fold} = {n}")) for n, one in enumerate(self.members))
         return reduce(DataFrame.unionByName, parts)
 
@@ -137,6 +136,4 @@ def _fold(folds: int) -> str:
 
 
 def _per_fold(spark: SparkSession, folds: int, work: Callable[[int], _T]) -> tuple[_T, ...]:
-    with ThreadPoolExecutor(folds) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(work), n) for n in range(folds)]
-        return tuple(future.result() for future in started)
+    return tuple(side_by_side(spark, [partial(work, n) for n in range(folds)]))

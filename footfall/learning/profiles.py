@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from footfall.functions.sql import columns
+from footfall.functions.sql import columns, literal
 from footfall.jobs.reports import report, store
 from footfall.learning.classifier import CrossFitted, saved_or_fitted
 from footfall.learning.features import BROWSING_FEATURES, PAYMENT_FEATURES, with_vector
@@ -23,8 +24,9 @@ def predict_profile(events: DataFrame, folder: str) -> DataFrame:
     users = with_vector(materialise(described, "profile-features"), _FEATURES)
     users = users.select("user_id", "label", "features")
     predicted = saved_or_fitted(CrossFitted, users, folder).apply(users)
+    guess = f"coalesce(predicted, {_commonest_among_others(users)})"
     profiles = store(
-        predicted.selectExpr("user_id", "label AS known_type", "predicted AS predicted_type"),
+        predicted.selectExpr("user_id", "label AS known_type", f"{guess} AS predicted_type"),
         f"{folder}/profiles",
     )
     accuracy = profiles.where("known_type IS NOT NULL").selectExpr(
@@ -32,3 +34,14 @@ def predict_profile(events: DataFrame, folder: str) -> DataFrame:
     )
     report(accuracy, f"{folder}/accuracy")
     return profiles
+
+
+def _commonest_among_others(users: DataFrame) -> str:
+    """The commonest label without the user's own, for one whose fold holds all labels."""
+    counts = users.where("label IS NOT NULL").groupBy("label").count()
+    standings = [
+        f"if({n} > int(label <=> {literal(name)}), "
+        f"struct(int(label <=> {literal(name)}) - {n}L AS behind, {literal(name)} AS name), NULL)"
+        for name, n in counts.orderBy(F.desc("count"), "label").head(2)
+    ]
+    return f"array_min(array({', '.join(standings)})).name" if standings else "NULL"

@@ -1,7 +1,9 @@
 """Recommending products from what other shoppers looked at right before or after the same ones.
 
-This is an item-to-item neighbourhood model. Only directly consecutive contacts link two
-products, so its cost is linear in the events however much a single user has seen.
+This is an item-to-item model. Directly consecutive contacts link two products, so there are no more
+links than events, and all of them are kept. A product's score for a user is that of the strongest
+link to it from anything they know. A first look at the closest links sets a bar for each user's
+list, and then exactly the links that can clear it are followed.
 """
 
 from __future__ import annotations
@@ -15,11 +17,13 @@ from footfall.jobs.reports import report, store
 from footfall.learning.holdout import HOLDOUT_DAYS, holdout_start
 from footfall.operators.metrics import TOP_SIZE
 from footfall.plans.lineage import materialise
+from footfall.plans.lookups import join_lookup
 from footfall.plans.ranking import numbered, top_per_group
 from footfall.plans.timeline import Running, Timeline
 
-NEIGHBOURS = 20
-
+# The first look takes this many links per place in the list. It changes the work, not the result.
+_FIRST_LOOK = 3
+_FILLER_RUN = 1_000
 _IS_CONTACT = f"product IS NOT NULL AND ({IS_PRODUCT_VIEW} OR {IS_ADD} OR {IS_PURCHASE})"
 _CONTACT = ["user_id", "product"]
 
@@ -30,7 +34,7 @@ def recommend_products(
     """For each user, ``top`` products that they have not viewed, added or bought, best first.
 
     The last ``days`` dates are not learned from; the hit rate on them goes to ``hit-rate`` in
-    ``folder``. Where the neighbourhoods offer too little, popular products fill the list.
+    ``folder``. Where the links offer too little, popular products fill the list.
     """
     cutoff = holdout_start(events, days)
     contacts = events.where(_IS_CONTACT)
@@ -39,13 +43,7 @@ def recommend_products(
     interest = earlier.groupBy(*_CONTACT).agg(*columns(interest="bigint(100 * log1p(count(*)))"))
     known = materialise(interest, "contacts")
 
-    candidates = (
-        known.join(_neighbours(earlier), "product")
-        .groupBy("user_id", *columns(product="neighbour"))
-        .agg(*columns(score="sum(interest * closeness)"))
-        .join(known, _CONTACT, "left_anti")
-    )
-    personal = materialise(_best(candidates, top).drop("place"), "personal-picks")
+    personal = materialise(_personal_picks(known, _links(earlier), top), "personal-picks")
     picks = _best(personal.unionByName(_fillers(known, personal, top)), top)
     chosen = store(picks.select("user_id", "place", "product"), f"{folder}/recommendations")
     report(_hit_rate(chosen, known, contacts.where(f"ts >= {cutoff}")), f"{folder}/hit-rate")
@@ -56,8 +54,26 @@ def _best(candidates: DataFrame, top: int) -> DataFrame:
     return top_per_group(candidates, ["user_id"], "score DESC, product", top)
 
 
-def _neighbours(contacts: DataFrame) -> DataFrame:
-    """Each product's closest products, by their share of the moves to and from it."""
+def _personal_picks(known: DataFrame, links: DataFrame, top: int) -> DataFrame:
+    def best(followed: DataFrame) -> DataFrame:
+        offers = followed.groupBy("user_id", *columns(product="neighbour"))
+        scored = offers.agg(*columns(score="max(interest * closeness)"))
+        return _best(scored.join(known, _CONTACT, "left_anti"), top)
+
+    closest = top_per_group(links, ["product"], "closeness DESC, neighbour", _FIRST_LOOK * top)
+    first_look = best(join_lookup(known, closest.drop("place"), ["product"]))
+    bars = first_look.where(f"place = {top}").selectExpr("user_id", "score AS bar")
+    bands = links.groupBy("product", "band").agg(*columns(closest="max(closeness)"))
+    promising = join_lookup(known.join(bars, "user_id", "left").fillna(0), bands, ["product"])
+    followed = join_lookup(promising.where("interest * closest >= bar"), links, ["product", "band"])
+    return best(followed.where("interest * closeness >= bar")).drop("place")
+
+
+def _links(contacts: DataFrame) -> DataFrame:
+    """How close each product's neighbours are, by the moves to and from it, in bands of 2 to 1.
+
+    Dividing by the root of all its moves keeps both hubs and chance meetings from leading.
+    """
     before = Running("last", "product", include_current=False)
     moves = (
         Timeline.of(contacts)
@@ -67,9 +83,12 @@ def _neighbours(contacts: DataFrame) -> DataFrame:
         .groupBy("product", "neighbour")
         .agg(*columns(moves="count(*)"))
     )
-    closest = top_per_group(moves, ["product"], "moves DESC, neighbour", NEIGHBOURS)
-    closeness = "bigint(1000000 * (moves / sum(moves) OVER (PARTITION BY product))) AS closeness"
-    return materialise(closest.selectExpr("product", "neighbour", closeness), "neighbours")
+    moves = materialise(moves, "moves")
+    totals = materialise(moves.groupBy("product").agg(*columns(total="sum(moves)")), "totals")
+    links = moves.join(totals, "product").selectExpr(
+        "product", "neighbour", "ceil(1000000 * moves / sqrt(total)) AS closeness"
+    )
+    return materialise(links.selectExpr("*", "int(log2(closeness)) AS band"), "links")
 
 
 def _fillers(known: DataFrame, personal: DataFrame, top: int) -> DataFrame:
@@ -87,7 +106,9 @@ def _fillers(known: DataFrame, personal: DataFrame, top: int) -> DataFrame:
     )
     audience = known.groupBy("product").agg(*columns(users="count(*)"))
     return (
-        short.selectExpr("user_id", f"explode(sequence(1, seen + {top})) AS row_no")
+        short.selectExpr("*", f"explode(sequence(1, seen + {top}, {_FILLER_RUN})) AS run")
+        .selectExpr("*", f"least(run + {_FILLER_RUN - 1}, seen + {top}) AS run_end")
+        .selectExpr("user_id", "explode(sequence(run, run_end)) AS row_no")
         .join(numbered(audience, F.desc("users"), "product"), "row_no")
         .join(taken, _CONTACT, "left_anti")
         .selectExpr(*_CONTACT, "-row_no AS score")

@@ -181,3 +181,16 @@ def test_odd_rows_and_a_single_session_still_give_results(spark, odd_shop, tmp_p
     found = learn(Tables(spark, odd_shop.folder).events(), f"{tmp_path}/odd").toPandas()
     assert len(found) > 0 and not found.isna().any(axis=None)
     assert learn(events(spark, ann="V A Pinf O"), f"{tmp_path}/single").count() in (1, 168)
+
+
+@pytest.mark.parametrize("labelled", [1, 3])
+def test_labels_that_all_fall_in_one_fold_serve_everyone_else(spark, tmp_path, labelled):
+    table = events(spark, **{f"user{n}": "V A" for n in range(20)})
+    fold = table.where("pmod(xxhash64(user_id), 3) = 0").select("user_id").distinct()
+    known = dict(zip(sorted(user for (user,) in fold.collect()), ["A", "B", "B"][:labelled]))
+    reported = F.create_map(*(F.lit(part) for pair in known.items() for part in pair))
+    table = table.withColumn("agent_type", reported[F.col("user_id")])
+    found = profiles.predict_profile(table, str(tmp_path)).collect()
+    assert {row.predicted_type for row in found if row.known_type is None} <= set(known.values())
+    wanted = {("A", None)} if labelled == 1 else {("A", "B"), ("B", "A")}
+    assert {row[1:] for row in found if row.known_type} == wanted
