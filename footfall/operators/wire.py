@@ -32,6 +32,8 @@ REJECT_REASONS = ("malformed", "unknown_field", "missing_field", "bad_timestamp"
 # All values are read as text, since a price may be quoted and a name may be a bare number.
 _WIRE_SCHEMA = ", ".join(f"{key} string" for key in WIRE_KEYS)
 _DECIMAL = r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
+# A bare number beyond the range of a double is decoded as the word Infinity in quotes.
+_BARE_PRICE = r'"price"\s*+:\s*+-?+\d'
 KEEP_NULLS = "map('ignoreNullFields', 'false')"
 
 
@@ -62,7 +64,10 @@ def parse_events(messages: DataFrame, strict: bool = False) -> DataFrame:
             WHEN {strict_json.is_flat_object("payload", WIRE_KEYS)} THEN NULL
             WHEN NOT {strict_json.is_flat_object("payload")} THEN 'malformed'
             WHEN size({unknown_keys}) > 0 THEN 'unknown_field' END""",
-        _price=f"if(sent_price RLIKE {literal(_DECIMAL)}, double(sent_price), NULL)",
+        _price=f"""CASE
+            WHEN sent_price RLIKE {literal(_DECIMAL)} THEN double(sent_price)
+            WHEN endswith(sent_price, 'Infinity"') AND payload RLIKE {literal(_BARE_PRICE)}
+            THEN try_cast(btrim(sent_price, '"') AS double) END""",
         _ts=parse_local_time("sent_timestamp"),
     )
     checked = evaluate_once(

@@ -144,3 +144,11 @@ def test_printed_numbers(spark):
     table = frame(spark, [(value,) for value, *_ in printed], "x double")
     assert_rows(table.selectExpr("x", shortest_text("x"), plain_text("x")), printed)
     assert spark.sql(f"SELECT {shortest_text('2e23d')}").first()[0] == "2.0E23"
+
+
+def test_a_number_beyond_the_range_of_a_double_is_still_a_price(spark):
+    prices = ["1e999", "-1e999", '"1e999"', json.dumps('"Infinity"')]
+    parsed = wire.parse_events(messages(spark, [login(f', "price": {price}') for price in prices]))
+    endless = float("inf")
+    wanted = [(endless, None), (-endless, None), (endless, None), (None, "malformed")]
+    assert parsed.orderBy("offset_no").select("price", "reject_reason").collect() == wanted
