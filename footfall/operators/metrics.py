@@ -7,8 +7,7 @@ spreads even one crowded window over all tasks and is also a valid streaming agg
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import partial
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,8 +39,8 @@ BREAKDOWNS = ("events_by_type", "views_by_product", "purchases_by_product", "pur
 RANKINGS = {"views_by_product": "viewed", "purchases_by_product": "purchased"}
 
 _BY_RANK = "total_events DESC, entry"
-# Gives the counts of the named tallies.
-_Tallies = Callable[[Iterable[str]], DataFrame]
+# Naming the count keeps this filter above the aggregate, so that both sides share its shuffle.
+_IS_RANKED = f"((breakdown IN ({literals(RANKINGS)})) <=> (total_events > 0))"
 
 
 def _tally_entries(events: DataFrame, names: Iterable[str], *kept: str) -> DataFrame:
@@ -70,10 +69,10 @@ def window_tallies(
     )
 
 
-def _fold_tallies(tallies: _Tallies, keys: Sequence[str], top: int, **extras: str) -> DataFrame:
+def _fold_tallies(tallies: DataFrame, keys: Sequence[str], top: int, **extras: str) -> DataFrame:
     """One row per value of ``keys``. Users are counted and products cut before lists are made."""
-    unranked = tallies([name for name in TALLIES if name not in RANKINGS])
-    leaders = top_per_group(tallies(RANKINGS), [*keys, "breakdown"], _BY_RANK, top)
+    unranked = tallies.where(f"NOT {_IS_RANKED}")
+    leaders = top_per_group(tallies.where(_IS_RANKED), [*keys, "breakdown"], _BY_RANK, top)
 
     def total(condition: str) -> str:
         counted = f"breakdown = 'events_by_type' AND {condition}"
@@ -104,34 +103,27 @@ def _fold_tallies(tallies: _Tallies, keys: Sequence[str], top: int, **extras: st
     )
 
 
-def _window_records(tallies: _Tallies, top: int) -> DataFrame:
-    rate = per_second("total_events", seconds_between("window_start", "window_end"))
-    records = _fold_tallies(tallies, ["window_start", "window_end"], top)
-    return records.selectExpr("*", f"{rate} AS events_per_second")
-
-
 def metric_records(tallies: DataFrame, top: int = TOP_SIZE) -> DataFrame:
     """One metrics record per window, from all of that window's tallies.
 
     The four lists are arrays of ``(name, n)``: types and cities by name, products by rank.
     """
-    return _window_records(lambda names: tallies.where(f"breakdown IN ({literals(names)})"), top)
+    rate = per_second("total_events", seconds_between("window_start", "window_end"))
+    records = _fold_tallies(tallies, ["window_start", "window_end"], top)
+    return records.selectExpr("*", f"{rate} AS events_per_second")
 
 
 def window_metrics(
     events: DataFrame, seconds: int = WINDOW_SECONDS, top: int = TOP_SIZE, time: str = "ts"
 ) -> DataFrame:
     """The record, as from :func:`metric_records`, of every non-empty window of stored events."""
-    return _window_records(partial(window_tallies, events, seconds, time=time), top)
+    return metric_records(window_tallies(events, seconds, time=time), top)
 
 
 def run_summary(events: DataFrame, top: int = TOP_SIZE) -> DataFrame:
     """One metrics record over all events, with the times of the first and the last."""
-
-    def tallies(names: Iterable[str]) -> DataFrame:
-        counts = columns(total_events="count(*)", first_ts="min(ts)", last_ts="max(ts)")
-        return _tally_entries(events, names, "ts").groupBy("breakdown", "entry").agg(*counts)
-
+    counts = columns(total_events="count(*)", first_ts="min(ts)", last_ts="max(ts)")
+    tallies = _tally_entries(events, TALLIES, "ts").groupBy("breakdown", "entry").agg(*counts)
     return _fold_tallies(tallies, [], top, first_ts="min(first_ts)", last_ts="max(last_ts)")
 
 

@@ -43,6 +43,13 @@ def test_filters_and_columns_reach_the_scan(plan_of):
     assert "struct<event_type:string,category:string,ts:timestamp,user_id:string>" in plan
 
 
+def test_window_metrics_scan_and_tally_once(spark, odd_shop):
+    records = QUERIES["window_metrics"](spark, odd_shop.folder)
+    records.collect()
+    final_plan = records._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final_plan.count("FileScan") == 1 and "ReusedExchange" in final_plan
+
+
 def test_a_message_is_decoded_once(plan_of):
     assert plan_of("ingest_quality").count("from_json") == 1
 
