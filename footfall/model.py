@@ -72,6 +72,9 @@ TABLE_SCHEMAS = {
         "add_probability double, min_order double, max_order double, "
         "active_from int, active_to int"
     ),
+    "model_replies": (
+        "reply_id bigint, answered_at timestamp, prompt string, status string, body string"
+    ),
     "audience_rules": (
         "rule_id bigint, audience string, counter string, at_least double, at_most double"
     ),

@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions import strict_json
+from footfall.functions.events import IS_BROWSE
 from footfall.functions.sql import columns, evaluate_once, literal
 from footfall.operators import audiences
+from footfall.operators.sessions import session_table
+from footfall.plans.lineage import materialise
 
 # Takes a prompt and returns the model's answer. It is called on the executors.
 LanguageModel = Callable[[str], str]
@@ -19,11 +22,8 @@ _FACTS = (
     "%d users in %d sessions, most often of profile %s. A session has %.1f views and "
     "%.1f cart additions on average; %.0f%% of them buy and %.0f%% leave a filled cart."
 )
-_PROMPT = (
-    "You advise an online shop on its campaigns. Its audience %s has %s "
-    'Answer with one JSON object: "description", two plain sentences on who these shoppers are, '
-    'and "suggestion", one campaign that would suit them.'
-)
+_PROMPT = "Describe audience %s (profile %s, category %s) as JSON with description and suggestion."
+_UNKNOWN = "'unknown'"
 _SUGGESTIONS = {
     audiences.OPEN_CART: "Send a reminder that shows the products left in the cart.",
     audiences.FREQUENT: "Invite them to a loyalty programme with early access to sales.",
@@ -34,10 +34,13 @@ _SUGGESTIONS = {
 _OTHER_SUGGESTION = "Try a small campaign against a control group first."
 
 
-def audience_facts(detections: DataFrame) -> DataFrame:
-    """Each audience's size and typical behaviour, as figures and as the text ``facts``."""
+def audience_facts(events: DataFrame) -> DataFrame:
+    """Each audience's size and typical behaviour, and its users' commonest profile and category.
+
+    A user's profile is the latest that they reported there, their category the most browsed.
+    """
     per_user = columns(
-        profile="max(agent_type)",
+        profile="max_by(agent_type, if(agent_type IS NULL, NULL, session_no))",
         sessions="count(*)",
         views="sum(view_count)",
         adds="sum(cart_adds)",
@@ -48,52 +51,93 @@ def audience_facts(detections: DataFrame) -> DataFrame:
         users="count(*)",
         sessions="sum(sessions)",
         main_profile="mode(profile, true)",
+        main_category="mode(category, true)",
         views_per_session="sum(views) / sum(sessions)",
         adds_per_session="sum(adds) / sum(sessions)",
         buying_share="sum(buying) / sum(sessions)",
         open_cart_share="sum(open_carts) / sum(sessions)",
     )
-    values = (
-        "users, sessions, coalesce(main_profile, 'unknown'), views_per_session, "
-        "adds_per_session, 100 * buying_share, 100 * open_cart_share"
+    favourites = (
+        events.where(f"{IS_BROWSE} AND category IS NOT NULL")
+        .groupBy("user_id", "category")
+        .count()
+        .groupBy("user_id")
+        .agg(*columns(category="min_by(category, (-count, category))"))
     )
     return (
-        detections.selectExpr("*", "explode(labels) AS audience")
+        audiences.detections(session_table(events))
+        .selectExpr("*", "explode(labels) AS audience")
         .groupBy("audience", "user_id")
         .agg(*per_user)
+        .join(favourites, "user_id", "left")
         .groupBy("audience")
         .agg(*figures)
-        .selectExpr("*", f"format_string({literal(_FACTS)}, {values}) AS facts")
     )
 
 
-def describe_audiences(detections: DataFrame, model: LanguageModel | None = None) -> DataFrame:
+def describe_audiences(
+    events: DataFrame, model: LanguageModel | None = None, replies: DataFrame | None = None
+) -> DataFrame:
     """One row per audience with its figures, a ``description`` and a campaign ``suggestion``.
 
-    ``model`` is asked once per audience and sees only totals, never a user. Without a model, or
-    where its answer is not the JSON asked for, templates stand in; ``written_by`` tells which.
+    ``written_by`` tells where the text comes from. The first choice is the newest good answer to
+    the audience's prompt in the call ``log`` ``replies``. Failing that the ``model`` is asked, and
+    then the log is tried without the category and without the profile. Last comes a ``template``.
     """
-    facts = audience_facts(detections)
-    if model is None:
-        asked = facts.selectExpr("*", "string(NULL) AS answer")
-    else:
-
-        @F.pandas_udf("string")
-        def ask(prompts: pd.Series) -> pd.Series:
-            return prompts.map(model)
+    facts = materialise(audience_facts(events), "audience-facts")
+    prompts = ", ".join(
+        f"format_string({literal(_PROMPT)}, audience, {profile}, {category})"
+        for profile in (f"coalesce(main_profile, {_UNKNOWN})", _UNKNOWN)
+        for category in (f"coalesce(main_category, {_UNKNOWN})", _UNKNOWN)
+    )
+    questions = facts.selectExpr("audience", f"posexplode(array({prompts})) AS (choice, prompt)")
+    offers, unanswered = _templates(facts), questions.where("choice = 0")
+    if replies is not None:
+        newest = columns(newest="max_by((description, suggestion), (answered_at, reply_id))")
+        good = _with_text(replies.where("status = 'ok'")).groupBy("prompt").agg(*newest)
+        logged = questions.join(good, "prompt").selectExpr("*", "newest.*", "'log' AS written_by")
+        offers = offers.union(logged.select(*offers.columns))
+        unanswered = unanswered.join(good, "prompt", "left_anti")
+    if model is not None:
+        offers = offers.union(_ask(model, unanswered).select(*offers.columns))
+    first = columns(brief="min_by((description, suggestion, written_by), choice)")
+    return facts.join(offers.groupBy("audience").agg(*first).select("audience", "brief.*"), "audience")
 
-        prompt = F.format_string(_PROMPT, "audience", "facts")
-        asked = facts.withColumn("answer", ask.asNondeterministic()(prompt))
 
+def _templates(facts: DataFrame) -> DataFrame:
+    values = (
+        f"users, sessions, coalesce(main_profile, {_UNKNOWN}), views_per_session, "
+        "adds_per_session, 100 * buying_share, 100 * open_cart_share"
+    )
     advice = " ".join(
         f"WHEN {literal(label)} THEN {literal(text)}" for label, text in _SUGGESTIONS.items()
     )
-    standard = f"CASE audience {advice} ELSE {literal(_OTHER_SUGGESTION)} END"
-    usable = "(brief.description IS NOT NULL AND brief.suggestion IS NOT NULL)"
-    brief = strict_json.decode("answer", "description string, suggestion string")
-    return evaluate_once(asked, brief=brief).selectExpr(
-        "* EXCEPT (facts, answer, brief)",
-        f"if({usable}, brief.description, facts) AS description",
-        f"if({usable}, brief.suggestion, {standard}) AS suggestion",
-        f"if({usable}, 'model', 'template') AS written_by",
+    return facts.selectExpr(
+        "audience",
+        "double('inf') AS choice",
+        f"format_string({literal(_FACTS)}, {values}) AS description",
+        f"CASE audience {advice} ELSE {literal(_OTHER_SUGGESTION)} END AS suggestion",
+        "'template' AS written_by",
+    )
+
+
+def _ask(model: LanguageModel, questions: DataFrame) -> DataFrame:
+    """The model's good answers. They are stored, so that reading them again asks nothing."""
+
+    @F.pandas_udf("string")
+    def ask(prompts: pd.Series) -> pd.Series:
+        return prompts.map(model)
+
+    answers = materialise(questions.withColumn("body", ask("prompt")), "answers")
+    return _with_text(answers).selectExpr("*", "'model' AS written_by")
+
+
+def _with_text(answers: DataFrame) -> DataFrame:
+    """The rows whose ``body`` is one JSON object with both texts, and those texts."""
+    members = strict_json.decode("body", "description variant, suggestion variant")
+    texts = {name: strict_json.as_string(f"brief.{name}") for name in ("description", "suggestion")}
+    return (
+        evaluate_once(answers.where(strict_json.is_object("body")), brief=members)
+        .select("*", *columns(**texts))
+        .where(" AND ".join(rf"{name} RLIKE r'\S'" for name in texts))
     )

@@ -92,6 +92,7 @@ _FIXED_TABLES = {
         ("EMPTY_HOURS", 1, 1, 0.5, 0.5, -_INF, _INF, 4, 4),
         ("UNUSED", 1, 2, 0.5, 0.5, 1.0, 2.0, None, None),
     ],
+    "model_replies": [(1, at(0), None, None, None)],
     "audience_rules": [
         (30, "BASKET", "open_cart", 1.0, None),
         (31, "BASKET", "open_cart", 1.0, None),

@@ -4,31 +4,60 @@ import json
 
 import pytest
 
+from footfall.model import TABLE_SCHEMAS
 from footfall.operators import audiences, briefs
-from footfall.operators.sessions import session_table
-from tests.builders import events
+from tests.builders import at, events, frame
 
 
 @pytest.fixture(scope="module")
-def detected(spark):
-    return audiences.detections(session_table(events(spark, ann="V A O V V P A O", bob="P2000 O")))
+def history(spark):
+    return events(spark, ann="V A O V V P A O", bob="P2000 O")
 
 
-def test_without_a_model_the_figures_fill_a_template(detected):
-    found = {row.audience: row for row in briefs.describe_audiences(detected).collect()}
+def test_without_a_model_the_figures_fill_a_template(history):
+    found = {row.audience: row for row in briefs.describe_audiences(history).collect()}
     assert found.keys() == {audiences.OPEN_CART, audiences.PREMIUM}
     brief = found[audiences.OPEN_CART]
     assert brief.written_by == "template" and "reminder" in brief.suggestion
     assert "1.5 views" in brief.description and "50% of them buy" in brief.description
 
 
-def test_a_model_sees_totals_and_an_unusable_answer_falls_back(detected):
+def test_a_model_sees_no_user_and_an_unusable_answer_falls_back(history):
     def model(prompt):
         answer = json.dumps({"description": prompt, "suggestion": "Free shipping."})
         return "Sorry." if "PREMIUM" in prompt else answer
 
-    found = {row.audience: row for row in briefs.describe_audiences(detected, model).collect()}
+    found = {row.audience: row for row in briefs.describe_audiences(history, model).collect()}
     brief = found[audiences.OPEN_CART]
     assert (brief.written_by, brief.suggestion) == ("model", "Free shipping.")
-    assert "2 sessions" in brief.description and "ann " not in brief.description
+    assert "category Garden" in brief.description and "ann " not in brief.description
     assert found[audiences.PREMIUM].written_by == "template"
+
+
+def test_the_newest_good_reply_in_the_log_counts(spark, history):
+    def call(second, audience, category, description, status="ok"):
+        prompt = (
+            f"Describe audience {audience} (profile REGULAR, category {category})"
+            " as JSON with description and suggestion."
+        )
+        body = json.dumps({"description": description, "suggestion": "A voucher."})
+        return 100 - second, at(second), prompt, status, body
+
+    calls = [
+        call(1, audiences.OPEN_CART, "Garden", "older"),
+        call(2, audiences.OPEN_CART, "Garden", "newest good"),
+        call(3, audiences.OPEN_CART, "Garden", "withheld", status="filtered"),
+        call(4, audiences.OPEN_CART, "Garden", 7),
+        call(5, audiences.OPEN_CART, "Garden", " "),
+        call(6, audiences.OPEN_CART, "unknown", "less specific"),
+        call(7, audiences.PREMIUM, "unknown", "no category"),
+    ]
+    replies = frame(spark, calls, TABLE_SCHEMAS["model_replies"])
+    found = briefs.describe_audiences(history, replies=replies).select("description", "written_by")
+    assert sorted(found.collect()) == [("newest good", "log"), ("no category", "log")]
+
+
+def test_a_users_profile_is_the_latest_that_they_reported(spark):
+    reported = "array('WAVERER', 'BIG_SPENDER', NULL)[int(seq div 2)] AS agent_type"
+    history = events(spark, ann="A O A O A O").selectExpr("* EXCEPT (agent_type)", reported)
+    assert briefs.audience_facts(history).first().main_profile == "BIG_SPENDER"
