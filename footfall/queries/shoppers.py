@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.operators import identity, shoppers
+from footfall.operators import identity, loyalty, shoppers
 from footfall.operators.sessions import session_table
 from footfall.sources.tables import Tables
 
@@ -19,6 +19,16 @@ def category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     return shoppers.category_affinity(Tables(spark, data_dir).events())
 
 
+def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every buyer's scores from 1 to 5 for recency, frequency and spend."""
+    return loyalty.customer_value(Tables(spark, data_dir).events())
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each week's new shoppers come back, and how many buy, in every later week."""
+    return loyalty.cohort_retention(Tables(spark, data_dir).events())
+
+
 def segment_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each profile's sessions per user, views, additions, buying share and order range."""
     return shoppers.segment_behaviour(session_table(Tables(spark, data_dir).events()))
