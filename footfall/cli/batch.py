@@ -92,8 +92,7 @@ def _hourly_metrics(spark: SparkSession, options: Namespace) -> None:
 
 def _export_lists(spark: SparkSession, options: Namespace) -> None:
     """Replace the audiences' member lists, from the whole history of events."""
-    lists = audience_lists.audience_lists(spark, options.folder)
-    audience_lists.export_lists(_events(spark, options.input), lists)
+    audience_lists.export_lists(_events(spark, options.input), options.folder)
 
 
 def _learn(spark: SparkSession, options: Namespace) -> None:

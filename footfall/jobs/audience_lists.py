@@ -8,18 +8,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators.audiences import STANDARD_RULES, Rule, current_members, label_sessions
 from footfall.operators.sessions import session_table
-from footfall.sources.outputs import SnapshotTable
+from footfall.sources.folders import Folder
 
 _SCHEMA = "audience string, user_id string, agent_type string, detected_ts timestamp"
+_LIST = "audience="
 
 
-def audience_lists(spark: SparkSession, path: str) -> SnapshotTable:
-    """Member lists. The newest load is the current export and has one folder per audience."""
-    return SnapshotTable(spark, path, _SCHEMA, partition_by=["audience"])
+def export_lists(events: DataFrame, path: str, rules: Sequence[Rule] = STANDARD_RULES) -> None:
+    """Write the audiences of each user's last closed session to ``<path>/audience=<label>``.
 
+    The new lists take the place of the old ones once all are written, and an audience without
+    members loses its folder. The old lists are kept under ``_former``, where readers do not look.
+    """
+    home = Folder(events.sparkSession, path)
+    staged = home.staging()
+    members = current_members(label_sessions(session_table(events), rules))
+    members.hint("rebalance", "audience").write.parquet(staged.path, partitionBy="audience")
 
-def export_lists(
-    events: DataFrame, lists: SnapshotTable, rules: Sequence[Rule] = STANDARD_RULES
-) -> None:
-    """Replace all lists at once by the audiences of each user's last closed session."""
-    lists.replace(current_members(label_sessions(session_table(events), rules)))
+    former = home / f"_former/export-{len((home / '_former').names('export-'))}"
+    old, new = home.names(_LIST), staged.names(_LIST)
+    for name in sorted({*old, *new}):
+        if name in old:
+            (home / name).publish_as(former / name)
+        if name in new:
+            (staged / name).publish_as(home / name)
+
+
+def read_lists(spark: SparkSession, path: str) -> DataFrame:
+    """The members of the current export."""
+    return spark.read.schema(_SCHEMA).parquet(path).selectExpr("audience", "* EXCEPT (audience)")

@@ -23,15 +23,15 @@ def import_state(saved: DataFrame, table: KeyedTable) -> None:
 
 
 def merge_events(events: DataFrame, table: KeyedTable, load_no: int) -> None:
-    """Fold a load of events into the stored state. Only the users with events are written.
+    """Fold a load of events into the stored state. Only its users are read and written.
 
     A load that is already merged has no effect. Others must come in the order of their numbers,
     each with later events than the one before.
     """
     if _is_due(table, load_no):
-        state = user_state(session_table(events, saved=table.read()))
+        state = user_state(session_table(events, saved=table.read(keys=events)))
         action = "if(resumed, 'updated', 'inserted') AS merge_action"
-        table.write(state.where("active").selectExpr("*", action), load_no)
+        table.write(state.selectExpr("*", action), load_no)
 
 
 def detections_table(spark: SparkSession, path: str) -> AppendTable:
@@ -63,7 +63,7 @@ def classify_load(
     state = state_table(spark, f"{folder}/state")
     if _is_due(state, load_no):
         detected = detections_table(spark, f"{folder}/detections")
-        resume_audiences(events, state.read(), detected, load_no, rules)
+        resume_audiences(events, state.read(keys=events), detected, load_no, rules)
         merge_events(events, state, load_no)
 
 

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.jobs import user_state
-from footfall.jobs.audience_lists import audience_lists, export_lists
+from footfall.jobs.audience_lists import export_lists, read_lists
 from footfall.jobs.reports import report
 from footfall.operators import audience_reports, audiences, briefs, render
 from footfall.operators.sessions import session_table
@@ -47,9 +47,9 @@ def resume_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_audience_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each audience's current members, read back from the exported lists."""
-    lists = audience_lists(spark, new_folder(spark, "audience-lists"))
-    export_lists(Tables(spark, data_dir).events(), lists)
-    return lists.read()
+    folder = new_folder(spark, "audience-lists")
+    export_lists(Tables(spark, data_dir).events(), folder)
+    return read_lists(spark, folder)
 
 
 def audiences_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,5 +95,6 @@ def arrival_order_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def describe_audiences(
     spark: SparkSession, data_dir: str, model: briefs.LanguageModel | None = None
 ) -> DataFrame:
-    """A description and a campaign suggestion per audience, by ``model`` or from templates."""
-    return briefs.describe_audiences(_detections(spark, data_dir), model)
+    """A description and a campaign suggestion per audience, from a model's logged replies."""
+    tables = Tables(spark, data_dir)
+    return briefs.describe_audiences(tables.events(), model, tables.read("model_replies"))

@@ -7,8 +7,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.model import AUDIENCE_TOPIC, METRICS_TOPIC
+from footfall.jobs.reports import report
+from footfall.model import AUDIENCE_TOPIC, EVENT_FIELDS, METRICS_TOPIC, POSITION
 from footfall.operators.render import result_feed
+from footfall.plans.lookups import join_lookup
 from footfall.runtime import new_folder
 from footfall.sources.tables import Tables
 from footfall.streaming import archive, audiences, dashboard, metrics, results
@@ -75,6 +77,16 @@ def archive_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.daily_summary(job.read(archive.EVENTS))
 
 
+def compact_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived events after their hourly files are merged, with each date's number of files."""
+    job = _finished(spark, data_dir, _MESSAGES, archive.archive)
+    stored = job.outputs[archive.EVENTS]
+    report(stored.compact(), f"{job.folder.path}/compaction")
+    return join_lookup(stored.read(), stored.layout(), ["event_date"]).selectExpr(
+        *POSITION, "arrived_at", "event_date", *EVENT_FIELDS, "files AS date_files"
+    )
+
+
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of the stream without those that were sent again."""
     return _finished(spark, data_dir, _EVENTS, archive.drop_resends).read(archive.EVENTS)

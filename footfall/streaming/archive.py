@@ -2,72 +2,19 @@
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from footfall.functions.sql import columns
-from footfall.model import EVENT_FIELDS, EVENT_FIELDS_SCHEMA, POSITION, POSITION_SCHEMA
+from footfall.model import EVENT_FIELDS, EVENT_FIELDS_SCHEMA
 from footfall.operators.events import usable
 from footfall.operators.wire import keep_rejected_payloads, parse_events
-from footfall.sources.folders import Folder
+from footfall.sources.archive import EventArchive
 from footfall.streaming.clock import EVENT_TIME, Clock
 from footfall.streaming.intake import Triage, timely_events
 from footfall.streaming.job import StreamJob
 
 EVENTS = "events"
 
-_ARCHIVE_COLUMNS = (*POSITION, "arrived_at", *EVENT_FIELDS)
-_ARCHIVE_SCHEMA = f"{POSITION_SCHEMA}, arrived_at timestamp, {EVENT_FIELDS_SCHEMA}, event_date date"
-
-
-class EventArchive:
-    """Accepted messages in one folder per ``event_date``.
-
-    The table is its own memory of what it holds: a batch is compared with the stored rows of
-    the same dates and arrival times. So no state grows with the archive, and a message is stored
-    once however late it is delivered again, even to a job that has lost its checkpoint.
-    """
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._folder = Folder(spark, path)
-
-    def read(self) -> DataFrame:
-        """All stored events."""
-        return self._scan([self._folder.create().path])
-
-    def write(self, rows: DataFrame, load_no: int) -> None:
-        """Store those of ``rows`` that are not stored yet."""
-        events = rows.selectExpr(*_ARCHIVE_COLUMNS, "to_date(ts) AS event_date")
-        staged = self._folder.staging()
-        self._without_stored(events).distinct().write.parquet(staged.path, partitionBy="event_date")
-        part = uuid.uuid4().hex
-        for day in staged.names("event_date="):
-            (staged / day).publish_as(self._folder / f"{day}/part={load_no}-{part}")
-
-    def _without_stored(self, events: DataFrame) -> DataFrame:
-        stored_days = set(self._folder.names("event_date="))
-        if not stored_days:
-            return events
-        extent = columns(
-            days="collect_set(concat('event_date=', event_date))",
-            earliest="unix_micros(min(arrived_at))",
-            latest="unix_micros(max(arrived_at))",
-        )
-        days, earliest, latest = events.agg(*extent).first()
-        paths = [f"{self._folder.path}/{day}" for day in days if day in stored_days]
-        if not paths:
-            return events
-        stored = self._scan(paths).where(
-            f"arrived_at BETWEEN timestamp_micros({earliest}) AND timestamp_micros({latest})"
-        )
-        return events.join(stored, [*POSITION, "arrived_at"], "left_anti")
-
-    def _scan(self, paths: list[str]) -> DataFrame:
-        reader = self._spark.read.schema(f"{_ARCHIVE_SCHEMA}, part string")
-        return reader.option("basePath", self._folder.path).parquet(*paths).drop("part")
-
 
 def archive(job: StreamJob) -> None:
     """From messages, fill the ``events`` archive and quarantine rejects. Nothing is too late."""

@@ -7,10 +7,12 @@ from footfall.jobs import audience_lists, hourly_metrics, messages, user_state
 from footfall.model import METRICS_TOPIC
 from footfall.operators.audiences import OPEN_CART, PREMIUM, unknown_conditions
 from footfall.queries.sessions import merge_user_state
+from footfall.sources import outputs
+from footfall.sources.archive import EventArchive
 from footfall.sources.tables import Tables
 from tests import builders
 from tests.builders import at, events
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 
 
 def test_two_loads_equal_one_and_a_repeated_load_changes_nothing(spark, odd_shop, tmp_path):
@@ -51,14 +53,57 @@ def test_only_the_hours_with_late_events_are_rewritten(spark, tmp_path):
 
 
 def test_a_new_export_replaces_all_lists(spark, tmp_path):
-    lists = audience_lists.audience_lists(spark, str(tmp_path))
-    audience_lists.export_lists(events(spark, **{" a/é ": "A O", "bob": "P2000 O"}), lists)
+    def exported():
+        return spark.read.parquet(str(tmp_path)).select("audience", "user_id")
+
     members = [(OPEN_CART, " a/é "), (PREMIUM, "bob")]
-    assert_rows(lists.read().select("audience", "user_id"), members)
-    assert len(lists.load_folder(0).names("audience=")) == 2
+    audience_lists.export_lists(events(spark, **{" a/é ": "A O", "bob": "P2000 O"}), str(tmp_path))
+    assert_rows(exported(), members)
+    assert len(list(tmp_path.glob("audience=*"))) == 2
+
+    later = events(spark, **{" a/é ": "A O V", "bob": "P2000 O O"})
+    audience_lists.export_lists(later, str(tmp_path))
+    assert_rows(exported(), members[:1])
+    assert len(list(tmp_path.glob("audience=*"))) == 1
+
+
+def test_idle_users_stay_out_of_a_load_and_state_is_compacted(spark, tmp_path, monkeypatch):
+    resumed, sum_up = [], user_state.session_table
 
-    audience_lists.export_lists(events(spark, **{" a/é ": "A O V", "bob": "P2000 O O"}), lists)
-    assert_rows(lists.read().select("audience", "user_id"), members[:1])
+    def watched(loaded, saved):
+        resumed.append({row.user_id for row in saved.collect()})
+        return sum_up(loaded, saved)
+
+    monkeypatch.setattr(user_state, "session_table", watched)
+    monkeypatch.setattr(outputs, "COMPACT_EVERY", 2)
+    for load_no, trails in enumerate([{"ann": "P", "idle": "P"}, {"ann": "P@9"}], 1):
+        table = user_state.state_table(spark, str(tmp_path))
+        user_state.merge_events(events(spark, **trails), table, load_no)
+    assert resumed == [set(), {"ann"}]
+    assert all("/compacted/" in path for path in table.read().inputFiles())
+    assert_rows(table.read().select("user_id", "lifetime_purchases"), [("ann", 2), ("idle", 1)])
+
+
+def test_compaction_changes_no_row_and_leaves_the_files_of_other_runs(spark, tmp_path):
+    views = events(spark, ann="V V V@3600 V@7200 V@10800 V@90000").selectExpr(
+        "*", "'in' AS topic", "0L AS partition_no", "seq AS offset_no"
+    )
+    EventArchive(spark, str(tmp_path)).write(views.where("seq < 2"), 0)
+    earlier_files = set(tmp_path.glob("event_date=*/*/*.parquet"))
+    archive = EventArchive(spark, str(tmp_path))
+    archive.write(views, 1)
+    rows, compact_day = rows_of(archive.read()), set(tmp_path.glob("event_date=2025-03-04/*/*"))
+
+    days = [at(0).date(), at(86_400).date()]
+    assert_rows(archive.compact(file_rows=3), zip(days, [4, 1], [2, 1]))
+    files = set(tmp_path.glob("event_date=*/*/*.parquet"))
+    assert earlier_files < files and len(files) == 4
+    assert set(tmp_path.glob("event_date=2025-03-04/*/*")) == compact_day
+
+    archive.write(views, 2)
+    assert_rows(archive.compact(file_rows=3), zip(days, [2, 1], [2, 1]))
+    assert set(tmp_path.glob("event_date=*/*/*.parquet")) == files
+    assert_rows(EventArchive(spark, str(tmp_path)).read(), rows)
 
 
 def test_rejects_are_quarantined_with_their_payload(spark, tmp_path):

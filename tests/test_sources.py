@@ -84,3 +84,10 @@ def test_kafka_source_options():
         "startingOffsets": "earliest",
         "maxOffsetsPerTrigger": "10",
     }
+
+
+def test_a_consumer_group_and_further_options_reach_the_connector():
+    settings = {"kafka.security.protocol": "SSL"}
+    source = KafkaSource("broker.example:9092", ("a",), group="dashboard", settings=settings)
+    assert source.options().items() >= {"groupIdPrefix": "dashboard", **settings}.items()
+    assert KafkaTopic("broker.example:9092", "b", settings).options().items() >= settings.items()
