@@ -33,6 +33,7 @@ from footfall.llm.documents import (
     flat_bytes,
     has_repeated_ids,
     map_batches,
+    text_slices,
 )
 from footfall.llm.words import SHINGLE_WORDS, HashLists, as_sets, shingles, spaced_words
 from footfall.plans.components import connected_components
@@ -61,9 +62,14 @@ class Likeness:
 
     @property
     def registers(self) -> int:
-        """The size of a sketch, in registers and in bytes."""
+        """The size of a sketch."""
         return self.bands * self.band_registers
 
+    @property
+    def band_bytes(self) -> int:
+        """The size of a band."""
+        return self.band_registers * set_sketch.REGISTER.itemsize
+
     def sets(self, texts: pa.Array) -> HashLists:
         """The distinct shingles of each text."""
         return as_sets(shingles(spaced_words(texts), self.shingle_words))
@@ -134,7 +140,7 @@ def _copies(sketches: DataFrame) -> DataFrame:
 
 def _circles(originals: DataFrame, likeness: Likeness) -> DataFrame:
     """Who is in the circle of which ``centre``, and into how many ``tiles`` that is cut."""
-    width = likeness.band_registers
+    width = likeness.band_bytes
     bands = originals.selectExpr(
         "doc_id", "n_shingles", "registers", f"explode(sequence(0, {likeness.bands - 1})) AS band"
     ).selectExpr(
@@ -162,13 +168,14 @@ def _members(
     """The registers and full set of every document that is in a circle."""
 
     def add_sets(batches: Batches) -> Batches:
-        for doc_ids, texts in chunks(batches):
-            sets = likeness.sets(texts)
-            yield pa.record_batch({"doc_id": doc_ids, "hashes": binaries(sets.hashes, sets.bounds)})
+        for batch in batches:
+            for rows in text_slices(batch["text"]):
+                sets = likeness.sets(batch["text"][rows])
+                yield batch[rows].set_column(1, "hashes", binaries(sets.hashes, sets.bounds))
 
-    involved = docs.join(circles, "doc_id", "left_semi")
-    sets = map_batches(involved, add_sets, "doc_id bigint, hashes binary")
-    return sets.join(sketches.select("doc_id", "registers"), "doc_id")
+    involved = sketches.select("doc_id", "registers").join(circles, "doc_id", "left_semi")
+    schema = "doc_id bigint, hashes binary, registers binary"
+    return map_batches(docs.join(involved, "doc_id"), add_sets, schema)
 
 
 def _star_tiles(circles: DataFrame) -> DataFrame:
@@ -227,7 +234,8 @@ def _link_tile(tile: pa.Table, likeness: Likeness) -> pa.Table:
     doc_ids, component = tile["doc_id"].to_numpy(), tile["component"].to_numpy().copy()
     data, bounds = flat_bytes(tile["hashes"].combine_chunks())
     sets = HashLists(data.view(np.uint64), bounds // 8)
-    registers = flat_bytes(tile["registers"].combine_chunks())[0].reshape(len(doc_ids), -1)
+    registers, _ = flat_bytes(tile["registers"].combine_chunks())
+    registers = registers.view(set_sketch.REGISTER).reshape(len(doc_ids), -1)
     sizes, links = sets.sizes, [np.empty((0, 2), np.int64)]
     # The centre goes first: it links the most, which spares the pairs among those.
     order = np.argsort(doc_ids != tile["centre"][0].as_py(), kind="stable")
@@ -247,7 +255,7 @@ def _candidates(
     one: int, others: np.ndarray, registers: np.ndarray, sizes: np.ndarray, likeness: Likeness
 ) -> np.ndarray:
     """Those ``others`` that share a band with ``one`` and may well be similar enough."""
-    bands = registers.view(f"S{likeness.band_registers}")
+    bands = registers.view(f"S{likeness.band_bytes}")
     others = others[(bands[others] == bands[one]).any(axis=1)]
     similarities = np.linspace(0, float(likeness.threshold), 16)
     fits = set_sketch.log_likelihoods(

@@ -1,7 +1,7 @@
 """SetSketch: small registers that serve for merging, counting and similarity alike.
 
-Register ``i`` of a set is ``floor(1 - log_b x)``, truncated to a byte, where ``x`` is the least of
-one exponential hash value per element (Ertl, "SetSketch: filling the gap between MinHash and
+Register ``i`` of a set is ``floor(1 - log_b x)``, truncated to 16 bits, where ``x`` is the least
+of one exponential hash value per element (Ertl, "SetSketch: filling the gap between MinHash and
 HyperLogLog", 2021). Two sets agree in a register at least as often as their Jaccard similarity.
 """
 
@@ -12,9 +12,10 @@ import numpy as np
 from footfall.llm.arrays import GOLDEN, mix, owners
 from footfall.llm.words import HashLists
 
-# With this base and rate, a byte covers sets of 1 to 10^14 elements.
-BASE = 1.2
+# With this base, a register covers sets of any size, and unrelated sets agree in one of 4,000.
+BASE = 1.001
 RATE = 20.0
+REGISTER = np.dtype("<u2")
 
 
 def sketch(sets: HashLists, registers: int) -> np.ndarray:
@@ -37,7 +38,8 @@ def sketch(sets: HashLists, registers: int) -> np.ndarray:
         going = np.flatnonzero(points[-1] < minima.max(axis=1)[owner])
         seeds, owner, reached = seeds[going], owner[going], points[-1][going]
         drawn += len(draws)
-    return np.clip(np.floor(1 - np.log(minima) / np.log(BASE)), 0, 255).astype(np.uint8)
+    levels = np.floor(1 - np.log(minima) / np.log(BASE))
+    return np.clip(levels, 0, np.iinfo(REGISTER).max).astype(REGISTER)
 
 
 def merge(first: np.ndarray, second: np.ndarray) -> np.ndarray:
