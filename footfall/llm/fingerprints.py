@@ -57,7 +57,8 @@ class MinHashScheme:
         starts = f"sequence(1, greatest(size({words}) - {self.shingle_words - 1}, 1))"
         shingles = f"transform({starts}, at -> xxhash64(slice({words}, at, {self.shingle_words})))"
         opens = f"at = 0 OR {self._bin('hashed')} <> {self._bin('ordered[at - 1]')}"
-        return let("ordered", f"sort_array({shingles})", f"filter(ordered, (hashed, at) -> {opens})")
+        firsts = f"filter(ordered, (hashed, at) -> {opens})"
+        return let("ordered", f"sort_array({shingles})", firsts)
 
     def _densified(self, filled: str) -> str:
         """A value for every bin. A donor's turn and its index share a number, to take the least."""

@@ -176,7 +176,7 @@ def _splitters(docs: DataFrame, windows: _Windows, bucket_suffixes: int) -> np.n
 
 
 def _deal(windows: _Windows, splitters: Broadcast, batches: Batches) -> Batches:
-    """Parcels of suffixes by bucket. Bucket ``n`` lies between the splitters ``n - 1`` and ``n``."""
+    """Parcels of suffixes by bucket. Bucket ``n`` lies between splitters ``n - 1`` and ``n``."""
 
     def ship(pending: list[Suffixes]) -> pa.RecordBatch:
         suffixes = {name: np.concatenate([some[name] for some in pending]) for name in pending[0]}

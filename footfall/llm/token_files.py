@@ -70,8 +70,8 @@ def write_token_files(
     id_limit = vocabulary.id_limit()
     narrow = np.min_scalar_type(id_limit - 1)
     schema = "doc_id bigint, n_tokens bigint, ids binary"
-    tokenized = map_batches(distinct_documents(docs), partial(_tokenize, vocabulary, narrow), schema)
-    tokenized = materialise(tokenized, "tokens")
+    tokenize = partial(_tokenize, vocabulary, narrow)
+    tokenized = materialise(map_batches(distinct_documents(docs), tokenize, schema), "tokens")
 
     frequency = _frequencies(tokenized, narrow, id_limit)
     ranked_ids = np.argsort(-frequency, kind="stable").astype("<u4")

@@ -51,7 +51,8 @@ def test_decoding_corrects_a_wrong_bit():
 
 
 def test_held_out_texts(spark, model):
-    found = identify_languages(documents(spark, texts(range(100, 130), 15), "lang"), model).collect()
+    unseen = documents(spark, texts(range(100, 130), 15), "lang")
+    found = identify_languages(unseen, model).collect()
     assert model.languages == list(SYLLABLES)
     assert np.mean([row.language.lang == row.lang for row in found]) >= 0.99
     assert np.mean([row.language.ambiguous for row in found]) <= 0.05

@@ -29,9 +29,11 @@ PLANTED = [
 def run(spark, tmp_path, monkeypatch):
     """Runs the pipeline on some rows, and returns every stage's stored result."""
     stored, store = {}, corpus_pipeline.materialise
-    monkeypatch.setattr(
-        corpus_pipeline, "materialise", lambda rows, name: stored.setdefault(name, store(rows, name))
-    )
+
+    def store_and_keep(rows, stage):
+        return stored.setdefault(stage, store(rows, stage))
+
+    monkeypatch.setattr(corpus_pipeline, "materialise", store_and_keep)
 
     def run_on(rows):
         docs = documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars")

@@ -44,7 +44,8 @@ def test_multikey_quicksort(strings):
     order, shared = multikey_quicksort(np.array(strings * 2, np.uint8).reshape(-1, 19))
     expected = sorted(strings * 2)
     assert [(strings * 2)[row] for row in order] == expected
-    assert list(shared) == [len(os.path.commonprefix(two)) for two in zip([[], *expected], expected)]
+    neighbours = zip([[], *expected], expected)
+    assert list(shared) == [len(os.path.commonprefix(pair)) for pair in neighbours]
 
 
 @pytest.mark.parametrize("size, bucket_suffixes", [(100, 150_000), (100, 64), (20, 2_000)])

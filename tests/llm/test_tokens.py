@@ -94,7 +94,8 @@ def test_every_id_lies_in_one_sequence_of_one_document(spark, vocabulary, encode
             pieces.append((-length, doc_id, start, len(ids), ids[start : start + length]))
             start += length
     found = sorted(pack_sequences(documents(spark, ROWS), vocabulary, 128, 512).collect())
-    assert [(-r.length, r.doc_id, r.start, r.doc_tokens, ids_of(r)) for r in found] == sorted(pieces)
+    packed = [(-row.length, row.doc_id, row.start, row.doc_tokens, ids_of(row)) for row in found]
+    assert packed == sorted(pieces)
     assert [row.sequence_id for row in found] == list(range(len(pieces)))
     for length in (8, 128):
         batches = [row.batch_no for row in found if row.length == length]
