@@ -101,7 +101,8 @@ def describe_audiences(
     if model is not None:
         offers = offers.union(_ask(model, unanswered).select(*offers.columns))
     first = columns(brief="min_by((description, suggestion, written_by), choice)")
-    return facts.join(offers.groupBy("audience").agg(*first).select("audience", "brief.*"), "audience")
+    chosen = offers.groupBy("audience").agg(*first).select("audience", "brief.*")
+    return facts.join(chosen, "audience")
 
 
 def _templates(facts: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from footfall.operators.events import product_views
 from footfall.operators.metrics import TOP_SIZE
 from footfall.operators.sessions import SESSION_NO
 from footfall.plans.lineage import materialise
+from footfall.plans.lookups import join_lookup
 from footfall.plans.ranking import numbered, top_per_group
 from footfall.plans.timeline import Timeline
 from footfall.runtime import expose_library
@@ -80,7 +81,8 @@ def _add_long_sessions(pairs: DataFrame, views: DataFrame, top: int, side: int)
     asked = pairs.join(stand_ins, "product", "left").join(
         stand_ins.toDF("other_product", "other_number"), "other_product", "left"
     )
-    cells = _tile_counts(views.join(numbers, "product"), asked.select(*_CELL).dropna(), top + 1, side)
+    compared = join_lookup(views, numbers, ["product"])
+    cells = _tile_counts(compared, asked.select(*_CELL).dropna(), top + 1, side)
     cells = materialise(cells.groupBy(*_CELL).agg(*columns(together="sum(together)")), "cells")
     leading = (
         top_per_group(cells, ["number"], "together DESC, other_number", top + 1)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 BROADCAST_ROWS_SETTING = "spark.footfall.broadcastRows"
 _BROADCAST_ROWS = 100_000
+_BROADCAST_BYTES = 32 * 2**20
 
 
 def join_lookup(
@@ -26,7 +27,7 @@ def join_lookup(
     spark = rows.sparkSession
     limit = int(spark.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS)))
     fetched = lookup.limit(limit + 1).toArrow()
-    if fetched.num_rows <= limit:
+    if fetched.num_rows <= limit and fetched.nbytes <= _BROADCAST_BYTES:
         return rows.join(F.broadcast(spark.createDataFrame(fetched)), list(keys), how)
 
     copies = spark.sparkContext.defaultParallelism

@@ -71,12 +71,13 @@ class EventArchive:
         days = [day for (day,) in due.selectExpr(f"concat('{_DAY}', event_date)").collect()]
         replaced = {day: (self._folder / day).names("part=") for day in days}
 
-        earlier = due.selectExpr("event_date", "sum(events) OVER (ORDER BY event_date) - events AS n")
-        rows = numbered(self._scan(days, replaced).drop("file"), "event_date", "arrived_at", *POSITION)
+        stored = self._scan(days, replaced).drop("file")
+        rows = numbered(stored, "event_date", "arrived_at", *POSITION)
+        first_row = "sum(events) OVER (ORDER BY event_date) - events + 1 AS first_row"
         staged = self._folder.staging()
         (
-            join_lookup(rows, earlier, ["event_date"])
-            .repartition("event_date", *columns(file=f"(row_no - n - 1) div {file_rows}"))
+            join_lookup(rows, due.selectExpr("event_date", first_row), ["event_date"])
+            .repartition("event_date", *columns(file=f"(row_no - first_row) div {file_rows}"))
             .sortWithinPartitions("event_date", "arrived_at")
             .select(*_COLUMNS, "event_date")
             .write.option("maxRecordsPerFile", file_rows)

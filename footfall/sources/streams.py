@@ -111,7 +111,7 @@ class FolderSource:
         if self.pace.batch_limit:
             reader = reader.option("maxFilesPerTrigger", self.pace.batch_limit)
         rows = reader.parquet(self._pattern(spark))
-        return rows if self.pace.batch_limit else self.spread(rows)
+        return rows if self.in_order else self.spread(rows)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows that the paths hold now."""

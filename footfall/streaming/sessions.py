@@ -110,7 +110,8 @@ def publish_risk_warnings(
         events = release.rows.where(f"{IS_PRODUCT_VIEW} OR {IS_ADD} OR {IS_LOGOUT}")
         counted = _count_in_session(events, state.read(events), order)
         warned = counted.where(f"{IS_PRODUCT_VIEW} AND product_views = {views} AND cart_adds = 0")
-        sink.write(warned.select("seq", "user_id", "session_no", "ts", "arrived_at"), release.number)
+        warnings = warned.select("seq", "user_id", "session_no", "ts", "arrived_at")
+        sink.write(warnings, release.number)
         newest = columns(newest="max(struct(session_no, product_views, cart_adds))")
         after = counted.groupBy("user_id").agg(*newest).select("user_id", "newest.*")
         state.write(after, release.number)

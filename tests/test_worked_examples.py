@@ -137,7 +137,10 @@ def test_a_session_belongs_to_the_profile_of_its_logout(ask):
     rows = changed(trails, agent_type=[*"XXXXXXRRR", "R", None])
     assert_rows(
         ask("segment_behaviour", rows),
-        [("R", 2, 1, 2.0, 1.0, 0.5, 0.5, -5.0, 20.0), (None, 1, 1, 1.0, 0.0, None, 0.0, None, None)],
+        [
+            ("R", 2, 1, 2.0, 1.0, 0.5, 0.5, -5.0, 20.0),
+            (None, 1, 1, 1.0, 0.0, None, 0.0, None, None),
+        ],
     )
 
 
@@ -227,7 +230,11 @@ def test_a_null_category_is_not_a_subtotal(ask):
     found = ask("conversion_drilldown", rows).where("rolled_up IN (5, 7)")
     assert_rows(
         found.drop("event_date", "agent_type"),
-        [(5, "Garden", 1, 1, 0, 1, 100.0), (5, None, 0, 1, 1, 1, 0.0), (7, None, 1, 2, 1, 1, 200.0)],
+        [
+            (5, "Garden", 1, 1, 0, 1, 100.0),
+            (5, None, 0, 1, 1, 1, 0.0),
+            (7, None, 1, 2, 1, 1, 200.0),
+        ],
     )
 
 
@@ -271,7 +278,11 @@ def test_catalog_prices_may_stray_up_to_their_bounds(ask):
     trails = {"ann": "V95:rake V108:rake Ae108.5:rake X:rake P1:rake V1:Rake"}
     assert_rows(
         ask("catalog_audit", trails, product_catalog=catalog),
-        [("rake", "listed", 4, 1, 2), ("Rake", "unlisted", 1, None, None), ("hoe", "unseen", 0, 0, 0)],
+        [
+            ("rake", "listed", 4, 1, 2),
+            ("Rake", "unlisted", 1, None, None),
+            ("hoe", "unseen", 0, 0, 0),
+        ],
     )
 
 
@@ -284,7 +295,11 @@ def test_equal_values_share_a_customer_score(ask):
     trails = {"ann": "P0.005 Pnan P-3 P1000000000", "bob": "P2@3", "cy": "P2@9", "never": "F"}
     assert_rows(
         ask("customer_value", trails),
-        [("ann", at(3), 4, 1, 1, 4, 1), ("bob", at(3), 1, 200, 1, 1, 2), ("cy", at(9), 1, 200, 4, 1, 2)],
+        [
+            ("ann", at(3), 4, 1, 1, 4, 1),
+            ("bob", at(3), 1, 200, 1, 1, 2),
+            ("cy", at(9), 1, 200, 4, 1, 2),
+        ],
     )
 
 
