@@ -14,6 +14,7 @@ from footfall.functions.sql import columns, literal, record
 from footfall.functions.times import DAY, seconds_between
 from footfall.operators.audiences import STANDARD_RULES, Rule, label_sessions
 from footfall.operators.sessions import session_table
+from footfall.plans.lineage import materialise
 from footfall.plans.timeline import ARRIVAL_ORDER, Running, Timeline
 
 UNLABELLED = "NONE"
@@ -75,8 +76,12 @@ def audience_overlap(labelled: DataFrame, rules: Sequence[Rule] = STANDARD_RULES
 
 
 def _sessions_on(timeline: Timeline, events: DataFrame) -> DataFrame:
-    """Sessions placed at their last event, so that the events' blocks also split them."""
-    return session_table(events, timeline=timeline).selectExpr("*", "end_ts ts", "end_seq seq")
+    """Sessions placed at their last event, so that the events' blocks also split them.
+
+    A pass over blocks reads its input twice, so with busy users the sessions are stored first.
+    """
+    sessions = session_table(events, timeline=timeline).selectExpr("*", "end_ts ts", "end_seq seq")
+    return materialise(sessions, "sessions") if timeline.busy_users else sessions
 
 
 def audience_spells(events: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:

@@ -45,6 +45,7 @@ def sessionize(events: DataFrame) -> DataFrame:
     timeline = Timeline.of(events)
     summed = timeline.running(
         events,
+        chained=True,
         session_no=SESSION_NO,
         event_no=Running("sum", "1"),
         lifetime_purchases=Running("sum", f"int({IS_PURCHASE})"),

@@ -42,7 +42,8 @@ def join_spans(rows: DataFrame, time: str, spans: DataFrame) -> DataFrame:
     """One row per row and span that holds its ``time``. ``rows`` may be a stream.
 
     A span is listed under the buckets it touches, at the finest width that keeps them few, and
-    a row looks up its one bucket of each width. So even an endless span needs no nested loop.
+    a row looks up its one bucket of each width in use. So even an endless span needs no
+    nested loop.
     """
     fitting = " ".join(
         f"WHEN (span_end - span_start) div {width} < {_MOST_BUCKETS} THEN {width}"
@@ -52,8 +53,9 @@ def join_spans(rows: DataFrame, time: str, spans: DataFrame) -> DataFrame:
         "*", "explode(sequence(span_start div _width, span_end div _width)) AS _bucket"
     )
     micros = f"unix_micros({time})"
-    lookups = ", ".join(f"{width}L, {micros} div {width}" for width in _WIDTHS)
-    probes = rows.selectExpr("*", f"stack({len(_WIDTHS)}, {lookups}) AS (_width, _bucket)")
+    widths = listed.selectExpr("collect_set(_width)").first()[0] or _WIDTHS[:1]
+    lookups = ", ".join(f"{width}L, {micros} div {width}" for width in sorted(widths))
+    probes = rows.selectExpr("*", f"stack({len(widths)}, {lookups}) AS (_width, _bucket)")
     return (
         join_lookup(probes, listed, ["_width", "_bucket"])
         .where(f"span_start <= {micros} AND {micros} < span_end")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.sql import columns
+from footfall.plans.lineage import materialise
 
 EVENT_ORDER = ("ts", "seq")
 ARRIVAL_ORDER = ("arrived_at", "seq")
@@ -114,12 +115,18 @@ class Timeline:
         return f"struct({', '.join(self.order)})"
 
     def running(
-        self, rows: DataFrame, *, within: Sequence[str] = (), **aggregates: Running
+        self,
+        rows: DataFrame,
+        *,
+        within: Sequence[str] = (),
+        chained: bool = False,
+        **aggregates: Running,
     ) -> DataFrame:
         """Add one column per aggregate, running along each user's rows.
 
         ``within`` names further columns whose values each get a run of their own. Chained calls
-        share one shuffle.
+        share one shuffle. With ``chained``, which says that another call follows, the totals per
+        block are stored right away, so that the next call does not compute them again.
         """
         group = ["user_id", *within]
         if self.cuts is None:
@@ -135,6 +142,8 @@ class Timeline:
                 carried=f"_carried_{name}", own=f"_own_{name}"
             )
         carried = self._carried(blocked, group, aggregates)
+        if chained:
+            carried = materialise(carried, "carried")
         same_block = F.expr(" AND ".join(f"{key} <=> _of_{key}" for key in block))
         # Further grouping columns lift the bound on the carried rows; Spark then sizes the join.
         return (

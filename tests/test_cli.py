@@ -74,6 +74,6 @@ def test_the_main_job_echoes_both_feeds_in_a_process_of_its_own(tmp_path):
     command += ["--input", f"{tmp_path}/topic", "--folder", f"{tmp_path}/job"]
     command += ["--window-seconds", "60"]
     run = subprocess.run(command, cwd=HOME, capture_output=True, timeout=600, check=True)
-    printed = run.stderr.decode()
+    printed = run.stdout.decode()
     assert printed.count('METRICAS> {"timestamp":"2025-03-03T00:01:00","eventosTotales":3,') == 1
     assert printed.count('AUDIENCIA> {"user_id":"añn","agent_type":"REGULAR",') == 1

@@ -37,6 +37,14 @@ def test_busy_users_are_shuffled_by_block_and_rescanned_alone(plan_of):
     assert plan.count("FileScan") == 2 and "(user_id,guest)" in plan.replace(" ", "")
 
 
+@pytest.mark.usefixtures("small_blocks")
+@pytest.mark.parametrize(
+    "name, scans", [("sessionize", 2), ("audience_spells", 0), ("audience_outcomes", 0)]
+)
+def test_a_second_pass_over_blocks_does_not_repeat_the_first(plan_of, name, scans):
+    assert plan_of(name).count("shop_events.parquet") == scans
+
+
 def test_filters_and_columns_reach_the_scan(plan_of):
     plan = plan_of("category_affinity")
     assert "EqualTo(event_type,VIEW_PRODUCT)" in plan
