@@ -2,7 +2,7 @@
 
 The unknowns are dealt into blocks that a task can solve exactly. That is the preconditioner for
 restarted GMRES (Saad and Schultz, 1986), whose passes depend on how the blocks are coupled and not
-on how long a walk through the matrix lasts. The driver sees only inner products.
+on how long a walk through the matrix lasts. Only inner products are collected.
 """
 
 from __future__ import annotations

@@ -66,7 +66,9 @@ class Progress:
             return frontier
         patience_ends = drained_at - pace.idle_seconds * MICROS
         recent = [load.earliest for load in self.waiting if load.read_at > patience_ends]
-        return max(frontier, min([patience_ends, *recent]))
+        # The wall clock counts in steps, so that a quiet source does not cause constant releases.
+        by_the_clock = patience_ends - patience_ends % (pace.disorder_seconds * MICROS)
+        return max(frontier, min([by_the_clock, *recent]))
 
     def to_json(self) -> str:
         """The form in which it is stored."""
