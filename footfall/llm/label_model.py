@@ -11,10 +11,11 @@ import numpy as np
 from footfall.llm.logistic import sigmoid
 
 # What is assumed before any vote: the share of true candidates, and a labeler's reliability with
-# the number of votes that this belief is worth. A labeler is never taken to be worse than chance.
+# the number of votes that this belief is worth. A labeler is never taken to be worse than chance,
+# nor to be so good that its vote alone outweighs any objection.
 TRUE_SHARE = 0.15
 PRIOR_RELIABILITY, PRIOR_VOTES = 0.85, 20
-_RELIABILITY_RANGE = (0.55, 0.99)
+_RELIABILITY_RANGE = (0.55, 0.95)
 _MOST_STEPS = 500
 
 

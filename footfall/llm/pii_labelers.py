@@ -13,7 +13,10 @@ from dataclasses import dataclass, field
 KINDS = ("email", "ip", "card", "phone", "ssn", "secret", "name", "address")
 
 # Regex labelers judge a span's form, gazetteers look its parts up, and the others read its context.
-LABELERS = ("format", "placeholder", "known_start", "known_end", "cue", "counter_cue", "unit")
+REGEX_LABELERS = ("rule", "format", "placeholder")
+GAZETTEER_LABELERS = ("known_start", "known_end")
+CONTEXT_LABELERS = ("cue", "counter_cue", "unit")
+LABELERS = REGEX_LABELERS + GAZETTEER_LABELERS + CONTEXT_LABELERS
 
 # Gazetteers: common given names and family names in English, Spanish, German and French, kinds of
 # street, top-level domains, and the prefixes of access keys of widely used services.
@@ -88,7 +91,7 @@ class Finder:
 
     def ballot(self) -> str:
         """An array with the vote of every labeler."""
-        votes = {**_GENERAL_VOTES, **self.votes}
+        votes = {"rule": "1" if self.rule else "0", **_GENERAL_VOTES, **self.votes}
         return f"array({', '.join(votes.get(labeler, '0') for labeler in LABELERS)})"
 
 
