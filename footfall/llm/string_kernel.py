@@ -95,7 +95,7 @@ class KernelMachine:
 
     landmarks: Landmarks
     coefficients: np.ndarray
-    bias: float
+    bias: float = -1.0
 
     def margins(self, words: pa.Array) -> np.ndarray:
         """The decision value of each word."""
@@ -125,4 +125,4 @@ def fit_machine(
         if np.abs(step).max(initial=0) < 1e-6:
             break
         normal = min((normal + step / 2**halvings for halvings in range(6)), key=loss)
-    return KernelMachine(landmarks, whitening @ normal, -1.0)
+    return KernelMachine(landmarks, whitening @ normal)

@@ -22,10 +22,16 @@ from pyspark.sql import functions as F
 
 from footfall.functions.sql import columns
 from footfall.llm.arrays import owners, portions, reduce_lists, run_starts
-from footfall.llm.documents import CHUNK_BYTES, text_function, text_slices, texts_of
+from footfall.llm.documents import (
+    CHUNK_BYTES,
+    Batches,
+    map_batches,
+    text_function,
+    text_slices,
+    texts_of,
+)
 from footfall.llm.logistic import fit_logistic, sigmoid
 from footfall.llm.string_kernel import KernelMachine, Landmarks, fit_machine
-from footfall.plans.ranking import top_per_group
 
 THRESHOLD = 0.7
 
@@ -40,6 +46,12 @@ _MINED_WORDS = 1_500
 # The slope and intercept from margin to log odds, before any text has been seen.
 _PRIOR_CALIBRATION = np.array([4.0, 0.0])
 
+_SAMPLE = pa.schema({"text": pa.string(), "toxic": pa.int32()})
+_NUMBERS = pa.list_(pa.float64())
+_MODEL = pa.schema(
+    {"landmarks": pa.list_(pa.string()), "coefficients": _NUMBERS, "calibration": _NUMBERS}
+)
+
 
 @dataclass(frozen=True)
 class ToxicitySettings:
@@ -71,25 +83,24 @@ def fit_toxicity(
     Rows without an id or a label are not used, and an id with both labels is toxic. Without any
     toxic text to learn from, nothing is scored as toxic.
     """
-    texts = texts_of(docs)
-    marked = (
-        labels.where("int(toxic) IN (0, 1)")
-        .groupBy(*columns(doc_id="bigint(doc_id)"))
-        .agg(*columns(toxic="max(int(toxic))"))
-        .join(texts, "doc_id", "left_semi")
-    )
-    by_lot = "xxhash64(doc_id), doc_id"
-    chosen = top_per_group(marked, ["toxic"], by_lot, settings.sample_rows).drop("place")
-    so_far = f"OVER (PARTITION BY toxic ORDER BY {by_lot}, text ROWS UNBOUNDED PRECEDING)"
-    sample = (
-        texts.join(F.broadcast(chosen), "doc_id")
-        .where(f"octet_length(text) <= {settings.sample_bytes}")
-        .selectExpr("*", f"count(*) {so_far} AS n", f"sum(octet_length(text)) {so_far} AS size")
-        .where(f"n <= {settings.sample_rows} AND size <= {settings.sample_bytes}")
-        .toArrow()
-        .sort_by([("toxic", "ascending"), ("n", "ascending")])
-    )
-    return _train(sample["text"].combine_chunks(), sample["toxic"].to_numpy() == 1, settings)
+
+    def train(batches: Batches) -> Batches:
+        sample = pa.Table.from_batches((batch.cast(_SAMPLE) for batch in batches), _SAMPLE)
+        model = _train(sample["text"].combine_chunks(), sample["toxic"].to_numpy() == 1, settings)
+        parts = {
+            "landmarks": [model.machine.landmarks.words.to_pylist()],
+            "coefficients": [model.machine.coefficients],
+            "calibration": [model.calibration],
+        }
+        yield pa.record_batch(parts, _MODEL)
+
+    sample = _sample(docs, labels, settings).repartition(1).sortWithinPartitions("toxic", "n")
+    schema = "landmarks array<string>, coefficients array<double>, calibration array<double>"
+    fitted = map_batches(sample.select(*_SAMPLE.names), train, schema).collect()
+    # Spark runs no task at all for a sample that it knows to be empty.
+    [(words, coefficients, calibration)] = fitted or [([], [], _PRIOR_CALIBRATION)]
+    machine = KernelMachine(Landmarks(pa.array(words, pa.string())), np.array(coefficients))
+    return ToxicityModel(machine, np.array(calibration))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, output: str = "toxicity") -> DataFrame:
@@ -109,6 +120,29 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return score_toxicity(wrapped, model).where(F.col("toxicity") < threshold).select("row.*")
 
 
+def _sample(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> DataFrame:
+    """Of each label, the texts with the least hashed ids that fit the bounds, numbered by ``n``."""
+    texts = texts_of(docs)
+    marked = (
+        labels.where("int(toxic) IN (0, 1)")
+        .groupBy(*columns(doc_id="bigint(doc_id)"))
+        .agg(*columns(toxic="max(int(toxic))"))
+        .join(texts, "doc_id", "left_semi")
+        .withColumn("lot", F.xxhash64("doc_id"))
+    )
+    clean, toxic = (
+        marked.where(f"toxic = {label}").orderBy("lot").limit(settings.sample_rows)
+        for label in (0, 1)
+    )
+    so_far = "OVER (PARTITION BY toxic ORDER BY lot, text ROWS UNBOUNDED PRECEDING)"
+    return (
+        texts.join(F.broadcast(clean.union(toxic)), "doc_id")
+        .where(f"octet_length(text) <= {settings.sample_bytes}")
+        .selectExpr("*", f"count(*) {so_far} AS n", f"sum(octet_length(text)) {so_far} AS size")
+        .where(f"n <= {settings.sample_rows} AND size <= {settings.sample_bytes}")
+    )
+
+
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct plain words, the number of each word of the texts, and each text's bounds."""
     split = pc.utf8_split_whitespace(texts.cast(pa.string()))
