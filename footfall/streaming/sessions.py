@@ -2,13 +2,14 @@
 
 Each release of a :class:`footfall.streaming.journal.Journal` is sessionized by window functions,
 starting from the stored state of just the users in it. A busy user is cut into blocks as in batch.
-The state is a table, written after the results, so a release that is repeated finds it unchanged.
+The state is a table that a release reads only before it changes it, so repeating one is harmless.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -18,6 +19,7 @@ from footfall.model import POSITION, SESSION_COUNTERS, USER_STATE_SCHEMA
 from footfall.operators.audiences import STANDARD_RULES, Rule, label_sessions
 from footfall.operators.sessions import RISK_VIEWS, clean_state, session_table, user_state
 from footfall.plans.timeline import Running, Timeline
+from footfall.runtime import side_by_side
 from footfall.sources.outputs import AppendTable, KeyedTable
 from footfall.sources.sinks import Sink
 from footfall.streaming.clock import ARRIVAL_TIME, EVENT_TIME, Clock
@@ -92,8 +94,9 @@ def publish_detections(
             timeline = Timeline.of(release.rows, order.columns)
             touched.write(sum_up(release.rows, timeline), release.number)
         sessions = touched.read_loads([release.number])
-        sink.write(detect(sessions), release.number)
-        state.write(_state_after(sessions), release.number)
+        publish = partial(sink.write, detect(sessions), release.number)
+        carry_on = partial(state.write, _state_after(sessions), release.number)
+        side_by_side(job.spark, [publish, carry_on])
 
     job.journal.add_reader("audiences", order.clock, take)
 

@@ -213,6 +213,20 @@ def test_a_debug_line_prints_nulls_and_large_prices(ask):
     assert_rows(ask("event_lines", {"ann": "P10000000@1.9"}), [(0, line)])
 
 
+def test_a_search_is_browsing_and_an_addition_is_not(ask):
+    flags = ask("browse_flags", {"ann": "Ve Se V Ae"})
+    wanted = [(0, True, True), (1, True, True), (2, True, False), (3, False, False)]
+    assert_rows(flags.select("seq", *flags.columns[-2:]), wanted)
+
+
+def test_a_detection_line_pads_but_never_cuts(ask):
+    start, end = "[AUDIENCIA DETECTADA] Usuario", f"(REGULAR{' ' * 13}) -> {PREMIUM}"
+    assert_rows(
+        ask("audience_lines", {"ann": "P2000 O", "a rather long id": "P2000 O"}),
+        [(1, f"{start} ann{' ' * 7} {end}"), (3, f"{start} a rather long id {end}")],
+    )
+
+
 def test_an_event_on_a_boundary_belongs_to_the_later_window(ask):
     assert_rows(
         ask("traffic_by_grain", {"ann": "V V@59 V@60", "bob": "V"}),
