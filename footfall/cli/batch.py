@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.catalog import summary
 from footfall.jobs import audience_lists, hourly_metrics, messages, user_state
+from footfall.jobs.reports import report
 from footfall.learning import forecast, lookalikes, profiles, propensity, recommendations, segments
 from footfall.operators.events import usable
+from footfall.sources.archive import FILE_ROWS, EventArchive
 from footfall.sources.sinks import KafkaTopic
 from footfall.sources.tables import read_table
+from footfall.streaming.archive import EVENTS
 
 _MODELS = {
     "profiles": profiles.predict_profile,
@@ -46,6 +49,11 @@ def configure(parser: ArgumentParser) -> None:
     add("export-lists", _export_lists, numbered=False)
     add("learn", _learn, numbered=False).add_argument("--model", choices=_MODELS, required=True)
 
+    compact = jobs.add_parser("compact-archive", help=summary(_compact_archive))
+    compact.add_argument("--folder", required=True, help="the folder of the live archive job")
+    compact.add_argument("--file-rows", type=int, default=FILE_ROWS, help="the most rows per file")
+    compact.set_defaults(action=_compact_archive)
+
 
 def _events(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return usable(read_table(spark, "shop_events", *paths))
@@ -95,6 +103,12 @@ def _export_lists(spark: SparkSession, options: Namespace) -> None:
     audience_lists.export_lists(_events(spark, options.input), options.folder)
 
 
+def _compact_archive(spark: SparkSession, options: Namespace) -> None:
+    """Merge the event archive's small files, and report each date's files before and after."""
+    archive = EventArchive(spark, f"{options.folder}/{EVENTS}")
+    report(archive.compact(options.file_rows), f"{options.folder}/compaction")
+
+
 def _learn(spark: SparkSession, options: Namespace) -> None:
     """Train or apply a model on a history of events, and store its results and quality."""
     _MODELS[options.model](_events(spark, options.input), options.folder)

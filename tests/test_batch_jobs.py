@@ -3,12 +3,14 @@
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from footfall.cli import main
 from footfall.jobs import audience_lists, hourly_metrics, messages, user_state
 from footfall.model import METRICS_TOPIC
 from footfall.operators.audiences import OPEN_CART, PREMIUM, unknown_conditions
 from footfall.queries.sessions import merge_user_state
 from footfall.sources import outputs
 from footfall.sources.archive import EventArchive
+from footfall.sources.folders import Folder
 from footfall.sources.tables import Tables
 from tests import builders
 from tests.builders import at, events
@@ -84,10 +86,12 @@ def test_idle_users_stay_out_of_a_load_and_state_is_compacted(spark, tmp_path, m
     assert_rows(table.read().select("user_id", "lifetime_purchases"), [("ann", 2), ("idle", 1)])
 
 
+def positioned(stored):
+    return stored.selectExpr("*", "'in' AS topic", "0L AS partition_no", "seq AS offset_no")
+
+
 def test_compaction_changes_no_row_and_leaves_the_files_of_other_runs(spark, tmp_path):
-    views = events(spark, ann="V V V@3600 V@7200 V@10800 V@90000").selectExpr(
-        "*", "'in' AS topic", "0L AS partition_no", "seq AS offset_no"
-    )
+    views = positioned(events(spark, ann="V V V@3600 V@7200 V@10800 V@90000"))
     EventArchive(spark, str(tmp_path)).write(views.where("seq < 2"), 0)
     earlier_files = set(tmp_path.glob("event_date=*/*/*.parquet"))
     archive = EventArchive(spark, str(tmp_path))
@@ -106,6 +110,26 @@ def test_compaction_changes_no_row_and_leaves_the_files_of_other_runs(spark, tmp
     assert_rows(EventArchive(spark, str(tmp_path)).read(), rows)
 
 
+def test_a_compaction_that_stops_midway_leaves_every_row_once(spark, tmp_path, monkeypatch):
+    archive = EventArchive(spark, f"{tmp_path}/events")
+    archive.write(positioned(events(spark, ann="V V@3600 V@90000 V@93600")), 0)
+    rows, publish = rows_of(archive.read()), Folder.publish_as
+
+    def publish_and_stop(staged, target):
+        publish(staged, target)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "publish_as", publish_and_stop)
+        archive.compact()
+    assert_rows(archive.layout().select("files"), [(1,), (2,)])
+    assert_rows(archive.read(), rows)
+
+    main(["batch", "compact-archive", "--folder", str(tmp_path)])
+    assert_rows(archive.layout().select("files"), [(1,), (1,)])
+    assert_rows(archive.read(), rows)
+
+
 def test_rejects_are_quarantined_with_their_payload(spark, tmp_path):
     # A good and a cut-off message, both made up for the test.
     good = builders.payload_of(builders.event_rows({"ann": "I"})[0])
