@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from footfall.functions.sql import columns
-from footfall.llm.arrays import combine, owners
+from footfall.llm.arrays import combine, mix, owners
 from footfall.llm.context_tree import (
     ROOT,
     TRUST_LEVELS,
@@ -38,6 +38,7 @@ from footfall.plans.lineage import materialise
 
 _COUNTS = Parcels(token="u8", node="u4", n="i8")
 _VISITS = Parcels(token="u8", node="u4", doc_id="i8", n="u4")
+_ANSWERS = Parcels(doc_id="i8", n_known="u4", base_score="f8", score="f8")
 _SUMS = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 _TALLY_BYTES = 4 * CHUNK_BYTES
 
@@ -91,14 +92,16 @@ class SuffixTreeModel:
 
         def score_others(visits: pa.Table, counts: pa.Table) -> pa.Table:
             followers = Followers(shared.value[0], _COUNTS.unpack(counts))
-            return _score_visits(followers, _VISITS.unpack(visits))
+            return _score_visits(followers, _VISITS.unpack(visits), shards * copies)
 
         copy = f"explode(sequence(shard * {copies}, (shard + 1) * {copies} - 1)) AS shard"
         at_shards = (
             map_batches(docs, send_others, _VISITS.schema)
             .groupBy("shard")
             .cogroup(self.counts.selectExpr(copy, "token", "node", "n").groupBy("shard"))
-            .applyInArrow(score_others, _SUMS)
+            .applyInArrow(score_others, _ANSWERS.schema)
+            .groupBy("shard")
+            .applyInArrow(_add_answers, _SUMS)
         )
         sums = columns(
             n_tokens="sum(n_tokens)",
@@ -255,7 +258,16 @@ def _visits(
         yield _VISITS.pack(shard, {"token": token, "node": node, "doc_id": doc_id, "n": n})
 
 
-def _score_visits(followers: Followers, visits: dict[str, np.ndarray]) -> pa.Table:
+def _score_visits(followers: Followers, visits: dict[str, np.ndarray], shards: int) -> pa.Table:
+    """What one shard adds to each document's scores, in parcels by shard of documents."""
     text, doc_ids = pd.factorize(visits["doc_id"])
-    sums = _sums(followers, visits, text, len(doc_ids))
-    return pa.table({"doc_id": doc_ids, "n_tokens": np.zeros_like(doc_ids), **sums})
+    answers = {"doc_id": doc_ids, **_sums(followers, visits, text, len(doc_ids))}
+    return pa.table(_ANSWERS.pack(mix(doc_ids.view(np.uint64)) % shards, answers))
+
+
+def _add_answers(parcels: pa.Table) -> pa.Table:
+    answers = _ANSWERS.unpack(parcels)
+    text, doc_ids = pd.factorize(answers.pop("doc_id"))
+    sums = {name: np.bincount(text, values) for name, values in answers.items()}
+    counts = {"n_tokens": np.zeros_like(doc_ids), "n_known": sums.pop("n_known").astype(np.int64)}
+    return pa.table({"doc_id": doc_ids, **counts, **sums})
