@@ -3,8 +3,8 @@
 In each pass the edges are dealt out to tasks, and every node merges into the one with the least
 hash that any one task finds it connected to. That includes its neighbours, which alone shrinks any
 graph, long chains included, by a constant factor on average (Bögeholz, Brand and Todor,
-"In-database connected component analysis", 2020). Edges are dealt by both ends, so a node with
-very many of them is spread over all tasks.
+"In-database connected component analysis", 2020). Edges are dealt in turn, so a node with very
+many of them is spread over all tasks.
 """
 
 from __future__ import annotations
@@ -61,7 +61,7 @@ def least_connected(ends: np.ndarray, nodes: int) -> np.ndarray:
 
 def _choose_leaders(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     return (
-        edges.repartition(tasks, "a", "b")
+        edges.repartition(tasks)
         .selectExpr("a", "b", f"xxhash64({seed}, a) AS hash_a", f"xxhash64({seed}, b) AS hash_b")
         .mapInArrow(_local_leaders, edges.schema)
         .groupBy(*columns(node="a"))
