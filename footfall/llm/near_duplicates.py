@@ -86,10 +86,9 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
     docs = distinct_documents(docs)
     schema = "doc_id bigint, n_shingles bigint, digest binary, registers binary"
     sketches = materialise(map_batches(docs, partial(_sketch, likeness), schema), "sketches")
-    copies = _copies(sketches)
-    originals = sketches.where("n_shingles > 0").join(
-        copies.selectExpr("a AS doc_id"), "doc_id", "left_anti"
-    )
+    originals = materialise(_originals(sketches), "originals")
+    copied = originals.where("copies > 1").selectExpr("digest", "doc_id AS b")
+    copies = sketches.join(copied, "digest").selectExpr("doc_id AS a", "b")
     circles = materialise(_circles(originals, likeness), "circles")
     members = materialise(_members(docs, sketches, circles, likeness), "members")
 
@@ -130,12 +129,11 @@ def _sketch(likeness: Likeness, batches: Batches) -> Batches:
         )
 
 
-def _copies(sketches: DataFrame) -> DataFrame:
-    """An edge from every document to the first one with the same set."""
-    filled = sketches.where("n_shingles > 0")
-    repeated = filled.groupBy("digest").agg(*columns(b="min(doc_id)", n="count(*)")).where("n > 1")
-    edges = filled.join(materialise(repeated, "repeated"), "digest").selectExpr("doc_id AS a", "b")
-    return edges.where("a <> b")
+def _originals(sketches: DataFrame) -> DataFrame:
+    """The first document of every set that is not empty, and how many ``copies`` have that set."""
+    alike = {name: f"first({name})" for name in ("n_shingles", "registers")}
+    first = columns(doc_id="min(doc_id)", copies="count(*)", **alike)
+    return sketches.where("n_shingles > 0").groupBy("digest").agg(*first)
 
 
 def _circles(originals: DataFrame, likeness: Likeness) -> DataFrame:
