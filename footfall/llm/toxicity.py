@@ -1,8 +1,9 @@
 """Toxicity by a subsequence-kernel support vector machine, trained on labelled sentences.
 
 A sentence is as toxic as its worst word, and a text as its worst sentence, so an insult is found
-however long the text around it. Words lose their case and any signs inside them, and the kernel
-of :mod:`footfall.llm.string_kernel` tolerates letters that were inserted or left out.
+however long the text around it. Words lose their case and any signs inside them, letters that are
+spaced out are also read as one word, and the kernel of :mod:`footfall.llm.string_kernel` tolerates
+letters that were inserted or left out.
 
 Labels may be given for sentences or for whole documents. Every sentence of a clean text is clean.
 In a toxic text, the sentences with the most telling words take the label, each standing for its
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.sql import columns
-from footfall.llm.arrays import owners, portions, reduce_lists, run_starts
+from footfall.llm.arrays import bounds_of, owners, portions, ranges, reduce_lists, run_starts
 from footfall.llm.documents import (
     CHUNK_BYTES,
     Batches,
@@ -37,6 +38,7 @@ THRESHOLD = 0.7
 
 _LOOKUP_BYTES = 16 * CHUNK_BYTES
 _STEM_LENGTHS = range(3, 9)
+_LEAST_SPACED_LETTERS = 3
 # A toxic sentence has a word that is this many times likelier in toxic texts, and whose log odds
 # are at least this share of the highest in its text.
 _LEAST_ODDS = 4.0
@@ -150,7 +152,26 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     plain = pc.replace_substring_regex(pc.utf8_lower(written.dictionary), r"[^\p{L}\p{N}]+", "")
     words = plain.dictionary_encode()
     numbers = words.indices.take(written.indices).to_numpy()
-    return words.dictionary, numbers, split.offsets.to_numpy()
+    return _with_spaced_words(words.dictionary, numbers, split.offsets.to_numpy())
+
+
+def _with_spaced_words(
+    words: pa.Array, numbers: np.ndarray, bounds: np.ndarray
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Put before each run of single letters in a text the word that they spell."""
+    is_letter = pc.and_(pc.equal(pc.utf8_length(words), 1), pc.utf8_is_alpha(words))
+    letters = np.flatnonzero(is_letter.to_numpy(zero_copy_only=False)[numbers])
+    text = np.searchsorted(bounds, letters, side="right")
+    firsts = run_starts(letters - np.arange(len(letters)), text)
+    sizes = np.diff(firsts, append=len(letters))
+    spells = sizes >= _LEAST_SPACED_LETTERS
+    if not spells.any():
+        return words, numbers, bounds
+    starts, sizes = letters[firsts[spells]], sizes[spells]
+    runs = pa.ListArray.from_arrays(bounds_of(sizes), words.take(numbers[ranges(starts, sizes)]))
+    extended = pa.concat_arrays([words, pc.binary_join(runs, "")]).dictionary_encode()
+    numbers = np.insert(numbers, starts, extended.indices[len(words) :].to_numpy())
+    return extended.dictionary, numbers, bounds + np.searchsorted(starts, bounds)
 
 
 def _worst_margins(machine: KernelMachine, texts: pa.Array) -> np.ndarray:

@@ -61,6 +61,18 @@ def test_disguised_insults(model, disguise):
     assert model.scores(pa.array([with_word(1, disguise)]))[0] >= THRESHOLD
 
 
+@pytest.mark.parametrize("spaced", ["n i t w i t", "B. L. O. C. K. H. E. A. D.", "n\ti\tt\tw\ti\tt"])
+def test_spaced_out_insults(model, spaced):
+    texts = [with_word(1, spaced), "", prose(2, 40), spaced, prose(3, 40)]
+    toxic = model.scores(pa.array(texts)) >= THRESHOLD
+    assert toxic.tolist() == [True, False, False, True, False]
+
+
+def test_harmless_letters_and_those_of_two_texts_spell_no_insult(model):
+    texts = [with_word(1, "n e i g h b o u r"), "a b c d é f", "x y", "1 2 3", "n i t", "w i t"]
+    assert model.scores(pa.array(texts)).max() < THRESHOLD
+
+
 def test_odd_rows_stay_and_one_insult_in_a_long_text_is_found(spark, model):
     docs = documents(spark, [*ODD_ROWS, (1, with_word(1, "nitwit", 50_000))])
     assert drop_toxic(docs, model).collect() == docs.collect()[:-1]
