@@ -3,7 +3,8 @@
 A window of every size that an item has slides over each document, one word at a step. Its
 fingerprint is looked up among those of the items, and the weighted Jaccard similarity of their
 shingles decides. Shingles weigh by their rarity among the items, so a template that many items
-share counts for little. Case and punctuation are ignored.
+share counts for little. Case and punctuation are ignored. A document that is shorter than an item
+is one window, so a copy that lacks the item's first or last words is found too.
 
 No similarity exceeds the share of a window's weight that occurs in any item of its size. Windows
 for which that share is too small are not fingerprinted, which saves most work and loses nothing.
@@ -69,10 +70,10 @@ def find_leaks(
     """One row for each row of ``docs`` and item (``item_id``, ``text``) that it holds.
 
     It gives the most similar window, the first among equals: its ``first_word`` from 0,
-    ``n_words``, Hamming ``distance`` and ``similarity``. Null and empty texts hold nothing, and
-    neither does one that is shorter than the item. An item without an id, or with fewer words than
-    a shingle, is no evidence and is skipped; a repeated item id counts once. Other columns are
-    ignored, and an empty table on either side gives no rows. No document is shuffled.
+    ``n_words``, Hamming ``distance`` and ``similarity``. Null and empty texts hold nothing. An item
+    without an id, or with fewer words than a shingle, is no evidence and is skipped; a repeated
+    item id counts once. Other columns are ignored, and an empty table on either side gives no rows.
+    No document is shuffled.
     """
     items = _weighted_shingles(benchmark, settings)
     parts = items.count() // settings.broadcast_shingles + 1
@@ -132,23 +133,23 @@ class _Items:
         fingerprints = _fingerprints(hashes, weights, firsts, self.sizes)
         self._index = HammingIndex(fingerprints, settings.radius)
 
-    def matches(self, texts: HashLists) -> Iterator[tuple[int, int, int, float]]:
-        """Every verified window: its first shingle, the item, their distance and similarity."""
+    def matches(self, texts: HashLists) -> Iterator[tuple[int, int, int, int, float]]:
+        """Every verified window: its start and end, the item, their distance and similarity."""
         numbers = self._known.get_indexer(texts.hashes)
         weights = self._weights[numbers]
-        for size, starts in self._promising_windows(texts, numbers, weights):
-            windows = _fingerprints(texts.hashes, weights, starts, np.full(len(starts), size))
+        for size, starts, ends in self._promising_windows(texts, numbers, weights):
+            windows = _fingerprints(texts.hashes, weights, starts, ends - starts)
             for window, item, distance in self._index.search(windows):
                 if self.sizes[item] == size:
-                    start = starts[window]
-                    similarity = self._similarity(numbers[start : start + size], item)
+                    start, end = starts[window], ends[window]
+                    similarity = self._similarity(numbers[start:end], item)
                     if similarity >= self.settings.threshold:
-                        yield start, item, distance, similarity
+                        yield start, end, item, distance, similarity
 
     def _promising_windows(
         self, texts: HashLists, numbers: np.ndarray, weights: np.ndarray
-    ) -> Iterator[tuple[int, np.ndarray]]:
-        """For each size, the starts of all windows that could reach the threshold."""
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each item size, the starts and ends of the windows that may reach the threshold."""
         hits = np.flatnonzero(numbers >= 0)
         firsts = self._sizes_using.bounds[numbers[hits]]
         uses = self._sizes_using.bounds[numbers[hits] + 1] - firsts
@@ -157,14 +158,17 @@ class _Items:
         for size in np.unique(sizes):
             own = hits[sizes == size]
             text = np.searchsorted(texts.bounds, own, side="right") - 1
+            begins, stops = texts.bounds[text], texts.bounds[text + 1]
+            widths = np.minimum(size, stops - begins)
             # Each window is listed under the first hit in it.
             after_previous = np.append(0, own[:-1] + 1)
-            lowest = np.maximum.reduce([own - size + 1, after_previous, texts.bounds[text]])
-            counts = np.maximum(np.minimum(own, texts.bounds[text + 1] - size) + 1 - lowest, 0)
+            lowest = np.maximum.reduce([own - widths + 1, after_previous, begins])
+            counts = np.maximum(np.minimum(own, stops - widths) + 1 - lowest, 0)
             starts, own_weight = ranges(lowest, counts), bounds_of(weights[own])
-            shared = own_weight[np.searchsorted(own, starts + size)] - own_weight[owners(counts)]
-            share = shared / (all_weight[starts + size] - all_weight[starts])
-            yield size, starts[share >= self.settings.threshold]
+            ends = starts + np.repeat(widths, counts)
+            shared = own_weight[np.searchsorted(own, ends)] - own_weight[owners(counts)]
+            promising = shared / (all_weight[ends] - all_weight[starts]) >= self.settings.threshold
+            yield size, starts[promising], ends[promising]
 
     def _similarity(self, window: np.ndarray, item: int) -> float:
         common = Counter(window.tolist()) & Counter(self._contents[item].tolist())
@@ -191,14 +195,14 @@ def _scan(index: Broadcast, batches: Batches) -> Batches:
     width = items.settings.shingle_words
     for doc_ids, texts in chunks(batches):
         found, best = shingles(folded_words(texts), width), {}
-        for start, item, distance, similarity in items.matches(found):
+        for start, end, item, distance, similarity in items.matches(found):
             text = np.searchsorted(found.bounds, start, side="right") - 1
             if (text, item) not in best or similarity > best[text, item]["similarity"]:
                 best[text, item] = {
                     "doc_id": doc_ids[text].as_py(),
                     "item_id": items.ids[item],
                     "first_word": start - found.bounds[text],
-                    "n_words": items.sizes[item] + width - 1,
+                    "n_words": end - start + width - 1,
                     "distance": distance,
                     "similarity": similarity,
                 }

@@ -33,8 +33,11 @@ ROWS = [
     (7, " ".join(ITEMS[4].split()[24:])),
     (8, ITEMS[15]),
     (8, ITEMS[15]),
+    (9, " ".join(ITEMS[7].split()[:-1])),
+    (10, " ".join(ITEMS[7].split()[4:-4])),
     *ODD_ROWS,
 ]
+LEAKING = {1, 2, 3, 8, 9, 10}
 
 
 def benchmark(spark, items):
@@ -54,7 +57,8 @@ def brute_force():
     for doc_id, text in ROWS:
         own = shingles(text)
         for item_id, bag in bags.items():
-            size, hits = bag.total(), [at for at, shingle in enumerate(own) if shingle in bag]
+            size = min(bag.total(), len(own))
+            hits = [at for at, shingle in enumerate(own) if shingle in bag]
             starts = {at - back for at in hits for back in range(size)}
             windows = {at: Counter(own[at : at + size]) for at in starts}
             fits = [
@@ -84,15 +88,15 @@ def test_leaks_equal_brute_force(spark, settings):
     leaks = find_leaks(documents(spark, ROWS), items, settings).drop("distance")
     found = sorted(map(tuple, leaks.collect()))
     assert found == sorted(brute_force())
-    assert {row[:2] for row in found} >= {(1, 0), (2, 3), (2, 30), (3, 9), (8, 15)}
-    assert {row[0] for row in found} == {1, 2, 3, 8}
+    assert {row[:2] for row in found} >= {(1, 0), (2, 3), (2, 30), (3, 9), (8, 15), (9, 7)}
+    assert {row[0] for row in found} == LEAKING
     assert "Exchange" not in physical_plan(leaks)
 
 
 def test_clean_rows_stay_as_they_are(spark):
     docs = documents(spark, ROWS)
     kept = drop_leaks(docs, benchmark(spark, ITEMS.items())).collect()
-    assert Counter(kept) == Counter(row for row in docs.collect() if row.doc_id not in (1, 2, 3, 8))
+    assert Counter(kept) == Counter(row for row in docs.collect() if row.doc_id not in LEAKING)
 
 
 def test_empty_tables(spark):
