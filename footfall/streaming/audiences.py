@@ -5,23 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from footfall.functions.events import IS_ADD, IS_PURCHASE
-from footfall.functions.sql import columns, record
+from footfall.functions.events import IS_PURCHASE
 from footfall.functions.times import MINUTE
 from footfall.model import DETECTION_SCHEMA, POSITION, POSITION_SCHEMA
 from footfall.operators.audiences import STANDARD_RULES, Rule
 from footfall.operators.journeys import FOLLOW_UP_SECONDS, high_intent
 from footfall.operators.sessions import RISK_VIEWS
 from footfall.streaming.clock import EVENT_TIME, Clock
-from footfall.streaming.intake import (
-    accepted_events,
-    journal_events,
-    journal_messages,
-    timely_events,
-)
+from footfall.streaming.intake import divert_late_messages, journal_events, journal_messages
 from footfall.streaming.job import StreamJob
+from footfall.streaming.journal import Release
 from footfall.streaming.sessions import (
     EVENTS_AS_ARRIVED,
     EVENTS_AS_HAPPENED,
@@ -80,28 +74,19 @@ def cart_reminders(
 ) -> None:
     """From messages, append to ``reminders`` each cart addition that no purchase answers in time.
 
-    A stream-stream join would pair all of a busy user's additions and purchases in one task.
-    Here each addition waits under a key of its own, in a window that starts with its step and
-    reaches past its horizon. Of a user's purchases in that window, two can answer whatever any
-    could: the last one within the first step, and the first one after it.
+    Additions are judged a step at a time, once every topic partition has passed their horizon, so
+    a lagging payment topic reminds no buyer. A message whose step is already judged goes to the
+    ``late`` output. A stream-stream join would instead follow the fastest partition, and pair all
+    of a busy user's additions and purchases in one task.
     """
-    length = horizon_seconds + step_seconds
-    events = timely_events(job, accepted_events(job), clock).where(f"{IS_ADD} OR {IS_PURCHASE}")
-    message = record(**{name: name for name in (*POSITION, "product")}, micros="unix_micros(ts)")
-    waiting = (
-        job.clocked(events, clock, length)
-        .select("*", F.window("ts", f"{length} seconds", f"{step_seconds} seconds"))
-        .selectExpr("*", f"ts < window.start + INTERVAL {step_seconds} SECONDS AS in_first_step")
-        .where(f"in_first_step OR {IS_PURCHASE}")
-        .selectExpr("*", f"if({IS_ADD}, {message}, NULL) AS addition")
-        .groupBy("window", "user_id", "event_type", "in_first_step", "addition")
-        .agg(*columns(deliveries="count(*)", earliest="min(ts)", latest="max(ts)"))
-    )
-
-    def unanswered(due: DataFrame) -> DataFrame:
-        steps = due.selectExpr("*", "addition.*", "if(in_first_step, latest, earliest) AS ts")
+    journal_messages(job, clock)
+    punctual, sink = divert_late_messages(job), job.output(REMINDERS, _REMINDER_SCHEMA)
+
+    def take(release: Release) -> None:
+        steps = punctual(release)
+        if release.upcoming is not None:
+            steps = steps.unionByName(release.upcoming.where(IS_PURCHASE))
         adds = high_intent(steps, horizon_seconds, identity=POSITION)
-        delivered = adds.selectExpr("*", "explode(sequence(1, deliveries))")
-        return delivered.select(*POSITION, "user_id", "ts", "product")
+        sink.write(adds.select(*POSITION, "user_id", "ts", "product"), release.number)
 
-    job.publish(REMINDERS, waiting, job.output(REMINDERS, _REMINDER_SCHEMA), unanswered)
+    job.journal.add_reader(REMINDERS, clock, take, step_seconds, horizon_seconds)

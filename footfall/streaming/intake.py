@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from footfall.model import REJECT_SCHEMA
 from footfall.operators import wire
 from footfall.operators.events import usable
 from footfall.sources.sinks import Prepared, Sink
-from footfall.streaming.clock import Clock
+from footfall.streaming.clock import ARRIVAL_TIME, Clock
 from footfall.streaming.execution import Transform
 from footfall.streaming.job import StreamJob
+from footfall.streaming.journal import Release
 
+LATE = "late"
 QUARANTINE = "quarantine"
 SET_ASIDE = "set-aside"
 
@@ -45,11 +49,32 @@ def accepted_events(job: StreamJob) -> DataFrame:
     return wire.accepted(wire.parse_events(job.input))
 
 
-def journal_messages(job: StreamJob) -> None:
-    """Decode each message once into the job's journal, and keep the rejects in ``quarantine``."""
+def journal_messages(job: StreamJob, clock: Clock = ARRIVAL_TIME) -> None:
+    """Decode each message once into the job's journal, and keep the rejects in ``quarantine``.
+
+    Events beyond the clock's drift are set aside.
+    """
     quarantine = Prepared(job.output(QUARANTINE, REJECT_SCHEMA), wire.rejected)
     parsed = wire.keep_rejected_payloads(wire.parse_events(job.input))
-    job.keep_journal(parsed, "reject_reason IS NULL", {"reject_reason IS NOT NULL": quarantine})
+    counts, diversions = "reject_reason IS NULL", {"reject_reason IS NOT NULL": quarantine}
+    if clock.drift_seconds:
+        aside = job.output(SET_ASIDE, wire.accepted(parsed).schema.toDDL())
+        diversions[f"{counts} AND NOT {clock.is_timely}"] = Prepared(aside, wire.accepted)
+        counts = f"{counts} AND {clock.is_timely}"
+    job.keep_journal(parsed, counts, diversions)
+
+
+def divert_late_messages(job: StreamJob) -> Callable[[Release], DataFrame]:
+    """A function that returns a release's punctual messages and writes the others to ``late``."""
+    events = wire.accepted(job.journal.table.read_loads([])).drop("load")
+    late = job.output(LATE, events.schema.toDDL())
+
+    def punctual(release: Release) -> DataFrame:
+        if release.may_have_late_rows:
+            late.write(wire.accepted(release.rows.where("late")).drop("late"), release.number)
+        return release.rows.where("NOT late").drop("late")
+
+    return punctual
 
 
 def journal_events(job: StreamJob, clock: Clock) -> None:

@@ -31,17 +31,22 @@ from footfall.streaming.progress import NEVER, Load, Progress
 
 @dataclass(frozen=True)
 class Release:
-    """Rows whose time has come. After a failure the same ``number`` brings the same rows again."""
+    """Rows whose time has come. After a failure the same ``number`` brings the same rows again.
+
+    A reader with foresight also sees the ``upcoming`` rows, which later releases will bring.
+    """
 
     number: int
     rows: DataFrame
     may_have_late_rows: bool
+    upcoming: DataFrame | None
 
 
 @dataclass(frozen=True)
 class _Reader:
     clock: Clock
     step: int
+    foresight: int
     take: Callable[[Release], None]
 
     @property
@@ -50,7 +55,8 @@ class _Reader:
 
     def mark(self, frontier: float, newest: int) -> int:
         """The end of the last complete step, but of none after the one with the newest row."""
-        complete = max(min(frontier - self.drift, newest + self.drift + self.step), NEVER)
+        known = frontier - self.drift - self.foresight
+        complete = max(min(known, newest + self.drift + self.step), NEVER)
         return complete - complete % self.step
 
 
@@ -79,10 +85,19 @@ class Journal:
         self._load_progress()
 
     def add_reader(
-        self, name: str, clock: Clock, take: Callable[[Release], None], window_seconds: int = 0
+        self,
+        name: str,
+        clock: Clock,
+        take: Callable[[Release], None],
+        window_seconds: int = 0,
+        foresight_seconds: int = 0,
     ) -> None:
-        """Give ``take`` the rows in the order of ``clock``, a window's rows all in one release."""
-        self._readers[name] = _Reader(clock, window_seconds * MICROS or 1, take)
+        """Give ``take`` the rows in the order of ``clock``, a window's rows all in one release.
+
+        A row is held back until the ``foresight_seconds`` after it are complete as well.
+        """
+        step, foresight = window_seconds * MICROS or 1, foresight_seconds * MICROS
+        self._readers[name] = _Reader(clock, step, foresight, take)
 
     def resume(self, following: bool) -> None:
         """Complete a release that a failure cut short. A ``following`` job has no end in sight."""
@@ -190,13 +205,24 @@ class Journal:
             return
         reader, before = self._readers[name], self.progress.marks.get(name, NEVER)
         rows = (
-            self.table.read_loads([load.number for load in loads])
-            .where(f"({self._counts}) AND unix_micros({reader.clock.column}) < {mark}")
+            self._rows_before(mark, reader, loads)
             .selectExpr("*", f"unix_micros({reader.clock.column}) < {before} AS late")
             .where(f"NOT late OR load > {self.progress.released_load}")
             .drop("load")
         )
-        reader.take(Release(self.progress.releases, rows, bool(self._loads_due(name, before))))
+        may_be_late = bool(self._loads_due(name, before))
+        upcoming = self._upcoming(mark, reader) if reader.foresight else None
+        reader.take(Release(self.progress.releases, rows, may_be_late, upcoming))
+
+    def _upcoming(self, mark: int, reader: _Reader) -> DataFrame:
+        end = mark + reader.foresight
+        loads = [load for load in self.progress.waiting if load.earliest - reader.drift < end]
+        rows = self._rows_before(end, reader, loads)
+        return rows.where(f"unix_micros({reader.clock.column}) >= {mark}").drop("load")
+
+    def _rows_before(self, end: int, reader: _Reader, loads: list[Load]) -> DataFrame:
+        stored = self.table.read_loads([load.number for load in loads])
+        return stored.where(f"({self._counts}) AND unix_micros({reader.clock.column}) < {end}")
 
     def _load_progress(self) -> None:
         self.progress, self._record_no = Progress(), 0

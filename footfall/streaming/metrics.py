@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.sql import columns
 from footfall.functions.times import HOUR, MINUTE
-from footfall.operators import campaigns, wire
+from footfall.operators import campaigns
 from footfall.operators.events import product_views, usable
 from footfall.operators.metrics import (
     TOP_SIZE,
@@ -21,12 +21,11 @@ from footfall.plans.ranking import top_per_group
 from footfall.sources.sinks import Sink
 from footfall.streaming.clock import ARRIVAL_TIME, EVENT_TIME, PROCESSING_TIME, Clock
 from footfall.streaming.execution import Transform
-from footfall.streaming.intake import accepted_events, timely_events
+from footfall.streaming.intake import accepted_events, divert_late_messages, timely_events
 from footfall.streaming.job import StreamJob
 from footfall.streaming.journal import Release
 
 METRICS = "metrics"
-LATE = "late"
 TRENDING = "trending"
 SCOREBOARD = "scoreboard"
 
@@ -42,13 +41,10 @@ def publish_arrival_windows(job: StreamJob, seconds: int, sink: Sink, render: Tr
 
     A message whose window is already published goes to the ``late`` output instead.
     """
-    events = wire.accepted(job.journal.table.read_loads([])).drop("load")
-    late = job.output(LATE, events.schema.toDDL())
+    punctual = divert_late_messages(job)
 
     def take(release: Release) -> None:
-        if release.may_have_late_rows:
-            late.write(wire.accepted(release.rows.where("late")).drop("late"), release.number)
-        records = window_metrics(release.rows.where("NOT late"), seconds, time="arrived_at")
+        records = window_metrics(punctual(release), seconds, time="arrived_at")
         sink.write(render(records), release.number)
 
     job.journal.add_reader(METRICS, ARRIVAL_TIME, take, seconds)

@@ -1,4 +1,4 @@
-"""Jobs on the arrival clock lose no message, however unevenly their partitions advance."""
+"""Jobs with a journal lose no message, however unevenly their partitions advance."""
 
 import json
 import os
@@ -14,8 +14,9 @@ from footfall.operators.render import result_feed
 from footfall.sources.sinks import Tee
 from footfall.sources.streams import FolderSource, Pace
 from footfall.streaming import dashboard
+from footfall.streaming.audiences import REMINDERS, cart_reminders
+from footfall.streaming.intake import LATE
 from footfall.streaming.job import StreamJob, follow
-from footfall.streaming.metrics import LATE
 from footfall.streaming.progress import Load, Progress
 from tests.builders import at, event_rows, payload_of, write_table
 from tests.compare import assert_matches_sql, assert_rows
@@ -110,6 +111,22 @@ def test_a_straggler_joins_the_current_session_and_the_late_output(topics):
     assert_rows(job.read(LATE).select("event_type", "arrived_at"), [("PURCHASE", at(14))])
 
 
+def test_a_payment_topic_that_lags_by_hours_reminds_no_buyer(topics):
+    topics.send(PAYMENT_TOPIC, eve="P5@0")
+    topics.send(USER_TOPIC, ann="A@299", bob="A@299", cy="A@2000", dan="I@20000")
+    topics.job(cart_reminders, idle_seconds=600).catch_up()
+    topics.send(PAYMENT_TOPIC, ann="P5@2099", bob="P5@2100", eve="P5@2710")
+    job = topics.job(cart_reminders, idle_seconds=600)
+    job.catch_up()
+    assert_rows(job.read(REMINDERS).select("user_id"), [("bob",)])
+
+    topics.send(USER_TOPIC, fay="A@10")
+    job = topics.job(cart_reminders)
+    job.finish()
+    assert_rows(job.read(REMINDERS).select("user_id"), [("bob",), ("cy",)])
+    assert_rows(job.read(LATE).select("user_id"), [("fay",)])
+
+
 def test_unevenly_advancing_partitions_equal_one_batch(topics, odd_shop):
     partitions, chance = defaultdict(list), random.Random(5)
     messages = odd_shop.rows["user_messages"] + odd_shop.rows["payment_messages"]
