@@ -35,6 +35,7 @@ from footfall.llm.documents import (
     map_batches,
     text_slices,
 )
+from footfall.llm.sieve import sift
 from footfall.llm.words import SHINGLE_WORDS, HashLists, as_sets, shingles, spaced_words
 from footfall.plans.components import connected_components
 from footfall.plans.lineage import materialise
@@ -93,9 +94,11 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
     members = materialise(_members(docs, sketches, circles, likeness), "members")
 
     components = connected_components(copies.union(_links(_star_tiles(circles), members, likeness)))
-    rest = _outsider_tiles(circles.where("tiles > 1"), components, likeness)
+    large = circles.where("tiles > 1")
+    rest = _outsider_tiles(large, components, likeness)
     if rest is not None:
-        components = connected_components(_links(rest, members, likeness).union(components))
+        further = _links(rest, sift(members, large), likeness)
+        components = connected_components(further.union(components))
 
     names = components.groupBy("component").agg(*columns(least="min(node)"))
     named = components.join(materialise(names, "names"), "component")
@@ -171,9 +174,10 @@ def _members(
                 sets = likeness.sets(batch["text"][rows])
                 yield batch[rows].set_column(1, "hashes", binaries(sets.hashes, sets.bounds))
 
-    involved = sketches.select("doc_id", "registers").join(circles, "doc_id", "left_semi")
+    registers = sift(sketches.select("doc_id", "registers"), circles)
+    involved = registers.join(circles, "doc_id", "left_semi")
     schema = "doc_id bigint, hashes binary, registers binary"
-    return map_batches(docs.join(involved, "doc_id"), add_sets, schema)
+    return map_batches(sift(docs, circles).join(involved, "doc_id"), add_sets, schema)
 
 
 def _star_tiles(circles: DataFrame) -> DataFrame:
