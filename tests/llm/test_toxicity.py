@@ -61,7 +61,9 @@ def test_disguised_insults(model, disguise):
     assert model.scores(pa.array([with_word(1, disguise)]))[0] >= THRESHOLD
 
 
-@pytest.mark.parametrize("spaced", ["n i t w i t", "B. L. O. C. K. H. E. A. D.", "n\ti\tt\tw\ti\tt"])
+@pytest.mark.parametrize(
+    "spaced", ["n i t w i t", "B. L. O. C. K. H. E. A. D.", "n\ti\tt\tw\ti\tt"]
+)
 def test_spaced_out_insults(model, spaced):
     texts = [with_word(1, spaced), "", prose(2, 40), spaced, prose(3, 40)]
     toxic = model.scores(pa.array(texts)) >= THRESHOLD
