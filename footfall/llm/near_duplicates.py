@@ -110,12 +110,17 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """The first document of every group, with all its columns; of a repeated id, one row."""
-    kept = near_duplicate_groups(docs, likeness).where("kept").select("doc_id")
+    """The first document of every group, with all its columns; of a repeated id, one row.
+
+    Rows without an id go. The ids to drop are stored first, so that Spark knows their size and
+    shuffles no text to remove them while they are few enough to broadcast.
+    """
+    later = near_duplicate_groups(docs, likeness).where("NOT kept").select("doc_id")
+    later, docs = materialise(later, "duplicates"), docs.where("doc_id IS NOT NULL")
     if has_repeated_ids(docs):
         chosen = columns(row="max_by(struct(*), coalesce(string(text), ''))")
         docs = docs.groupBy("doc_id").agg(*chosen).select("row.*")
-    return docs.join(kept, docs["doc_id"] == kept["doc_id"], "left_semi")
+    return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
 
 
 def _sketch(likeness: Likeness, batches: Batches) -> Batches:
