@@ -16,53 +16,67 @@ from footfall.functions.events import (
     IS_PRODUCT_VIEW,
 )
 from footfall.functions.numbers import conversion_pct
-from footfall.functions.sql import columns, literal, record
+from footfall.functions.sql import columns, literal
 from footfall.functions.times import MICROS
 from footfall.operators.audience_reports import audience_sizes
-from footfall.plans.intervals import disjoint_spans, join_spans
+from footfall.plans.intervals import disjoint_spans, join_spans, label_by_spans
 
 BASELINE = "BASELINE"
 
+_EXTENT = {"first_ts": "min(ts)", "last_ts": "max(ts)"}
+
 
 def with_campaign(rows: DataFrame, periods: DataFrame, time: str = "ts") -> DataFrame:
     """One row per row, stored or streaming, and ``campaign`` that ran at its ``time``."""
     return join_spans(rows, time, disjoint_spans(periods, "campaign"))
 
 
-def run_times(events: DataFrame, periods: DataFrame) -> DataFrame:
-    """Every campaign's ``run_seconds`` between the first event and a second past the last."""
-    extent = record(start="unix_micros(min(ts))", end=f"unix_micros(max(ts)) + {MICROS}")
-    overlap = "least(span_end, seen.end) - greatest(span_start, seen.start)"
-    lengths = (
+def _with_campaign_or_none(events: DataFrame, periods: DataFrame) -> DataFrame:
+    """As :func:`with_campaign`, but no event is lost, so the same scan gives their extent."""
+    return label_by_spans(events, "ts", disjoint_spans(periods, "campaign"), "campaign")
+
+
+def _with_run_seconds(observed: DataFrame, periods: DataFrame) -> DataFrame:
+    """Every campaign, with its ``run_seconds`` between the first event and a second past the last.
+
+    ``observed`` has at most a row per campaign and one for none, with ``first_ts`` and ``last_ts``.
+    """
+    campaigns = (
         disjoint_spans(periods, "campaign")
-        .withColumn("seen", events.selectExpr(extent).scalar())
-        .selectExpr("campaign", f"if(seen.start IS NULL, 0, greatest({overlap}, 0)) AS micros")
+        .selectExpr("campaign", "struct(span_start, span_end) AS span")
+        .unionByName(periods.select("campaign"), allowMissingColumns=True)
+        .groupBy("campaign")
+        .agg(*columns(spans="collect_list(span)"))
+    )
+    extent = columns(
+        seen_start="unix_micros(min(first_ts) OVER ())",
+        seen_end=f"unix_micros(max(last_ts) OVER ()) + {MICROS}",
     )
+    overlap = "greatest(least(span.span_end, seen_end) - greatest(span.span_start, seen_start), 0)"
+    micros = f"if(seen_start IS NULL, 0, aggregate(spans, 0L, (total, span) -> total + {overlap}))"
     return (
-        lengths.unionByName(periods.selectExpr("campaign", "0L AS micros"))
-        .groupBy("campaign")
-        .agg(*columns(run_seconds=f"sum(micros) / {MICROS}d"))
+        observed.join(campaigns, "campaign", "full")
+        .select("*", *extent)
+        .where("campaign IS NOT NULL")
+        .selectExpr("*", f"{micros} / {MICROS}d AS run_seconds")
     )
 
 
 def compare_campaigns(events: DataFrame, periods: DataFrame) -> DataFrame:
     """Events, users, event rate and conversion of every campaign, even one without events."""
+    users = "count(DISTINCT if(campaign IS NULL, NULL, user_id))"
     observed = (
-        with_campaign(events, periods)
+        _with_campaign_or_none(events, periods)
         .groupBy("campaign")
-        .agg(*columns(events="count(*)", users="count(DISTINCT user_id)", **CHECKOUT_COUNTS))
+        .agg(*columns(events="count(*)", users=users, **CHECKOUT_COUNTS, **_EXTENT))
     )
-    return (
-        run_times(events, periods)
-        .join(observed, "campaign", "left")
-        .selectExpr(
-            "campaign",
-            "coalesce(events, 0) AS total_events",
-            "coalesce(users, 0) AS active_users",
-            "run_seconds",
-            "coalesce(try_divide(events, run_seconds), 0d) AS events_per_second",
-            f"{conversion_pct()} AS conversion_pct",
-        )
+    return _with_run_seconds(observed, periods).selectExpr(
+        "campaign",
+        "coalesce(events, 0) AS total_events",
+        "coalesce(users, 0) AS active_users",
+        "run_seconds",
+        "coalesce(try_divide(events, run_seconds), 0d) AS events_per_second",
+        f"{conversion_pct()} AS conversion_pct",
     )
 
 
@@ -79,11 +93,14 @@ def campaign_lift(
         orders=f"count({FINITE_ORDER_VALUE})",
         revenue=f"sum({FINITE_ORDER_VALUE})",
         **CHECKOUT_COUNTS,
+        **_EXTENT,
     )
     featured = "sum(if(array_contains(featured_categories, category), views, 0))"
     measures = columns(
+        events="sum(events)",
+        first_ts="min(first_ts)",
+        last_ts="max(last_ts)",
         conversion="try_divide(sum(purchases), sum(cart_adds))",
-        traffic="try_divide(coalesce(sum(events), 0), max(run_seconds))",
         value="try_divide(sum(revenue), sum(orders))",
         featured_share=f"try_divide({featured}, sum(views))",
     )
@@ -93,14 +110,17 @@ def campaign_lift(
         ordinary = f"max(if(campaign = {literal(baseline)}, {measure}, NULL)) OVER ()"
         return f"try_divide({measure}, {ordinary}) AS {measure}_lift"
 
-    observed = (
-        with_campaign(events, periods)
+    measured = (
+        _with_campaign_or_none(events, periods)
         .groupBy("campaign", "category")
         .agg(*counts)
-        .join(run_times(events, periods), "campaign", "right")
         .join(plans.select("campaign", "featured_categories"), "campaign", "left")
         .groupBy("campaign")
         .agg(*measures)
+    )
+    observed = (
+        _with_run_seconds(measured, periods)
+        .selectExpr("*", "try_divide(coalesce(events, 0), run_seconds) AS traffic")
         .selectExpr("campaign", *map(lift, ("conversion", "traffic", "value")), "featured_share")
     )
     return plans.join(observed, "campaign", "left").select(

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from typing import Literal
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from footfall.functions.sql import columns
 from footfall.functions.times import DAY, MICROS
@@ -45,6 +48,22 @@ def join_spans(rows: DataFrame, time: str, spans: DataFrame) -> DataFrame:
     a row looks up its one bucket of each width in use. So even an endless span needs no
     nested loop.
     """
+    return _probe(rows, time, spans, "inner").where("_inside").drop("_inside")
+
+
+def label_by_spans(rows: DataFrame, time: str, spans: DataFrame, key: str) -> DataFrame:
+    """The rows of :func:`join_spans`, and further copies with a null ``key``, so that none is lost.
+
+    The number of those copies is not defined. They serve for extremes over all rows.
+    """
+    probed = _probe(rows, time, spans, "left")
+    return probed.withColumn(key, F.expr(f"if(_inside, {key}, NULL)")).drop("_inside")
+
+
+def _probe(
+    rows: DataFrame, time: str, spans: DataFrame, how: Literal["inner", "left"]
+) -> DataFrame:
+    """Each row beside the spans of its buckets, and whether it lies ``_inside`` them."""
     fitting = " ".join(
         f"WHEN (span_end - span_start) div {width} < {_MOST_BUCKETS} THEN {width}"
         for width in _WIDTHS
@@ -57,7 +76,7 @@ def join_spans(rows: DataFrame, time: str, spans: DataFrame) -> DataFrame:
     lookups = ", ".join(f"{width}L, {micros} div {width}" for width in sorted(widths))
     probes = rows.selectExpr("*", f"stack({len(widths)}, {lookups}) AS (_width, _bucket)")
     return (
-        join_lookup(probes, listed, ["_width", "_bucket"])
-        .where(f"span_start <= {micros} AND {micros} < span_end")
+        join_lookup(probes, listed, ["_width", "_bucket"], how)
+        .selectExpr("*", f"span_start <= {micros} AND {micros} < span_end AS _inside")
         .drop("_width", "_bucket", "span_start", "span_end")
     )

@@ -58,6 +58,11 @@ def test_window_metrics_scan_and_tally_once(spark, odd_shop):
     assert final_plan.count("FileScan") == 1 and "ReusedExchange" in final_plan
 
 
+@pytest.mark.parametrize("name", ["compare_campaigns", "campaign_lift"])
+def test_campaigns_are_counted_and_timed_in_one_scan(plan_of, name):
+    assert plan_of(name).count("shop_events.parquet") == 1
+
+
 def test_a_message_is_decoded_once(plan_of):
     assert plan_of("ingest_quality").count("from_json") == 1
 
