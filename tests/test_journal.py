@@ -127,9 +127,9 @@ def test_a_payment_topic_that_lags_by_hours_reminds_no_buyer(topics):
     assert_rows(job.read(LATE).select("user_id"), [("fay",)])
 
 
-def test_unevenly_advancing_partitions_equal_one_batch(topics, odd_shop):
+def receive_unevenly(topics, messages):
+    """Deliver each partition in four files at moments of its own; returns the number of files."""
     partitions, chance = defaultdict(list), random.Random(5)
-    messages = odd_shop.rows["user_messages"] + odd_shop.rows["payment_messages"]
     for row in sorted(messages, key=lambda row: row["arrived_at"]):
         partitions[row["topic"], row["partition_no"]].append(row)
     files = []
@@ -139,11 +139,32 @@ def test_unevenly_advancing_partitions_equal_one_batch(topics, odd_shop):
         files += [(when, rows[start:end]) for when, start, end in zip(times, cuts, cuts[1:])]
     for _, rows in sorted(files, key=lambda file: file[0]):
         topics.receive(rows)
-    job = topics.job(batch_limit=len(files) // 5, idle_seconds=0)
+    return len(files)
+
+
+def finished_feed(job):
     job.finish()
+    return result_feed(job.read(METRICS_TOPIC), job.read(AUDIENCE_TOPIC))
+
+
+def test_unevenly_advancing_partitions_equal_one_batch(topics, odd_shop):
+    messages = odd_shop.rows["user_messages"] + odd_shop.rows["payment_messages"]
+    job = topics.job(batch_limit=receive_unevenly(topics, messages) // 5, idle_seconds=0)
+    assert_matches_sql(finished_feed(job), "dashboard_job", odd_shop.folder)
+    assert job.journal.progress.releases > 1
+
+
+def test_twelve_uneven_partitions_equal_one_batch(spark, tmp_path, odd_shop):
+    messages = [
+        row | {"partition_no": 2 * row["partition_no"] + row["offset_no"] % 2}
+        for row in odd_shop.rows["user_messages"] + odd_shop.rows["payment_messages"]
+    ]
+    assert len({(row["topic"], row["partition_no"]) for row in messages}) == 12
+    whole, cut = Topics(spark, tmp_path / "whole"), Topics(spark, tmp_path / "cut")
+    receive_unevenly(whole, messages)
+    job = cut.job(batch_limit=receive_unevenly(cut, messages) // 6, idle_seconds=0)
+    assert_rows(finished_feed(job), list(map(tuple, finished_feed(whole.job()).collect())))
     assert job.journal.progress.releases > 1
-    feed = result_feed(job.read(METRICS_TOPIC), job.read(AUDIENCE_TOPIC))
-    assert_matches_sql(feed, "dashboard_job", odd_shop.folder)
 
 
 def test_one_run_drains_a_backlog_and_publishes_a_last_logout_on_a_quiet_source(topics):
