@@ -16,8 +16,12 @@ def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     Unlike a cache, the table gives the optimizer a true size to choose joins by. It also lets
     Spark split a skewed join with it, which it does not do directly above an aggregate.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, purpose)
-    with temporary_settings(spark, _RELEASE_SHUFFLES):
+    path = new_folder(rows.sparkSession, purpose)
+    write_once(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def write_once(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` as a new Parquet table, and free the disk that their shuffles took."""
+    with temporary_settings(rows.sparkSession, _RELEASE_SHUFFLES):
         rows.write.parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
