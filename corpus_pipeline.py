@@ -3,10 +3,15 @@
 Toxic documents go, then all but one of each group of near duplicates, then those that hold a
 benchmark item. Personal data in the rest is masked, and they are cut into sequences. Every stage
 but the last returns the columns that it was given; each operator states what odd rows become.
+
+As a script, it keeps each stage's result in a folder of your choice and resumes there.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +22,9 @@ from footfall.llm.pii import fit_span_model, mask_personal_data
 from footfall.llm.queries import SEQUENCE_END_ID, TOKENIZER_FILE, read_corpus_table
 from footfall.llm.tokenizer import Vocabulary
 from footfall.llm.toxicity import drop_toxic, fit_toxicity
-from footfall.plans.lineage import materialise
+from footfall.plans.lineage import write_once
+from footfall.runtime import build_session, new_folder
+from footfall.sources.folders import Folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +65,52 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``; each result is stored as Parquet and read by the next."""
-    docs = read_corpus_table(spark, sf_dir)
+    """Apply all stages to ``documents`` in a new working folder, and return the sequences."""
+    *_, sequences = run_stages(spark, sf_dir, new_folder(spark, "corpus")).values()
+    return sequences
+
+
+def run_stages(spark: SparkSession, sf_dir: str, folder: str) -> dict[str, DataFrame]:
+    """Every stage's result by name. Each is stored as Parquet in ``folder`` and read by the next.
+
+    A result appears whole or not at all, and one that is there is not computed again, so the same
+    call goes on after a failure. A folder that was begun for another ``sf_dir`` is refused. Changes
+    to the tables themselves are not noticed: take a new folder for them.
+    """
+    home = Folder(spark, folder)
+    _claim(home, sf_dir.rstrip("/"))
+    docs, results = read_corpus_table(spark, sf_dir), {}
     for name, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir), name)
-    return docs
+        stored = home / name
+        if not stored.exists():
+            staged = home.staging()
+            write_once(stage(spark, docs, sf_dir), staged.path)
+            staged.publish_as(stored)
+        docs = results[name] = spark.read.parquet(stored.path)
+    return results
+
+
+def _claim(home: Folder, source: str) -> None:
+    note = home / "_source"
+    if not note.exists():
+        staged = home.staging()
+        staged.write_text(source)
+        staged.publish_as(note)
+    if (earlier := note.read_text()) != source:
+        raise ValueError(f"{home.path} holds the results for {earlier}, not for {source}")
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage left."""
+    parser = ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("--data", required=True, help="folder with documents, labels and benchmark")
+    parser.add_argument("--folder", required=True, help="shared folder for each stage's result")
+    options = parser.parse_args(arguments)
+    spark = build_session("corpus pipeline")
+    results = run_stages(spark, options.data, options.folder)
+    for name, rows in {"documents": read_corpus_table(spark, options.data), **results}.items():
+        print(f"{name:16} {rows.count():>15,} rows")
+
+
+if __name__ == "__main__":
+    main()
