@@ -4,10 +4,11 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from footfall.llm.queries import SEQUENCE_END_ID, TOKENIZER_FILE
+from footfall.llm.queries import SEQUENCE_END_ID, TOKENIZER_FILE, read_corpus_table
 from footfall.llm.tokenizer import Vocabulary
 from tests.builders import write_table
 from tests.llm.corpus import ODD_ROWS, documents, one_text_per_id, prose
@@ -26,31 +27,27 @@ PLANTED = [
 
 
 @pytest.fixture
-def run(spark, tmp_path, monkeypatch):
-    """Runs the pipeline on some rows, and returns every stage's stored result."""
-    stored, store = {}, corpus_pipeline.materialise
+def corpus(spark, tmp_path):
+    """Writes some rows as a folder of corpus tables, and returns its path."""
 
-    def store_and_keep(rows, stage):
-        return stored.setdefault(stage, store(rows, stage))
-
-    monkeypatch.setattr(corpus_pipeline, "materialise", store_and_keep)
-
-    def run_on(rows):
+    def write(rows):
+        data = tmp_path / "data"
         docs = documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars")
-        docs.write.parquet(str(tmp_path / "documents.parquet"))
+        docs.write.parquet(str(data / "documents.parquet"))
         labels = [(doc_id, int(doc_id < 30)) for doc_id in range(10, 120)]
-        write_table(tmp_path / "labels.parquet", labels, "doc_id bigint, toxic int")
-        write_table(tmp_path / "benchmark.parquet", [(0, ITEM)], "item_id bigint, text string")
-        assert corpus_pipeline.run(spark, str(tmp_path)) is stored["packing"]
-        assert all(result.dtypes == docs.dtypes for result in list(stored.values())[:-1])
-        return stored
+        write_table(data / "labels.parquet", labels, "doc_id bigint, toxic int")
+        write_table(data / "benchmark.parquet", [(0, ITEM)], "item_id bigint, text string")
+        return str(data)
 
-    return run_on
+    return write
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(run):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, tmp_path):
     rows = [*TOXIC, *CLEAN, *PLANTED, *ODD_ROWS]
-    stored = run(rows)
+    data = corpus(rows)
+    stored = corpus_pipeline.run_stages(spark, data, str(tmp_path / "stages"))
+    given = read_corpus_table(spark, data).dtypes
+    assert all(result.dtypes == given for result in list(stored.values())[:-1])
     left = {doc_id for doc_id, _ in rows}
     leaving = {
         "toxicity": {*range(30), 200},
@@ -71,5 +68,42 @@ def test_each_stage_acts_on_what_the_one_before_kept(run):
     assert packed == {n: [*tokenizer.encode(texts[n]).ids, SEQUENCE_END_ID] for n in left}
 
 
-def test_an_empty_corpus(run):
-    assert all(result.isEmpty() for result in run([]).values())
+def test_an_empty_corpus(spark, corpus, tmp_path):
+    stored = corpus_pipeline.run_stages(spark, corpus([]), str(tmp_path / "stages"))
+    assert [result.isEmpty() for result in stored.values()] == [True] * len(corpus_pipeline.STAGES)
+
+
+def test_a_failed_run_resumes_at_the_stage_that_failed(corpus, tmp_path, monkeypatch, capsys):
+    started = []
+
+    def run_filters(data, **conditions):
+        def keeping(name):
+            def stage(spark, docs, sf_dir):
+                started.append(name)
+                return docs.where(conditions[name])
+
+            return name, stage
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(keeping, conditions)))
+        corpus_pipeline.main(["--data", data, "--folder", str(tmp_path / "stages")])
+
+    data = corpus(CLEAN)
+    with pytest.raises(PySparkException, match="outage"):
+        run_filters(data, first="doc_id < 90", second="assert_true(doc_id < 80, 'outage') IS NULL")
+    run_filters(f"{data}/", first="doc_id < 90", second="doc_id >= 50")
+    assert started == ["first", "second", "second"]
+    printed = [line.split() for line in capsys.readouterr().out.splitlines()]
+    counts = {name: int(rows) for name, rows, _ in printed}
+    assert counts == {"documents": 100, "first": 60, "second": 40}
+    with pytest.raises(ValueError, match="holds the results for"):
+        run_filters(str(tmp_path / "other"), first="true")
+
+
+def test_a_plain_run_starts_afresh_and_returns_the_last_result(spark, corpus, monkeypatch):
+    data, bounds = corpus(CLEAN), iter([90, 50, 90, 40])
+
+    def lower_ids(spark, docs, sf_dir):
+        return docs.where(f"doc_id < {next(bounds)}")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", lower_ids), ("second", lower_ids)])
+    assert [corpus_pipeline.run(spark, data).count() for _ in range(2)] == [20, 10]
