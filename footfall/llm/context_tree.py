@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -11,6 +11,7 @@ import pandas as pd
 import pyarrow as pa
 
 from footfall.llm.arrays import combine, run_starts
+from footfall.llm.parcels import Parcels
 from footfall.llm.words import HashLists, spaced_words
 
 ROOT = 0
@@ -18,6 +19,7 @@ ROOT = 0
 END = np.uint64(1)
 # The weights that a context may give its own counts against its parent's distribution.
 TRUST_LEVELS = np.array([0.01, 0.03, 0.1, 0.2, 0.35, 0.5, 0.65, 0.8, 0.9, 0.97])
+COUNTS = Parcels(token="u8", node="u4", n="i8")
 
 
 def tokens_of(texts: pa.Array) -> HashLists:
@@ -27,12 +29,19 @@ def tokens_of(texts: pa.Array) -> HashLists:
     return HashLists(ended, words.bounds + np.arange(len(words.bounds)))
 
 
-def contexts_of(tokens: HashLists, depth: int) -> Iterator[np.ndarray]:
-    """A hash of the one, two, ... ``depth`` tokens before each token. That of none is zero."""
-    context, earlier = np.zeros(len(tokens.hashes), np.uint64), tokens.hashes
+def earlier_tokens(tokens: HashLists, depth: int) -> Iterator[np.ndarray]:
+    """The token one, two, ... ``depth`` places before each token."""
+    earlier = tokens.hashes
     for _ in range(depth):
         earlier = np.roll(earlier, 1)
         earlier[tokens.bounds[:-1]] = END
+        yield earlier
+
+
+def contexts_of(tokens: HashLists, depth: int) -> Iterator[np.ndarray]:
+    """A hash of the one, two, ... ``depth`` tokens before each token. That of none is zero."""
+    context = np.zeros(len(tokens.hashes), np.uint64)
+    for earlier in earlier_tokens(tokens, depth):
         context = combine(context, earlier)
         yield context
 
@@ -59,13 +68,17 @@ class ContextTree:
 
     def states(self, tokens: HashLists) -> np.ndarray:
         """For each token, the node of the longest suffix of what precedes it."""
-        states = np.full(len(tokens.hashes), ROOT)
-        matching = np.arange(len(states))
-        for context in contexts_of(tokens, self.depths.max()):
-            nodes = self._numbers.get_indexer(context[matching])
+        return self.descend(earlier_tokens(tokens, self.depths.max()), len(tokens.hashes))[0]
+
+    def descend(self, earlier: Iterable[np.ndarray], size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The states after ``earlier`` tokens, and the hash of the last suffix that was tried."""
+        states, tried, matching = np.full(size, ROOT), np.zeros(size, np.uint64), np.arange(size)
+        for each in earlier:
+            tried[matching] = context = combine(tried[matching], each[matching])
+            nodes = self._numbers.get_indexer(context)
             matching = matching[nodes >= 0]
             states[matching] = nodes[nodes >= 0]
-        return states
+        return states, tried
 
     @cached_property
     def retained(self) -> np.ndarray:
@@ -95,12 +108,30 @@ class Followers:
         # The zero at the end is what a failed lookup, at index -1, finds.
         self._counts = np.append(np.bincount(entry, np.concatenate(amounts)), 0.0)
 
+    @classmethod
+    def from_parcels(cls, tree: ContextTree, parcels: pa.Table | pa.RecordBatch) -> Followers:
+        """The followers whose counts are packed as ``COUNTS``."""
+        return cls(tree, COUNTS.unpack(parcels))
+
+    @property
+    def tree(self) -> ContextTree:
+        """The contexts that are counted."""
+        return self._tree
+
+    def holds(self, tokens: np.ndarray) -> np.ndarray:
+        """Whether the counts of each token are here."""
+        return self._tokens.get_indexer(tokens) >= 0
+
     def predict(self, nodes: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, ...]:
         """For tokens in states: whether each is known, its base probability and its probability."""
         token = self._tokens.get_indexer(tokens)
         base = self._base[token]
         return token >= 0, base, self._probabilities(nodes, token, base, 0)
 
+    def predict_left_out(self, nodes: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """The probability of training tokens in their states, each left out of the counts."""
+        return self._left_out(nodes, self._tokens.get_indexer(tokens))
+
     def totals(self) -> tuple[np.ndarray, np.ndarray]:
         """For each node, the number of tokens that follow it and how many of them are distinct."""
         node = self._keys.to_numpy() % self._size
@@ -117,11 +148,13 @@ class Followers:
         token, node = np.divmod(self._keys.to_numpy(), self._size)
         row = pd.Index(nodes).get_indexer(node)
         token, node, n, row = (each[row >= 0] for each in (token, node, self._counts[:-1], row))
-        base = self._smoothed(self._count(ROOT, token) - 1, -1)
-        inherited = self._probabilities(self._tree.parents[node], token, base, 1)
+        inherited = self._left_out(self._tree.parents[node], token)
         ratio = (n - 1) / (self._tree.totals[node] - 1) / inherited
-        gains = (n * np.log1p(trust * (ratio - 1)) for trust in TRUST_LEVELS)
-        return np.column_stack([np.bincount(row, gain, len(nodes)) for gain in gains])
+        return gains_of(row, n, ratio, len(nodes))
+
+    def _left_out(self, nodes: np.ndarray, token: np.ndarray) -> np.ndarray:
+        base = self._smoothed(self._count(ROOT, token) - 1, -1)
+        return self._probabilities(nodes, token, base, 1)
 
     @cached_property
     def _base(self) -> np.ndarray:
@@ -151,6 +184,12 @@ class Followers:
         return found + left * base
 
 
+def gains_of(row: np.ndarray, n: np.ndarray, ratio: np.ndarray, rows: int) -> np.ndarray:
+    """What contexts (rows) gain at each trust level from followers ``ratio`` times as likely."""
+    gains = (n * np.log1p(trust * (ratio - 1)) for trust in TRUST_LEVELS)
+    return np.column_stack([np.bincount(row, gain, rows) for gain in gains])
+
+
 def tally(tokens: np.ndarray, nodes: np.ndarray, n: np.ndarray) -> dict[str, np.ndarray]:
     """Sum ``n`` for each pair of token and node. Equal tokens end up side by side."""
     order = np.argsort(pd.factorize(tokens)[0] << 32 | nodes)

@@ -1,13 +1,14 @@
 """Scoring texts with a probabilistic suffix tree over words.
 
 The tree follows Ron, Singer and Tishby, "The power of amnesia", 1996. A context is a candidate if
-it precedes at least a set share of all tokens, and is retained if its distribution of next tokens
+it precedes at least a set number of tokens, and is retained if its distribution of next tokens
 diverges enough from its parent's. Each distribution is smoothed with its parent's, down to additive
 smoothing at the root, and a token is scored in the longest retained suffix of what precedes it.
 
-The share bounds the number of contexts, so every task holds them. The counts of next tokens have
-no bound and are never cut: they lie in shards by token, and tokens travel to their shard to be
-scored. Only the commonest tokens, which would crowd a shard, are scored where they stand.
+Neither the contexts nor the counts of next tokens have a bound. Every task holds the commonest
+contexts. Their counts lie in shards by token, and tokens travel to their shard to be scored. Only
+the commonest tokens, which would crowd a shard, are scored where they stand. All other contexts lie
+in shards by context; see :mod:`footfall.llm.rare_contexts`.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame
 from footfall.functions.sql import columns
 from footfall.llm.arrays import combine, mix, owners
 from footfall.llm.context_tree import (
+    COUNTS,
     ROOT,
     TRUST_LEVELS,
     ContextTree,
@@ -34,9 +36,9 @@ from footfall.llm.context_tree import (
 )
 from footfall.llm.documents import CHUNK_BYTES, Batches, chunks, distinct_documents, map_batches
 from footfall.llm.parcels import Parcels
+from footfall.llm.rare_contexts import PARTS, Part, RareContexts, fit_rare_contexts
 from footfall.plans.lineage import materialise
 
-_COUNTS = Parcels(token="u8", node="u4", n="i8")
 _VISITS = Parcels(token="u8", node="u4", doc_id="i8", n="u4")
 _ANSWERS = Parcels(doc_id="i8", n_known="u4", base_score="f8", score="f8")
 _SUMS = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
@@ -48,8 +50,9 @@ class TreeSettings:
     """How a tree is grown, and how its counts are laid out. The layout changes no score."""
 
     max_depth: int = 4
-    # A candidate context precedes at least this share and this number of the training tokens.
-    min_share: float = 5e-5
+    # Contexts that precede this share of the training tokens are broadcast, the rest are sharded.
+    broadcast_share: float = 5e-5
+    # A candidate context precedes at least this number of the training tokens.
     min_count: int = 4
     # A retained context gains at least this many nats per token that follows it, and in all.
     min_divergence: float = 0.01
@@ -59,15 +62,29 @@ class TreeSettings:
     # The most counts that are broadcast: the commonest tokens times the contexts.
     broadcast_counts: int = 4_000_000
 
+    def trust(self, gains: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        """Each context's best trust level if it then diverges enough from its parent, or zero."""
+        needed = np.maximum(self.min_gain, self.min_divergence * totals)
+        return np.where(gains.max(axis=1) >= needed, TRUST_LEVELS[gains.argmax(axis=1)], 0)
+
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A fitted tree, with the counts of common tokens in memory and all others in a table."""
+    """A fitted tree, with the counts of common tokens in memory and all others in a table.
+
+    ``tree`` has the commonest contexts, and ``rare`` the remaining ones.
+    """
 
     tree: ContextTree
     common: dict[str, np.ndarray]
     counts: DataFrame
     shards: int
+    rare: tuple[RareContexts, ...] = ()
+
+    @property
+    def retained_contexts(self) -> int:
+        """How many contexts passed the divergence test."""
+        return int((self.tree.trust > 0).sum()) + sum(part.size for part in self.rare)
 
     def score(self, docs: DataFrame, shard_tokens: int = TreeSettings.shard_tokens) -> DataFrame:
         """One row per document, with the log10 probability of its words and end as ``score``.
@@ -84,14 +101,15 @@ class SuffixTreeModel:
             return _score_common(*shared.value, batches)
 
         in_place = materialise(map_batches(docs, score_common, _SUMS), "scores")
-        total = in_place.selectExpr("coalesce(sum(n_tokens - n_known), 0)").first()[0]
-        copies = total // (shards * shard_tokens) + 1
+        totals = in_place.selectExpr("coalesce(sum(n_tokens), 0)", "coalesce(sum(n_known), 0)")
+        n_tokens, n_common = totals.first()
+        copies = (n_tokens - n_common) // (shards * shard_tokens) + 1
 
         def send_others(batches: Batches) -> Batches:
             return _visits(*shared.value, shards, copies, batches)
 
         def score_others(visits: pa.Table, counts: pa.Table) -> pa.Table:
-            followers = Followers(shared.value[0], _COUNTS.unpack(counts))
+            followers = Followers.from_parcels(shared.value[0], counts)
             return _score_visits(followers, _VISITS.unpack(visits), shards * copies)
 
         copy = f"explode(sequence(shard * {copies}, (shard + 1) * {copies} - 1)) AS shard"
@@ -110,7 +128,14 @@ class SuffixTreeModel:
             base_score="sum(base_score)",
             score="sum(score)",
         )
-        return in_place.union(at_shards).groupBy("doc_id").agg(*sums)
+        scores = in_place.union(at_shards)
+        tree = docs.sparkSession.sparkContext.broadcast(self.tree)
+        for rare in self.rare:
+            if rare.size:
+                needed = round(n_tokens / (PARTS * rare.part.shards * shard_tokens))
+                lifted = rare.score(docs, tree, max(needed, 1))
+                scores = scores.unionByName(lifted, allowMissingColumns=True)
+        return scores.groupBy("doc_id").agg(*sums)
 
 
 def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTreeModel:
@@ -119,38 +144,47 @@ def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) ->
     Without any document the only outcome is an unknown token, so all scores are zero.
     """
     docs = distinct_documents(docs)
-    tree, n_tokens = _candidates(docs, settings)
+    tree, n_tokens = _commonest(docs, settings)
     shards = n_tokens // settings.shard_tokens + 1
     single = np.flatnonzero(tree.depths == 1)
     commonest = single[np.argsort(-tree.totals[single], kind="stable")]
     common = tree.hashes[commonest[: settings.broadcast_counts // len(tree.hashes)]]
 
     def merge(parcels: pa.Table) -> pa.Table:
-        counts = tally(*_COUNTS.unpack(parcels).values())
+        counts = tally(*COUNTS.unpack(parcels).values())
         shard = np.full(len(counts["n"]), parcels["shard"][0].as_py())
-        return pa.table(_COUNTS.pack(shard, counts))
+        return pa.table(COUNTS.pack(shard, counts))
 
-    counted = map_batches(docs, partial(_count, tree, common, shards), _COUNTS.schema)
-    stored = materialise(counted.groupBy("shard").applyInArrow(merge, _COUNTS.schema), "followers")
-    in_memory = _COUNTS.unpack(stored.where(f"shard >= {shards}").toArrow())
+    counted = map_batches(docs, partial(_count, tree, common, shards), COUNTS.schema)
+    stored = materialise(counted.groupBy("shard").applyInArrow(merge, COUNTS.schema), "followers")
+    in_memory = COUNTS.unpack(stored.where(f"shard >= {shards}").toArrow())
     model = SuffixTreeModel(tree, in_memory, stored.where(f"shard < {shards}"), shards)
 
     totals, distinct = _sum_shards(model, lambda shard: np.column_stack(shard.totals())).T
     model = replace(model, tree=replace(tree, totals=totals, distinct_tokens=int(distinct[ROOT])))
-    frequent = totals >= max(2, settings.min_count, settings.min_share * n_tokens)
+    min_count = max(2, settings.min_count)
+    frequent = totals >= min_count
     for depth in np.unique(tree.depths[frequent & (tree.depths > 0)]):
         model = _test_contexts(model, np.flatnonzero(frequent & (tree.depths == depth)), settings)
-    return model
+
+    held = docs.sparkSession.sparkContext.broadcast(Followers(model.tree, model.common))
+    parts = (Part(number, settings.max_depth, -(-shards // PARTS)) for number in range(PARTS))
+    rare = tuple(
+        fit_rare_contexts(docs, part, held, model.counts, shards, min_count, settings.trust)
+        for part in parts
+    )
+    held.destroy()
+    return replace(model, rare=rare)
 
 
-def _candidates(docs: DataFrame, settings: TreeSettings) -> tuple[ContextTree, int]:
-    """A tree that has all frequent contexts and few others, and the number of tokens.
+def _commonest(docs: DataFrame, settings: TreeSettings) -> tuple[ContextTree, int]:
+    """The tree to broadcast, with all common contexts and few others, and the number of tokens.
 
     Each chunk reports the contexts that have half the needed share in it. What goes unreported is
-    then less than half that share of the corpus, so no frequent context is missed, and at most
-    ``2 / min_share`` per depth are collected. Their ``totals`` are lower bounds for now.
+    then less than half that share of the corpus, so no common context is missed, and at most
+    ``2 / broadcast_share`` per depth are collected. Their ``totals`` are lower bounds for now.
     """
-    slack = settings.min_share / 2
+    slack = settings.broadcast_share / 2
 
     def report(batches: Batches) -> Batches:
         for _, texts in chunks(batches, _TALLY_BYTES):
@@ -188,7 +222,7 @@ def _count(tree: ContextTree, common: np.ndarray, shards: int, batches: Batches)
         token, node = counts["token"], counts["node"].view(np.uint64)
         is_common = common.get_indexer(combine(np.zeros_like(token), token)) >= 0
         shard = np.where(is_common, shards + combine(node, token) % shards, token % shards)
-        yield _COUNTS.pack(shard, counts)
+        yield COUNTS.pack(shard, counts)
 
 
 def _sum_shards(model: SuffixTreeModel, measure: Callable[[Followers], np.ndarray]) -> np.ndarray:
@@ -197,7 +231,7 @@ def _sum_shards(model: SuffixTreeModel, measure: Callable[[Followers], np.ndarra
 
     def measure_shards(batches: Batches) -> Batches:
         shards = (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
-        total = np.ravel(sum(measure(Followers(tree, _COUNTS.unpack(one))) for one in shards))
+        total = np.ravel(sum(measure(Followers.from_parcels(tree, one)) for one in shards))
         yield pa.record_batch({"cell": np.flatnonzero(total), "value": 1.0 * total[total != 0]})
 
     parts = map_batches(model.counts, measure_shards, "cell bigint, value double")
@@ -212,9 +246,8 @@ def _test_contexts(
 ) -> SuffixTreeModel:
     """Give each of ``nodes`` its best trust level, if it then diverges enough from its parent."""
     gains = _sum_shards(model, lambda shard: shard.divergences(nodes))
-    needed = np.maximum(settings.min_gain, settings.min_divergence * model.tree.totals[nodes])
     trust = model.tree.trust.copy()
-    trust[nodes] = np.where(gains.max(axis=1) >= needed, TRUST_LEVELS[gains.argmax(axis=1)], 0)
+    trust[nodes] = settings.trust(gains, model.tree.totals[nodes])
     return replace(model, tree=replace(model.tree, trust=trust))
 
 

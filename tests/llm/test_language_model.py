@@ -18,7 +18,7 @@ class PlainTree:
             for oldest in range(self.depth + 1):
                 self.counts[history[oldest:]][token] += 1
         self.totals = {context: seen.total() for context, seen in self.counts.items()}
-        needed = max(settings.min_count, settings.min_share * self.totals[()])
+        needed = settings.min_count
         for context in sorted((c for c in self.counts if c and self.totals[c] >= needed), key=len):
             total = self.totals[context]
             ratios = [
@@ -79,13 +79,41 @@ def test_scores_equal_those_of_a_plain_tree(spark, settings):
     assert found.keys() == one_text_per_id(scored).keys()
     for doc_id, text in one_text_per_id(scored).items():
         assert found[doc_id][1:] == pytest.approx(plain.row(text), rel=1e-9)
-    assert (model.tree.trust > 0).sum() == len(plain.trust)
+    assert model.retained_contexts == len(plain.trust)
     assert ("king", "of", "the") in plain.trust
     outcomes = [*plain.counts[()], "an unknown word"]
     assert sum(plain.probability(("top", "of", "the"), t) for t in outcomes) == pytest.approx(1)
     assert found[100].score > found[100].base_score > found[101].score
 
 
+def test_a_context_is_retained_however_small_its_share(spark):
+    rare = ["quartz lantern glows amber", "paper lantern glows white"]
+    training = dict(enumerate([*map(phrases, range(4_000)), *rare * 5]))
+    scored = dict(enumerate([*rare, "quartz lantern unheard", "quartz of the road", phrases(-1)]))
+    model = fit_suffix_tree(documents(spark, training.items()))
+    found = {row.doc_id: row for row in model.score(documents(spark, scored.items())).collect()}
+
+    plain = PlainTree(training.values(), TreeSettings())
+    assert ("quartz",) in plain.trust
+    for doc_id, text in scored.items():
+        assert found[doc_id][1:] == pytest.approx(plain.row(text), rel=1e-9)
+    assert (model.tree.trust > 0).sum() < model.retained_contexts == len(plain.trust)
+
+
+def test_scores_are_the_same_with_only_the_root_in_memory(spark):
+    settings = TreeSettings(broadcast_share=1.0, shard_tokens=700)
+    scored = {n: phrases(n) for n in range(200)}
+    training = {n: scored[n] for n in range(60)}
+    model = fit_suffix_tree(documents(spark, training.items()), settings)
+    found = model.score(documents(spark, scored.items()), settings.shard_tokens).collect()
+
+    plain = PlainTree(training.values(), settings)
+    assert sorted(row.doc_id for row in found) == list(scored)
+    for row in found:
+        assert row[1:] == pytest.approx(plain.row(scored[row.doc_id]), rel=1e-9)
+    assert (len(model.tree.hashes), model.retained_contexts) == (1, len(plain.trust))
+
+
 def test_empty_tables(spark):
     model = fit_suffix_tree(documents(spark, []))
     assert model.score(documents(spark, [])).collect() == []
