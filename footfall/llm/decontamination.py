@@ -4,7 +4,8 @@ A window of every size that an item has slides over each document, one word at a
 fingerprint is looked up among those of the items, and the weighted Jaccard similarity of their
 shingles decides. Shingles weigh by their rarity among the items, so a template that many items
 share counts for little. Case and punctuation are ignored. A document that is shorter than an item
-is one window, so a copy that lacks the item's first or last words is found too.
+is one window, so a copy that lacks the item's first or last words is found too. An item that is
+shorter than a shingle is one shingle of its own length, and so is found wherever it stands whole.
 
 No similarity exceeds the share of a window's weight that occurs in any item of its size. Windows
 for which that share is too small are not fingerprinted, which saves most work and loses nothing.
@@ -14,7 +15,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
@@ -71,16 +72,20 @@ def find_leaks(
 
     It gives the most similar window, the first among equals: its ``first_word`` from 0,
     ``n_words``, Hamming ``distance`` and ``similarity``. Null and empty texts hold nothing. An item
-    without an id, or with fewer words than a shingle, is no evidence and is skipped; a repeated
-    item id counts once. Other columns are ignored, and an empty table on either side gives no rows.
-    No document is shuffled.
+    without an id or without any word is skipped; a repeated item id counts once. Other columns are
+    ignored, and an empty table on either side gives no rows. No document is shuffled.
     """
     items = _weighted_shingles(benchmark, settings)
     parts = items.count() // settings.broadcast_shingles + 1
     scans = []
     for part in range(parts):
         chosen = items.where(f"pmod(xxhash64(item_id), {parts}) = {part}").toArrow()
-        index = docs.sparkSession.sparkContext.broadcast(_Items(chosen, settings))
+        widths = chosen["width"].to_numpy()
+        by_width = [
+            _Items(chosen.filter(widths == width), replace(settings, shingle_words=width))
+            for width in np.unique(widths).tolist()
+        ]
+        index = docs.sparkSession.sparkContext.broadcast(by_width)
         scans.append(map_batches(texts_of(docs), partial(_scan, index), _LEAK_SCHEMA))
     return reduce(DataFrame.union, scans)
 
@@ -95,18 +100,20 @@ def drop_leaks(
 
 
 def _weighted_shingles(benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
-    """A row for every ``shingle`` of every item, with its ``weight``."""
+    """A row for every ``shingle`` of every item, with its ``width`` in words and ``weight``."""
 
     def cut(batches: Batches) -> Batches:
         for item_ids, texts in chunks(batches):
             words = folded_words(texts)
-            found = shingles(words, settings.shingle_words)
-            item = owners(found.sizes)
-            rows = {"item_id": item_ids.take(item), "shingle": found.hashes.view(np.int64)}
-            yield pa.record_batch(rows).filter(words.sizes[item] >= settings.shingle_words)
+            widths = np.minimum(words.sizes, settings.shingle_words)
+            for width in np.unique(widths[widths > 0]):
+                found = shingles(words, width)
+                item = owners(found.sizes)
+                rows = {"item_id": item_ids.take(item), "shingle": found.hashes.view(np.int64)}
+                yield pa.record_batch({**rows, "width": widths[item]}).filter(widths[item] == width)
 
     named = distinct_documents(benchmark.selectExpr("item_id AS doc_id", "text"))
-    rows = map_batches(named, cut, "item_id bigint, shingle bigint")
+    rows = map_batches(named, cut, "item_id bigint, shingle bigint, width bigint")
     weight = f"ceil({_FULL_WEIGHT} / sqrt(count(DISTINCT item_id)))"
     weights = materialise(rows.groupBy("shingle").agg(*columns(weight=weight)), "weights")
     return materialise(rows.join(weights, "shingle"), "items")
@@ -191,19 +198,24 @@ def _fingerprints(
 
 
 def _scan(index: Broadcast, batches: Batches) -> Batches:
-    items: _Items = index.value
-    width = items.settings.shingle_words
     for doc_ids, texts in chunks(batches):
-        found, best = shingles(folded_words(texts), width), {}
-        for start, end, item, distance, similarity in items.matches(found):
-            text = np.searchsorted(found.bounds, start, side="right") - 1
-            if (text, item) not in best or similarity > best[text, item]["similarity"]:
-                best[text, item] = {
-                    "doc_id": doc_ids[text].as_py(),
-                    "item_id": items.ids[item],
-                    "first_word": start - found.bounds[text],
-                    "n_words": end - start + width - 1,
-                    "distance": distance,
-                    "similarity": similarity,
-                }
-        yield pa.RecordBatch.from_pylist(list(best.values()), _LEAK)
+        words = folded_words(texts)
+        for items in index.value:
+            yield _closest_windows(items, doc_ids, words)
+
+
+def _closest_windows(items: _Items, doc_ids: pa.Array, words: HashLists) -> pa.RecordBatch:
+    width = items.settings.shingle_words
+    found, best = shingles(words, width), {}
+    for start, end, item, distance, similarity in items.matches(found):
+        text = np.searchsorted(found.bounds, start, side="right") - 1
+        if (text, item) not in best or similarity > best[text, item]["similarity"]:
+            best[text, item] = {
+                "doc_id": doc_ids[text].as_py(),
+                "item_id": items.ids[item],
+                "first_word": start - found.bounds[text],
+                "n_words": end - start + width - 1,
+                "distance": distance,
+                "similarity": similarity,
+            }
+    return pa.RecordBatch.from_pylist(list(best.values()), _LEAK)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import unicodedata
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,19 @@ SHINGLE_WORDS = 5
 _LEADING_BYTES = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 _LONG_WORD_BYTES = 64
 
+# The blocks of scripts that put no space between words.
+_UNSPACED = (
+    range(0x0E00, 0x10A0),  # Thai, Lao, Tibetan, Myanmar
+    range(0x1780, 0x1800),  # Khmer
+    range(0x2E80, 0x3130),  # Radicals, ideographic signs, kana, Bopomofo
+    range(0x3190, 0xA4D0),  # Han, Yi
+    range(0xF900, 0xFB00),  # Compatibility Han
+    range(0xFF66, 0xFFA0),  # Half-width kana
+    range(0x20000, 0x40000),  # Rare Han
+)
+_WIDE_FORMS = range(0xFE10, 0xFE70), range(0xFF00, 0xFF66)
+_ALONE, _SEPARATOR = 1, 2
+
 
 @dataclass(frozen=True)
 class HashLists:
@@ -42,7 +57,10 @@ def spaced_words(texts: pa.Array) -> HashLists:
 
 
 def folded_words(texts: pa.Array) -> HashLists:
-    """Words without case in any script, separated by white space and by punctuation."""
+    """Words without case in any script, separated by white space and by punctuation.
+
+    In scripts without spaces, such as Chinese, Japanese and Thai, each character is a word.
+    """
     data, bounds = flat_bytes(pc.utf8_lower(texts))
     data = data.copy()
     inside = (data - ord("a") < 26) | (data - ord("0") < 10) | (data >= 0x80)
@@ -54,7 +72,11 @@ def folded_words(texts: pa.Array) -> HashLists:
     data[sharp_s[:, None] + np.arange(2)] = ord("s")
     inside[latin_signs[:, None] + np.arange(2)] = False
     inside[general_punctuation[:, None] + np.arange(3)] = False
-    return _hash_runs(data, bounds, inside)
+    wide = leads[first >= 0xE0]
+    sizes, roles = 3 + (data[wide] >= 0xF0), _roles()[_code_points(data, wide)]
+    separator, alone = roles == _SEPARATOR, roles == _ALONE
+    inside[ranges(wide[separator], sizes[separator])] = False
+    return _hash_runs(data, bounds, inside, wide[alone], (wide + sizes)[alone])
 
 
 def shingles(words: HashLists, width: int = SHINGLE_WORDS) -> HashLists:
@@ -82,11 +104,31 @@ def as_sets(lists: HashLists) -> HashLists:
     return HashLists(ordered.hashes[new], bounds_of(new)[lists.bounds])
 
 
-def _hash_runs(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> HashLists:
-    """Hash each run of bytes that are ``inside`` a word, eight bytes at a step."""
+@cache
+def _roles() -> np.ndarray:
+    """By code point, which characters of unspaced text stand alone and which only separate."""
+    roles = np.zeros(1 << 21, np.uint8)
+    for block in _UNSPACED:
+        roles[block.start : block.stop] = _ALONE
+    for block in (*_UNSPACED, *_WIDE_FORMS):
+        roles[[code for code in block if unicodedata.category(chr(code))[0] in "PZ"]] = _SEPARATOR
+    return roles
+
+
+def _code_points(data: np.ndarray, leads: np.ndarray) -> np.ndarray:
+    """The characters of three or four bytes that begin at ``leads``."""
+    lead, *rest = (data.take(leads + step, mode="clip").astype(np.int64) for step in range(4))
+    three = (lead & 15) << 12 | (rest[0] & 63) << 6 | rest[1] & 63
+    return np.where(lead < 0xF0, three, three << 6 | rest[2] & 63)
+
+
+def _hash_runs(
+    data: np.ndarray, bounds: np.ndarray, inside: np.ndarray, *cuts: np.ndarray
+) -> HashLists:
+    """Hash each run of bytes ``inside`` a word, eight at a step. No run crosses ``cuts``."""
     joined = np.zeros(len(data) + 1, bool)
     joined[1:-1] = inside[1:] & inside[:-1]
-    joined[bounds] = False
+    joined[np.concatenate([bounds, *cuts])] = False
     starts = np.flatnonzero(inside & ~joined[:-1])
     lengths = np.flatnonzero(inside & ~joined[1:]) + 1 - starts
 

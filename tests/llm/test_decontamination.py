@@ -15,7 +15,8 @@ TEMPLATE = prose("template", 30)
 ITEMS = {n: prose(f"item {n}", 12 + 9 * n) for n in range(10)}
 ITEMS |= {10 + n: f"{TEMPLATE} {prose(f'question {n}', 4)}" for n in range(20)}
 ITEMS[30] = "Größe und Maß, so heißt es, sind für Öl nicht dasselbe."
-ODD_ITEMS = [(40, None), (41, ""), (42, "one"), (None, prose("repeated row", 40)), (0, ITEMS[0])]
+ITEMS[42] = "one"
+ODD_ITEMS = [(40, None), (41, ""), (None, prose("repeated row", 40)), (0, ITEMS[0])]
 
 
 def edited(text, place):
@@ -37,7 +38,7 @@ ROWS = [
     (10, " ".join(ITEMS[7].split()[4:-4])),
     *ODD_ROWS,
 ]
-LEAKING = {1, 2, 3, 8, 9, 10}
+LEAKING = {1, 2, 3, 8, 9, 10, 9004, 9005}
 
 
 def benchmark(spark, items):
@@ -45,18 +46,20 @@ def benchmark(spark, items):
 
 
 def brute_force():
-    def shingles(text):
+    def shingles(text, width):
         words = re.findall(r"\w+", (text or "").casefold())
-        return [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
+        return [tuple(words[at : at + width]) for at in range(len(words) - width + 1)]
 
     def weight(bag):
         return sum(math.ceil(16 / math.sqrt(holders[each] or 1)) for each in bag.elements())
 
-    bags = {item_id: Counter(shingles(text)) for item_id, text in ITEMS.items()}
+    widths = {item_id: min(5, len(shingles(text, 1))) for item_id, text in ITEMS.items()}
+    bags = {item_id: Counter(shingles(text, widths[item_id])) for item_id, text in ITEMS.items()}
     holders = Counter(shingle for bag in bags.values() for shingle in bag)
     for doc_id, text in ROWS:
-        own = shingles(text)
+        by_width = {width: shingles(text, width) for width in set(widths.values())}
         for item_id, bag in bags.items():
+            own = by_width[widths[item_id]]
             size = min(bag.total(), len(own))
             hits = [at for at, shingle in enumerate(own) if shingle in bag]
             starts = {at - back for at in hits for back in range(size)}
@@ -68,7 +71,7 @@ def brute_force():
             ]
             similarity, start = max(fits, default=(0, 0))
             if similarity >= 0.75:
-                yield doc_id, item_id, -start, size + 4, similarity
+                yield doc_id, item_id, -start, size + widths[item_id] - 1, similarity
 
 
 @pytest.mark.parametrize("radius", [0, 3, 10, 19])
@@ -93,6 +96,23 @@ def test_leaks_equal_brute_force(spark, settings):
     assert "Exchange" not in physical_plan(leaks)
 
 
+def test_short_items_and_unspaced_scripts_are_found(spark):
+    items = ["Name the capital", "水的沸点是多少，请回答。", "𠮷野さんはどこ", "น้ำเดือดกี่องศา"]
+    rows = [
+        (1, "name the CAPITAL"),
+        (2, "Now, please: name the capital of Peru."),
+        (3, "name the river and the capital"),
+        (4, "name the"),
+        (5, "第1题：水的沸点是多少？请回答吧"),
+        (6, "水的密度是多少"),
+        (7, "abc𠮷野さんはどこですか"),
+        (8, "ถามน้ำเดือดกี่องศาครับ"),
+    ]
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, enumerate(items)))
+    found = sorted(row[:4] for row in leaks.collect())
+    assert found == [(1, 0, 0, 3), (2, 0, 2, 3), (5, 1, 3, 10), (7, 2, 1, 7), (8, 3, 3, 15)]
+
+
 def test_clean_rows_stay_as_they_are(spark):
     docs = documents(spark, ROWS)
     kept = drop_leaks(docs, benchmark(spark, ITEMS.items())).collect()
