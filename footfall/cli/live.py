@@ -98,6 +98,11 @@ def configure(parser: ArgumentParser) -> None:
             help="how long a row waits for silent partitions once the job has caught up",
         )
         job.add_argument("--partitions", type=int, help="how many partitions to wait for")
+        job.add_argument(
+            "--console-files",
+            action="store_true",
+            help="let the executors write any console lines to the job's folder; for large runs",
+        )
         source = job.add_mutually_exclusive_group(required=True)
         source.add_argument("--input", nargs="+", help="Parquet files or folders to read")
         if reads.topics:
@@ -144,6 +149,6 @@ def _run(spark: SparkSession, options: Namespace) -> None:
         given["history"] = usable(read_table(spark, "shop_events", options.history))
     settings = dict(options.kafka_option)
     sinks = {name: KafkaTopic(options.kafka, topic, settings) for name, topic in options.publish}
-    job = StreamJob(spark, _source(reads, options), options.folder, sinks)
+    job = StreamJob(spark, _source(reads, options), options.folder, sinks, options.console_files)
     define(job, **given)
     _MODES[options.mode](job)

@@ -10,6 +10,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 
 from footfall.functions.sql import literal
+from footfall.sources.folders import Folder
 
 
 class Sink(Protocol):
@@ -65,6 +66,23 @@ class Console:
         sys.stdout.flush()
 
 
+@dataclass(frozen=True)
+class ConsoleFiles:
+    """The lines of :class:`Console` as text files that the executors write, a folder per batch."""
+
+    folder: Folder
+    tag: str = ""
+
+    def write(self, rows: DataFrame, load_no: int) -> None:
+        """Store one batch, unless it is stored already."""
+        load = self.folder / f"load={load_no}"
+        if load.exists():
+            return
+        prefix, staged = literal(f"{self.tag}> " if self.tag else ""), self.folder.staging()
+        rows.selectExpr(f"concat({prefix}, coalesce(payload, 'None'))").write.text(staged.path)
+        staged.publish_as(load)
+
+
 @dataclass(frozen=True)
 class Prepared:
     """Gives every batch to ``sink`` after ``prepare`` has shaped it."""

@@ -15,7 +15,7 @@ from footfall.model import AUDIENCE_TOPIC, METRICS_TOPIC
 from footfall.operators import render
 from footfall.operators.audiences import STANDARD_RULES, Rule
 from footfall.operators.metrics import WINDOW_SECONDS
-from footfall.sources.sinks import Console, Sink, Tee
+from footfall.sources.sinks import Sink, Tee
 from footfall.streaming.intake import journal_messages
 from footfall.streaming.job import StreamJob
 from footfall.streaming.metrics import publish_arrival_windows
@@ -59,27 +59,28 @@ def audience_feed(job: StreamJob, rules: Sequence[Rule] = STANDARD_RULES) -> Non
 def console_metrics(job: StreamJob, window_seconds: int = CONSOLE_WINDOW_SECONDS) -> None:
     """Print a text report for every window, and keep a copy in ``printed``."""
     journal_messages(job)
-    sink = Tee(job.output(PRINTED, _PER_WINDOW), Console())
+    sink = Tee(job.output(PRINTED, _PER_WINDOW), job.console(PRINTED))
     publish_arrival_windows(job, window_seconds, sink, render.metrics_report)
 
 
 def console_audiences(job: StreamJob, rules: Sequence[Rule] = STANDARD_RULES) -> None:
     """Print a line for every detection, and keep a copy in ``printed``."""
     journal_messages(job)
-    sink = Tee(job.output(PRINTED, _PER_SESSION), Console())
+    sink = Tee(job.output(PRINTED, _PER_SESSION), job.console(PRINTED))
     publish_detections(job, MESSAGES_AS_ARRIVED, sink, render.audience_lines, rules)
 
 
-def _echoed(sink: Sink, tag: str, echo: bool) -> Sink:
-    return Tee(sink, Console(tag)) if echo else sink
+def _echoed(job: StreamJob, name: str, schema: str, tag: str, echo: bool) -> Sink:
+    sink = job.output(name, schema)
+    return Tee(sink, job.console(name, tag)) if echo else sink
 
 
 def _feed_metrics(job: StreamJob, seconds: int, echo: bool) -> None:
-    sink = _echoed(job.output(METRICS_TOPIC, _PER_WINDOW), _METRICS_TAG, echo)
+    sink = _echoed(job, METRICS_TOPIC, _PER_WINDOW, _METRICS_TAG, echo)
     publish_arrival_windows(job, seconds, sink, render.metrics_json)
 
 
 def _feed_audiences(job: StreamJob, rules: Sequence[Rule], echo: bool) -> None:
-    sink = _echoed(job.output(AUDIENCE_TOPIC, _PER_SESSION), _AUDIENCE_TAG, echo)
+    sink = _echoed(job, AUDIENCE_TOPIC, _PER_SESSION, _AUDIENCE_TAG, echo)
     as_json = partial(render.audiences_json, stamp="stamp")
     publish_detections(job, MESSAGES_AS_ARRIVED, sink, as_json, rules)

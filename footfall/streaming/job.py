@@ -12,7 +12,7 @@ from footfall.functions.sql import columns
 from footfall.runtime import use_utc
 from footfall.sources.folders import Folder
 from footfall.sources.outputs import AppendTable, KeyedTable
-from footfall.sources.sinks import Sink
+from footfall.sources.sinks import Console, ConsoleFiles, Sink
 from footfall.sources.streams import Source
 from footfall.streaming.clock import Clock
 from footfall.streaming.execution import Branch, RunningQueries, Transform, deliver_to
@@ -25,7 +25,8 @@ class StreamJob:
     ``folder`` keeps the reading positions, the state and the output tables, and must be on
     storage that all executors share. ``sinks`` sends named outputs elsewhere, such as to Kafka.
     The number of state partitions is fixed on the first start: it is the session's
-    ``spark.sql.shuffle.partitions`` if that is set, and else the number of cores.
+    ``spark.sql.shuffle.partitions`` if that is set, and else the number of cores. With
+    ``console_files``, the executors write console lines under ``console`` and none is printed.
     """
 
     def __init__(
@@ -34,6 +35,7 @@ class StreamJob:
         source: Source,
         folder: str,
         sinks: Mapping[str, Sink] | None = None,
+        console_files: bool = False,
     ) -> None:
         use_utc(spark)
         self.spark = spark
@@ -43,6 +45,7 @@ class StreamJob:
         self.journal: Journal | None = None
         self._journalled: DataFrame | None = None
         self._source = source
+        self._console_files = console_files
         self._unclaimed_sinks = dict(sinks or {})
         self._end_marks: Folder | None = None
         self._branches: list[Branch] = []
@@ -57,6 +60,12 @@ class StreamJob:
         given = self._unclaimed_sinks.pop(name, None)
         return self.outputs.setdefault(name, given or table(self.spark, (self.folder / name).path))
 
+    def console(self, name: str, tag: str = "") -> Sink:
+        """The sink for the console lines of the output of this name."""
+        if self._console_files:
+            return ConsoleFiles(self.folder / f"console/{name}", tag)
+        return Console(tag)
+
     def read(self, name: str) -> DataFrame:
         """What an output table holds now."""
         return self.outputs[name].read()

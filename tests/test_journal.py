@@ -50,9 +50,9 @@ class Topics:
             ]
         )
 
-    def job(self, define=dashboard.dashboard, sinks=None, **pace):
+    def job(self, define=dashboard.dashboard, sinks=None, console_files=False, **pace):
         source = FolderSource(self._paths, pace=Pace(**pace))
-        job = StreamJob(self._spark, source, str(self._folder / "job"), sinks)
+        job = StreamJob(self._spark, source, str(self._folder / "job"), sinks, console_files)
         define(job)
         return job
 
@@ -213,3 +213,14 @@ def test_each_record_is_printed_once_across_a_restart(topics, capsys, define, be
         topics.job(define).finish()
         printed = capsys.readouterr().out
         assert [printed.count(beginning) for beginning in beginnings] == [1] * len(beginnings)
+
+
+def test_executors_write_the_console_lines_to_files(spark, topics, capsys):
+    topics.send(USER_TOPIC, ann="A O")
+    job = topics.job(console_files=True)
+    job.finish()
+    assert "> {" not in capsys.readouterr().out
+    for name, tag in {METRICS_TOPIC: "METRICAS", AUDIENCE_TOPIC: "AUDIENCIA"}.items():
+        (record,) = job.read(name).collect()
+        lines = spark.read.text(f"{job.folder.path}/console/{name}").collect()
+        assert [line.value for line in lines] == [f"{tag}> {record.payload}"]
