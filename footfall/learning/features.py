@@ -21,9 +21,11 @@ from footfall.functions.events import (
     browses,
 )
 from footfall.functions.numbers import is_finite
+from footfall.functions.sql import columns
 from footfall.functions.times import in_hour_range, window_start
 from footfall.model import FOCUS_CATEGORY
 from footfall.operators.events import NIGHT_HOURS
+from footfall.plans.timeline import Running, Timeline
 
 IS_NIGHT = f"({in_hour_range('hour(ts)', *NIGHT_HOURS)})"
 LOG_PRICE = f"if(price > 0 AND {is_finite('price')}, log1p(price), NULL)"
@@ -31,8 +33,9 @@ LOG_PRICE = f"if(price > 0 AND {is_finite('price')}, log1p(price), NULL)"
 _BROWSING = f"NOT {IS_PAYMENT}"
 _VISITS = f"greatest(count_if(event_type = 'LOGIN'), count_if({IS_LOGOUT}), 1)"
 _VIEWS_PER_VISIT = f"log1p(count_if({IS_BROWSE}) / {_VISITS})"
-# Events per active quarter minute tell a hurried shopper from a careful one without any sorting.
-_ACTIVE_SPELLS = f"count(DISTINCT if({_BROWSING}, {window_start('ts', 15)}, NULL))"
+# Events per active quarter minute tell a hurried shopper from a careful one.
+_SPELL = f"if({_BROWSING}, {window_start('ts', 15)}, NULL)"
+_ACTIVE_SPELLS = f"count(nullif({_SPELL}, _spell_before))"
 _PACE = f"ln((count_if({_BROWSING}) + 1) / ({_ACTIVE_SPELLS} + 0.3d))"
 _DAY_PARTS = ((0, 4), (4, 7), (7, 21), (21, 23))
 
@@ -78,6 +81,16 @@ PAYMENT_FEATURES = {
 }
 
 
+def describe_users(events: DataFrame, **aggregates: str) -> DataFrame:
+    """One row per user with these aggregates, among which may be any of the features above.
+
+    The events are shuffled before they are summed, since a user's sums are far wider than an event.
+    """
+    before = Running("max", _SPELL, include_current=False)
+    ordered = Timeline.of(events).running(events, _spell_before=before)
+    return ordered.groupBy("user_id").agg(*columns(**aggregates))
+
+
 def with_vector(rows: DataFrame, expressions: Iterable[str], name: str = "features") -> DataFrame:
     """Add the values of ``expressions`` as one vector column."""
     values = ", ".join(f"double({expression})" for expression in expressions)

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.events import ORDER_VALUE
-from footfall.functions.sql import columns
 from footfall.jobs.reports import report, store
 from footfall.learning.classifier import CrossFitted, chance_of
-from footfall.learning.features import BROWSING_FEATURES, with_vector
+from footfall.learning.features import BROWSING_FEATURES, describe_users, with_vector
 from footfall.learning.holdout import ranking_quality
 from footfall.operators.audiences import PREMIUM_ORDER
 from footfall.plans.lineage import materialise
@@ -27,7 +26,7 @@ def lookalike_audience(
     the list ``lookalikes`` in ``folder``, and the ranking's quality to ``quality``.
     """
     is_seed = f"count_if({ORDER_VALUE} > {premium}d) > 0"
-    described = events.groupBy("user_id").agg(*columns(is_seed=is_seed, **BROWSING_FEATURES))
+    described = describe_users(events, is_seed=is_seed, **BROWSING_FEATURES)
     users = with_vector(materialise(described, "lookalike-features"), BROWSING_FEATURES)
     users = users.selectExpr("user_id", "is_seed", "string(is_seed) AS label", "features")
     wanted = (users.where("NOT is_seed").count() * percent + 99) // 100

@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.sql import columns, literal
+from footfall.functions.sql import literal
 from footfall.jobs.reports import report, store
 from footfall.learning.classifier import CrossFitted, saved_or_fitted
-from footfall.learning.features import BROWSING_FEATURES, PAYMENT_FEATURES, with_vector
+from footfall.learning.features import (
+    BROWSING_FEATURES,
+    PAYMENT_FEATURES,
+    describe_users,
+    with_vector,
+)
 from footfall.plans.lineage import materialise
 
 _FEATURES = BROWSING_FEATURES | PAYMENT_FEATURES
@@ -20,7 +25,7 @@ def predict_profile(events: DataFrame, folder: str) -> DataFrame:
     A model already in ``folder`` is used without training. Its accuracy goes to ``accuracy``.
     """
     reported = "max_by(agent_type, if(agent_type IS NULL, NULL, struct(ts, seq)))"
-    described = events.groupBy("user_id").agg(*columns(label=reported, **_FEATURES))
+    described = describe_users(events, label=reported, **_FEATURES)
     users = with_vector(materialise(described, "profile-features"), _FEATURES)
     users = users.select("user_id", "label", "features")
     predicted = saved_or_fitted(CrossFitted, users, folder).apply(users)

@@ -3,7 +3,7 @@
 This is an item-to-item model. Directly consecutive contacts link two products, so there are no more
 links than events, and all of them are kept. A product's score for a user is that of the strongest
 link to it from anything they know. A first look at the closest links sets a bar for each user's
-list, and then exactly the links that can clear it are followed.
+list, and then exactly the other links that can clear it are followed.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from footfall.operators.metrics import TOP_SIZE
 from footfall.plans.lineage import materialise
 from footfall.plans.lookups import join_lookup
 from footfall.plans.ranking import numbered, top_per_group
+from footfall.plans.sizing import spread, tasks_for
 from footfall.plans.timeline import Running, Timeline
 
 # The first look takes this many links per place in the list. It changes the work, not the result.
@@ -55,18 +56,42 @@ def _best(candidates: DataFrame, top: int) -> DataFrame:
 
 
 def _personal_picks(known: DataFrame, links: DataFrame, top: int) -> DataFrame:
-    def best(followed: DataFrame) -> DataFrame:
-        offers = followed.groupBy("user_id", *columns(product="neighbour"))
-        scored = offers.agg(*columns(score="max(interest * closeness)"))
-        return _best(scored.join(known, _CONTACT, "left_anti"), top)
-
+    """The best of the first look's picks and of what the remaining links offer above its bar."""
     closest = top_per_group(links, ["product"], "closeness DESC, neighbour", _FIRST_LOOK * top)
-    first_look = best(join_lookup(known, closest.drop("place"), ["product"]))
+    closest = materialise(closest, "closest-links")
+    first_look = materialise(_first_look(known, closest, top), "first-look")
     bars = first_look.where(f"place = {top}").selectExpr("user_id", "score AS bar")
-    bands = links.groupBy("product", "band").agg(*columns(closest="max(closeness)"))
+    others = materialise(links.join(closest, ["product", "neighbour"], "left_anti"), "other-links")
+    bands = others.groupBy("product", "band").agg(*columns(closest="max(closeness)"))
     promising = join_lookup(known.join(bars, "user_id", "left").fillna(0), bands, ["product"])
-    followed = join_lookup(promising.where("interest * closest >= bar"), links, ["product", "band"])
-    return best(followed.where("interest * closeness >= bar")).drop("place")
+    further = (
+        join_lookup(promising.where("interest * closest >= bar"), others, ["product", "band"])
+        .where("interest * closeness >= bar")
+        .groupBy("user_id", *columns(product="neighbour"))
+        .agg(*columns(score="max(interest * closeness)"))
+        .join(known, _CONTACT, "left_anti")
+    )
+    offers = first_look.drop("place").unionByName(further).groupBy(*_CONTACT)
+    return _best(offers.agg(*columns(score="max(score)")), top).drop("place")
+
+
+def _first_look(known: DataFrame, closest: DataFrame, top: int) -> DataFrame:
+    """Each user's best new products by the ``closest`` links.
+
+    Contacts are dealt by user before they fan out, so offers along broadcast links are never
+    shuffled, and a user gets no more of them than there are such links. A link without closeness
+    from each product to itself marks those that the user knows.
+    """
+    tasks = tasks_for(known.sparkSession, known.count() * top)
+    by_user = spread(known, tasks, "user_id") if tasks else known.repartition("user_id")
+    to_itself = closest.where("place = 1").selectExpr("product", "product AS neighbour", "NULL")
+    links = closest.select("product", "neighbour", "closeness").union(to_itself)
+    scored = (
+        join_lookup(by_user, links, ["product"])
+        .groupBy("user_id", *columns(product="neighbour"))
+        .agg(*columns(score="max(interest * closeness)", is_new="every(closeness IS NOT NULL)"))
+    )
+    return _best(scored.where("is_new").drop("is_new"), top)
 
 
 def _links(contacts: DataFrame) -> DataFrame:

@@ -10,18 +10,30 @@ import numpy as np
 # The constants of the SplitMix64 generator: its increment and its two multipliers.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _FIRST, _SECOND = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+# So many values stay in the processor's cache from one step of mixing to the next.
+_CACHED_VALUES = 1 << 14
 
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one."""
-    values = (values ^ (values >> 30)) * _FIRST
-    values = (values ^ (values >> 27)) * _SECOND
-    return values ^ (values >> 31)
+    return _mix_in_place(np.array(values, order="C"))
 
 
 def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """A hash of ordered pairs of unsigned 64-bit values."""
-    return mix(first * GOLDEN + second)
+    return _mix_in_place(np.asarray(first * GOLDEN + second, order="C"))
+
+
+def _mix_in_place(values: np.ndarray) -> np.ndarray:
+    flat = values.reshape(-1)
+    for start in range(0, len(flat), _CACHED_VALUES):
+        some = flat[start : start + _CACHED_VALUES]
+        some ^= some >> 30
+        some *= _FIRST
+        some ^= some >> 27
+        some *= _SECOND
+        some ^= some >> 31
+    return values
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:

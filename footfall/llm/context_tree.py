@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -29,21 +29,38 @@ def tokens_of(texts: pa.Array) -> HashLists:
     return HashLists(ended, words.bounds + np.arange(len(words.bounds)))
 
 
-def earlier_tokens(tokens: HashLists, depth: int) -> Iterator[np.ndarray]:
-    """The token one, two, ... ``depth`` places before each token."""
-    earlier = tokens.hashes
+def earlier_tokens(tokens: HashLists, at: np.ndarray, depth: int) -> Iterator[np.ndarray]:
+    """The token one, two, ... ``depth`` places before each of the places ``at``."""
     for _ in range(depth):
-        earlier = np.roll(earlier, 1)
-        earlier[tokens.bounds[:-1]] = END
+        earlier, at = _step_back(tokens, at)
         yield earlier
 
 
-def contexts_of(tokens: HashLists, depth: int) -> Iterator[np.ndarray]:
-    """A hash of the one, two, ... ``depth`` tokens before each token. That of none is zero."""
-    context = np.zeros(len(tokens.hashes), np.uint64)
-    for earlier in earlier_tokens(tokens, depth):
-        context = combine(context, earlier)
-        yield context
+def frequent_contexts(
+    tokens: HashLists, depth: int, bar: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length up to ``depth``: the contexts that occur over ``bar`` times, parents, counts.
+
+    A context is a hash of its tokens, and that of none is zero. None is commoner than its parent,
+    so only the frequent ones are made longer.
+    """
+    at, parent = np.arange(len(tokens.hashes)), np.zeros(len(tokens.hashes), np.uint64)
+    for _ in range(depth):
+        earlier, at = _step_back(tokens, at)
+        context = combine(parent, earlier)
+        hashes, n = np.unique(context, return_counts=True)
+        hashes, n = hashes[n > bar], n[n > bar]
+        number = pd.Index(hashes).get_indexer(context)
+        frequent, parents = np.flatnonzero(number >= 0), np.zeros_like(hashes)
+        parents[number[frequent]] = parent[frequent]
+        yield hashes, parents, n
+        at, parent = at[frequent], context[frequent]
+
+
+def _step_back(tokens: HashLists, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens before these places, and the places to go on from; none leaves its text."""
+    earlier = tokens.hashes[at - 1]
+    return earlier, at - (earlier != END)
 
 
 @dataclass(frozen=True)
@@ -66,18 +83,24 @@ class ContextTree:
     def _numbers(self) -> pd.Index:
         return pd.Index(self.hashes)
 
-    def states(self, tokens: HashLists) -> np.ndarray:
-        """For each token, the node of the longest suffix of what precedes it."""
-        return self.descend(earlier_tokens(tokens, self.depths.max()), len(tokens.hashes))[0]
-
-    def descend(self, earlier: Iterable[np.ndarray], size: int) -> tuple[np.ndarray, np.ndarray]:
-        """The states after ``earlier`` tokens, and the hash of the last suffix that was tried."""
-        states, tried, matching = np.full(size, ROOT), np.zeros(size, np.uint64), np.arange(size)
-        for each in earlier:
-            tried[matching] = context = combine(tried[matching], each[matching])
+    def states(self, tokens: HashLists, at: np.ndarray | None = None) -> np.ndarray:
+        """For each token, or those ``at`` some places, the node of the longest suffix before it."""
+        at = np.arange(len(tokens.hashes)) if at is None else at
+        return self.descend(tokens, at, self.depths.max())[0]
+
+    def descend(
+        self, tokens: HashLists, at: np.ndarray, depth: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The states at these places, and the hash of the last suffix that was tried."""
+        states, tried = np.full(len(at), ROOT), np.zeros(len(at), np.uint64)
+        matching, context = np.arange(len(at)), np.zeros(1, np.uint64)
+        for _ in range(depth):
+            earlier, at = _step_back(tokens, at)
+            tried[matching] = context = combine(context, earlier)
             nodes = self._numbers.get_indexer(context)
-            matching = matching[nodes >= 0]
-            states[matching] = nodes[nodes >= 0]
+            found = np.flatnonzero(nodes >= 0)
+            matching, context, at = matching[found], context[found], at[found]
+            states[matching] = nodes[found]
         return states, tried
 
     @cached_property
@@ -190,6 +213,13 @@ def gains_of(row: np.ndarray, n: np.ndarray, ratio: np.ndarray, rows: int) -> np
     return np.column_stack([np.bincount(row, gain, rows) for gain in gains])
 
 
+def count_pairs(tokens: np.ndarray, nodes: np.ndarray) -> dict[str, np.ndarray]:
+    """As :func:`tally` with every ``n`` one, which needs only the pairs themselves sorted."""
+    number, distinct = pd.factorize(tokens)
+    pairs, n = np.unique(number << 32 | nodes, return_counts=True)
+    return {"token": distinct[pairs >> 32], "node": pairs & 0xFFFFFFFF, "n": n}
+
+
 def tally(tokens: np.ndarray, nodes: np.ndarray, n: np.ndarray) -> dict[str, np.ndarray]:
     """Sum ``n`` for each pair of token and node. Equal tokens end up side by side."""
     order = np.argsort(pd.factorize(tokens)[0] << 32 | nodes)

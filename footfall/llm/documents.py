@@ -10,6 +10,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -51,7 +53,12 @@ def has_repeated_ids(docs: DataFrame) -> bool:
 def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Run ``task`` over the Arrow batches of each partition."""
     expose_library(rows.sparkSession)
-    return rows.mapInArrow(task, schema)
+
+    def run(batches: Batches) -> Batches:
+        yield from task(batches)
+        _release_memory()
+
+    return rows.mapInArrow(run, schema)
 
 
 def text_function(
@@ -61,11 +68,24 @@ def text_function(
     expose_library(spark)
 
     def apply(texts: pa.Array) -> pa.Array:
-        return function(texts)
+        results = function(texts)
+        _release_memory()
+        return results
 
     return F.arrow_udf(apply, result_type)(F.expr("coalesce(string(text), '')"))
 
 
+def _release_memory() -> None:
+    """Return freed memory to the system.
+
+    Spark reuses its Python workers. Arrow and NumPy have an allocator each, and both would hold on
+    to the most that any earlier task needed.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def text_slices(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     """Runs of whole texts of about ``size`` bytes together."""
     return portions(pc.binary_length(texts).to_numpy(), size)

@@ -30,7 +30,8 @@ from footfall.llm.context_tree import (
     TRUST_LEVELS,
     ContextTree,
     Followers,
-    contexts_of,
+    count_pairs,
+    frequent_contexts,
     tally,
     tokens_of,
 )
@@ -189,15 +190,11 @@ def _commonest(docs: DataFrame, settings: TreeSettings) -> tuple[ContextTree, in
     def report(batches: Batches) -> Batches:
         for _, texts in chunks(batches, _TALLY_BYTES):
             tokens = tokens_of(texts)
-            parent = np.zeros(len(tokens.hashes), np.uint64)
-            for depth, context in enumerate([parent, *contexts_of(tokens, settings.max_depth)]):
-                hashes, n = np.unique(context, return_counts=True)
-                hashes, n = hashes[n > slack * len(context)], n[n > slack * len(context)]
-                parents = np.zeros(len(hashes) + 1, np.uint64)
-                parents[pd.Index(hashes).get_indexer(context)] = parent
-                found = {"context": hashes.view("i8"), "parent": parents[:-1].view("i8")}
+            size, root = len(tokens.hashes), np.zeros(1, np.uint64)
+            longer = frequent_contexts(tokens, settings.max_depth, slack * size)
+            for depth, (hashes, parents, n) in enumerate([(root, root, [size]), *longer]):
+                found = {"context": hashes.view("i8"), "parent": parents.view("i8")}
                 yield pa.record_batch({**found, "depth": np.full(len(n), depth), "n": n})
-                parent = context
 
     reports = map_batches(docs, report, "context bigint, parent bigint, depth bigint, n bigint")
     summed = reports.groupBy("depth", "context", "parent").agg(*columns(n="sum(n)"))
@@ -218,7 +215,7 @@ def _count(tree: ContextTree, common: np.ndarray, shards: int, batches: Batches)
     common = pd.Index(common)
     for _, texts in chunks(batches, _TALLY_BYTES):
         tokens = tokens_of(texts)
-        counts = tally(tokens.hashes, tree.states(tokens), np.ones(len(tokens.hashes), np.int64))
+        counts = count_pairs(tokens.hashes, tree.states(tokens))
         token, node = counts["token"], counts["node"].view(np.uint64)
         is_common = common.get_indexer(combine(np.zeros_like(token), token)) >= 0
         shard = np.where(is_common, shards + combine(node, token) % shards, token % shards)
@@ -268,7 +265,7 @@ def _score_common(tree: ContextTree, common: dict[str, np.ndarray], batches: Bat
     for doc_ids, texts in chunks(batches):
         tokens = tokens_of(texts)
         here = np.flatnonzero(held.get_indexer(tokens.hashes) >= 0)
-        visits = {"token": tokens.hashes[here], "node": tree.states(tokens)[here], "n": 1}
+        visits = {"token": tokens.hashes[here], "node": tree.states(tokens, here), "n": 1}
         sums = _sums(followers, visits, owners(tokens.sizes)[here], len(texts))
         yield pa.record_batch({"doc_id": doc_ids, "n_tokens": tokens.sizes, **sums})
 
@@ -283,7 +280,7 @@ def _visits(
         away = np.flatnonzero(held.get_indexer(tokens.hashes) < 0)
         number, distinct = pd.factorize(tokens.hashes[away])
         shape = (max(len(distinct), 1), len(texts), nodes)
-        cells = (number, owners(tokens.sizes)[away], tree.retained[tree.states(tokens)[away]])
+        cells = (number, owners(tokens.sizes)[away], tree.retained[tree.states(tokens, away)])
         keys, n = np.unique(np.ravel_multi_index(cells, shape), return_counts=True)
         number, text, node = np.unravel_index(keys, shape)
         token, doc_id = distinct[number], doc_ids.to_numpy()[text]

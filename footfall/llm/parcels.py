@@ -29,9 +29,10 @@ class Parcels:
         order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
         firsts = run_starts(shards[order])
         stretches = [order[start:end] for start, end in pairwise([*firsts, len(order)])]
-        compress = zstandard.ZstdCompressor(level=1).compress
         packed = {"shard": pa.array(shards[order[firsts]], pa.int64())}
         for name, kind in self._types.items():
+            # A negative level still finds repeats but skips entropy coding, which hashes defy.
+            compress = zstandard.ZstdCompressor(level=-1 if kind.base == "u8" else 1).compress
             values = records[name].astype(kind.base, copy=False)
             frames = [compress(values.take(stretch, axis=0)) for stretch in stretches]
             packed[name] = pa.array(frames, pa.binary())

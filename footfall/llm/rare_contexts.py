@@ -25,7 +25,7 @@ from footfall.llm.documents import CHUNK_BYTES, Batches, chunks, map_batches
 from footfall.llm.parcels import Parcels
 from footfall.llm.sieve import FILTER_WORDS
 from footfall.llm.words import HashLists
-from footfall.plans.lineage import materialise
+from footfall.plans.lineage import materialise, working_table
 
 Records = dict[str, np.ndarray]
 # From the gains of contexts at each trust level and their totals, the trust that each one gets.
@@ -60,11 +60,12 @@ class Part:
     def locate(
         self, tree: ContextTree, tokens: HashLists
     ) -> tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]:
-        """The places of this part's tokens, the tokens before them, their nodes and shards."""
-        at = np.flatnonzero(next(earlier_tokens(tokens, 1)) % PARTS == self.number)
-        earlier = [each[at] for each in earlier_tokens(tokens, self.depth)]
-        nodes, branches = tree.descend(earlier, len(at))
-        return at, earlier, nodes, mix(branches) % self.shards
+        """This part's tokens that have a branch: places, earlier tokens, nodes and shards."""
+        at = np.flatnonzero(np.roll(tokens.hashes, 1) % PARTS == self.number)
+        nodes, branches = tree.descend(tokens, at, self.depth)
+        rare = np.flatnonzero(tree.depths[nodes] < self.depth)
+        at, shards = at[rare], mix(branches[rare]) % self.shards
+        return at, list(earlier_tokens(tokens, at, self.depth)), nodes[rare], shards
 
 
 @dataclass(frozen=True)
@@ -151,15 +152,16 @@ def fit_rare_contexts(
         return _in_same_shard(parcels, _LIFTS, _lifts(counts, rule, **inherited))
 
     steps = map_batches(docs, send, part.steps.schema)
-    counted = materialise(steps.groupBy("shard").applyInArrow(count, _COUNTS.schema), "branches")
-    replies = (
-        map_batches(counted, partial(_questions, common, token_shards), _QUESTIONS.schema)
-        .groupBy("shard")
-        .cogroup(followers.groupBy("shard"))
-        .applyInArrow(reply, _REPLIES.schema)
-    )
-    tested = counted.groupBy("shard").cogroup(replies.groupBy("shard"))
-    lifts = materialise(tested.applyInArrow(test, _LIFTS.schema), "lifts")
+    branches = steps.groupBy("shard").applyInArrow(count, _COUNTS.schema)
+    with working_table(branches, "branches") as counted:
+        replies = (
+            map_batches(counted, partial(_questions, common, token_shards), _QUESTIONS.schema)
+            .groupBy("shard")
+            .cogroup(followers.groupBy("shard"))
+            .applyInArrow(reply, _REPLIES.schema)
+        )
+        tested = counted.groupBy("shard").cogroup(replies.groupBy("shard"))
+        lifts = materialise(tested.applyInArrow(test, _LIFTS.schema), "lifts")
     sizes = map_batches(lifts.select("context"), _sizes, "n bigint")
     return RareContexts(part, lifts, sizes.selectExpr("coalesce(sum(n), 0)").first()[0])
 
@@ -171,8 +173,8 @@ def _steps(part: Part, tree: ContextTree, batches: Batches) -> Batches:
         at, earlier, nodes, shards = part.locate(tree, tokens)
         reached = tree.depths[nodes]
         beyond = (each * (reached < depth) for depth, each in enumerate(earlier, 1))
-        words, rare = np.column_stack([tokens.hashes[at], *beyond]), reached < part.depth
-        yield part.steps.pack(shards[rare], {"node": nodes[rare], "words": words[rare]})
+        words = np.column_stack([tokens.hashes[at], *beyond])
+        yield part.steps.pack(shards, {"node": nodes, "words": words})
 
 
 def _count(tree: ContextTree, min_count: int, node: np.ndarray, words: np.ndarray) -> Records:

@@ -29,6 +29,7 @@ from footfall.functions.events import (
 )
 from footfall.functions.sql import columns, record
 from footfall.model import FOCUS_CATEGORY, SESSION_COUNTERS
+from footfall.plans.sizing import spread
 from footfall.plans.timeline import Running, Timeline
 
 SESSION_NO = Running("sum", f"int({IS_LOGOUT})", include_current=False)
@@ -89,39 +90,53 @@ def session_table(
         bought_so_far=Running("sum", "bought"),
         cart_sum=Running("sum", "cart_step"),
     )
-    totals = columns(
-        closed="max(logout)",
-        resumed="max(is_saved)",
-        start_ts="min(ts)",
-        end_ts="max(ts)",
-        total_events="count_if(NOT is_saved)",
-        view_count="sum(views)",
-        category_views="sum(category_views)",
-        product_views="sum(product_views)",
-        cart_adds="sum(cart_adds)",
-        cart_removes="count_if(removal)",
-        purchases="count_if(purchase)",
-        failed_payments="count_if(failed_payment)",
-        first_purchase_ts="min(if(purchase, ts, NULL))",
-        min_order="min(finite_order_value)",
-        max_order="max(finite_order_value)",
-        max_purchase="greatest(0d, max(order_value))",
-        lifetime_purchases="max(bought_so_far)",
-        dip=f"max({_cart_dip('bought_so_far', 'cart_step')})",
-        final=f"max(struct({', '.join(kept)}, cart_sum))",
+    sessions = _per_session(
+        numbered.selectExpr("*", "ended_so_far - int(logout) AS session_no"),
+        timeline,
+        closed=("max", "logout"),
+        resumed=("max", "is_saved"),
+        start_ts=("min", "ts"),
+        end_ts=("max", "ts"),
+        total_events=("count_if", "NOT is_saved"),
+        view_count=("sum", "views"),
+        category_views=("sum", "category_views"),
+        product_views=("sum", "product_views"),
+        cart_adds=("sum", "cart_adds"),
+        cart_removes=("count_if", "removal"),
+        purchases=("count_if", "purchase"),
+        failed_payments=("count_if", "failed_payment"),
+        first_purchase_ts=("min", "if(purchase, ts, NULL)"),
+        min_order=("min", "finite_order_value"),
+        max_order=("max", "finite_order_value"),
+        max_purchase=("max", "greatest(0d, order_value)"),
+        lifetime_purchases=("max", "bought_so_far"),
+        dip=("max", _cart_dip("bought_so_far", "cart_step")),
+        final=("max", f"struct({', '.join(kept)}, cart_sum)"),
     )
-    return (
-        numbered.groupBy("user_id", *columns(session_no="ended_so_far - int(logout)"))
-        .agg(*totals)
-        .selectExpr(
-            "* EXCEPT (dip, final)",
-            "final.cart_sum + dip.depth AS open_cart",
-            "final AS last_event" if details else "final.seq AS end_seq",
-            "final.agent_type AS agent_type",
-        )
+    return sessions.selectExpr(
+        "* EXCEPT (dip, final)",
+        "final.cart_sum + dip.depth AS open_cart",
+        "final AS last_event" if details else "final.seq AS end_seq",
+        "final.agent_type AS agent_type",
     )
 
 
+def _per_session(steps: DataFrame, timeline: Timeline, **totals: tuple[str, str]) -> DataFrame:
+    """Each session's ``totals``, given as an aggregate function and the value that it takes.
+
+    If a large table is cut into blocks, the sessions' parts meet in as many tasks as made them.
+    """
+    session = ("user_id", "session_no")
+    of_steps, of_parts = {}, {}
+    for name, (function, value) in totals.items():
+        of_steps[name] = f"{function}({value})"
+        of_parts[name] = f"{'sum' if function == 'count_if' else function}({name})"
+    if not (timeline.busy_users and timeline.tasks):
+        return steps.groupBy(*session).agg(*columns(**of_steps))
+    parts = steps.groupBy(*session, "_block").agg(*columns(**of_steps))
+    return spread(parts, timeline.tasks, *session).groupBy(*session).agg(*columns(**of_parts))
+
+
 def _event_steps(events: DataFrame, kept: Sequence[str], category: str) -> DataFrame:
     """What each event adds to the counters of its session."""
     return events.selectExpr(

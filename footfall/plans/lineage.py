@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
 from footfall.runtime import new_folder, temporary_settings
+from footfall.sources.folders import Folder
 
 # Once the table is written, nothing reads the shuffles that led to it.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -21,6 +25,17 @@ def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def working_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """As :func:`materialise`, but the new table is removed at the end of the ``with`` block."""
+    folder = Folder(rows.sparkSession, new_folder(rows.sparkSession, purpose))
+    write_once(rows, folder.path)
+    try:
+        yield rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    finally:
+        folder.remove()
+
+
 def write_once(rows: DataFrame, path: str) -> None:
     """Write ``rows`` as a new Parquet table, and free the disk that their shuffles took."""
     with temporary_settings(rows.sparkSession, _RELEASE_SHUFFLES):

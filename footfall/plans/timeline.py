@@ -5,6 +5,7 @@ can hold a third of a table. A :class:`Timeline` finds such users in a sample an
 into consecutive blocks of about equal size. The window then runs per block, and each block adds
 what the blocks before it amount to. The sample only places the cuts; every row is processed, and
 results are exact wherever the cuts fall. Without busy users the plan is one plain window.
+The sample also tells the table's size, by which the number of tasks and of blocks is chosen.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.sql import columns
 from footfall.plans.lineage import materialise
+from footfall.plans.sizing import spread, tasks_for
 
 EVENT_ORDER = ("ts", "seq")
 ARRIVAL_ORDER = ("arrived_at", "seq")
@@ -84,13 +86,15 @@ class Timeline:
     """An order of each user's rows, with the positions at which busy users are cut.
 
     There are at most about eight blocks per shuffle partition. So ``busy_users``, ``cuts`` and
-    the totals per block are small enough to broadcast however large the table is.
+    the totals per block are small enough to broadcast. ``tasks`` is the number of partitions for
+    a large table; that for a small one is left to Spark.
     """
 
     order: tuple[str, ...] = EVENT_ORDER
     busy_users: tuple[str, ...] = ()
     cuts: DataFrame | None = None
     most_cuts: int = 0
+    tasks: int | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, order: Sequence[str] = EVENT_ORDER) -> Timeline:
@@ -100,14 +104,17 @@ class Timeline:
         sample = rows.sample(1 / every, seed=0).selectExpr("user_id", f"{uncut.position} position")
         sample.persist()
         try:
-            cuts = _choose_cuts(sample)
+            sizes = sample.groupBy("user_id").agg(*columns(n="count(*)"))
+            total, most = sizes.selectExpr("coalesce(sum(n), 0)", "coalesce(max(n), 0)").first()
+            tasks = tasks_for(spark, total * every)
+            cuts = _choose_cuts(sample, total, most, tasks)
         finally:
             sample.unpersist()
         if not cuts:
-            return uncut
+            return replace(uncut, tasks=tasks)
         busy_users = tuple(cuts["user_id"].to_pylist())
         most_cuts = pc.max(pc.list_value_length(cuts["_cuts"])).as_py()
-        return cls(uncut.order, busy_users, spark.createDataFrame(cuts), most_cuts)
+        return cls(uncut.order, busy_users, spark.createDataFrame(cuts), most_cuts, tasks)
 
     @property
     def position(self) -> str:
@@ -131,7 +138,7 @@ class Timeline:
         group = ["user_id", *within]
         if self.cuts is None:
             plain = {name: running.over(group, self.order) for name, running in aggregates.items()}
-            return rows.select("*", *columns(**plain))
+            return spread(rows, self.tasks, "user_id").select("*", *columns(**plain))
 
         blocked = rows if "_block" in rows.columns else self._with_block(rows)
         block = [*group, "_block"]
@@ -147,7 +154,8 @@ class Timeline:
         same_block = F.expr(" AND ".join(f"{key} <=> _of_{key}" for key in block))
         # Further grouping columns lift the bound on the carried rows; Spark then sizes the join.
         return (
-            blocked.select("*", *columns(**own))
+            spread(blocked, self.tasks, "user_id", "_block")
+            .select("*", *columns(**own))
             .join(carried if within else F.broadcast(carried), same_block, "left")
             .select(*blocked.columns, *columns(**merged))
         )
@@ -179,12 +187,13 @@ class Timeline:
         )
 
 
-def _choose_cuts(sample: DataFrame) -> pa.Table | None:
-    """The sorted ``_cuts`` of each user who would hold up the other tasks."""
+def _choose_cuts(sample: DataFrame, total: int, most: int, tasks: int | None) -> pa.Table | None:
+    """The sorted ``_cuts`` of each user who would hold up the other tasks.
+
+    The sample has ``total`` rows, and ``most`` of them are its busiest user's.
+    """
     spark = sample.sparkSession
-    per_user = sample.groupBy("user_id").agg(*columns(n="count(*)"))
-    total, most = per_user.selectExpr("coalesce(sum(n), 0)", "coalesce(max(n), 0)").first()
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), tasks or 1)
     block = max(_SMALLEST_BLOCK, total // (_BLOCKS_PER_PARTITION * partitions))
     core_share = total / max(spark.sparkContext.defaultParallelism, _BLOCKS_PER_PARTITION)
     busy_from = max(2 * block, min(1.5 * core_share, _LARGE_USER))

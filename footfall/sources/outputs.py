@@ -12,10 +12,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions.sql import columns
+from footfall.runtime import temporary_settings
 from footfall.sources.folders import Folder
 
 COMPACT_EVERY = 20
 
+# With a file open in each of a few partition folders, a task need not hold its rows to sort them.
+# Once it meets this many folders, Spark sorts what is left.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 
 class AppendTable:
     """A table whose rows are those of all its loads."""
@@ -45,8 +50,9 @@ class AppendTable:
         """Store the table's columns of ``rows`` as this load, unless it is stored already."""
         if self.has(load_no):
             return
-        staged = self.folder.staging()
-        rows.selectExpr(*self.columns).write.parquet(staged.path, partitionBy=self._partition_by)
+        staged, stored = self.folder.staging(), rows.selectExpr(*self.columns)
+        with temporary_settings(rows.sparkSession, _OPEN_FILES if self._partition_by else {}):
+            stored.write.parquet(staged.path, partitionBy=self._partition_by)
         staged.publish_as(self.load_folder(load_no))
 
     def read(self) -> DataFrame:

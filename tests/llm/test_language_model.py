@@ -4,10 +4,13 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
-from footfall.llm.context_tree import TRUST_LEVELS
+from footfall.llm.context_tree import TRUST_LEVELS, frequent_contexts, tokens_of
 from footfall.llm.language_model import TreeSettings, fit_suffix_tree
+from footfall.runtime import shared_folder
+from footfall.sources.folders import Folder
 from tests.llm.corpus import ODD_ROWS, documents, one_text_per_id, plain_words
 
 
@@ -114,6 +117,21 @@ def test_scores_are_the_same_with_only_the_root_in_memory(spark):
     assert (len(model.tree.hashes), model.retained_contexts) == (1, len(plain.trust))
 
 
+def test_extending_only_frequent_contexts_misses_none():
+    texts = [*map(phrases, range(40)), "", "", "", "", "top"]
+    plain = PlainTree(texts, TreeSettings())
+    for depth, (_, _, n) in enumerate(frequent_contexts(tokens_of(pa.array(texts)), 4, 3), 1):
+        totals = (total for context, total in plain.totals.items() if len(context) == depth)
+        assert sorted(n) == sorted(total for total in totals if total > 3)
+
+
+def test_counts_of_tested_contexts_do_not_stay_on_disk(spark):
+    settings = TreeSettings(broadcast_share=1.0)
+    model = fit_suffix_tree(documents(spark, [(n, phrases(n)) for n in range(20)]), settings)
+    assert model.retained_contexts > 0
+    assert (Folder(spark, shared_folder(spark)) / "footfall").names("branches-") == []
+
+
 def test_empty_tables(spark):
     model = fit_suffix_tree(documents(spark, []))
     assert model.score(documents(spark, [])).collect() == []

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from footfall.learning import forecast, lookalikes, profiles, propensity, recommendations, segments
 from footfall.learning.classifier import Classifier
 from footfall.sources.tables import Tables
-from tests.builders import events
+from tests.builders import events, frame
 from tests.compare import assert_rows, rows_of
 
 LAST_WEEK = datetime(2025, 5, 26)
@@ -142,6 +142,26 @@ def test_recommendations(spark, history, history_rows, tmp_path):
     assert reported(spark, tmp_path / "hit-rate").hit_rate == pytest.approx(hit_rate)
 
 
+def test_the_first_look_shuffles_contacts_and_not_offers(spark, capsys):
+    contacts = [("ann", "a", 2), ("ann", "b", 1)]
+    known = frame(spark, contacts, "user_id string, product string, interest bigint")
+    pairs = [("a", "b", 9, 1), ("a", "c", 3, 2), ("b", "a", 8, 1), ("b", "c", 7, 2)]
+    closest = frame(spark, pairs, "product string, neighbour string, closeness bigint, place int")
+    picks = recommendations._first_look(known, closest, top=5)
+    picks.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hash") == 1 and plan.index("Join") < plan.index("Exchange hash")
+    assert_rows(picks, [("ann", "c", 7, 1)])
+
+
+def test_a_short_first_look_loses_no_recommendation(history, tmp_path, monkeypatch):
+    found = []
+    for links in (1, 1_000):
+        monkeypatch.setattr(recommendations, "_FIRST_LOOK", links)
+        found.append(recommendations.recommend_products(history, f"{tmp_path}/{links}"))
+    assert_rows(*found)
+
+
 def test_popular_products_fill_short_lists(spark, tmp_path):
     table = events(spark, ann="V:a V:b", bob="V:b V:c", cy="V:z", dee="V:b", late="V:new@9000000")
     found = recommendations.recommend_products(table, str(tmp_path))
