@@ -13,7 +13,9 @@ from footfall.functions.sql import literal
 
 # Possessive quantifiers keep matching linear and off the stack, however long a value is.
 _SPACE = r"[ \t\r\n]*+"
-_PLAIN = r'[^"\\\x00-\x1f]*+'
+# Java looks listed characters up in one table, and runs a greedy class as a plain loop. A quote or
+# a backslash must follow, so each character that the loop gives back fails at once.
+_PLAIN = r'[^"\\' + "".join(rf"\x{control:02x}" for control in range(0x20)) + "]*"
 _STRING = rf'"{_PLAIN}(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){_PLAIN})*+"'
 _NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
 _SCALAR = rf"(?:{_STRING}|{_NUMBER}|null|true|false)"
