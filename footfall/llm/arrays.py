@@ -24,6 +24,14 @@ def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return _mix_in_place(np.asarray(first * GOLDEN + second, order="C"))
 
 
+def buckets(hashes: np.ndarray, size: int) -> np.ndarray:
+    """For each unsigned 64-bit hash a number below ``size``, without the cost of a division."""
+    found = hashes >> 32
+    found *= size
+    found >>= 32
+    return found.view(np.int64)
+
+
 def _mix_in_place(values: np.ndarray) -> np.ndarray:
     flat = values.reshape(-1)
     for start in range(0, len(flat), _CACHED_VALUES):

@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
-from footfall.llm.arrays import combine, run_starts
+from footfall.llm.arrays import GOLDEN
+from footfall.llm.key_tables import KeyIndex, number_keys
 from footfall.llm.parcels import Parcels
 from footfall.llm.words import HashLists, spaced_words
 
@@ -29,6 +29,11 @@ def tokens_of(texts: pa.Array) -> HashLists:
     return HashLists(ended, words.bounds + np.arange(len(words.bounds)))
 
 
+def extend(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """The hash of each context with one more token. Tokens are scrambled already."""
+    return contexts * GOLDEN + tokens
+
+
 def earlier_tokens(tokens: HashLists, at: np.ndarray, depth: int) -> Iterator[np.ndarray]:
     """The token one, two, ... ``depth`` places before each of the places ``at``."""
     for _ in range(depth):
@@ -47,10 +52,10 @@ def frequent_contexts(
     at, parent = np.arange(len(tokens.hashes)), np.zeros(len(tokens.hashes), np.uint64)
     for _ in range(depth):
         earlier, at = _step_back(tokens, at)
-        context = combine(parent, earlier)
+        context = extend(parent, earlier)
         hashes, n = np.unique(context, return_counts=True)
         hashes, n = hashes[n > bar], n[n > bar]
-        number = pd.Index(hashes).get_indexer(context)
+        number = KeyIndex(hashes).find(context)
         frequent, parents = np.flatnonzero(number >= 0), np.zeros_like(hashes)
         parents[number[frequent]] = parent[frequent]
         yield hashes, parents, n
@@ -59,8 +64,10 @@ def frequent_contexts(
 
 def _step_back(tokens: HashLists, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The tokens before these places, and the places to go on from; none leaves its text."""
-    earlier = tokens.hashes[at - 1]
-    return earlier, at - (earlier != END)
+    at = at - 1
+    earlier = tokens.hashes.take(at, mode="wrap")
+    at[np.flatnonzero(earlier == END)] += 1
+    return earlier, at
 
 
 @dataclass(frozen=True)
@@ -80,8 +87,8 @@ class ContextTree:
     pseudo_count: float
 
     @cached_property
-    def _numbers(self) -> pd.Index:
-        return pd.Index(self.hashes)
+    def _numbers(self) -> KeyIndex:
+        return KeyIndex(self.hashes)
 
     def states(self, tokens: HashLists, at: np.ndarray | None = None) -> np.ndarray:
         """For each token, or those ``at`` some places, the node of the longest suffix before it."""
@@ -92,12 +99,14 @@ class ContextTree:
         self, tokens: HashLists, at: np.ndarray, depth: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """The states at these places, and the hash of the last suffix that was tried."""
-        states, tried = np.full(len(at), ROOT), np.zeros(len(at), np.uint64)
-        matching, context = np.arange(len(at)), np.zeros(1, np.uint64)
-        for _ in range(depth):
+        tried, at = _step_back(tokens, at)
+        states = np.maximum(self._numbers.find(tried), ROOT)
+        matching = np.flatnonzero(states != ROOT)
+        context, at = tried[matching], at[matching]
+        for _ in range(depth - 1):
             earlier, at = _step_back(tokens, at)
-            tried[matching] = context = combine(context, earlier)
-            nodes = self._numbers.get_indexer(context)
+            tried[matching] = context = extend(context, earlier)
+            nodes = self._numbers.find(context)
             found = np.flatnonzero(nodes >= 0)
             matching, context, at = matching[found], context[found], at[found]
             states[matching] = nodes[found]
@@ -118,16 +127,14 @@ class Followers:
     def __init__(self, tree: ContextTree, counts: Mapping[str, np.ndarray]) -> None:
         """``counts`` has the number ``n`` of each ``token`` by its longest context, ``node``."""
         self._tree, self._size = tree, len(tree.hashes)
-        token, tokens = pd.factorize(counts["token"])
-        self._tokens = pd.Index(tokens)
+        token, self._tokens = number_keys(counts["token"])
         node, n = counts["node"].astype(np.int64), counts["n"]
         keys, amounts = [token * self._size + node], [n]
         while len(below := np.flatnonzero(node != ROOT)):
             token, node, n = token[below], tree.parents[node[below]], n[below]
             keys.append(token * self._size + node)
             amounts.append(n)
-        entry, distinct = pd.factorize(np.concatenate(keys))
-        self._keys = pd.Index(distinct)
+        entry, self._keys = number_keys(np.concatenate(keys))
         # The zero at the end is what a failed lookup, at index -1, finds.
         self._counts = np.append(np.bincount(entry, np.concatenate(amounts)), 0.0)
 
@@ -143,21 +150,21 @@ class Followers:
 
     def holds(self, tokens: np.ndarray) -> np.ndarray:
         """Whether the counts of each token are here."""
-        return self._tokens.get_indexer(tokens) >= 0
+        return self._token_index.find(tokens) >= 0
 
     def predict(self, nodes: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, ...]:
         """For tokens in states: whether each is known, its base probability and its probability."""
-        token = self._tokens.get_indexer(tokens)
+        token = self._token_index.find(tokens)
         base = self._base[token]
         return token >= 0, base, self._probabilities(nodes, token, base, 0)
 
     def predict_left_out(self, nodes: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """The probability of training tokens in their states, each left out of the counts."""
-        return self._left_out(nodes, self._tokens.get_indexer(tokens))
+        return self._left_out(nodes, self._token_index.find(tokens))
 
     def totals(self) -> tuple[np.ndarray, np.ndarray]:
         """For each node, the number of tokens that follow it and how many of them are distinct."""
-        node = self._keys.to_numpy() % self._size
+        node = self._keys % self._size
         distinct = np.bincount(node, minlength=self._size)
         return np.bincount(node, self._counts[:-1], self._size), distinct
 
@@ -168,23 +175,33 @@ class Followers:
         its followers. Each of them is left out of the counts that predict it, since sparse counts
         would otherwise make every context look different from its parent.
         """
-        token, node = np.divmod(self._keys.to_numpy(), self._size)
-        row = pd.Index(nodes).get_indexer(node)
-        token, node, n, row = (each[row >= 0] for each in (token, node, self._counts[:-1], row))
-        inherited = self._left_out(self._tree.parents[node], token)
-        ratio = (n - 1) / (self._tree.totals[node] - 1) / inherited
+        token, node = np.divmod(self._keys, self._size)
+        row = KeyIndex(nodes).find(np.arange(self._size))[node]
+        tested = np.flatnonzero(row >= 0)
+        token, node, n, row = (each[tested] for each in (token, node, self._counts, row))
+        again, ratio = np.flatnonzero(n > 1), np.zeros(len(n))
+        inherited = self._left_out(self._tree.parents[node[again]], token[again])
+        ratio[again] = (n[again] - 1) / (self._tree.totals[node[again]] - 1) / inherited
         return gains_of(row, n, ratio, len(nodes))
 
     def _left_out(self, nodes: np.ndarray, token: np.ndarray) -> np.ndarray:
         base = self._smoothed(self._count(ROOT, token) - 1, -1)
         return self._probabilities(nodes, token, base, 1)
 
+    @cached_property
+    def _token_index(self) -> KeyIndex:
+        return KeyIndex(self._tokens)
+
+    @cached_property
+    def _key_index(self) -> KeyIndex:
+        return KeyIndex(self._keys)
+
     @cached_property
     def _base(self) -> np.ndarray:
         return self._smoothed(np.append(self._count(ROOT, np.arange(len(self._tokens))), 0), 0)
 
     def _count(self, node: np.ndarray | int, token: np.ndarray) -> np.ndarray:
-        return self._counts[self._keys.get_indexer(token * self._size + node)]
+        return self._counts[self._key_index.find(token * self._size + node)]
 
     def _smoothed(self, counts: np.ndarray, change: int) -> np.ndarray:
         tree = self._tree
@@ -201,28 +218,33 @@ class Followers:
         while len(below := np.flatnonzero(node != ROOT)):
             at, node = at[below], node[below]
             share = (self._count(node, token[at]) - left_out) / (tree.totals[node] - left_out)
-            found[at] += left[at] * tree.trust[node] * share
-            left[at] *= 1 - tree.trust[node]
+            rest, trust = left[at], tree.trust[node]
+            found[at] += rest * trust * share
+            left[at] = rest * (1 - trust)
             node = tree.retained[tree.parents[node]]
         return found + left * base
 
 
 def gains_of(row: np.ndarray, n: np.ndarray, ratio: np.ndarray, rows: int) -> np.ndarray:
     """What contexts (rows) gain at each trust level from followers ``ratio`` times as likely."""
-    gains = (n * np.log1p(trust * (ratio - 1)) for trust in TRUST_LEVELS)
-    return np.column_stack([np.bincount(row, gain, rows) for gain in gains])
+    lost = np.outer(np.bincount(row, n * (ratio == 0), rows), np.log1p(-TRUST_LEVELS))
+    likely = np.flatnonzero(ratio != 0)
+    row, n, excess = row[likely], n[likely], ratio[likely] - 1
+    gains = (n * np.log1p(trust * excess) for trust in TRUST_LEVELS)
+    return lost + np.transpose([np.bincount(row, gain, rows) for gain in gains])
 
 
 def count_pairs(tokens: np.ndarray, nodes: np.ndarray) -> dict[str, np.ndarray]:
     """As :func:`tally` with every ``n`` one, which needs only the pairs themselves sorted."""
-    number, distinct = pd.factorize(tokens)
+    number, distinct = number_keys(tokens)
     pairs, n = np.unique(number << 32 | nodes, return_counts=True)
     return {"token": distinct[pairs >> 32], "node": pairs & 0xFFFFFFFF, "n": n}
 
 
 def tally(tokens: np.ndarray, nodes: np.ndarray, n: np.ndarray) -> dict[str, np.ndarray]:
     """Sum ``n`` for each pair of token and node. Equal tokens end up side by side."""
-    order = np.argsort(pd.factorize(tokens)[0] << 32 | nodes)
-    tokens, nodes = tokens[order], nodes[order]
-    firsts = run_starts(tokens, nodes)
-    return {"token": tokens[firsts], "node": nodes[firsts], "n": np.add.reduceat(n[order], firsts)}
+    number, distinct = number_keys(tokens)
+    entry, pairs = number_keys(number << 32 | nodes)
+    order = np.argsort(pairs)
+    pairs, sums = pairs[order], np.bincount(entry, n).astype(np.int64)[order]
+    return {"token": distinct[pairs >> 32], "node": pairs & 0xFFFFFFFF, "n": sums}

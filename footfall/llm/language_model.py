@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from footfall.functions.sql import columns
-from footfall.llm.arrays import combine, mix, owners
+from footfall.llm.arrays import buckets, combine, mix, owners
 from footfall.llm.context_tree import (
     COUNTS,
     ROOT,
@@ -36,8 +36,9 @@ from footfall.llm.context_tree import (
     tokens_of,
 )
 from footfall.llm.documents import CHUNK_BYTES, Batches, chunks, distinct_documents, map_batches
+from footfall.llm.key_tables import KeyIndex, number_keys
 from footfall.llm.parcels import Parcels
-from footfall.llm.rare_contexts import PARTS, Part, RareContexts, fit_rare_contexts
+from footfall.llm.rare_contexts import PARTS, Part, RareContexts, copy_of, fit_rare_contexts
 from footfall.plans.lineage import materialise
 
 _VISITS = Parcels(token="u8", node="u4", doc_id="i8", n="u4")
@@ -96,10 +97,10 @@ class SuffixTreeModel:
         other columns are ignored, and an empty table gives no rows.
         """
         docs, shards = distinct_documents(docs), self.shards
-        shared = docs.sparkSession.sparkContext.broadcast((self.tree, self.common))
+        shared = docs.sparkSession.sparkContext.broadcast(Followers(self.tree, self.common))
 
         def score_common(batches: Batches) -> Batches:
-            return _score_common(*shared.value, batches)
+            return _score_common(shared.value, batches)
 
         in_place = materialise(map_batches(docs, score_common, _SUMS), "scores")
         totals = in_place.selectExpr("coalesce(sum(n_tokens), 0)", "coalesce(sum(n_known), 0)")
@@ -107,10 +108,10 @@ class SuffixTreeModel:
         copies = (n_tokens - n_common) // (shards * shard_tokens) + 1
 
         def send_others(batches: Batches) -> Batches:
-            return _visits(*shared.value, shards, copies, batches)
+            return _visits(shared.value, shards, copies, batches)
 
         def score_others(visits: pa.Table, counts: pa.Table) -> pa.Table:
-            followers = Followers.from_parcels(shared.value[0], counts)
+            followers = Followers.from_parcels(shared.value.tree, counts)
             return _score_visits(followers, _VISITS.unpack(visits), shards * copies)
 
         copy = f"explode(sequence(shard * {copies}, (shard + 1) * {copies} - 1)) AS shard"
@@ -149,6 +150,7 @@ def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) ->
     shards = n_tokens // settings.shard_tokens + 1
     single = np.flatnonzero(tree.depths == 1)
     commonest = single[np.argsort(-tree.totals[single], kind="stable")]
+    # A context of one token has that token's hash.
     common = tree.hashes[commonest[: settings.broadcast_counts // len(tree.hashes)]]
 
     def merge(parcels: pa.Table) -> pa.Table:
@@ -212,13 +214,14 @@ def _commonest(docs: DataFrame, settings: TreeSettings) -> tuple[ContextTree, in
 
 def _count(tree: ContextTree, common: np.ndarray, shards: int, batches: Batches) -> Batches:
     """Counts by token's shard; those of ``common`` tokens are spread over further shards."""
-    common = pd.Index(common)
+    common = KeyIndex(common)
     for _, texts in chunks(batches, _TALLY_BYTES):
         tokens = tokens_of(texts)
         counts = count_pairs(tokens.hashes, tree.states(tokens))
         token, node = counts["token"], counts["node"].view(np.uint64)
-        is_common = common.get_indexer(combine(np.zeros_like(token), token)) >= 0
-        shard = np.where(is_common, shards + combine(node, token) % shards, token % shards)
+        shard = buckets(token, shards)
+        at = np.flatnonzero(common.find(token) >= 0)
+        shard[at] = shards + buckets(combine(node[at], token[at]), shards)
         yield COUNTS.pack(shard, counts)
 
 
@@ -259,45 +262,43 @@ def _sums(
     }
 
 
-def _score_common(tree: ContextTree, common: dict[str, np.ndarray], batches: Batches) -> Batches:
+def _score_common(common: Followers, batches: Batches) -> Batches:
     """Each document's number of tokens, and the scores of its common ones."""
-    followers, held = Followers(tree, common), pd.Index(np.unique(common["token"]))
+    tree = common.tree
     for doc_ids, texts in chunks(batches):
         tokens = tokens_of(texts)
-        here = np.flatnonzero(held.get_indexer(tokens.hashes) >= 0)
+        here = np.flatnonzero(common.holds(tokens.hashes))
         visits = {"token": tokens.hashes[here], "node": tree.states(tokens, here), "n": 1}
-        sums = _sums(followers, visits, owners(tokens.sizes)[here], len(texts))
+        sums = _sums(common, visits, owners(tokens.sizes)[here], len(texts))
         yield pa.record_batch({"doc_id": doc_ids, "n_tokens": tokens.sizes, **sums})
 
 
-def _visits(
-    tree: ContextTree, common: dict[str, np.ndarray], shards: int, copies: int, batches: Batches
-) -> Batches:
+def _visits(common: Followers, shards: int, copies: int, batches: Batches) -> Batches:
     """All other tokens, counted by document and state, on their way to a copy of their shard."""
-    held, nodes = pd.Index(np.unique(common["token"])), len(tree.hashes)
+    tree, node_bits = common.tree, len(common.tree.hashes).bit_length()
     for doc_ids, texts in chunks(batches, _TALLY_BYTES):
         tokens = tokens_of(texts)
-        away = np.flatnonzero(held.get_indexer(tokens.hashes) < 0)
-        number, distinct = pd.factorize(tokens.hashes[away])
-        shape = (max(len(distinct), 1), len(texts), nodes)
-        cells = (number, owners(tokens.sizes)[away], tree.retained[tree.states(tokens, away)])
-        keys, n = np.unique(np.ravel_multi_index(cells, shape), return_counts=True)
-        number, text, node = np.unravel_index(keys, shape)
-        token, doc_id = distinct[number], doc_ids.to_numpy()[text]
-        shard = token % shards * copies + combine(token, doc_id.view(np.uint64)) % copies
+        away = np.flatnonzero(~common.holds(tokens.hashes))
+        number, distinct = number_keys(tokens.hashes[away])
+        text_bits, states = len(texts).bit_length(), tree.retained[tree.states(tokens, away)]
+        cells = (number << text_bits | owners(tokens.sizes)[away]) << node_bits | states
+        keys, n = np.unique(cells, return_counts=True)
+        text, node = keys >> node_bits & (1 << text_bits) - 1, keys & (1 << node_bits) - 1
+        token, doc_id = distinct[keys >> node_bits + text_bits], doc_ids.to_numpy()[text]
+        shard = copy_of(buckets(token, shards), copies, token, doc_id)
         yield _VISITS.pack(shard, {"token": token, "node": node, "doc_id": doc_id, "n": n})
 
 
 def _score_visits(followers: Followers, visits: dict[str, np.ndarray], shards: int) -> pa.Table:
     """What one shard adds to each document's scores, in parcels by shard of documents."""
-    text, doc_ids = pd.factorize(visits["doc_id"])
+    text, doc_ids = number_keys(visits["doc_id"])
     answers = {"doc_id": doc_ids, **_sums(followers, visits, text, len(doc_ids))}
-    return pa.table(_ANSWERS.pack(mix(doc_ids.view(np.uint64)) % shards, answers))
+    return pa.table(_ANSWERS.pack(buckets(mix(doc_ids.view(np.uint64)), shards), answers))
 
 
 def _add_answers(parcels: pa.Table) -> pa.Table:
     answers = _ANSWERS.unpack(parcels)
-    text, doc_ids = pd.factorize(answers.pop("doc_id"))
+    text, doc_ids = number_keys(answers.pop("doc_id"))
     sums = {name: np.bincount(text, values) for name, values in answers.items()}
     counts = {"n_tokens": np.zeros_like(doc_ids), "n_known": sums.pop("n_known").astype(np.int64)}
     return pa.table({"doc_id": doc_ids, **counts, **sums})

@@ -14,7 +14,8 @@ import pyarrow as pa
 import zstandard
 from numpy.typing import DTypeLike
 
-from footfall.llm.arrays import run_starts
+from footfall.llm.arrays import bounds_of, run_starts
+from footfall.llm.documents import flat_bytes
 
 
 class Parcels:
@@ -40,8 +41,19 @@ class Parcels:
 
     def unpack(self, parcels: pa.Table | pa.RecordBatch) -> dict[str, np.ndarray]:
         """The records of all these parcels together."""
-        expand = zstandard.ZstdDecompressor().decompress
+        table = pa.table(parcels)
         return {
-            name: np.frombuffer(b"".join(map(expand, parcels[name].to_pylist())), kind)
-            for name, kind in self._types.items()
+            name: np.frombuffer(_expand(table[name]), kind) for name, kind in self._types.items()
         }
+
+
+def _expand(column: pa.ChunkedArray) -> memoryview:
+    """The contents of compressed values end to end. Only one of them is held twice at a time."""
+    frames = []
+    for data, bounds in map(flat_bytes, filter(len, column.chunks)):
+        frames += (data[start:end] for start, end in pairwise(bounds.tolist()))
+    bounds = bounds_of([*map(zstandard.frame_content_size, frames)]).tolist()
+    whole, expand = np.empty(bounds[-1], np.uint8).data, zstandard.ZstdDecompressor().decompress
+    for frame, (start, end) in zip(frames, pairwise(bounds)):
+        whole[start:end] = expand(frame)
+    return whole

@@ -10,18 +10,25 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from footfall.functions.sql import columns
-from footfall.llm.arrays import combine, mix, owners, run_starts
-from footfall.llm.context_tree import ContextTree, Followers, earlier_tokens, gains_of, tokens_of
+from footfall.llm.arrays import buckets, combine, mix, owners, run_starts
+from footfall.llm.context_tree import (
+    ContextTree,
+    Followers,
+    earlier_tokens,
+    extend,
+    gains_of,
+    tokens_of,
+)
 from footfall.llm.documents import CHUNK_BYTES, Batches, chunks, map_batches
+from footfall.llm.key_tables import KeyIndex, number_keys, representatives
 from footfall.llm.parcels import Parcels
 from footfall.llm.sieve import FILTER_WORDS
 from footfall.llm.words import HashLists
@@ -42,6 +49,7 @@ _LIFTS = Parcels(context="u8", token="u8", lift="f8", unseen_lift="f8")
 _VISITS = Parcels(context="u8", token="u8", doc_id="i8")
 _ANSWERS = Parcels(doc_id="i8", score="f8")
 _PARCEL_BYTES = 4 * CHUNK_BYTES
+_FILTER_MASKS = 1 << 12
 
 
 @dataclass(frozen=True)
@@ -61,10 +69,10 @@ class Part:
         self, tree: ContextTree, tokens: HashLists
     ) -> tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]:
         """This part's tokens that have a branch: places, earlier tokens, nodes and shards."""
-        at = np.flatnonzero(np.roll(tokens.hashes, 1) % PARTS == self.number)
+        at = np.flatnonzero(np.roll(buckets(tokens.hashes, PARTS) == self.number, 1))
         nodes, branches = tree.descend(tokens, at, self.depth)
         rare = np.flatnonzero(tree.depths[nodes] < self.depth)
-        at, shards = at[rare], mix(branches[rare]) % self.shards
+        at, shards = at[rare], buckets(mix(branches[rare]), self.shards)
         return at, list(earlier_tokens(tokens, at, self.depth)), nodes[rare], shards
 
 
@@ -166,6 +174,13 @@ def fit_rare_contexts(
     return RareContexts(part, lifts, sizes.selectExpr("coalesce(sum(n), 0)").first()[0])
 
 
+def copy_of(shards: np.ndarray, copies: int, token: np.ndarray, doc_id: np.ndarray) -> np.ndarray:
+    """Where each token of a document goes if every shard is there ``copies`` times."""
+    if copies == 1:
+        return shards
+    return shards * copies + buckets(combine(token, doc_id.view(np.uint64)), copies)
+
+
 def _steps(part: Part, tree: ContextTree, batches: Batches) -> Batches:
     """Every token with a context that the tree lacks, on its way to the shard of its branch."""
     for _, texts in chunks(batches, _PARCEL_BYTES):
@@ -183,36 +198,39 @@ def _count(tree: ContextTree, min_count: int, node: np.ndarray, words: np.ndarra
     If no follower of a context repeats, neither it nor a longer one can gain anything: each token
     is left out of the counts that predict it. Such contexts are not listed.
     """
-    token, tokens = pd.factorize(words[:, 0])
-    context, reached = tree.hashes[node], tree.depths[node]
-    alive, above = np.ones(len(node), bool), np.full(len(node), -1, np.int32)
+    reached, tokens = tree.depths.astype(np.uint16).take(node), words[:, 0].copy()
+    at, context, above = np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int32)
     levels, listed = [], 0
     for depth in range(1, words.shape[1]):
-        at = np.flatnonzero(alive & (reached < depth))
-        alive[at], context[at] = False, combine(context[at], words[at, depth])
-        number, distinct = pd.factorize(context[at])
-        frequent = np.bincount(number)[number] >= min_count
-        at = at[frequent]
-        keys = number[frequent] * len(tokens) + token[at]
-        order = np.argsort(keys)
-        at, keys = at[order], keys[order]
-        repeats = np.zeros(len(distinct), bool)
-        repeats[keys[1:][keys[1:] == keys[:-1]] // len(tokens)] = True
-        kept = repeats[keys // len(tokens)]
-        at, firsts = at[kept], run_starts(keys[kept])
-        one, n = at[firsts], np.diff(firsts, append=len(at))
-        level = {"context": context[one], "node": node[one], "token": words[one, 0], "n": n}
-        levels.append({**level, "depth": np.full(len(n), depth, np.uint16), "above": above[one]})
-        alive[at], above[at] = True, listed + owners(n)
-        listed += len(n)
+        branching = np.flatnonzero(reached == depth - 1)
+        at, above = np.append(at, branching), np.append(above, np.full(len(branching), -1, "i4"))
+        context = extend(np.append(context, tree.hashes.take(node[branching])), words[:, depth][at])
+        row = representatives(context)
+        frequent = np.flatnonzero((np.bincount(row) >= min_count).take(row))
+        pair = representatives(extend(context.take(frequent), tokens.take(at.take(frequent))))
+        n, row = np.bincount(pair, minlength=len(pair)), row.take(frequent)
+        repeats = np.zeros(len(at), bool)
+        repeats[row[n > 1]] = True
+        kept = repeats.take(row)
+        pairs = np.flatnonzero(kept & (n > 0))
+        pairs = np.sort(row.take(pairs) << 32 | pairs) & 0xFFFFFFFF
+        one = frequent.take(pairs)
+        step, depths = at.take(one), np.full(len(one), depth, np.uint16)
+        level = {"context": context.take(one), "node": node.take(step), "token": tokens.take(step)}
+        levels.append({**level, "n": n.take(pairs), "depth": depths, "above": above.take(one)})
+        places = np.empty(len(pair), np.int32)
+        places[pairs] = np.arange(listed, listed := listed + len(pairs), dtype=np.int32)
+        kept = np.flatnonzero(kept)
+        alive, above = frequent.take(kept), places.take(pair.take(kept))
+        at, context = at.take(alive), context.take(alive)
     return {name: np.concatenate([level[name] for level in levels]) for name in levels[0]}
 
 
 def _pairs(counts: Records) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each count of a branch the place of its node and token; then those nodes and tokens."""
     branch = counts["above"] < 0
-    token, tokens = pd.factorize(counts["token"][branch])
-    places, pairs = pd.factorize(token << 32 | counts["node"][branch])
+    token, tokens = number_keys(counts["token"][branch])
+    places, pairs = number_keys(token << 32 | counts["node"][branch])
     return places, pairs & 0xFFFFFFFF, tokens[pairs >> 32]
 
 
@@ -223,7 +241,7 @@ def _questions(common: Broadcast, token_shards: int, batches: Batches) -> Batche
         away = np.flatnonzero(~common.value.holds(tokens))
         asker = np.full(len(away), parcel["shard"][0].as_py())
         asked = {"node": nodes[away], "token": tokens[away], "asker": asker, "place": away}
-        yield _QUESTIONS.pack(tokens[away] % token_shards, asked)
+        yield _QUESTIONS.pack(buckets(tokens[away], token_shards), asked)
 
 
 def _inherited(followers: Followers, nodes: np.ndarray, tokens: np.ndarray) -> Records:
@@ -269,40 +287,44 @@ def _visits(
         at, earlier, nodes, shards = part.locate(tree, tokens)
         context, reached, found = np.zeros(len(at), np.uint64), tree.depths[nodes], []
         for depth, each in enumerate(earlier, 1):
-            context = combine(context, each)
+            context = extend(context, each)
             word, bits = _filter_bits(context, len(bloom))
-            passing = np.flatnonzero((reached < depth) & (bloom[word] & bits == bits))
+            passing = np.flatnonzero((reached < depth) & (bloom.take(word) & bits == bits))
             found.append((passing, context[passing]))
         step, context = map(np.concatenate, zip(*found))
-        token = tokens.hashes[at[step]]
-        doc_id = np.repeat(doc_ids.to_numpy(), tokens.sizes)[at[step]]
-        shard = shards[step] * copies + combine(token, doc_id.view(np.uint64)) % copies
+        sizes = np.diff(np.searchsorted(at, tokens.bounds))
+        token, doc_id = tokens.hashes[at[step]], np.repeat(doc_ids.to_numpy(), sizes)[step]
+        shard = copy_of(shards[step], copies, token, doc_id)
         yield _VISITS.pack(shard, {"context": context, "token": token, "doc_id": doc_id})
 
 
 def _answers(visits: Records, lifts: Records, shards: int) -> pa.Table:
     """What one shard adds to each document's score, in parcels by shard of documents."""
-    firsts, (token, tokens) = run_starts(lifts["context"]), pd.factorize(lifts["token"])
-    keys = pd.Index(owners(np.diff(firsts, append=len(token))) << 32 | token)
-    context = pd.Index(lifts["context"][firsts]).get_indexer(visits["context"])
+    firsts = run_starts(lifts["context"])
+    context = KeyIndex(lifts["context"][firsts]).find(visits["context"])
     met = np.flatnonzero(context >= 0)
-    # A token that the shard lacks makes the key -1, which is not found either.
-    token = pd.Index(tokens).get_indexer(visits["token"][met])
-    entry = keys.get_indexer(context[met] << 32 | token)
+    pairs = KeyIndex(extend(lifts["context"], lifts["token"]))
+    entry = pairs.find(extend(visits["context"], visits["token"])[met])
     score = np.where(entry >= 0, lifts["lift"][entry], lifts["unseen_lift"][firsts[context[met]]])
     sums = _by_document(visits["doc_id"][met], score)
-    return pa.table(_ANSWERS.pack(mix(sums["doc_id"].view(np.uint64)) % shards, sums))
+    return pa.table(_ANSWERS.pack(buckets(mix(sums["doc_id"].view(np.uint64)), shards), sums))
 
 
 def _by_document(doc_id: np.ndarray, score: np.ndarray) -> Records:
-    text, doc_ids = pd.factorize(doc_id)
+    text, doc_ids = number_keys(doc_id)
     return {"doc_id": doc_ids, "score": np.bincount(text, score).astype(float)}
 
 
 def _filter_bits(contexts: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Each context's word of a Bloom filter, and its three bits there."""
-    first, second, third = (np.uint64(1) << (contexts >> shift & 63) for shift in (0, 6, 12))
-    return ((contexts >> 32) * words >> 32).view(np.int64), first | second | third
+    return buckets(contexts, words), _masks().take(contexts.view(np.int64) & _FILTER_MASKS - 1)
+
+
+@cache
+def _masks() -> np.ndarray:
+    seeds = mix(np.arange(1, _FILTER_MASKS + 1, dtype=np.uint64))
+    first, second, third = (np.uint64(1) << (seeds >> shift & 63) for shift in (0, 6, 12))
+    return first | second | third
 
 
 def _retained(batches: Batches) -> Iterator[np.ndarray]:

@@ -51,9 +51,12 @@ class HashLists:
 
 def spaced_words(texts: pa.Array) -> HashLists:
     """Words as ASCII white space separates them, with A to Z in lower case."""
-    data, bounds = flat_bytes(texts)
-    lowered = data | ((data - ord("A") < 26) * np.uint8(32))
-    return _hash_runs(lowered, bounds, (data != ord(" ")) & (data - ord("\t") > 4))
+    spaced = pc.binary_join_element_wise(texts, *pa.array(["", " "], texts.type))
+    data, bounds = flat_bytes(pc.ascii_lower(spaced))
+    # Every text now ends in a space, so the starts and ends of words take turns.
+    edges = np.flatnonzero(np.diff((data != ord(" ")) & (data - ord("\t") > 4), prepend=False))
+    starts = edges[::2].copy()
+    return _hash_words(data, bounds, starts, edges[1::2] - starts)
 
 
 def folded_words(texts: pa.Array) -> HashLists:
@@ -125,22 +128,28 @@ def _code_points(data: np.ndarray, leads: np.ndarray) -> np.ndarray:
 def _hash_runs(
     data: np.ndarray, bounds: np.ndarray, inside: np.ndarray, *cuts: np.ndarray
 ) -> HashLists:
-    """Hash each run of bytes ``inside`` a word, eight at a step. No run crosses ``cuts``."""
+    """Hash each run of bytes ``inside`` a word. No run crosses ``cuts``."""
     joined = np.zeros(len(data) + 1, bool)
     joined[1:-1] = inside[1:] & inside[:-1]
     joined[np.concatenate([bounds, *cuts])] = False
     starts = np.flatnonzero(inside & ~joined[:-1])
     lengths = np.flatnonzero(inside & ~joined[1:]) + 1 - starts
+    return _hash_words(data, bounds, starts, lengths)
 
+
+def _hash_words(
+    data: np.ndarray, bounds: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+) -> HashLists:
+    """Hash the words with these ``starts`` and ``lengths``, eight bytes at a step."""
     eights = octets(data)
-    leading = eights[starts] & _LEADING_BYTES[np.minimum(lengths, 8)]
+    leading = eights[starts] & _LEADING_BYTES.take(lengths, mode="clip")
     hashes = combine(lengths.view(np.uint64), leading)
     longer = np.flatnonzero(lengths > 8)
     for done in range(8, _LONG_WORD_BYTES, 8):
         left = lengths[longer] - done
-        following = eights[starts[longer] + done] & _LEADING_BYTES[np.minimum(left, 8)]
+        following = eights[starts[longer] + done] & _LEADING_BYTES.take(left, mode="clip")
         hashes[longer] = combine(hashes[longer], following)
-        longer = longer[left > 8]
+        longer = longer.compress(left > 8)
     for word in longer:
         hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : starts[word] + lengths[word]])
     return HashLists(hashes, np.searchsorted(starts, bounds))
