@@ -53,6 +53,10 @@ class _Reader:
     def drift(self) -> int:
         return self.clock.drift_seconds * MICROS
 
+    def is_before(self, micros: int) -> str:
+        """A condition on the bare clock column, by which Parquet can skip files and pages."""
+        return f"({self.clock.column} < timestamp_micros({int(micros)}))"
+
     def mark(self, frontier: float, newest: int) -> int:
         """The end of the last complete step, but of none after the one with the newest row."""
         known = frontier - self.drift - self.foresight
@@ -118,9 +122,9 @@ class Journal:
             if not self._following:
                 self._release(self._frontier(None))
             self.table.write(rows, load_no)
-            drained = self._note(load_no, read_at)
+            batch_rows = self._note(load_no, read_at)
             if self._following:
-                self._release(self._frontier(read_at if drained else None))
+                self._release(self._frontier_after(batch_rows, read_at))
 
     def on_quiet(self, seconds_ago: float = 0) -> None:
         """Release what has waited long enough, given that the source lately had nothing new."""
@@ -139,8 +143,19 @@ class Journal:
     def _frontier(self, drained_at: int | None) -> float:
         return self.progress.frontier(self._source.pace, self._expected_partitions, drained_at)
 
-    def _note(self, load_no: int, read_at: int) -> bool:
-        """Divert and record a stored load, and tell whether it left nothing in the source."""
+    def _frontier_after(self, batch_rows: int, read_at: int) -> float:
+        """The frontier after a batch, which may have left nothing in the source.
+
+        A source may have to count all its rows to tell, so it is asked only if the answer matters.
+        """
+        spark, total_rows = self.table.spark, self.progress.rows
+        reached, if_drained = self._frontier(None), self._frontier(read_at)
+        if if_drained > reached and self._source.is_drained(spark, batch_rows, total_rows):
+            return if_drained
+        return reached
+
+    def _note(self, load_no: int, read_at: int) -> int:
+        """Divert and record a stored load, and return the number of its rows."""
         stored = self.table.read_loads([load_no]).drop("load")
         figures = columns(
             rows="count(*)",
@@ -157,9 +172,7 @@ class Journal:
             newest = {partition.name: partition.latest for partition in found}
             load = Load(load_no, min(p.earliest for p in found), max(newest.values()), read_at)
             self._record(self.progress.with_load(load, rows, newest.items()))
-        return self._following and self._source.is_drained(
-            self.table.spark, rows, self.progress.rows
-        )
+        return rows
 
     def _release(self, frontier: float) -> None:
         progress = self.progress
@@ -204,25 +217,26 @@ class Journal:
         if not (loads := self._loads_due(name, mark)):
             return
         reader, before = self._readers[name], self.progress.marks.get(name, NEVER)
+        may_be_late = bool(self._loads_due(name, before))
+        earliest = min(load.earliest for load in loads) - reader.drift
+        punctual_from = max(before, earliest)
         rows = (
-            self._rows_before(mark, reader, loads)
-            .selectExpr("*", f"unix_micros({reader.clock.column}) < {before} AS late")
+            self._rows_between(earliest if may_be_late else punctual_from, mark, reader, loads)
+            .selectExpr("*", f"{reader.is_before(punctual_from)} AS late")
             .where(f"NOT late OR load > {self.progress.released_load}")
             .drop("load")
         )
-        may_be_late = bool(self._loads_due(name, before))
         upcoming = self._upcoming(mark, reader) if reader.foresight else None
         reader.take(Release(self.progress.releases, rows, may_be_late, upcoming))
 
     def _upcoming(self, mark: int, reader: _Reader) -> DataFrame:
         end = mark + reader.foresight
         loads = [load for load in self.progress.waiting if load.earliest - reader.drift < end]
-        rows = self._rows_before(end, reader, loads)
-        return rows.where(f"unix_micros({reader.clock.column}) >= {mark}").drop("load")
+        return self._rows_between(mark, end, reader, loads).drop("load")
 
-    def _rows_before(self, end: int, reader: _Reader, loads: list[Load]) -> DataFrame:
-        stored = self.table.read_loads([load.number for load in loads])
-        return stored.where(f"({self._counts}) AND unix_micros({reader.clock.column}) < {end}")
+    def _rows_between(self, start: int, end: int, reader: _Reader, loads: list[Load]) -> DataFrame:
+        stored = self.table.read_loads([load.number for load in loads]).where(self._counts)
+        return stored.where(f"NOT {reader.is_before(start)} AND {reader.is_before(end)}")
 
     def _load_progress(self) -> None:
         self.progress, self._record_no = Progress(), 0

@@ -11,14 +11,16 @@ import pytest
 from footfall.model import AUDIENCE_TOPIC, MESSAGE_SCHEMA, METRICS_TOPIC, PAYMENT_TOPIC, USER_TOPIC
 from footfall.operators.audiences import PREMIUM
 from footfall.operators.render import result_feed
+from footfall.sources import streams
 from footfall.sources.sinks import Tee
 from footfall.sources.streams import FolderSource, Pace
-from footfall.streaming import dashboard
+from footfall.streaming import dashboard, journal
 from footfall.streaming.audiences import REMINDERS, cart_reminders
-from footfall.streaming.intake import LATE
+from footfall.streaming.clock import ARRIVAL_TIME
+from footfall.streaming.intake import LATE, journal_messages
 from footfall.streaming.job import StreamJob, follow
 from footfall.streaming.progress import Load, Progress
-from tests.builders import at, event_rows, payload_of, write_table
+from tests.builders import at, event_rows, message_rows, payload_of, write_table
 from tests.compare import assert_matches_sql, assert_rows
 
 SECOND = 1_000_000
@@ -72,6 +74,13 @@ def wait_until(running, condition):
     assert condition()
 
 
+def fetch(rows):
+    """The rows of a plan without a shuffle, and how many rows it read from files."""
+    found = rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return sorted(map(tuple, found)), scan.metrics().apply("numOutputRows").value()
+
+
 def test_the_frontier_follows_the_slowest_partition_until_patience_ends():
     pace = Pace(disorder_seconds=1, idle_seconds=10)
     first = Load(0, earliest=0, latest=50 * SECOND, read_at=900 * SECOND)
@@ -182,6 +191,58 @@ def test_one_run_drains_a_backlog_and_publishes_a_last_logout_on_a_quiet_source(
     assert job.journal.table.loads() == [0, 1, 2, 3]
 
 
+def test_the_source_is_counted_only_while_a_partition_is_silent(topics, monkeypatch):
+    asked, is_drained = [], FolderSource.is_drained
+
+    def counted(source, spark, batch_rows, total_rows):
+        asked.append(total_rows)
+        return is_drained(source, spark, batch_rows, total_rows)
+
+    def follow_up_to(rows):
+        job = topics.job(dashboard.metrics_feed, batch_limit=2, idle_seconds=600)
+        with follow(job, interval_seconds=1):
+            job.spark.streams.active[0].processAllAvailable()
+        assert job.journal.progress.rows == rows
+        return published(job, METRICS_TOPIC, "eventosTotales")
+
+    monkeypatch.setattr(FolderSource, "is_drained", counted)
+    topics.send(USER_TOPIC, ann="A@1 V@50")
+    topics.send(PAYMENT_TOPIC, ann="P5@2 P5@51")
+    assert (follow_up_to(4), asked) == ([2], [])
+
+    an_hour_on = journal._now() + 3600 * SECOND
+    monkeypatch.setattr(journal, "_now", lambda: an_hour_on)
+    topics.send(USER_TOPIC, ann="V@100")
+    assert (follow_up_to(5), asked) == ([2, 2], [5])
+
+
+def test_a_release_skips_the_files_of_other_times(topics, monkeypatch):
+    releases = []
+
+    def take(release):
+        releases.append(fetch(release.rows.select("offset_no", "late")))
+
+    def define(job):
+        journal_messages(job)
+        job.journal.add_reader("offsets", ARRIVAL_TIME, take)
+
+    # Made-up messages, a second apart. One has no payload, and the last is delivered twice.
+    view = payload_of(event_rows({"ann": "V"})[0])
+    sent = message_rows([*[view] * 18, None, view])
+    monkeypatch.setattr(streams, "_BYTES_FOR_A_CORE", 0)
+    topics.receive(sent[:2])
+    topics.receive([*sent[17:], sent[19]])
+    topics.job(define, partitions=1, idle_seconds=600).catch_up()
+    topics.job(define).finish()
+    topics.receive([sent[5]])
+    topics.job(define).finish()
+    assert releases == [
+        ([(0, False), (1, False)], 2),
+        ([(17, False), (19, False), (19, False)], 4),
+        ([(5, True)], 1),
+    ]
+
+
 class Outage:
     def write(self, rows, load_no):
         raise ConnectionError("the sink is away")
