@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from footfall.functions.sql import columns
 from footfall.runtime import temporary_settings
@@ -46,14 +46,23 @@ class AppendTable:
         """Where this load lies."""
         return self.folder / f"load={load_no}"
 
-    def write(self, rows: DataFrame, load_no: int) -> None:
-        """Store the table's columns of ``rows`` as this load, unless it is stored already."""
+    def write(self, rows: DataFrame, load_no: int, skip_empty: bool = False) -> None:
+        """Store the table's columns of ``rows`` as this load, unless it is stored already.
+
+        With ``skip_empty``, no load is added if there turn out to be no rows.
+        """
         if self.has(load_no):
             return
         staged, stored = self.folder.staging(), rows.selectExpr(*self.columns)
+        written = Observation()
+        if skip_empty:
+            stored = stored.observe(written, *columns(rows="count(*)"))
         with temporary_settings(rows.sparkSession, _OPEN_FILES if self._partition_by else {}):
             stored.write.parquet(staged.path, partitionBy=self._partition_by)
-        staged.publish_as(self.load_folder(load_no))
+        if skip_empty and not written.get["rows"]:
+            staged.remove()
+        else:
+            staged.publish_as(self.load_folder(load_no))
 
     def read(self) -> DataFrame:
         """The rows that the table holds now."""
@@ -98,9 +107,9 @@ class KeyedTable(AppendTable):
         self.key = list(key)
         self._compacted = SnapshotTable(spark, f"{self.folder.path}/compacted", schema)
 
-    def write(self, rows: DataFrame, load_no: int) -> None:
+    def write(self, rows: DataFrame, load_no: int, skip_empty: bool = False) -> None:
         """Insert or replace the rows of these keys, unless this load is stored already."""
-        super().write(rows, load_no)
+        super().write(rows, load_no, skip_empty)
         if len(self._current_loads()[1]) >= COMPACT_EVERY:
             self.compact()
 

@@ -46,4 +46,4 @@ def drop_resends(job: StreamJob, clock: Clock = EVENT_TIME) -> None:
         .withWatermark(clock.column, f"{job.wait_seconds(clock)} seconds")
         .dropDuplicates([*(name for name in EVENT_FIELDS if name != "price"), "price_key"])
     )
-    job.publish(EVENTS, distinct, job.output(EVENTS, EVENT_FIELDS_SCHEMA))
+    job.publish(EVENTS, distinct, job.output(EVENTS, EVENT_FIELDS_SCHEMA), holds_rows=False)

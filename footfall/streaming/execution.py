@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footfall.runtime import temporary_settings
 from footfall.sources.folders import Folder
+from footfall.sources.outputs import AppendTable
 from footfall.sources.sinks import Sink
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -38,13 +39,15 @@ _MOUNTED_DISK_DEFAULTS = {
         f"{_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
 }
+_ONLY_ON_INPUT = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 @dataclass(frozen=True)
 class Branch:
     """One streaming query of a job, which gives each batch of its ``rows`` to ``deliver``.
 
-    ``on_quiet`` is called again and again while the query finds no new input.
+    ``on_quiet`` is called again and again while the query finds no new input. Unless the query
+    ``holds_rows`` for the watermark, it runs no batch without input.
     """
 
     checkpoint: Folder
@@ -52,6 +55,7 @@ class Branch:
     deliver: Callable[[DataFrame, int], None]
     mode: str = "append"
     on_quiet: Callable[[], None] | None = None
+    holds_rows: bool = True
 
     def start(self, trigger: Trigger) -> StreamingQuery:
         """Start the query, or resume it from its checkpoint."""
@@ -64,12 +68,17 @@ class Branch:
     def _open_settings(self, spark: SparkSession) -> dict[str, str]:
         cores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
         storage = _MOUNTED_DISK_DEFAULTS if self.checkpoint.is_on_mounted_disk() else {}
-        defaults = (_DEFAULTS | cores | storage).items()
+        batches = {} if self.holds_rows else _ONLY_ON_INPUT
+        defaults = (_DEFAULTS | cores | storage | batches).items()
         return {key: value for key, value in defaults if spark.conf.get(key, None) is None}
 
 
 def deliver_to(sink: Sink, per_batch: Transform | None, batch: DataFrame, batch_id: int) -> None:
     """Finish a micro-batch and give it to ``sink``, unless it is empty."""
+    if per_batch is None and isinstance(sink, AppendTable) and not sink.has(batch_id):
+        # Writing a new load reads the whole batch once, so it needs neither a cache nor a count.
+        sink.write(batch, batch_id, skip_empty=True)
+        return
     # Counting runs every state partition exactly once, whatever the sink then reads or skips.
     batch.persist()
     try:

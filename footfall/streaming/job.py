@@ -102,13 +102,17 @@ class StreamJob:
         sink: Sink,
         per_batch: Transform | None = None,
         mode: str = "append",
+        holds_rows: bool = True,
     ) -> None:
         """Add a query that gives ``rows`` to ``sink``; ``name`` names its checkpoint.
 
         ``per_batch`` finishes each micro-batch with operations that a stream does not allow.
+        ``holds_rows`` says that rows may wait for the watermark. If none do, Spark need not run
+        a batch each time it moves, and old state is dropped along with the next input instead.
         """
         checkpoint = self.folder / f"checkpoints/{name}"
-        self._branches.append(Branch(checkpoint, rows, partial(deliver_to, sink, per_batch), mode))
+        deliver = partial(deliver_to, sink, per_batch)
+        self._branches.append(Branch(checkpoint, rows, deliver, mode, holds_rows=holds_rows))
 
     def run(self, interval_seconds: int = 5) -> None:
         """Follow the source until a query fails or all are stopped."""

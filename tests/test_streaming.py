@@ -165,6 +165,38 @@ def test_a_batch_that_failed_after_publishing_is_not_published_again(spark, tmp_
     assert_rows(table.read().select("window_start"), [(at(0),), (at(15),), (at(9000),)])
 
 
+def test_resends_are_dropped_in_one_pass_per_input(spark, tmp_path, monkeypatch):
+    cached = []
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda rows: cached.append(rows) or rows)
+    view, purchase, later = event_rows({"ann": "V Pnan V@9000"})
+    untimely = view | {"ts": at(-601)}
+    unusable = [view | {name: None} for name in ("user_id", "event_type", "ts")]
+    inbox = Inbox(spark, tmp_path, EVENT_SCHEMA, archive.drop_resends)
+    for rows in ([view, view, purchase, untimely, untimely, *unusable], [purchase, later], []):
+        inbox.receive(rows)
+        (job := inbox.job()).finish()
+
+    assert_rows(job.read(archive.EVENTS).select("ts"), [(at(0),), (at(1),), (at(9000),)])
+    assert_rows(job.read(SET_ASIDE).select("ts"), [(at(-601),)] * 2)
+    assert [job.outputs[name].loads() for name in (archive.EVENTS, SET_ASIDE)] == [[0, 1], [0]]
+    checkpoint = job.folder / f"checkpoints/{archive.EVENTS}"
+    assert (checkpoint / "commits").names("")[-3:] == ["0", "1", "2"]
+    assert spark.read.format("statestore").load(checkpoint.path).count() == 1
+    assert cached == []
+
+
+def test_resends_are_known_after_a_failure_that_followed_publishing(spark, tmp_path):
+    view, addition = event_rows({"ann": "V A"})
+    inbox = Inbox(spark, tmp_path, EVENT_SCHEMA, archive.drop_resends)
+    inbox.receive([view])
+    table = inbox.job().outputs[archive.EVENTS]
+    with pytest.raises(StreamingQueryException, match="the sink is away"):
+        inbox.job({archive.EVENTS: Tee(table, Outage())}).catch_up()
+    inbox.receive([view, addition])
+    inbox.job().finish()
+    assert_rows(table.read().select("ts"), [(at(0),), (at(1),)])
+
+
 def test_a_sink_for_an_unknown_output_is_refused(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, EVENT_SCHEMA, metrics.event_time_metrics)
     inbox.receive([])
