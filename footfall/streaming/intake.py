stream_audiences: stop reading each stored batch back twice

Symptom: Right after storing a batch, the journal scanned all of it for its count and time range, and scanned all of it again for the few events to set aside.
Evidence: On 4.0 million events it read 37,172,552 rows in 14 scans and 26 stages; each of those two passes read 4,009,318 rows, the second to find 34,110.
Fix: The write now does both jobs: it takes the figures of a single feed as rows pass, and puts rows that do not count in files of their own. Journals begun earlier keep their layout and still resume.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1032 -> 1033 s, shuffle 4.59 -> 4.59 GB, spill 0.00 -> 0.00 GB, read 7.74 -> 4.26 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 4356 -> 4300 s, shuffle 29.98 -> 29.98 GB, spill 0.00 -> 0.00 GB, read 54.24 -> 27.18 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 272 -> 272 MB; with hot keys, at 1 GB of input CPU 1004 -> 867 s, shuffle 4.66 -> 4.66 GB, spill 0.00 -> 0.00 GB, read 7.75 -> 4.28 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 235 -> 201 MB.

@@ -13,7 +13,7 @@ from footfall.sources.sinks import Prepared, Sink
 from footfall.streaming.clock import ARRIVAL_TIME, Clock
 from footfall.streaming.execution import Transform
 from footfall.streaming.job import StreamJob
-from footfall.streaming.journal import Release
+from footfall.streaming.journal import COUNTED, Release
 
 LATE = "late"
 QUARANTINE = "quarantine"
@@ -66,7 +66,7 @@ def journal_messages(job: StreamJob, clock: Clock = ARRIVAL_TIME) -> None:
 
 def divert_late_messages(job: StreamJob) -> Callable[[Release], DataFrame]:
     """A function that returns a release's punctual messages and writes the others to ``late``."""
-    events = wire.accepted(job.journal.table.read_loads([])).drop("load")
+    events = wire.accepted(job.journal.table.read_loads([])).drop("load", COUNTED)
     late = job.output(LATE, events.schema.toDDL())
 
     def punctual(release: Release) -> DataFrame:

@@ -16,7 +16,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 
 from footfall.functions.sql import columns
 from footfall.functions.times import MICROS
@@ -28,6 +28,9 @@ from footfall.sources.streams import Source
 from footfall.streaming.clock import Clock
 from footfall.streaming.progress import NEVER, Load, Progress
 
+# Loads are partitioned by this flag, so that readers and diversions each scan only their own rows.
+COUNTED = "counted"
+
 
 @dataclass(frozen=True)
 class Release:
@@ -67,7 +70,7 @@ class _Reader:
 class Journal:
     """The sink of a job's one streaming query, and the source of its readers.
 
-    Rows that meet ``counts`` are released. ``diversions`` sends rows to further sinks, by SQL
+    Rows that meet ``counts`` are released. ``diversions`` sends others to further sinks, by SQL
     condition, as soon as they are read.
     """
 
@@ -80,8 +83,9 @@ class Journal:
         counts: str,
         diversions: dict[str, Sink],
     ) -> None:
-        self.table = AppendTable(spark, (folder / "rows").path, schema)
+        self.table = _open_table(spark, (folder / "rows").path, schema)
         self._source, self._counts, self._diversions = source, counts, diversions
+        self._is_counted = COUNTED if COUNTED in self.table.columns else counts
         self._records = folder / "progress"
         self._readers: dict[str, _Reader] = {}
         self._turn = threading.Lock()
@@ -121,8 +125,7 @@ class Journal:
                 return
             if not self._following:
                 self._release(self._frontier(None))
-            self.table.write(rows, load_no)
-            batch_rows = self._note(load_no, read_at)
+            batch_rows = self._note(self._store(rows, load_no), load_no, read_at)
             if self._following:
                 self._release(self._frontier_after(batch_rows, read_at))
 
@@ -154,19 +157,36 @@ class Journal:
             return if_drained
         return reached
 
-    def _note(self, load_no: int, read_at: int) -> int:
-        """Divert and record a stored load, and return the number of its rows."""
-        stored = self.table.read_loads([load_no]).drop("load")
+    def _store(self, rows: DataFrame, load_no: int) -> list[Row]:
+        """Store a load, and return its figures for each partition of the source.
+
+        Those of a single partition are taken while writing. Only several need a scan to group them.
+        """
+        name = self._source.partition_name
         figures = columns(
             rows="count(*)",
             earliest="unix_micros(min(arrived_at))",
             latest="unix_micros(max(arrived_at))",
             diverted=f"array({', '.join(f'count_if({each})' for each in self._diversions)})",
         )
-        found = stored.groupBy(*columns(name=self._source.partition_name)).agg(*figures).collect()
+        if not self.table.has(load_no):
+            is_single = f"min({name}) <=> max({name}) AND count({name}) = count(*)"
+            written, origin = Observation(), columns(name=f"min({name})", is_single=is_single)
+            marked = rows.selectExpr("*", f"({self._counts}) IS TRUE AS {COUNTED}")
+            self.table.write(marked.observe(written, *origin, *figures), load_no)
+            whole = Row(**written.get)
+            if whole.is_single:
+                return [whole]
+        stored = self.table.read_loads([load_no])
+        return stored.groupBy(*columns(name=name)).agg(*figures).collect()
+
+    def _note(self, found: list[Row], load_no: int, read_at: int) -> int:
+        """Divert and record a stored load with these figures, and return the number of its rows."""
+        stored = self.table.read_loads([load_no])
+        others = stored.where(f"({self._is_counted}) IS NOT TRUE").drop("load", COUNTED)
         for number, (condition, sink) in enumerate(self._diversions.items()):
             if any(partition.diverted[number] for partition in found):
-                sink.write(stored.where(condition), load_no)
+                sink.write(others.where(condition), load_no)
         rows = sum(partition.rows for partition in found)
         if rows:
             newest = {partition.name: partition.latest for partition in found}
@@ -235,8 +255,9 @@ class Journal:
         return self._rows_between(mark, end, reader, loads).drop("load")
 
     def _rows_between(self, start: int, end: int, reader: _Reader, loads: list[Load]) -> DataFrame:
-        stored = self.table.read_loads([load.number for load in loads]).where(self._counts)
-        return stored.where(f"NOT {reader.is_before(start)} AND {reader.is_before(end)}")
+        stored = self.table.read_loads([load.number for load in loads])
+        counted = stored.where(self._is_counted).drop(COUNTED)
+        return counted.where(f"NOT {reader.is_before(start)} AND {reader.is_before(end)}")
 
     def _load_progress(self) -> None:
         self.progress, self._record_no = Progress(), 0
@@ -251,5 +272,13 @@ class Journal:
         self.progress, self._record_no = progress, self._record_no + 1
 
 
+def _open_table(spark: SparkSession, path: str, schema: str) -> AppendTable:
+    """A journal's table. One begun without subfolders stays so, as Spark cannot read a mixture."""
+    flat = AppendTable(spark, path, schema)
+    if any(flat.load_folder(first).names("part-") for first in flat.loads()[:1]):
+        return flat
+    return AppendTable(spark, path, f"{schema}, {COUNTED} boolean", partition_by=[COUNTED])
+
+
 def _now() -> int:
     return time.time_ns() // 1000

@@ -7,17 +7,26 @@ import time
 from collections import defaultdict
 
 import pytest
-
-from footfall.model import AUDIENCE_TOPIC, MESSAGE_SCHEMA, METRICS_TOPIC, PAYMENT_TOPIC, USER_TOPIC
+from pyspark.errors import StreamingQueryException
+
+from footfall.model import (
+    AUDIENCE_TOPIC,
+    EVENT_SCHEMA,
+    MESSAGE_SCHEMA,
+    METRICS_TOPIC,
+    PAYMENT_TOPIC,
+    USER_TOPIC,
+)
 from footfall.operators.audiences import PREMIUM
 from footfall.operators.render import result_feed
 from footfall.sources import streams
+from footfall.sources.outputs import AppendTable
 from footfall.sources.sinks import Tee
 from footfall.sources.streams import FolderSource, Pace
 from footfall.streaming import dashboard, journal
-from footfall.streaming.audiences import REMINDERS, cart_reminders
+from footfall.streaming.audiences import DETECTIONS, REMINDERS, cart_reminders, event_time_audiences
 from footfall.streaming.clock import ARRIVAL_TIME
-from footfall.streaming.intake import LATE, journal_messages
+from footfall.streaming.intake import LATE, QUARANTINE, SET_ASIDE, journal_messages
 from footfall.streaming.job import StreamJob, follow
 from footfall.streaming.progress import Load, Progress
 from tests.builders import at, event_rows, message_rows, payload_of, write_table
@@ -238,11 +247,59 @@ def test_a_release_skips_the_files_of_other_times(topics, monkeypatch):
     topics.job(define).finish()
     assert releases == [
         ([(0, False), (1, False)], 2),
-        ([(17, False), (19, False), (19, False)], 4),
+        ([(17, False), (19, False), (19, False)], 3),
         ([(5, True)], 1),
     ]
 
 
+def test_storing_events_reads_back_only_those_that_do_not_count(spark, tmp_path):
+    diverted = []
+
+    class SetAside:
+        def write(self, rows, load_no):
+            context = spark.sparkContext
+            group = context.getLocalProperty("spark.jobGroup.id")
+            jobs_so_far = len(context.statusTracker().getJobIdsForGroup(group))
+            diverted.append((jobs_so_far, rows.columns, fetch(rows.select("seq"))))
+
+    view, purchase, logout = event_rows({"ann": "V P2000 O"})
+    untimely = view | {"ts": at(-601)}
+    odd = [logout | {name: None} for name in ("user_id", "event_type", "ts", "arrived_at")]
+    files = [[view, purchase, purchase, logout, untimely, untimely, *odd], []]
+    source = FolderSource((f"{tmp_path}/inbox",), EVENT_SCHEMA)
+    for number, rows in enumerate(files):
+        write_table(tmp_path / "inbox" / f"{number}.parquet", rows, EVENT_SCHEMA)
+        job = StreamJob(spark, source, f"{tmp_path}/job", {SET_ASIDE: SetAside()})
+        event_time_audiences(job)
+        job.finish()
+    assert_rows(job.read(DETECTIONS).select("seq", "audiences"), [(2, PREMIUM)])
+    assert job.journal.progress.rows == job.journal.table.read().count() == 7
+    assert diverted == [(1, job.input.columns, ([(0,), (0,)], 3))]
+
+
+def test_messages_without_a_partition_do_not_advance_another(topics):
+    first, second = message_rows([None, None])
+    topics.receive([first, second | {"partition_no": None}])
+    job = topics.job(journal_messages)
+    job.catch_up()
+    reached = job.journal.progress.partitions
+    assert reached[None] - reached[f"{USER_TOPIC}/0"] == SECOND
+
+
+def test_a_journal_without_subfolders_goes_on_after_a_failure(topics, monkeypatch):
+    topics.send(USER_TOPIC, ann="P2000@1")
+    topics.receive(message_rows([None]))
+    with monkeypatch.context() as patch:
+        patch.setattr(journal, "_open_table", AppendTable)
+        with pytest.raises(StreamingQueryException, match="the sink is away"):
+            topics.job(dashboard.metrics_feed, {QUARANTINE: Outage()}).catch_up()
+    topics.send(USER_TOPIC, ann="O@2")
+    job = topics.job(dashboard.metrics_feed)
+    job.finish()
+    assert published(job, METRICS_TOPIC, "eventosTotales") == [2]
+    assert (job.journal.table.read().count(), job.read(QUARANTINE).count()) == (3, 1)
+
+
 class Outage:
     def write(self, rows, load_no):
         raise ConnectionError("the sink is away")
